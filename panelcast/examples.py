@@ -5,10 +5,11 @@ The jobs that take user code use these by default.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.hooks import SeriesHook, TableHook
+from panelcast.operators.ordering import join_with_nulls
 
 
 def promotion_model(rows: pd.DataFrame) -> np.ndarray:
@@ -27,7 +28,8 @@ def exponential_smoothing(sales: pd.Series) -> pd.Series:
     return sales.ewm(alpha=0.3, adjust=False, ignore_na=True).mean()
 
 
-def _latest_and_lifetime_in_pandas(table: pd.DataFrame) -> pd.DataFrame:
+def latest_and_lifetime_sales(table: pd.DataFrame) -> pd.DataFrame:
+    """Make ``lag_3`` the previous row's qty, and ``rmean_28_28`` the mean of all earlier rows."""
     previous = table.groupby("series", sort=False)["qty"].shift()
     known = pd.DataFrame({"total": previous.fillna(0.0), "count": previous.notna() * 1.0})
     so_far = known.groupby(table["series"], sort=False).cumsum()
@@ -36,14 +38,14 @@ def _latest_and_lifetime_in_pandas(table: pd.DataFrame) -> pd.DataFrame:
     return table
 
 
-def _latest_and_lifetime_in_spark(table: DataFrame) -> DataFrame:
-    series = Window.partitionBy("sku", "deployment_id").orderBy("sale_date")
-    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
-    revised = {"lag_3": F.lag("qty").over(series), "rmean_28_28": F.avg("qty").over(earlier)}
-    return table.withColumns(revised)
+def smooth_toward_category(table: DataFrame) -> DataFrame:
+    """Average ``rmean_3_7`` with its mean over the deployment's rows of that day and category."""
+    pool = ["deployment_id", "sale_date", "cat"]
+    means = table.groupBy(*pool).agg(F.avg("rmean_3_7").alias("pool_mean"))
+    smoothed = (F.col("rmean_3_7") + F.col("pool_mean")) / 2
+    return join_with_nulls(table, means, pool).withColumn("rmean_3_7", smoothed).drop("pool_mean")
 
 
-# One feature hook in both styles: ``lag_3`` becomes the previous row's qty, and ``rmean_28_28`` the
-# mean over the whole life of the series.
-LATEST_AND_LIFETIME = SeriesHook(_latest_and_lifetime_in_pandas)
-LATEST_AND_LIFETIME_ON_TABLES = TableHook(_latest_and_lifetime_in_spark)
+LATEST_AND_LIFETIME = SeriesHook(latest_and_lifetime_sales)
+# It reads nothing but features, so it needs no more history than they do, and no newer sales.
+CATEGORY_SMOOTHING = TableHook(smooth_toward_category, lookback=0, min_lag=3)

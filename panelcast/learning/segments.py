@@ -14,7 +14,7 @@ WEEKDAYS = range(7)
 # Distances that agree to this many decimals are tied.
 DISTANCE_DECIMALS = 9
 # A profile is compared with about this many bytes of centers in one row.
-_PAGE_BYTES = 256 * 2**10
+PAGE_BYTES = 256 * 2**10
 
 
 def weekday_profiles(history: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def nearest_segments(profiles: DataFrame) -> DataFrame:
     page in place. So no row is ever made for a pair of sku and segment.
     """
     centers = Lookup.of(_centers(profiles.where("cluster_id IS NOT NULL"), "cluster_id"))
-    page_count = max(1, math.ceil(centers.size / _PAGE_BYTES))
+    page_count = max(1, math.ceil(centers.size / PAGE_BYTES))
     page = F.pmod(F.hash("cluster_id"), F.lit(page_count)).alias("page")
     entries = F.collect_list(F.struct("cluster_id", "center")).alias("entries")
     pages = centers.transform(lambda table: table.groupBy(page).agg(entries))

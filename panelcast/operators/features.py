@@ -1,5 +1,6 @@
 """Lags and rolling means."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -71,5 +72,8 @@ def _trailing_mean(value: Column, window: WindowSpec, width: int, strict: bool)
     if width == 1:
         return value
     frame = window.rowsBetween(1 - width, Window.currentRow)
-    mean = F.avg(value).over(frame)
-    return F.when(F.count(value).over(frame) == width, mean) if strict else mean
+    if not strict:
+        return F.avg(value).over(frame)
+    # NaN spoils a mean where null would be skipped, which saves counting the values of each frame.
+    mean = F.avg(F.coalesce(value, F.lit(math.nan))).over(frame)
+    return F.when(F.row_number().over(window) >= width, F.nanvl(mean, F.lit(None)))

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.skew import crowded_values
-
-# With more crowded series than this, it is simpler to treat every series as crowded.
-_LISTED_SERIES = 1000
+from panelcast.operators.skew import by_crowding
 
 
 def latest_values(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -29,19 +26,13 @@ def latest_by_series(rows: DataFrame, series: str, day: str, version: str) -> Da
     what bounds those groups. Before that, a series may have any number of restatements and copies:
     crowded series are thinned out first, in a shuffle that keeps their days apart.
     """
-    crowded = crowded_values(rows, series, most=_LISTED_SERIES)
-    if len(crowded) == _LISTED_SERIES:
-        rows = _thin_out(rows, [series, day], version)
-    elif crowded:
-        is_listed = F.col(series).isin(crowded)
-        thinned = _thin_out(rows.where(is_listed), [series, day], version)
-        rows = rows.where(~is_listed).union(thinned)
-    next_day = F.lead(day).over(Window.partitionBy(series).orderBy(day, version))
-    is_latest = ~next_day.eqNullSafe(F.col(day))
-    return rows.withColumn("_latest", is_latest).where("_latest").drop("_latest")
 
+    def thin_out(crowded: DataFrame) -> DataFrame:
+        # Spark applies a top-one window before the shuffle too, so a task sends one row per day.
+        place = F.row_number().over(Window.partitionBy(series, day).orderBy(F.desc(version)))
+        return crowded.withColumn("_place", place).where("_place = 1").drop("_place")
 
-def _thin_out(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """Spark applies a top-one window before the shuffle too: a task sends one row per key."""
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(version)))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    bounded = by_crowding(rows, series, lambda ordinary: ordinary, thin_out)
+    next_day = F.lead(day).over(Window.partitionBy(series).orderBy(day, version))
+    is_latest = ~next_day.eqNullSafe(F.col(day))
+    return bounded.withColumn("_latest", is_latest).where("_latest").drop("_latest")

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.operators.ordering import split_into_chunks, with_carry_in
-from panelcast.spec import FLAGS, FeatureGrid, Horizon
+from panelcast.operators.skew import by_crowding
+from panelcast.spec import FLAGS, PANEL_KEY, FeatureGrid, Horizon
 
 
 def judge_rows(loaded: DataFrame) -> DataFrame:
@@ -20,9 +21,23 @@ def judge_rows(loaded: DataFrame) -> DataFrame:
     The verdict is the first that applies of ``no_sku``, ``no_date``, ``superseded``, ``no_segment``
     and ``bad_flag``, or else ``accepted``.
     """
-    key = ["sku", "sale_date"]
-    distinct = loaded.groupBy(*loaded.columns).agg(F.count("*").alias("copies"))
-    newest = loaded.groupBy(*key).agg(F.max("row_id").alias("newest_row_id"))
+
+    def in_one_sort(rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*PANEL_KEY).orderBy(F.desc("row_id"))
+        facts = {
+            "copies": F.count("*").over(newest_first.rangeBetween(0, 0)),
+            "newest_row_id": F.first("row_id").over(newest_first),
+            "previous_row_id": F.lag("row_id").over(newest_first),
+        }
+        distinct = rows.withColumns(facts).where("NOT previous_row_id <=> row_id")
+        return distinct.drop("previous_row_id")
+
+    def by_aggregation(rows: DataFrame) -> DataFrame:
+        # Both aggregates combine before their shuffle, and Spark can split a skewed join.
+        distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        newest = rows.groupBy(*PANEL_KEY).agg(F.max("row_id").alias("newest_row_id"))
+        return distinct.join(newest, PANEL_KEY, "left")
+
     verdict = (
         F.when(F.col("sku").isNull(), "no_sku")
         .when(F.col("sale_date").isNull(), "no_date")
@@ -31,8 +46,8 @@ def judge_rows(loaded: DataFrame) -> DataFrame:
         .when((F.least(*FLAGS) < 0) | (F.greatest(*FLAGS) > 1), "bad_flag")
         .otherwise("accepted")
     )
-    # Unlike a window, a join can be split by Spark if one key was restated very often.
-    return distinct.join(newest, key, "left").select(*distinct.columns, verdict.alias("verdict"))
+    judged = by_crowding(loaded, "sku", in_one_sort, by_aggregation)
+    return judged.select(*loaded.columns, "copies", verdict.alias("verdict"))
 
 
 def audit_history(panel: DataFrame, horizon: Horizon, grid: FeatureGrid) -> DataFrame:
@@ -115,26 +130,31 @@ def write_back(
     return panel.join(found, list(key), "left").withColumns(updates).drop("_answer")
 
 
-def lag_by_arrival(loaded: DataFrame, lags: Sequence[int], *, split: bool = True) -> DataFrame:
+def lag_by_arrival(loaded: DataFrame, lags: Sequence[int]) -> DataFrame:
     """Lag ``qty`` over each sku's distinct rows in the order they were loaded.
 
     ``out_of_order`` marks rows that came after one with a later date. Superseded rows count, so a
-    sku can be of any length; ``split`` may be turned off if all are known to be small.
+    sku can be of any length, and crowded ones are processed in chunks.
     """
-    if split:
-        chunks = split_into_chunks(loaded.distinct(), ["sku", "row_id"], max(lags))
-        own_day = F.when(~F.col("is_overlap"), F.col("sale_date"))
-        rows = with_carry_in(chunks.withColumn("own_day", own_day), ["sku"], F.max, "own_day")
-        arrival = Window.partitionBy("sku", "chunk").orderBy("row_id")
-    else:
-        whole = {"is_overlap": F.lit(False), "carry_in": F.lit(None).cast("date")}
-        rows = loaded.repartition("sku").distinct().withColumns(whole)
-        arrival = Window.partitionBy("sku").orderBy("row_id")
-    so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest_day = F.greatest("carry_in", F.max("sale_date").over(so_far))
-    derived = {f"lag_{lag}": F.lag("qty", lag).over(arrival) for lag in lags}
-    derived["out_of_order"] = F.coalesce(F.col("sale_date") < latest_day, F.lit(False))
-    return rows.withColumns(derived).where("NOT is_overlap").select(*loaded.columns, *derived)
+
+    def derive(rows: DataFrame, group: Sequence[str], latest_before: Column) -> DataFrame:
+        arrival = Window.partitionBy(*group).orderBy("row_id")
+        so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        latest_day = F.greatest(latest_before, F.max("sale_date").over(so_far))
+        lagged = {f"lag_{lag}": F.lag("qty", lag).over(arrival) for lag in lags}
+        is_late = F.coalesce(F.col("sale_date") < latest_day, F.lit(False))
+        return rows.withColumns({**lagged, "out_of_order": is_late})
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return derive(rows.repartition("sku").distinct(), ["sku"], F.lit(None))
+
+    def in_chunks(rows: DataFrame) -> DataFrame:
+        chunks = split_into_chunks(rows.distinct(), ["sku", "row_id"], max(lags))
+        carried = with_carry_in(chunks, ["sku"], F.max, "sale_date")
+        derived = derive(carried, ["sku", "chunk"], F.col("carry_in")).where("NOT is_overlap")
+        return derived.drop("chunk", "is_overlap", "carry_in", "overall")
+
+    return by_crowding(loaded, "sku", whole, in_chunks)
 
 
 def transform_series(

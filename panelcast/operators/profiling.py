@@ -10,8 +10,8 @@ from panelcast.operators.features import add_features
 from panelcast.operators.ordering import with_total_before
 from panelcast.spec import FeatureGrid
 
-# Sketch sizes: quartiles are off by at most 0.1% in rank, distinct counts by about 1%.
-QUANTILE_ACCURACY = 1000
+# Sketch sizes: quartiles are off by about 0.1% in rank, distinct counts by about 1%.
+QUANTILE_SKETCH_SIZE = 2000
 DISTINCT_SKETCH_BITS = 13
 
 # Drift is measured on values rounded to these decimals, and no bin counts as emptier than this.
@@ -35,8 +35,10 @@ def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             count(*) - count({name}) AS missing_count,
             double(min({name})) AS lowest,
             double(max({name})) AS highest,
-            percentile_approx(double({name}), array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY})
-                AS quartiles,
+            IF(count({name}) = 0, NULL, kll_sketch_get_quantile_double(
+                kll_sketch_agg_double(double({name}), {QUANTILE_SKETCH_SIZE}),
+                array(0.25D, 0.5D, 0.75D)
+            )) AS quartiles,
             hll_sketch_estimate(hll_sketch_agg(
                 IF({name} IS NULL, NULL, xxhash64({name})), {DISTINCT_SKETCH_BITS}
             )) AS distinct_count)"""
@@ -103,26 +105,31 @@ def definition_skew(
     The variant ``strict`` needs full windows, and ``by_item`` takes an item's skus as one series.
     """
     partial, strict = replace(grid, strict=False), replace(grid, strict=True)
-    verdicts = F.expr(
-        "array({})".format(
-            ", ".join(
-                f"""CASE WHEN ({name} IS NULL) != (base[{at}] IS NULL) THEN {_NULL_MISMATCH}Y
-                WHEN abs({name} - base[{at}]) > {AGREEMENT}D THEN {_VALUE_MISMATCH}Y
-                ELSE {_AGREES}Y END"""
-                for at, name in enumerate(grid.names)
-            )
-        )
-    )
     by_sku = ["sku", "cluster_id"]
-    rows = add_features(panel, partial, series=by_sku).withColumn("base", F.array(*grid.names))
-    rows = add_features(rows, strict, series=by_sku).withColumn("strict", verdicts)
+
+    def set_aside(featured: DataFrame, prefix: str) -> DataFrame:
+        return featured.withColumnsRenamed({name: f"{prefix}_{name}" for name in grid.names})
+
+    def verdicts(prefix: str) -> Column:
+        cases = (
+            f"""CASE WHEN ({name} IS NULL) != ({prefix}_{name} IS NULL) THEN {_NULL_MISMATCH}Y
+            WHEN abs({name} - {prefix}_{name}) > {AGREEMENT}D THEN {_VALUE_MISMATCH}Y
+            ELSE {_AGREES}Y END"""
+            for name in grid.names
+        )
+        return F.expr(f"array({', '.join(cases)})")
+
+    # Items come first, so that the rows are still narrow if they have to be cut into chunks.
     rows = add_features(
-        rows.select("cluster_id", "item", "sale_date", "sku", "qty", "base", "strict"),
+        panel.select("cluster_id", "item", "sale_date", "sku", "qty"),
         partial,
         series=["cluster_id", "item"],
         order=["sale_date", "sku"],
         split=split_items,
-    ).withColumn("by_item", verdicts)
+    )
+    rows = add_features(set_aside(rows, "by_item"), strict, series=by_sku)
+    rows = add_features(set_aside(rows, "strict"), partial, series=by_sku)
+    rows = rows.withColumns({variant: verdicts(variant) for variant in ("strict", "by_item")})
 
     # Few patterns of verdicts occur, so they are counted before they are split by feature.
     patterns = rows.unpivot("cluster_id", ["strict", "by_item"], "variant_name", "verdicts")

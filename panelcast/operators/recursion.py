@@ -7,9 +7,11 @@ row, joined to its models, and rolled forward in a single pass, however long the
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +24,8 @@ from panelcast.operators.timeline import SeriesModels, Timeline
 from panelcast.spec import COVARIATES, PARTIAL_GRID, TEXT_INPUTS, FeatureGrid, Horizon
 
 ROW_COLUMNS = ("sale_date", "sku", *TEXT_INPUTS, *COVARIATES, "qty", "actuals")
+# About this many rows advance together: enough to vectorize, few enough to stay in cache.
+_TIMELINE_ROWS = 50_000
 
 # Takes a batch of packed series and their timeline, and returns the columns to add to its rows.
 Roller = Callable[[pa.RecordBatch, Timeline], Sequence[pa.Array]]
@@ -169,9 +173,9 @@ def pack_series(
     packed = panel.groupBy(*keys).agg(
         F.slice(earlier, 1, grid.lookback)["qty"].alias("history"),
         F.count_if(~due).alias("history_rows"),
-        F.sort_array(F.collect_list(F.when(due, F.struct(*columns)))).alias("rows"),
+        F.collect_list(F.when(due, F.struct(*columns))).alias("rows"),
     )
-    return packed.where(F.size("rows") > 0)
+    return packed.where(F.size("rows") > 0).withColumn("rows", F.sort_array("rows"))
 
 
 def route(
@@ -243,7 +247,7 @@ def map_timelines(series: DataFrame, grid: FeatureGrid, roll: Roller, added: str
     schema = StructType([*shared, *row_type, *StructType.fromDDL(added)]).toNullable()
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(_in_portions, batches)):
             timeline = Timeline(batch, grid)
             repeated = [batch[field.name].take(timeline.owners) for field in shared]
             columns = [*repeated, *timeline.rows.columns, *roll(batch, timeline)]
@@ -252,6 +256,12 @@ def map_timelines(series: DataFrame, grid: FeatureGrid, roll: Roller, added: str
     return series.mapInArrow(unpack, schema)
 
 
+def _in_portions(series: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    rows = pc.sum(pc.list_value_length(series["rows"])).as_py()
+    size = max(1, len(series) * _TIMELINE_ROWS // rows)
+    return (series.slice(start, size) for start in range(0, len(series), size))
+
+
 def as_forecast_table(forecast: DataFrame, *extra: str | Column) -> DataFrame:
     """The columns in which forecasts are delivered, followed by ``extra`` ones."""
     actuals = F.col("actuals").alias("qty_actuals")

@@ -10,13 +10,36 @@ from panelcast.session import checkpoint, max_broadcast_bytes, max_group_rows, s
 
 # A key at the size limit shows up this often in the probe, so one twice as large is never missed.
 _PROBE_HITS = 200
+# With this many crowded keys, it is simpler to treat every key as crowded.
+LISTED_KEYS = 1000
 
+Step = Callable[[DataFrame], DataFrame]
 
-def crowded_values(rows: DataFrame, column: str, most: int) -> list:
-    """Up to ``most`` values of ``column`` that have more rows than one task should receive.
 
-    ``rows`` should be a plain scan. One column of it is probed to choose between two plans with
-    equal results. A scan of one split needs no probe: no key can outweigh the task that reads it.
+def is_crowded(rows: DataFrame, column: str) -> bool:
+    """Whether some value of ``column`` has more rows than one task should receive."""
+    return bool(_crowded_values(rows, column, most=1))
+
+
+def by_crowding(rows: DataFrame, column: str, ordinary: Step, crowded: Step) -> DataFrame:
+    """Apply a cheap step to the keys that fit one task, and a skew-proof one to the others.
+
+    Both must give the same result for any key. ``rows`` is read twice if there are both kinds.
+    """
+    values = _crowded_values(rows, column, most=LISTED_KEYS)
+    if not values:
+        return ordinary(rows)
+    if len(values) == LISTED_KEYS:
+        return crowded(rows)
+    listed = F.col(column).isin([value for value in values if value is not None])
+    is_listed = F.when(F.col(column).isNull(), None in values).otherwise(listed)
+    return ordinary(rows.where(~is_listed)).unionByName(crowded(rows.where(is_listed)))
+
+
+def _crowded_values(rows: DataFrame, column: str, most: int) -> list:
+    """Probe one column of a plain scan. This only ever chooses between plans with equal results.
+
+    A scan of one split needs no probe, since no key can outweigh the task that reads it.
     """
     if rows.rdd.getNumPartitions() <= 1:
         return []
@@ -26,15 +49,20 @@ def crowded_values(rows: DataFrame, column: str, most: int) -> list:
     return [row[column] for row in hits.where(F.col("count") > limit * share).take(most)]
 
 
-def is_crowded(rows: DataFrame, column: str) -> bool:
-    """Whether some value of ``column`` has more rows than one task should receive."""
-    return bool(crowded_values(rows, column, most=1))
-
-
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits, ahead of costly work on each row."""
+    """Share a small scan among all cores, ahead of costly work on each row, unless it already is.
+
+    Splits may be empty, because a Parquet row group is never cut, so their rows are counted.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    splits = rows.rdd.getNumPartitions()
+    if splits > 2 * cores:
+        return rows
+    if 2 * splits > cores:
+        sizes = rows.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+        if sizes.select(F.max("count") * cores <= 2 * F.sum("count")).first()[0]:
+            return rows
+    return rows.repartition(cores)
 
 
 @dataclass(frozen=True)
@@ -59,7 +87,7 @@ class Lookup:
     def is_small(self) -> bool:
         return self.size < max_broadcast_bytes(self.table.sparkSession)
 
-    def transform(self, reshape: Callable[[DataFrame], DataFrame]) -> "Lookup":
+    def transform(self, reshape: Step) -> "Lookup":
         """Filter or re-encode the table in a way that does not make it much larger."""
         return Lookup(reshape(self.table), self.size)
 

@@ -10,14 +10,14 @@ from panelcast.operators.features import features_on_day
 from panelcast.operators.ordering import with_position
 from panelcast.operators.panel import write_back
 from panelcast.operators.skew import spread
-from panelcast.plans.inputs import panel_and_registry
+from panelcast.plans.inputs import forecast_inputs
 from panelcast.session import cached
 from panelcast.sources.feed import REPORT_COLUMNS, parse_messages
 from panelcast.sources.formats import read_files, write_files
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.registry import Registry
 from panelcast.sources.replies import is_valid_line, latest_scores, read_reply_lines, rejected_lines
-from panelcast.sources.sales import current_panel, read_published
+from panelcast.sources.sales import current_panel, read_panel, read_published
 from panelcast.sources.tables import FEED, PANEL, PUBLISHED
 from panelcast.spec import (
     CUTOFF,
@@ -33,6 +33,17 @@ from panelcast.spec import (
 _FORECAST_COLUMNS = (*PANEL_KEY, "qty_predicted", "qty_actuals", "cluster_id", "deployment_id")
 
 
+def compact_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the panel without its repeated and superseded rows, with a folder per day.
+
+    Jobs give the same results from the copy, and those that need only some days skip the folders
+    of all others.
+    """
+    current = read_panel(spark, data_dir)
+    by_day = current.hint("rebalance", "sale_date").sortWithinPartitions("sale_date", "sku")
+    return Outputs(spark, output_dir).write_split(PANEL.name, by_day, "sale_date")
+
+
 def convert_series_format(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, file_format: str = "orc"
 ) -> DataFrame:
@@ -74,7 +85,7 @@ def export_scoring_requests(
 
     ``requests.csv`` gets a folder for each usable deployment.
     """
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=day)
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, Horizon(day, 1))
     routed = registry.usable().attach(features_on_day(panel, day, STRICT_GRID))
     requests = routed.select("deployment_id", *PANEL_KEY, *TEXT_INPUTS, *NUMERIC_INPUTS)
     # The folder is named after a copy of the id, so that every file stays complete on its own.

@@ -15,6 +15,8 @@ from panelcast.plans.common_sql import (
     query,
 )
 
+COMPACT_PANEL = query(PANEL, "SELECT * FROM panel")
+
 CONVERT_SERIES_FORMAT = "SELECT * FROM forecast_series"
 
 EXPORT_SORTED_FORECAST = query(

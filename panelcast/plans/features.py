@@ -74,7 +74,7 @@ def lags_in_arrival_order(
 ) -> DataFrame:
     """Show the lags that code gets if it never sorts by date, and which rows arrived late."""
     loaded = PANEL.read(spark, data_dir).where("sku IS NOT NULL").select("row_id", *PANEL_KEY, "qty")
-    return lag_by_arrival(with_finite_numbers(loaded), lags, split=is_crowded(loaded, "sku"))
+    return lag_by_arrival(with_finite_numbers(loaded), lags)
 
 
 def build_modelling_table(
@@ -86,7 +86,7 @@ def build_modelling_table(
     """
     history = read_panel(spark, data_dir, last_day=cutoff - timedelta(days=1))
     featured = add_features(history.where("cluster_id IS NOT NULL"), series=["sku", "cluster_id"])
-    labelled = stage(featured.where("qty IS NOT NULL").select("sku", *TRAINING_COLUMNS))
+    labelled = featured.where("qty IS NOT NULL").select("sku", *TRAINING_COLUMNS)
     Outputs(spark, output_dir).write_all(training_table=labelled.drop("sku"))
     return labelled
 

@@ -14,7 +14,7 @@ from panelcast.learning.search import training_blocks
 from panelcast.learning.segments import cluster_profiles, nearest_segments, weekday_profiles
 from panelcast.operators.features import add_features
 from panelcast.operators.scoring import score_rows
-from panelcast.operators.skew import Lookup
+from panelcast.operators.skew import Lookup, spread
 from panelcast.session import checkpoint, stage
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.registry import ModelStore, Registry, TrainingRun
@@ -36,7 +36,7 @@ def fit_segment_ridge(
 
     Each ``weight`` applies to the input as standardized by its ``center`` and ``spread``.
     """
-    fits = fit_ridge(read_training_rows(spark, data_dir, cutoff), penalty)
+    fits = fit_ridge(spread(read_training_rows(spark, data_dir, cutoff)), penalty)
     models = checkpoint(TrainingRun.start().identify(fits))
     ModelStore(spark, Outputs(spark, output_dir).folder).publish(models)
     return models.select("cluster_id", F.inline("coefficients"), "train_rows")
@@ -55,7 +55,7 @@ def fit_segment_elastic_net(
 
     Writes the fits as ``elastic_nets``, with a column that says whether each has ``converged``.
     """
-    fits = fit_elastic_net(read_training_rows(spark, data_dir, cutoff), l1, l2)
+    fits = fit_elastic_net(spread(read_training_rows(spark, data_dir, cutoff)), l1, l2)
     return Outputs(spark, output_dir).write("elastic_nets", fits).drop("converged")
 
 
@@ -72,7 +72,7 @@ def fit_segment_poisson(
     Promotions multiply sales in it, and slow sellers stay above 0. Writes ``poisson_models``: each
     segment's coefficients by input, and whether they ``converged``.
     """
-    rows = read_training_rows(spark, data_dir, cutoff)
+    rows = spread(read_training_rows(spark, data_dir, cutoff))
     fitted = fit_poisson(rows, penalty)
     by_input = F.map_from_arrays(F.lit(list(POISSON_INPUTS)), "coefficients")
     models = fitted.table.withColumn("coefficients", by_input)
@@ -95,7 +95,7 @@ def fit_segment_trees(
     predictions come from the models as loaded again from the registry.
     """
     folder = Outputs(spark, output_dir).folder
-    rows = read_training_rows(spark, data_dir, cutoff)
+    rows = spread(read_training_rows(spark, data_dir, cutoff))
     is_earlier, keys = F.col("sale_date") < validation_start, ["cluster_id"]
     with training_blocks(rows.where(is_earlier), keys) as blocks:
         forests = Lookup.of(forest.fit(blocks, keys).withColumn("candidate", F.lit("forest")))

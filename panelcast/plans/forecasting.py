@@ -10,7 +10,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.examples import LATEST_AND_LIFETIME, last_weeks_sales, promotion_model
+from panelcast.examples import (
+    CATEGORY_SMOOTHING,
+    LATEST_AND_LIFETIME,
+    last_weeks_sales,
+    promotion_model,
+)
 from panelcast.operators.hooks import Hook, forecast_with_hook
 from panelcast.operators.peers import forecast_with_peers
 from panelcast.operators.recursion import (
@@ -21,7 +26,7 @@ from panelcast.operators.recursion import (
     roll_forward,
 )
 from panelcast.operators.scoring import BatchModel
-from panelcast.plans.inputs import has_crowded_item, panel_and_registry
+from panelcast.plans.inputs import forecast_inputs, has_crowded_item, panel_and_registry
 from panelcast.session import cached
 from panelcast.sources.outputs import Outputs, single_row
 from panelcast.sources.registry import first_per_segment
@@ -58,8 +63,8 @@ def segmented_forecast(
     whose rows got no forecast for lack of a usable deployment. ``column_names`` gives the stored
     name of each panel column that is stored under another one.
     """
-    panel, registry = panel_and_registry(
-        spark, data_dir, registry_dir, last_day=horizon.last_day, column_names=column_names
+    panel, registry = forecast_inputs(
+        spark, data_dir, registry_dir, horizon, column_names=column_names
     )
     rolled = forecast_skus(panel, registry.usable(), horizon, grid, keep_unrouted=True)
     # Sorting reads its input twice, first to sample the ranges.
@@ -84,7 +89,7 @@ def forecast_28_days_strict(
 
     Writes ``forecast`` and ``unusable_deployments``.
     """
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
     forecast = as_forecast_table(forecast_skus(panel, registry.usable(), horizon, STRICT_GRID))
     date_first = forecast.select("sale_date", *forecast.drop("sale_date").columns)
     return Outputs(spark, output_dir).write(
@@ -127,7 +132,7 @@ def forecast_from_params(
     settings = horizon_settings(SETTINGS.read(spark, data_dir))
     horizon = resolve_horizon(settings)
     logger.info("forecasting %d days from %s", horizon.days, horizon.cutoff)
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
     forecast = as_forecast_table(
         forecast_skus(panel, registry.usable(), horizon),
         F.lit(horizon.cutoff).alias("cutoff_date"),
@@ -153,8 +158,8 @@ def forecast_history_window(
 
     Where ``history_rows`` is below the grid's lookback, the whole history could give other results.
     """
-    panel, registry = panel_and_registry(
-        spark, data_dir, registry_dir, first_day=horizon.day(-history_days), last_day=horizon.last_day
+    panel, registry = forecast_inputs(
+        spark, data_dir, registry_dir, horizon, first_day=horizon.day(-history_days)
     )
     return as_forecast_table(forecast_skus(panel, registry.usable(), horizon), "history_rows")
 
@@ -171,7 +176,7 @@ def forecast_with_fallback(
 
     It comes from the segment's first deployment or, where there is none, from ``fallback``.
     """
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
     models = registry.usable().transform(first_per_segment)
     forecast = forecast_skus(panel, models, horizon, fallback=fallback)
     return as_forecast_table(forecast, F.col("deployment_id").isNull().alias("used_fallback"))
@@ -185,7 +190,7 @@ def forecast_new_series_from_peers(
     horizon: Horizon = FOUR_WEEKS,
 ) -> DataFrame:
     """Forecast with the missing features of new or patchy series borrowed from their category."""
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
     return as_forecast_table(forecast_with_peers(panel, registry.usable(), horizon), "borrowed")
 
 
@@ -195,6 +200,7 @@ def forecast_with_feature_hook(
     *,
     registry_dir: str | None = None,
     horizon: Horizon = FOUR_WEEKS,
+    grid: FeatureGrid = PARTIAL_GRID,
     hook: Hook = LATEST_AND_LIFETIME,
 ) -> DataFrame:
     """Forecast with a user's function that revises the features before each day is scored.
@@ -202,7 +208,24 @@ def forecast_with_feature_hook(
     ``hook`` is any function from table to table that keeps the rows; see ``operators.hooks``.
     """
     panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
-    return as_forecast_table(forecast_with_hook(panel, registry.usable(), horizon, hook))
+    return as_forecast_table(forecast_with_hook(panel, registry.usable(), horizon, hook, grid))
+
+
+def forecast_with_table_hook(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    horizon: Horizon = ONE_WEEK,
+    hook: Hook = CATEGORY_SMOOTHING,
+) -> DataFrame:
+    """Forecast a week with a user's Spark function whose features look across series.
+
+    The default pulls each sku's weekly mean halfway toward that of its category on the same day.
+    """
+    return forecast_with_feature_hook(
+        spark, data_dir, registry_dir=registry_dir, horizon=horizon, hook=hook
+    )
 
 
 def forecast_with_callable(

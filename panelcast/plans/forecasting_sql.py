@@ -89,6 +89,16 @@ _LATEST_AND_LIFETIME = f"""* REPLACE (
     avg(qty) OVER ({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS rmean_28_28)"""
 FORECAST_WITH_FEATURE_HOOK = query(PANEL, REGISTRY, recursion(revised=_LATEST_AND_LIFETIME), _FORECAST)
 
+FORECAST_WITH_TABLE_HOOK = query(
+    PANEL,
+    REGISTRY,
+    recursion(
+        last_day=f"{CUTOFF} + 6",
+        revised=f"* REPLACE ((rmean_3_7 + avg(rmean_3_7) OVER {_PEERS}) / 2 AS rmean_3_7)",
+    ),
+    _FORECAST,
+)
+
 FORECAST_WITH_CALLABLE = query(
     PANEL,
     REGISTRY,

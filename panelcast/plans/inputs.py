@@ -1,7 +1,6 @@
 """The inputs that most jobs start from."""
 
-from collections.abc import Mapping
-from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,28 +9,29 @@ from panelcast.session import concurrently
 from panelcast.sources.registry import Registry
 from panelcast.sources.sales import read_panel
 from panelcast.sources.tables import PANEL
+from panelcast.spec import Horizon
 
 
 def panel_and_registry(
-    spark: SparkSession,
-    data_dir: str,
-    registry_dir: str | None = None,
-    *,
-    first_day: date | None = None,
-    last_day: date | None = None,
-    column_names: Mapping[str, str] | None = None,
+    spark: SparkSession, data_dir: str, registry_dir: str | None, **panel_options: Any
 ) -> tuple[DataFrame, Registry]:
-    """Open the current panel and the registry, which by default lies in the same folder."""
+    """Open the current panel (see ``read_panel``) and the registry, by default of the same folder."""
     panel, registry = concurrently(
         spark,
-        lambda: read_panel(
-            spark, data_dir, first_day=first_day, last_day=last_day, column_names=column_names
-        ),
+        lambda: read_panel(spark, data_dir, **panel_options),
         lambda: Registry.read(spark, registry_dir or data_dir),
     )
     return panel, registry
 
 
+def forecast_inputs(
+    spark: SparkSession, data_dir: str, registry_dir: str | None, horizon: Horizon, **options: Any
+) -> tuple[DataFrame, Registry]:
+    """Open the registry and as much of the panel as it takes to forecast ``horizon`` by sku."""
+    bounds = {"last_day": horizon.last_day, "details_from": horizon.cutoff}
+    return panel_and_registry(spark, data_dir, registry_dir, **bounds, **options)
+
+
 def has_crowded_item(spark: SparkSession, data_dir: str) -> bool:
     """Whether series by item have to be split over several tasks."""
     return is_crowded(PANEL.read(spark, data_dir), "item")

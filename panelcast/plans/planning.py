@@ -11,7 +11,7 @@ from panelcast.functions.numbers import mae, rmse
 from panelcast.operators.accuracy import error_ranges
 from panelcast.operators.recursion import forecast_scenarios, forecast_skus, replay_from_cutoffs
 from panelcast.operators.skew import Lookup
-from panelcast.plans.inputs import panel_and_registry
+from panelcast.plans.inputs import forecast_inputs
 from panelcast.session import concurrently
 from panelcast.sources.registry import first_per_segment
 from panelcast.sources.sales import read_published
@@ -31,7 +31,7 @@ def forecast_rollup(
 
     Only each segment's first deployment counts, so that no sale is counted twice.
     """
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
     forecast = forecast_skus(panel, registry.usable().transform(first_per_segment), horizon)
     weekly = forecast.withColumns({"week_start": week_start(F.col("sale_date")), "total": F.lit("all")})
     return (
@@ -58,7 +58,7 @@ def forecast_promotion_uplift(
 
     The difference includes what a promotion carries into later days through the lags.
     """
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
     scenarios = {"planned": {}, "unpromoted": dict.fromkeys(FLAGS, 0)}
     is_planned = F.col("scenario") == "planned"
     return (
@@ -87,7 +87,7 @@ def forecast_intervals(
     """
     (panel, registry), ranges = concurrently(
         spark,
-        lambda: panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day),
+        lambda: forecast_inputs(spark, data_dir, registry_dir, horizon),
         lambda: Lookup.of(
             error_ranges(read_published(spark, data_dir), horizon.cutoff, coverage_percent)
         ),
@@ -115,8 +115,8 @@ def recursive_backtest(
     ``one_pass_rmse`` is the error with features from real sales, as training validates it. The gap
     between the two is what feeding on predictions costs.
     """
-    last_day = Horizon(max(cutoffs), days).last_day
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=last_day)
+    replayed = Horizon.spanning(min(cutoffs), Horizon(max(cutoffs), days).last_day)
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, replayed)
     error = F.col("qty_predicted") - F.col("actuals")
     return (
         replay_from_cutoffs(panel, registry.usable(), cutoffs, days)

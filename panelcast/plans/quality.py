@@ -102,8 +102,8 @@ def feature_drift(
 ) -> DataFrame:
     """Measure per segment how far each model input has lately drifted from the training rows."""
     recent = Horizon(cutoff - timedelta(days=recent_days), recent_days)
-    history = read_panel(spark, data_dir, last_day=recent.last_day).where("cluster_id IS NOT NULL")
-    featured = add_features(history, series=["sku", "cluster_id"])
+    history = read_panel(spark, data_dir, last_day=recent.last_day, details_from=recent.cutoff)
+    featured = add_features(history.where("cluster_id IS NOT NULL"), series=["sku", "cluster_id"])
     training = read_training_rows(spark, data_dir, cutoff)
     return population_stability(training, featured.where(recent.covers()), NUMERIC_INPUTS)
 

@@ -10,13 +10,14 @@ from panelcast.functions.numbers import with_finite_numbers
 from panelcast.operators.explain import error_without_each_input, strongest_inputs
 from panelcast.operators.features import add_features, features_on_day
 from panelcast.operators.scoring import BatchModel, score_batches, score_rows
-from panelcast.plans.inputs import has_crowded_item, panel_and_registry
+from panelcast.operators.skew import spread
+from panelcast.plans.inputs import forecast_inputs, has_crowded_item, panel_and_registry
 from panelcast.sources.formats import read_files, write_files
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.registry import Registry, first_deployment
 from panelcast.sources.sales import read_training_rows
 from panelcast.sources.tables import PANEL, TRAINING
-from panelcast.spec import CUTOFF, FEATURES, FORECAST_KEY, STRICT_GRID
+from panelcast.spec import CUTOFF, FEATURES, FORECAST_KEY, STRICT_GRID, Horizon
 
 
 def score_all_segments(
@@ -101,7 +102,7 @@ def prediction_explanations(
     places: int = 3,
 ) -> DataFrame:
     """Explain each sku's prediction for one day by the inputs that move it most."""
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=day)
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, Horizon(day, 1))
     return strongest_inputs(features_on_day(panel, day), registry.usable(), places)
 
 
@@ -110,4 +111,4 @@ def feature_impact(
 ) -> DataFrame:
     """Measure how much each deployment's error on the training rows grows if an input is lost."""
     models = Registry.read(spark, registry_dir or data_dir).usable()
-    return error_without_each_input(read_training_rows(spark, data_dir, cutoff), models)
+    return error_without_each_input(spread(read_training_rows(spark, data_dir, cutoff)), models)

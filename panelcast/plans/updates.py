@@ -21,7 +21,7 @@ from panelcast.operators.revisions import (
     rows_for_reports,
 )
 from panelcast.operators.features import add_features
-from panelcast.plans.inputs import panel_and_registry
+from panelcast.plans.inputs import forecast_inputs
 from panelcast.session import cached, concurrently, scratch_folder, stage
 from panelcast.sources.feed import invalid_messages, latest_reports, read_messages
 from panelcast.sources.outputs import Outputs, single_row
@@ -79,7 +79,8 @@ def continue_forecast(
     next_day = parts[-1].day(parts[-1].days) if parts else horizon.cutoff
     if next_day > last_day:
         return saved()
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=last_day)
+    remaining = Horizon.spanning(next_day, last_day)
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, remaining)
     while next_day <= last_day:
         part = Horizon.spanning(next_day, min(last_day, next_day + timedelta(days_per_save - 1)))
         if parts:
@@ -138,7 +139,7 @@ def publish_forecast_upsert(
 
     (panel, registry), _ = concurrently(
         spark,
-        lambda: panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day),
+        lambda: forecast_inputs(spark, data_dir, registry_dir, horizon),
         lambda: target.seed(earlier_forecasts),
     )
     rolled = forecast_skus(panel, registry.usable(), horizon)
@@ -222,7 +223,7 @@ def reforecast_changed_series(
     Returns the replaced rows, with the prediction that was stored before as ``qty_before``.
     """
     stored = Outputs(spark, output_dir).versioned("forecast", ["sku"])
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
     reports = latest_reports(read_messages(spark, data_dir))
 
     def forecast_of(rows: DataFrame) -> DataFrame:
@@ -256,7 +257,7 @@ def advance_forecast_origin(
     """
     elapsed = Horizon(previous_cutoff, elapsed_days)
     horizon = Horizon(elapsed.day(elapsed_days), days)
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
     reports = latest_reports(read_messages(spark, data_dir)).where(elapsed.covers())
     known = write_back(panel, reports, PANEL_KEY, elapsed.covers(), source="reported_qty")
     forecast = as_forecast_table(forecast_skus(known, registry.usable(), horizon))

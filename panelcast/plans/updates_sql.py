@@ -50,7 +50,7 @@ MERGE_LATE_ACTUALS = query(
         USING (sku)""",
 )
 
-_CORRECTED = f"""marked AS (
+CORRECTED_PANEL = f"""marked AS (
     SELECT *, sale_date < {CUTOFF} AND reported IS NOT NULL AND reported IS DISTINCT FROM qty
         AS changed
     FROM panel LEFT JOIN reports USING (sku, sale_date)),
@@ -59,7 +59,7 @@ corrected AS (SELECT * REPLACE (if(changed, reported, qty) AS qty) FROM marked)"
 REFRESH_CHANGED_FEATURES = query(
     PANEL,
     MESSAGES,
-    _CORRECTED,
+    CORRECTED_PANEL,
     f"""SELECT sku, sale_date, {features("sku")}
     FROM corrected
     QUALIFY bool_or(changed) OVER (
@@ -70,7 +70,7 @@ REFORECAST_CHANGED_SERIES = query(
     PANEL,
     REGISTRY,
     MESSAGES,
-    _CORRECTED,
+    CORRECTED_PANEL,
     recursion("earlier"),
     recursion("later", "corrected JOIN routes USING (cluster_id)"),
     """SELECT sku, sale_date, deployment_id, earlier.qty AS qty_before, later.qty AS qty_predicted

@@ -47,7 +47,7 @@ def read_files(
     reader = spark.read.format(file_format).options(**_options(file_format))
     if file_format == "csv":
         # Empty fields are read as this marker and then as null. No real text may equal it.
-        reader = reader.option("nullValue", uuid.uuid4().hex)
+        reader = reader.options(nullValue=uuid.uuid4().hex, inferSchema=schema is None)
     return reader.load(path, schema=schema)
 
 

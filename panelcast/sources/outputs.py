@@ -45,7 +45,7 @@ class Outputs:
         path = table_path(self.folder, name)
         writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(column).parquet(path)
-        return self.spark.read.schema(table.schema).parquet(path)
+        return self.spark.read.schema(table.schema).parquet(path).select(table.columns)
 
     def write_partition(self, name: str, table: DataFrame, column: str, value: object) -> DataFrame:
         """Replace the rows of ``name`` whose ``column`` is ``value``, and return them as stored.

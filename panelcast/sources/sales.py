@@ -3,21 +3,31 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import with_finite_numbers
 from panelcast.operators.latest import latest_by_series, latest_values
 from panelcast.sources.tables import PANEL, PUBLISHED, TRAINING
-from panelcast.spec import CUTOFF, FORECAST_KEY
+from panelcast.spec import COVARIATES, CUTOFF, FORECAST_KEY, TEXT_INPUTS
 
 HAS_PANEL_KEY = "sku IS NOT NULL AND sale_date IS NOT NULL"
+_DETAILS = (*TEXT_INPUTS, *COVARIATES, "actuals")
 
 
-def current_panel(loaded: DataFrame) -> DataFrame:
-    """The latest row of each sku and day, partitioned by sku, with null for missing numbers."""
+def current_panel(loaded: DataFrame, detailed: Column | None = None) -> DataFrame:
+    """The latest row of each sku and day, partitioned by sku, with null for missing numbers.
+
+    Most rows only serve as history, for which segment and qty are enough. If just the ``detailed``
+    rows need their model inputs and actuals, the others leave theirs behind before the shuffle,
+    which makes them less than half as large.
+    """
     keyed = with_finite_numbers(loaded.where(HAS_PANEL_KEY))
-    return latest_by_series(keyed, "sku", "sale_date", "row_id")
+    if detailed is None:
+        return latest_by_series(keyed, "sku", "sale_date", "row_id")
+    slim = keyed.withColumn("details", F.when(detailed, F.struct(*_DETAILS))).drop(*_DETAILS)
+    latest = latest_by_series(slim, "sku", "sale_date", "row_id")
+    return latest.selectExpr(*(f"details.{name}" if name in _DETAILS else name for name in keyed.columns))
 
 
 def read_panel(
@@ -26,15 +36,20 @@ def read_panel(
     *,
     first_day: date | None = None,
     last_day: date | None = None,
+    details_from: date | None = None,
     column_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The current panel. Restatements keep their date, so the bounds go down to the scan."""
+    """The current panel. Restatements keep their date, so the bounds go down to the scan.
+
+    Rows before ``details_from`` have null model inputs and actuals.
+    """
+    day = F.col("sale_date")
     loaded = PANEL.read(spark, data_dir, column_names)
     if first_day is not None:
-        loaded = loaded.where(F.col("sale_date") >= first_day)
+        loaded = loaded.where(day >= first_day)
     if last_day is not None:
-        loaded = loaded.where(F.col("sale_date") <= last_day)
-    return current_panel(loaded)
+        loaded = loaded.where(day <= last_day)
+    return current_panel(loaded, None if details_from is None else day >= details_from)
 
 
 def training_rows(extract: DataFrame, cutoff: date = CUTOFF) -> DataFrame:

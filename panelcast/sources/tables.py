@@ -12,6 +12,14 @@ from panelcast.model import MODEL_COLUMNS
 from panelcast.sources import folders
 from panelcast.spec import FEATURES, FLAGS, TEXT_INPUTS
 
+# Stored types that Spark's Parquet reader turns into a declared type without loss.
+_READABLE_AS = {
+    "int": ("tinyint", "smallint"),
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("float",),
+    "timestamp_ntz": ("timestamp",),
+}
+
 
 class TableError(ValueError):
     """A table is absent, or does not have the columns that it should."""
@@ -77,7 +85,7 @@ class Table:
             actual = found.get(column.lower())
             if actual is None and column not in self.optional:
                 faults.append(f"column '{column}' is absent")
-            elif actual is not None and actual != kind:
+            elif actual not in (None, kind, *_READABLE_AS.get(kind, ())):
                 faults.append(f"column '{column}' is {actual}, not {kind}")
         if faults:
             raise TableError(f"table '{self.name}' in {folder}: {'; '.join(faults)}")

@@ -23,36 +23,36 @@ def stream_panel_upsert(
 ) -> DataFrame:
     """Keep the latest row of each sku and day in ``current_panel``, in whatever order they come.
 
-    ``version_count`` says how many distinct rows a sku and day has had; the log ``seen_rows`` keeps
-    repeats from being counted. Rows without a sku or date go to ``keyless_rows``.
+    ``version_count`` says how many distinct rows a sku and day has had. It is kept in the narrow
+    table ``restated_days``, counted from the log ``seen_rows``. Rows without a sku or date go to
+    ``keyless_rows``.
     """
     out = Outputs(spark, output_dir)
     panel = out.versioned("current_panel", PANEL_KEY)
+    restated = out.versioned("restated_days", PANEL_KEY)
     seen = out.versioned("seen_rows")
     keyless = out.versioned("keyless_rows", ["row_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.where(HAS_PANEL_KEY)
+        latest = current_panel(with_stored(arrivals, panel, batch_id, PANEL_KEY))
         ids = arrivals.select(*PANEL_KEY, "row_id")
-        restated = (
+        counts = (
             with_stored(ids, seen, batch_id, PANEL_KEY)
             .groupBy(*PANEL_KEY)
             .agg(F.count_distinct("row_id").alias("version_count"))
-            .where("version_count > 1")
         )
-        latest = current_panel(with_stored(arrivals, panel, batch_id, PANEL_KEY)).drop("is_new")
-        counted = latest.join(restated, PANEL_KEY, "left").fillna(1, ["version_count"])
         concurrently(
             spark,
-            lambda: panel.upsert(counted, batch_id),
+            lambda: panel.upsert(latest.where("is_new").drop("is_new"), batch_id),
+            lambda: restated.upsert(counts.where("version_count > 1"), batch_id),
             lambda: seen.upsert(ids, batch_id),
             lambda: keyless.upsert(batch.where(f"NOT ({HAS_PANEL_KEY})").distinct(), batch_id),
         )
 
     process_available(PANEL.read_stream(spark, data_dir, files_per_batch), out, "panel", process)
-    return panel.read().select(
-        *PANEL_KEY, "row_id", "cluster_id", "qty", "actuals", "loaded_at", "version_count"
-    )
+    sales = panel.read().select(*PANEL_KEY, "row_id", "cluster_id", "qty", "actuals", "loaded_at")
+    return sales.join(restated.read(), PANEL_KEY, "left").fillna(1, ["version_count"])
 
 
 def stream_feature_grid(

@@ -21,7 +21,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    conf = SparkConf().setMaster("local[*]").setAll(list(options.items()))
+    conf = SparkConf().setMaster("local[*,2]").setAll(list(options.items()))
     session = SparkSession.builder.config(conf=conf).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
