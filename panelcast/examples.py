@@ -14,7 +14,9 @@ from panelcast.operators.ordering import join_with_nulls
 
 def promotion_model(rows: pd.DataFrame) -> np.ndarray:
     """A Python model: a geometric blend of recent sales, lifted when the item is advertised."""
-    recent, last_week = (np.log1p(np.fmax(rows[name].to_numpy(), 0)) for name in ("rmean_3_7", "lag_7"))
+    recent, last_week = (
+        np.log1p(np.fmax(rows[name].to_numpy(), 0)) for name in ("rmean_3_7", "lag_7")
+    )
     return np.expm1(0.6 * recent + 0.4 * last_week + 0.3 * (rows["onad"].to_numpy() == 1))
 
 

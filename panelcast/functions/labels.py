@@ -14,7 +14,7 @@ ID_LENGTH = 24
 
 
 def segment_number(text: Column) -> Column:
-    """Read a segment written as 1 to 9 digits, perhaps padded with spaces. Other text gives null."""
+    """Read a segment written as 1 to 9 digits, perhaps with spaces around; else null."""
     return F.regexp_extract(text, SEGMENT_TEXT, 1).try_cast("int")
 
 

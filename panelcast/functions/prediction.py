@@ -16,7 +16,9 @@ _NO_MODEL = "aggregate(array({key}), double(NULL), (nothing, key) -> nothing)"
 
 def prediction(key: str, models: Mapping[int, str], inputs: Sequence[str]) -> Column:
     """The prediction of the model that column ``key`` picks from ``models``, given as JSON."""
-    cases = [f"WHEN {number}L THEN {_model(json.loads(text), inputs)}" for number, text in models.items()]
+    cases = [
+        f"WHEN {number}L THEN {_model(json.loads(text), inputs)}" for number, text in models.items()
+    ]
     if not cases:
         return F.lit(None).cast("double")
     return F.expr(f"CASE {key} {' '.join(cases)} ELSE {_NO_MODEL.format(key=key)} END")

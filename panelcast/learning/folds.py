@@ -50,7 +50,7 @@ def unfit_rows(extract: DataFrame, cutoff: date) -> DataFrame:
 
 
 def training_report(extract: DataFrame, cutoff: date, backtests: Backtests) -> DataFrame:
-    """Per segment: how many rows are usable, why the others are not, and how many folds they fill."""
+    """Per segment: the usable rows, why the others are not, and how many folds have data."""
     reason, size = F.col("reason"), F.col("size")
     is_usable = reason.isNull()
     incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in NUMERIC_INPUTS))
@@ -66,7 +66,10 @@ def training_report(extract: DataFrame, cutoff: date, backtests: Backtests) -> D
 
     segments = by_key.groupBy("cluster_id").agg(
         F.sum(size).alias("total_rows"),
-        *(total(reason == name, size).alias(name) for name in ("no_date", "after_cutoff", "no_target")),
+        *(
+            total(reason == name, size).alias(name)
+            for name in ("no_date", "after_cutoff", "no_target")
+        ),
         total(is_usable, size).alias("train_rows"),
         total(is_usable, size - 1).alias("repeated_keys"),
         total(is_usable, F.col("incomplete")).alias("incomplete_rows"),

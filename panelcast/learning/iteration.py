@@ -39,8 +39,12 @@ def refine(
         unfinished = current.where("NOT done")
         if unfinished.table.isEmpty():
             break
-        partials = summarize_blocks(unfinished.attach(blocks, keys), [*keys, "state"], summarize_block)
-        advanced = merge_summaries(partials, [*keys, "state"], finish, "next_state string, done boolean")
+        partials = summarize_blocks(
+            unfinished.attach(blocks, keys), [*keys, "state"], summarize_block
+        )
+        advanced = merge_summaries(
+            partials, [*keys, "state"], finish, "next_state string, done boolean"
+        )
         latest = current.table.where("done").union(advanced.select(*keys, "next_state", "done"))
         current = Lookup(checkpoint(latest), current.size)
     return current

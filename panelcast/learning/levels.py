@@ -43,13 +43,16 @@ def frequent_levels(rows: DataFrame, one_in: int = ROWS_PER_FREQUENT_LEVEL) -> D
 def add_level_effects(blocks: DataFrame, models: Lookup, keys: Sequence[str]) -> DataFrame:
     """Give each model an effect for every frequent level, from its residuals on ``blocks``.
 
-    ``models`` has ``keys``, ``candidate``, ``train_rows`` and ``model``. Items, stores and categories
-    explain much the same residuals, so each gets an equal part of its level's mean residual.
+    ``models`` has ``keys``, ``candidate``, ``train_rows`` and ``model``. Items, stores and
+    categories explain much the same residuals, so each gets an equal part of its level's mean
+    residual.
     """
 
     def residual_sums(rows: pa.RecordBatch, context: dict) -> list[pa.Array]:
         model = Model(context["model"], NUMERIC_INPUTS)
-        residuals = rows["qty"].to_numpy() - model.predict(number_matrix(rows, NUMERIC_INPUTS), rows)
+        residuals = rows["qty"].to_numpy() - model.predict(
+            number_matrix(rows, NUMERIC_INPUTS), rows
+        )
         tables = []
         for name in TEXT_INPUTS:
             levels = pa.table({"category": rows[name], "residual": residuals}).drop_null()
@@ -68,7 +71,9 @@ def add_level_effects(blocks: DataFrame, models: Lookup, keys: Sequence[str]) ->
         .agg(weight.alias("weight"), F.sum("size").alias("size"))
         .where(F.col("size") * ROWS_PER_FREQUENT_LEVEL >= F.col("train_rows"))
         .groupBy(*fit)
-        .agg(F.sort_array(F.collect_list(F.struct("feature", "category", "weight"))).alias("effects"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("feature", "category", "weight"))).alias("effects")
+        )
     )
     model = F.col("model").withField("effects", F.coalesce("effects", "model.effects"))
     extended = models.table.join(effects, fit, "left").withColumn("model", model)
@@ -100,7 +105,9 @@ def encode_by_past_sales(rows: DataFrame, daily: DataFrame) -> DataFrame:
 
     def earlier_means(sales: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         earlier = (
-            Window.partitionBy(*keys).orderBy("sale_date").rowsBetween(Window.unboundedPreceding, -1)
+            Window.partitionBy(*keys).orderBy("sale_date").rowsBetween(
+                Window.unboundedPreceding, -1
+            )
         )
         mean = F.sum("total").over(earlier) / F.sum("size").over(earlier)
         return sales.select(*keys, "sale_date", mean.alias(name))

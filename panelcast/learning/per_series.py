@@ -24,7 +24,9 @@ def fit_ridge_per_group(
         F.expr(f"count(*) * covar_pop({columns[i]}, {columns[j]}) AS s_{i}_{j}") for i, j in pairs
     ]
     means = [F.avg(name).alias(f"mean_{name}") for name in columns]
-    fits = rows.dropna(subset=columns).groupBy(key).agg(F.count("*").alias("train_rows"), *means, *scatter)
+    fits = rows.dropna(subset=columns).groupBy(key).agg(
+        F.count("*").alias("train_rows"), *means, *scatter
+    )
 
     def entry(i: int, j: int) -> Column:
         return F.col(f"s_{i}_{j}")
@@ -43,7 +45,9 @@ def fit_ridge_per_group(
         explained = sum((entry(i, j) * weights[j] for j in range(i + 1, target)), F.lit(0.0))
         fits = fits.withColumn(f"weight_{inputs[i]}", (entry(i, target) - explained) / entry(i, i))
 
-    at_means = sum(weight * F.col(f"mean_{name}") for weight, name in zip(weights, inputs, strict=True))
+    at_means = sum(
+        weight * F.col(f"mean_{name}") for weight, name in zip(weights, inputs, strict=True)
+    )
     squared_errors = entry(target, target) - penalty * sum(weight * weight for weight in weights)
     results = {
         "intercept": F.col("mean_qty") - at_means,

@@ -34,7 +34,9 @@ def fit_poisson(rows: DataFrame, penalty: float, max_passes: int = 100) -> Looku
     )
     with cached(pack_blocks(design, ["cluster_id"])) as blocks:
         start = {"coefficients": [0.0] * len(POISSON_INPUTS), "passes": 0, "best": None}
-        states = blocks.select("cluster_id").distinct().withColumn("state", F.lit(json.dumps(start)))
+        states = blocks.select("cluster_id").distinct().withColumn(
+            "state", F.lit(json.dumps(start))
+        )
         fitted = refine(
             blocks,
             states,
@@ -87,7 +89,9 @@ def _newton_step(state: dict, total: np.ndarray, penalty: float) -> tuple[dict,
     if best is not None and objective > best["objective"] + 1e-10 * (1 + abs(best["objective"])):
         proposal, done = (tried + best["coefficients"]) / 2, False
     else:
-        proposal = np.linalg.solve(matrix.reshape(size, size) + 2 * penalty * np.eye(size), right_side)
+        proposal = np.linalg.solve(
+            matrix.reshape(size, size) + 2 * penalty * np.eye(size), right_side
+        )
         done = state["passes"] > 0 and bool(np.abs(proposal - tried).max() < _STEP_TOLERANCE)
         if state["passes"] > 0:
             best = {"objective": objective, "coefficients": state["coefficients"]}

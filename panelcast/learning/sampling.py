@@ -16,7 +16,8 @@ def is_held_out(share: float, seed: int = 0) -> Column:
 def choose_series(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Each series with its ``train_rows``, and whether it is among the ``chosen`` of its segment.
 
-    Series draw lots. A segment's lowest are chosen: ``fraction`` of them, rounded, and at least one.
+    Series draw lots. A segment's lowest are chosen: ``fraction`` of them, rounded, and at least
+    one.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must be above 0 and at most 1, got {fraction}")
@@ -25,4 +26,6 @@ def choose_series(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     drawn = series.withColumns({"lot": lot, "one": F.lit(1)})
     ranked = with_total_before(drawn, ["cluster_id"], ["lot", "item", "store"], "one")
     wanted = F.greatest(F.round(F.col("group_total") * fraction), F.lit(1))
-    return ranked.select(*SERIES_KEY, "train_rows", (F.col("total_before") < wanted).alias("chosen"))
+    return ranked.select(
+        *SERIES_KEY, "train_rows", (F.col("total_before") < wanted).alias("chosen")
+    )

@@ -36,11 +36,15 @@ def cluster_profiles(profiles: DataFrame, segments: int, seed: int = 0) -> DataF
     if segments == 1 or points.isEmpty():
         assigned = points.withColumn("new_cluster_id", F.lit(0))
     else:
-        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="new_cluster_id")
+        k_means = KMeans(
+            k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="new_cluster_id"
+        )
         assigned = k_means.fit(points).transform(points)
     centers = Lookup.of(_centers(assigned, "new_cluster_id"))
     distance = _distance(F.col("profile"), F.col("center")).alias("distance")
-    return centers.attach(assigned, ["new_cluster_id"]).select("sku", "profile", "new_cluster_id", distance)
+    return centers.attach(assigned, ["new_cluster_id"]).select(
+        "sku", "profile", "new_cluster_id", distance
+    )
 
 
 def nearest_segments(profiles: DataFrame) -> DataFrame:

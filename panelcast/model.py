@@ -33,7 +33,12 @@ MODEL_TYPE = f"struct<{','.join(f'{name}:{kind}' for name, kind in MODEL_COLUMNS
 
 def model_record(intercept: float, terms: Sequence[dict] = (), trees: Sequence[dict] = ()) -> dict:
     """A value of ``MODEL_TYPE``."""
-    return {"intercept": float(intercept), "terms": list(terms), "effects": [], "trees": list(trees)}
+    return {
+        "intercept": float(intercept),
+        "terms": list(terms),
+        "effects": [],
+        "trees": list(trees),
+    }
 
 
 def number_matrix(rows: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:

@@ -25,7 +25,7 @@ def _step() -> Column:
 
 
 def _with_error(published: DataFrame) -> DataFrame:
-    """The rows that have a prediction and an actual, with their absolute difference as ``error``."""
+    """The rows with a prediction and an actual, and their absolute difference as ``error``."""
     return published.withColumn("error", F.abs(_error())).where("error IS NOT NULL")
 
 
@@ -126,7 +126,9 @@ def skill_over_naive(published: DataFrame, panel: DataFrame) -> DataFrame:
             mae(F.col("naive_error")).alias("naive_mae"),
         )
     )
-    return runs.where("compared_rows > 0").withColumn("relative_mae", F.try_divide("mae", "naive_mae"))
+    return runs.where("compared_rows > 0").withColumn(
+        "relative_mae", F.try_divide("mae", "naive_mae")
+    )
 
 
 def error_quantiles(published: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -30,7 +30,7 @@ Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def pack_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace rows by ``keys`` and a ``block`` holding the other columns of rows with those keys."""
+    """Pack rows that share their ``keys`` into a ``block``, which holds the other columns."""
     keys = list(keys)
     schema = _schema(rows, keys, "block binary")
     arrow_schema = to_arrow_schema(schema)
@@ -139,7 +139,9 @@ def _merge_groups(
         encoded = (summary.as_py() for batch in batches for summary in batch["summary"])
         total = reduce(merge, (np.load(io.BytesIO(summary)) for summary in encoded))
         group = {name: value.as_py() for name, value in zip(keys, key, strict=True)}
-        yield pa.RecordBatch.from_pylist([group | row for row in finish(total, group)], arrow_schema)
+        yield pa.RecordBatch.from_pylist(
+            [group | row for row in finish(total, group)], arrow_schema
+        )
 
     return partials.select(*keys, "summary").groupBy(*keys).applyInArrow(merge_group, schema)
 

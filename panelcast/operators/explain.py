@@ -42,9 +42,8 @@ def strongest_inputs(rows: DataFrame, models: Lookup, places: int) -> DataFrame:
     )
     ranked = F.sort_array(F.filter(candidates, lambda each: F.abs(each.strength) >= MIN_STRENGTH))
     top = explained.select("*", F.posexplode(F.slice(ranked, 1, places)).alias("index", "input"))
-    return top.selectExpr(
-        "deployment_id", "sku", "index + 1 AS place", "input.feature", "input.strength", "prediction"
-    )
+    reason = ("index + 1 AS place", "input.feature", "input.strength")
+    return top.selectExpr("deployment_id", "sku", *reason, "prediction")
 
 
 def error_without_each_input(rows: DataFrame, models: Lookup) -> DataFrame:
@@ -53,8 +52,7 @@ def error_without_each_input(rows: DataFrame, models: Lookup) -> DataFrame:
     def squared_errors(block: pa.RecordBatch, context: dict) -> list[ArrayLike]:
         predictions, strengths = _predictions_and_strengths(block, context["model"])
         errors = predictions - block["qty"].to_numpy()
-        nothing_lost = np.zeros((len(block), 1))
-        base, *without = np.square(errors[:, None] - np.hstack([nothing_lost, strengths])).sum(axis=0)
+        base, without = errors @ errors, np.square(errors[:, None] - strengths).sum(axis=0)
         return [list(INPUTS), [len(block)] * len(INPUTS), [base] * len(INPUTS), without]
 
     added = "feature string, size bigint, base double, without double"
@@ -71,6 +69,8 @@ def _routed_blocks(rows: DataFrame, models: Lookup, label: str) -> DataFrame:
     return as_json(models.select("cluster_id", "deployment_id", "model")).attach(blocks)
 
 
-def _predictions_and_strengths(block: pa.RecordBatch, encoded: str) -> tuple[np.ndarray, np.ndarray]:
+def _predictions_and_strengths(
+    block: pa.RecordBatch, encoded: str
+) -> tuple[np.ndarray, np.ndarray]:
     model, numbers = Model(encoded, NUMERIC_INPUTS), number_matrix(block, NUMERIC_INPUTS)
     return model.predict(numbers, block), model.strengths(numbers, block)

@@ -62,7 +62,9 @@ def features_on_day(panel: DataFrame, day: date, grid: FeatureGrid = PARTIAL_GRI
     return (
         recent.where(F.col("_age") <= grid.lookback)
         .groupBy(*series)
-        .agg(own_row.alias("own"), *(feature(*span).alias(name) for name, span in grid.spans.items()))
+        .agg(
+            own_row.alias("own"), *(feature(*span).alias(name) for name, span in grid.spans.items())
+        )
         .where("own IS NOT NULL")
         .select("own.*", *grid.names)
     )

@@ -66,7 +66,7 @@ Hook = TableHook | SeriesHook | Callable[[DataFrame], DataFrame]
 def forecast_with_hook(
     panel: DataFrame, models: Lookup, horizon: Horizon, hook: Hook, grid: FeatureGrid = PARTIAL_GRID
 ) -> DataFrame:
-    """Forecast the horizon's rows with each deployment. A plain function counts as a ``TableHook``."""
+    """Forecast the horizon with each deployment. A plain function counts as a ``TableHook``."""
     if isinstance(hook, SeriesHook):
         return _forecast_within_series(panel, models, horizon, hook, grid)
     by_deployment = models.select("deployment_id", "model")
@@ -92,7 +92,9 @@ def forecast_day_by_day(
     history is stored once, and the horizon's rows after every pass, so the plan never grows.
     """
     hook = hook or TableHook(lambda table: table, lookback=0, min_lag=horizon.days)
-    rows = _without_future_sales(routed, horizon).select("cluster_id", "deployment_id", *ROW_COLUMNS)
+    rows = _without_future_sales(routed, horizon).select(
+        "cluster_id", "deployment_id", *ROW_COLUMNS
+    )
     if hook.lookback is not None:
         lookback = max(hook.lookback, grid.lookback)
         rows = trim_history(rows, _SERIES, ["sale_date"], horizon.covers(), lookback)
@@ -106,7 +108,9 @@ def forecast_day_by_day(
         table = add_features(history.union(ahead).drop("actuals"), grid, series=_SERIES)
         predictions = score(with_finite_numbers(hook.function(table).where(due)))
         updated = stage(write_back(ahead, predictions, [*_SERIES, "sale_date"], due))
-        stored, unanswered = updated.select(F.count("*"), F.count_if(due & ~F.col("answered"))).first()
+        stored, unanswered = updated.select(
+            F.count("*"), F.count_if(due & ~F.col("answered"))
+        ).first()
         if stored != expected_rows or unanswered:
             raise ValueError(_ROWS_CHANGED)
         ahead = updated.select(rows.columns)
@@ -135,12 +139,16 @@ def _forecast_within_series(
             revised = revised.loc[due]
             numbers = revised[inputs].to_numpy(dtype=np.float64, na_value=np.nan)
             texts = pa.RecordBatch.from_pandas(revised, text_schema, nthreads=1)
-            predictions = stored_models.predict(due, np.where(np.isinf(numbers), np.nan, numbers), texts)
+            predictions = stored_models.predict(
+                due, np.where(np.isinf(numbers), np.nan, numbers), texts
+            )
             timeline.record(due, predictions)
             table.loc[due, "qty"] = predictions
         return [pa.array(timeline.targets(), from_pandas=True)]
 
-    whole = pack_series(_without_future_sales(panel, horizon), ["sku", "cluster_id"], F.lit(True), grid)
+    whole = pack_series(
+        _without_future_sales(panel, horizon), ["sku", "cluster_id"], F.lit(True), grid
+    )
     reaching = whole.where(F.array_max("rows.sale_date") >= horizon.cutoff)
     forecast = map_timelines(route(reaching, models), grid, roll, "qty_predicted double")
     return forecast.where(horizon.covers())

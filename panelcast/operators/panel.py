@@ -62,7 +62,9 @@ def audit_history(panel: DataFrame, horizon: Horizon, grid: FeatureGrid) -> Data
         }
     )
     history_day = F.when(is_history, F.col("sale_date"))
-    unbroken_rows = F.count_if(is_history) - F.max(F.when(lacks_target, F.col("place")).otherwise(0))
+    unbroken_rows = F.count_if(is_history) - F.max(
+        F.when(lacks_target, F.col("place")).otherwise(0)
+    )
     return rows.groupBy("sku").agg(
         F.count_if(is_history).alias("history_rows"),
         F.count_if(lacks_target).alias("null_targets"),
@@ -115,7 +117,11 @@ def _in_date_order() -> WindowSpec:
 
 
 def write_back(
-    panel: DataFrame, answers: DataFrame, key: Sequence[str], due: Column, source: str = "prediction"
+    panel: DataFrame,
+    answers: DataFrame,
+    key: Sequence[str],
+    due: Column,
+    source: str = "prediction",
 ) -> DataFrame:
     """Overwrite ``qty`` in the ``due`` rows with the ``source`` column of the answer to their key.
 
@@ -180,7 +186,9 @@ def transform_series(
             series = np.split(quantities.to_numpy(zero_copy_only=False), ends[:-1])
             results = pa.array(np.concatenate(list(map(transformed, series))), from_pandas=True)
             skus = batch["sku"].take(pc.list_parent_indices(batch["rows"]))
-            yield pa.record_batch({"sku": skus, "sale_date": days, "qty": quantities, output: results})
+            yield pa.record_batch(
+                {"sku": skus, "sale_date": days, "qty": quantities, output: results}
+            )
 
     rows = F.sort_array(F.collect_list(F.struct("sale_date", "qty"))).alias("rows")
     schema = f"sku string, sale_date date, qty double, {output} double"

@@ -85,7 +85,9 @@ def population_stability(
         .agg(*side_totals())
     )
     p, q = (
-        F.greatest(F.try_divide(side, F.sum(side).over(Window.partitionBy(*group))), F.lit(MIN_BIN_SHARE))
+        F.greatest(
+            F.try_divide(side, F.sum(side).over(Window.partitionBy(*group))), F.lit(MIN_BIN_SHARE)
+        )
         for side in sides
     )
     return (

@@ -60,7 +60,7 @@ def forecast_after(
     remaining: Horizon,
     grid: FeatureGrid = PARTIAL_GRID,
 ) -> DataFrame:
-    """Forecast the ``remaining`` days, given the ``earlier`` forecast of the days already ``done``."""
+    """Forecast the ``remaining`` days, given the ``earlier`` forecast of those ``done``."""
     relevant = panel.where(~done.covers() & (F.col("sale_date") <= remaining.last_day))
     series = route(pack_series(relevant, ["sku", "cluster_id"], remaining.covers(), grid), models)
     newest_first = F.sort_array(F.collect_list(F.struct("sale_date", "qty_predicted")), asc=False)

@@ -29,7 +29,7 @@ def rows_for_reports(panel: DataFrame, reports: DataFrame, cutoff: date) -> Data
         name: F.when(is_stored, F.col(name)).otherwise(F.col("latest")[name]) for name in attributes
     }
     updates["actuals"] = F.col("reported_qty")
-    updates["qty"] = F.when(F.col("sale_date") < cutoff, F.col("reported_qty")).otherwise(F.col("qty"))
+    updates["qty"] = F.coalesce(F.when(F.col("sale_date") < cutoff, F.col("reported_qty")), "qty")
     updates["outcome"] = (
         F.when(is_stored, "updated")
         .when(F.col("latest").isNotNull(), "inserted")
@@ -52,7 +52,7 @@ def find_recounts(panel: DataFrame, reports: DataFrame, cutoff: date) -> DataFra
 
 
 def recounted_series(panel: DataFrame, recounts: DataFrame) -> DataFrame:
-    """All rows of the skus that have ``recounts``, with qty corrected and ``is_recounted`` marked."""
+    """All rows of the skus that have ``recounts``, corrected and marked ``is_recounted``."""
     corrections = {
         "qty": F.coalesce("reported_qty", "qty"),
         "is_recounted": F.col("reported_qty").isNotNull(),

@@ -53,7 +53,7 @@ def score_blocks(
     keep: StructType,
     inputs: Sequence[str] = NUMERIC_INPUTS,
 ) -> DataFrame:
-    """Score packed rows: one row per row and model, with the ``keep`` columns and ``prediction``."""
+    """Score packed rows with each model, giving their ``keep`` columns and ``prediction``."""
     names = keep.names
 
     def score(rows: pa.RecordBatch, context: dict) -> list[ArrayLike]:

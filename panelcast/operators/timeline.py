@@ -115,7 +115,9 @@ class SeriesModels:
             if model := self._models[choice]:
                 predictions[own] = model.predict(numbers[own], texts.take(own))
             elif self._fallback is not None:
-                features = pd.DataFrame(numbers[own, len(COVARIATES) :], columns=self._feature_names)
+                features = pd.DataFrame(
+                    numbers[own, len(COVARIATES) :], columns=self._feature_names
+                )
                 table = pd.concat([as_pandas(self._known_ahead.take(due[own])), features], axis=1)
                 predictions[own] = call_model(self._fallback, table)
         return predictions

@@ -100,7 +100,8 @@ models AS (
     FROM deployments JOIN model_artifacts USING (id))"""
 
 MESSAGES = f"""payloads AS (
-    SELECT DISTINCT message_id, received_at, if(json_valid(payload), payload, NULL)::JSON AS document
+    SELECT DISTINCT message_id, received_at,
+        if(json_valid(payload), payload, NULL)::JSON AS document
     FROM actuals_feed),
 typed_fields AS (
     SELECT message_id, received_at,
@@ -147,7 +148,8 @@ valid_lines AS (
 answers AS (
     FROM valid_lines
     QUALIFY row_number() OVER (
-        PARTITION BY deployment_id, sku, sale_date ORDER BY response_id DESC, line_number DESC) = 1)"""
+        PARTITION BY deployment_id, sku, sale_date ORDER BY response_id DESC, line_number DESC
+    ) = 1)"""
 
 
 def recursion(
@@ -166,7 +168,8 @@ def recursion(
     Each step derives the features of the whole table, applies the select list ``revised``, and
     overwrites one day's qty. ``{name}_table`` is the final table with its history.
     """
-    kept = f"deployment_id, cluster_id, sku, sale_date, actuals, item, store, cat, retailprc, {FLAG_LIST}"
+    inputs = f"item, store, cat, retailprc, {FLAG_LIST}"
+    kept = f"deployment_id, cluster_id, sku, sale_date, actuals, {inputs}"
     return f"""{name}_steps AS (
         SELECT {first_day} AS today, {kept}, qty FROM {rows} WHERE sale_date <= {last_day}
         UNION ALL

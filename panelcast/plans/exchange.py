@@ -91,7 +91,9 @@ def export_scoring_requests(
     # The folder is named after a copy of the id, so that every file stays complete on its own.
     in_folders = requests.withColumn("deployment", F.col("deployment_id"))
     path = Outputs(spark, output_dir).path("requests.csv")
-    write_files(in_folders.hint("rebalance", "deployment"), path, "csv", partition_by=["deployment"])
+    write_files(
+        in_folders.hint("rebalance", "deployment"), path, "csv", partition_by=["deployment"]
+    )
     return read_files(spark, path, "csv", in_folders.schema).select(requests.columns)
 
 
@@ -126,18 +128,24 @@ def write_back_predictions(
     deployments = Registry.read(spark, registry_dir or data_dir).usable()
     # Only the forecast days can change, so the rest of the panel stays out of the join.
     ahead, others = (
-        deployments.attach(current_panel(loaded.where(days))).select(*FORECAST_KEY, "qty", "actuals")
+        deployments.attach(current_panel(loaded.where(days))).select(
+            *FORECAST_KEY, "qty", "actuals"
+        )
         for days in (horizon.covers(), ~horizon.covers())
     )
     scores = latest_scores(read_reply_lines(spark, data_dir))
     answered = write_back(ahead, scores, FORECAST_KEY, horizon.covers(), source="qty")
     out = Outputs(spark, output_dir)
-    updated = out.write("updated_panel", answered.union(others.withColumn("answered", F.lit(False))))
+    updated = out.write(
+        "updated_panel", answered.union(others.withColumn("answered", F.lit(False)))
+    )
     out.write_all(unscored_rows=updated.where(horizon.covers() & F.col("qty").isNull()))
     return updated
 
 
-def parse_actuals_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def parse_actuals_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse each distinct message of the sales feed into a typed report, and mark unusable ones.
 
     Writes ``messages``, whose partition ``status=quarantine`` keeps those with their raw payload.
@@ -155,7 +163,7 @@ def parse_actuals_feed(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def union_forecast_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the published forecasts and the outside scorer's answers, merging and dropping nothing."""
+    """Stack the published forecasts and the outside scorer's answers, keeping every row."""
     published = with_finite_numbers(PUBLISHED.read(spark, data_dir))
     remote = read_reply_lines(spark, data_dir).where(is_valid_line())
     return published.select(F.lit("published").alias("origin"), *_FORECAST_COLUMNS).unionByName(

@@ -21,7 +21,8 @@ CONVERT_SERIES_FORMAT = "SELECT * FROM forecast_series"
 
 EXPORT_SORTED_FORECAST = query(
     PUBLISHED,
-    """SELECT row_number() OVER (ORDER BY sku, sale_date, deployment_id, cutoff_date) AS line_number,
+    """SELECT
+        row_number() OVER (ORDER BY sku, sale_date, deployment_id, cutoff_date) AS line_number,
         * EXCLUDE (row_id, published_at)
     FROM published""",
 )
@@ -29,7 +30,8 @@ EXPORT_SORTED_FORECAST = query(
 EXPORT_SCORING_REQUESTS = query(
     PANEL,
     REGISTRY,
-    f"""SELECT deployment_id, sku, sale_date, item, store, cat, retailprc, {FLAG_LIST}, {FEATURE_LIST}
+    f"""SELECT deployment_id, sku, sale_date, item, store, cat, retailprc,
+        {FLAG_LIST}, {FEATURE_LIST}
     FROM (SELECT *, {features("cluster_id, sku", strict=True)} FROM panel)
     JOIN routes USING (cluster_id)
     WHERE sale_date = {CUTOFF}""",
@@ -51,7 +53,8 @@ WRITE_BACK_PREDICTIONS = query(
 
 PARSE_ACTUALS_FEED = query(
     MESSAGES,
-    """SELECT message_id, received_at, sku IS NOT NULL AS is_valid, sku, sale_date, qty, store, channel
+    """SELECT message_id, received_at, sku IS NOT NULL AS is_valid,
+        sku, sale_date, qty, store, channel
     FROM payloads LEFT JOIN valid_messages USING (message_id, received_at)""",
 )
 

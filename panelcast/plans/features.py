@@ -49,7 +49,9 @@ def feature_grid(
     if series == "sku":
         return add_features(rows, grid, target=target)
     split = is_crowded(loaded, series)
-    return add_features(rows, grid, series=[series], order=["sale_date", "sku"], target=target, split=split)
+    return add_features(
+        rows, grid, series=[series], order=["sale_date", "sku"], target=target, split=split
+    )
 
 
 def feature_grid_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def feature_grid_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_filled_features(
     spark: SparkSession, data_dir: str, *, grid: FeatureGrid = PARTIAL_GRID
 ) -> DataFrame:
-    """Add the days that a sku lacks before deriving its features, so that they count calendar days."""
+    """Add the days that a sku lacks before deriving features, so that these count days."""
     return add_features(fill_gaps(read_panel(spark, data_dir)), grid)
 
 
@@ -73,7 +75,9 @@ def lags_in_arrival_order(
     spark: SparkSession, data_dir: str, *, lags: tuple[int, ...] = PARTIAL_GRID.lags
 ) -> DataFrame:
     """Show the lags that code gets if it never sorts by date, and which rows arrived late."""
-    loaded = PANEL.read(spark, data_dir).where("sku IS NOT NULL").select("row_id", *PANEL_KEY, "qty")
+    loaded = PANEL.read(spark, data_dir).where("sku IS NOT NULL").select(
+        "row_id", *PANEL_KEY, "qty"
+    )
     return lag_by_arrival(with_finite_numbers(loaded), lags)
 
 
@@ -113,7 +117,9 @@ def extend_panel_to_horizon(
 
     A sku is active if it has a row in the last ``history_days`` days before the cutoff.
     """
-    recent = read_panel(spark, data_dir, first_day=horizon.day(-history_days), last_day=horizon.last_day)
+    recent = read_panel(
+        spark, data_dir, first_day=horizon.day(-history_days), last_day=horizon.last_day
+    )
     return extend_to_horizon(recent, horizon).select(
         *PANEL_KEY,
         horizon.step().alias("step"),

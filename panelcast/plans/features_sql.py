@@ -9,13 +9,16 @@ FEATURE_GRID_STRICT = query(
     PANEL, f"SELECT sku, sale_date, qty, {features('sku', strict=True)} FROM panel"
 )
 
-FEATURE_GRID_BY_ITEM = query(PANEL, f"SELECT sku, sale_date, item, qty, {features('item')} FROM panel")
+FEATURE_GRID_BY_ITEM = query(
+    PANEL, f"SELECT sku, sale_date, item, qty, {features('item')} FROM panel"
+)
 
 GAP_FILLED_FEATURES = query(
     PANEL,
     """calendar AS (
         SELECT sku,
-            unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date
+            unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE
+                AS sale_date
         FROM panel GROUP BY sku)""",
     f"""SELECT sku, sale_date, row_id IS NULL AS added, qty, {features("sku")}
     FROM calendar LEFT JOIN panel USING (sku, sale_date)""",
@@ -25,7 +28,8 @@ LAGS_IN_ARRIVAL_ORDER = f"""
 SELECT *, lag(qty, 3) OVER arrival AS lag_3, lag(qty, 7) OVER arrival AS lag_7,
     lag(qty, 14) OVER arrival AS lag_14, lag(qty, 28) OVER arrival AS lag_28,
     coalesce(max(sale_date) OVER arrival > sale_date, false) AS out_of_order
-FROM (SELECT DISTINCT row_id, sku, sale_date, {finite("qty")} FROM predict_data WHERE sku IS NOT NULL)
+FROM (SELECT DISTINCT row_id, sku, sale_date, {finite("qty")}
+    FROM predict_data WHERE sku IS NOT NULL)
 WINDOW arrival AS (PARTITION BY sku ORDER BY row_id)"""
 
 BUILD_MODELLING_TABLE = query(
@@ -40,10 +44,12 @@ BUILD_MODELLING_TABLE = query(
 GROUPED_SERIES_TRANSFORM = query(
     PANEL,
     """SELECT sku, sale_date, qty,
-        CASE WHEN len(known) > 0 THEN list_reduce(known, lambda level, sold: 0.3 * sold + 0.7 * level)
+        CASE WHEN len(known) > 0
+            THEN list_reduce(known, lambda level, sold: 0.3 * sold + 0.7 * level)
         END AS smoothed
     FROM (
-        SELECT *, list(qty) FILTER (qty IS NOT NULL) OVER (PARTITION BY sku ORDER BY sale_date) AS known
+        SELECT *, list(qty) FILTER (qty IS NOT NULL)
+            OVER (PARTITION BY sku ORDER BY sale_date) AS known
         FROM panel)""",
 )
 
@@ -51,7 +57,8 @@ EXTEND_PANEL_TO_HORIZON = query(
     PANEL,
     f"""steps AS (
         SELECT sku, unnest(range(28))::INT AS step
-        FROM (SELECT DISTINCT sku FROM panel WHERE sale_date BETWEEN {CUTOFF} - 59 AND {CUTOFF} - 1)),
+        FROM (SELECT DISTINCT sku FROM panel
+            WHERE sale_date BETWEEN {CUTOFF} - 59 AND {CUTOFF} - 1)),
     wanted AS (SELECT *, {CUTOFF} + step AS day FROM steps)""",
     """SELECT wanted.sku, day AS sale_date, step, strftime(day, '%Y-%m-%d') AS iso_date,
         day != panel.sale_date AS added, item, cluster_id, retailprc

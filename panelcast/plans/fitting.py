@@ -128,7 +128,7 @@ def cluster_series(
     segments: int = 12,
     seed: int = 0,
 ) -> DataFrame:
-    """Learn new segments from the skus' sales volume and weekday pattern; writes ``sku_segments``."""
+    """Learn segments from the skus' sales volume and weekday pattern; writes ``sku_segments``."""
     assigned = cluster_profiles(_stored_profiles(spark, data_dir, cutoff), segments, seed)
     return Outputs(spark, output_dir).write("sku_segments", assigned)
 

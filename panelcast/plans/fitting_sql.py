@@ -18,5 +18,6 @@ ASSIGN_SERIES_TO_SEGMENTS = query(
         FROM profiles WHERE cluster_id IS NOT NULL GROUP BY cluster_id)""",
     f"""SELECT sku, cluster_id, nearest_cluster_id, {_DISTANCE} AS distance
     FROM profiles LEFT JOIN centers ON true
-    QUALIFY row_number() OVER (PARTITION BY sku ORDER BY round(distance, 9), nearest_cluster_id) = 1""",
+    QUALIFY row_number() OVER (
+        PARTITION BY sku ORDER BY round(distance, 9), nearest_cluster_id) = 1""",
 )

@@ -110,7 +110,9 @@ def forecast_7_days_by_item(
     Writes ``forecast``, sorted by sku and day, and ``unusable_deployments``.
     """
     panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
-    rolled = forecast_items(panel, registry.usable(), horizon, split=has_crowded_item(spark, data_dir))
+    rolled = forecast_items(
+        panel, registry.usable(), horizon, split=has_crowded_item(spark, data_dir)
+    )
     with cached(as_forecast_table(rolled)) as forecast:
         return Outputs(spark, output_dir).write(
             "forecast", forecast.orderBy(PANEL_KEY), unusable_deployments=registry.unusable()

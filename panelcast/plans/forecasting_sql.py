@@ -35,7 +35,8 @@ FORECAST_FROM_PARAMS = query(
     REGISTRY,
     f"""entries AS (
         SELECT arg_max_null(param_value, row_id) FILTER (param_key = 'MAX_TRAINING_DATE') AS day,
-            arg_max_null(param_value, row_id) FILTER (param_key = 'NUMBER_PREDICTION_STEPS') AS steps
+            arg_max_null(param_value, row_id) FILTER (param_key = 'NUMBER_PREDICTION_STEPS')
+                AS steps
         FROM project_params),
     settings AS (
         SELECT coalesce({real_day("day")}, {CUTOFF}) AS cutoff,
@@ -73,7 +74,9 @@ FORECAST_WITH_FALLBACK = query(
 
 _PEERS = "(PARTITION BY deployment_id, sale_date, cat)"
 _FILLED = ", ".join(f"coalesce({name}, avg({name}) OVER {_PEERS}) AS {name}" for name in FEATURES)
-_BORROWED = " + ".join(f"({name} IS NULL AND count({name}) OVER {_PEERS} > 0)::INT" for name in FEATURES)
+_BORROWED = " + ".join(
+    f"({name} IS NULL AND count({name}) OVER {_PEERS} > 0)::INT" for name in FEATURES
+)
 FORECAST_NEW_SERIES_FROM_PEERS = query(
     PANEL,
     REGISTRY,
@@ -87,7 +90,9 @@ _SERIES = "PARTITION BY deployment_id, cluster_id, sku ORDER BY sale_date, sku"
 _LATEST_AND_LIFETIME = f"""* REPLACE (
     lag(qty) OVER ({_SERIES}) AS lag_3,
     avg(qty) OVER ({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS rmean_28_28)"""
-FORECAST_WITH_FEATURE_HOOK = query(PANEL, REGISTRY, recursion(revised=_LATEST_AND_LIFETIME), _FORECAST)
+FORECAST_WITH_FEATURE_HOOK = query(
+    PANEL, REGISTRY, recursion(revised=_LATEST_AND_LIFETIME), _FORECAST
+)
 
 FORECAST_WITH_TABLE_HOOK = query(
     PANEL,

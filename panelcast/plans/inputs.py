@@ -15,7 +15,7 @@ from panelcast.spec import Horizon
 def panel_and_registry(
     spark: SparkSession, data_dir: str, registry_dir: str | None, **panel_options: Any
 ) -> tuple[DataFrame, Registry]:
-    """Open the current panel (see ``read_panel``) and the registry, by default of the same folder."""
+    """Open the current panel (see ``read_panel``) and the registry, by default beside it."""
     panel, registry = concurrently(
         spark,
         lambda: read_panel(spark, data_dir, **panel_options),

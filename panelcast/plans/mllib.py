@@ -79,7 +79,7 @@ def forecast_with_mllib_model(
 
 
 def _fit_save_and_load(rows: DataFrame, regressor: Estimator | None, path: str) -> Step:
-    """The saved model's scoring function. Without rows there is no model, and scoring a row fails."""
+    """The saved model's scoring function. Without rows there is no model, and scoring fails."""
     if rows.isEmpty():
         failure = F.raise_error("there were no rows to train a model on").cast("double")
         return lambda table: table.withColumn("prediction", failure)

@@ -33,11 +33,12 @@ def forecast_rollup(
     """
     panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
     forecast = forecast_skus(panel, registry.usable().transform(first_per_segment), horizon)
-    weekly = forecast.withColumns({"week_start": week_start(F.col("sale_date")), "total": F.lit("all")})
+    weekly = forecast.withColumns(
+        {"week_start": week_start(F.col("sale_date")), "total": F.lit("all")}
+    )
+    amounts = ["week_start", "qty_predicted", "actuals"]
     return (
-        weekly.unpivot(
-            ["week_start", "qty_predicted", "actuals"], [*TEXT_INPUTS, "total"], "group_name", "group_value"
-        )
+        weekly.unpivot(amounts, [*TEXT_INPUTS, "total"], "group_name", "group_value")
         .groupBy("week_start", "group_name", "group_value")
         .agg(
             F.count("*").alias("forecast_rows"),
@@ -121,7 +122,9 @@ def recursive_backtest(
     return (
         replay_from_cutoffs(panel, registry.usable(), cutoffs, days)
         .where("actuals IS NOT NULL")
-        .groupBy("deployment_id", "cutoff_date", F.datediff("sale_date", "cutoff_date").alias("step"))
+        .groupBy(
+            "deployment_id", "cutoff_date", F.datediff("sale_date", "cutoff_date").alias("step")
+        )
         .agg(
             F.count("*").alias("scored_rows"),
             rmse(error).alias("rmse"),

@@ -31,7 +31,9 @@ FORECAST_PROMOTION_UPLIFT = query(
     PANEL,
     REGISTRY,
     recursion("planned"),
-    recursion("plain", f"(SELECT * REPLACE ({_NO_FLAGS}) FROM panel) JOIN routes USING (cluster_id)"),
+    recursion(
+        "plain", f"(SELECT * REPLACE ({_NO_FLAGS}) FROM panel) JOIN routes USING (cluster_id)"
+    ),
     f"""SELECT deployment_id, sku, count(*) AS forecast_days,
         count(*) FILTER (1 IN ({FLAG_LIST})) AS promoted_days,
         sum(qty) AS planned_qty, sum(plain_qty) AS unpromoted_qty
@@ -49,7 +51,8 @@ FORECAST_INTERVALS = query(
         SELECT cluster_id, sale_date - cutoff_date AS step, count(*) AS size,
             list_sort(list(qty_actuals - qty_predicted)) AS errors
         FROM judged WHERE sale_date < {CUTOFF} GROUP BY ALL)""",
-    f"""SELECT sku, sale_date, deployment_id, qty AS qty_predicted, coalesce(size, 0) AS error_count,
+    f"""SELECT sku, sale_date, deployment_id, qty AS qty_predicted,
+        coalesce(size, 0) AS error_count,
         qty + errors[(size + 9) // 10] AS qty_low, qty + errors[(9 * size + 9) // 10] AS qty_high
     FROM forecast LEFT JOIN past
         ON past.cluster_id = forecast.cluster_id AND step = sale_date - {CUTOFF}""",

@@ -1,4 +1,4 @@
-"""Jobs that find what would otherwise go wrong silently in the panel, the extract or the registry."""
+"""Jobs that find what would silently go wrong in the panel, the extract or the registry."""
 
 from datetime import date, timedelta
 
@@ -57,7 +57,7 @@ def series_history_audit(
     horizon: Horizon = FOUR_WEEKS,
     grid: FeatureGrid = PARTIAL_GRID,
 ) -> DataFrame:
-    """Show per sku whether its history can fill the features, and how much of the horizon it has."""
+    """Show per sku whether its history can fill the features, and how much horizon it has."""
     return audit_history(read_panel(spark, data_dir), horizon, grid)
 
 
@@ -86,7 +86,9 @@ def approx_training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_numbers(spread(with_finite_numbers(extract)), columns)
 
 
-def approx_frequent_levels(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def approx_frequent_levels(
+    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF
+) -> DataFrame:
     """List per segment the items, stores and categories frequent enough for a model term.
 
     Counting is a combining aggregation, so ``approx_rows`` can afford to be exact.
@@ -150,7 +152,9 @@ def segment_routing_audit(
         F.count("*").alias("panel_rows"), F.count_if(horizon.covers()).alias("horizon_rows")
     )
     listed = registry.resolved.table.where("segment IS NOT NULL")
-    both = by_sku.unionByName(listed.selectExpr("segment AS cluster_id", "usable"), allowMissingColumns=True)
+    both = by_sku.unionByName(
+        listed.selectExpr("segment AS cluster_id", "usable"), allowMissingColumns=True
+    )
     usable = F.count_if("usable")
     routing = (
         F.when(F.count("sku") == 0, "no_data")

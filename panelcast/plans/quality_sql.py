@@ -53,13 +53,14 @@ VALIDATE_TRAINING_DATA = query(
             WHEN qty IS NULL THEN 'no_target' ELSE 'train' END AS kind
         FROM extracted),
     aged AS (
-        SELECT *, if(kind = 'train', max(sale_date) OVER (PARTITION BY cluster_id, kind) - sale_date,
-            NULL) AS age
+        SELECT *, if(kind = 'train',
+            max(sale_date) OVER (PARTITION BY cluster_id, kind) - sale_date, NULL) AS age
         FROM sorted)""",
     f"""SELECT cluster_id, count(*) AS total_rows, count(*) FILTER (kind = 'no_date') AS no_date,
         count(*) FILTER (kind = 'late') AS after_cutoff,
         count(*) FILTER (kind = 'no_target') AS no_target, count(age) AS train_rows,
-        count(age) - count(DISTINCT (item, store, sale_date)) FILTER (kind = 'train') AS repeated_keys,
+        count(age) - count(DISTINCT (item, store, sale_date)) FILTER (kind = 'train')
+            AS repeated_keys,
         count(age) FILTER (list_count([{_INPUT_LIST}]) < 30) AS incomplete_rows,
         min(sale_date) FILTER (kind = 'train') AS first_date,
         max(sale_date) FILTER (kind = 'train') AS last_date,
@@ -72,7 +73,8 @@ FREQUENT_LEVELS = query(
     EXTRACT,
     """SELECT cluster_id, column_name, category, segment_rows, count(*) AS approx_rows
     FROM (
-        SELECT *, unnest(['item', 'store', 'cat']) AS column_name, unnest([item, store, cat]) AS category
+        SELECT *, unnest(['item', 'store', 'cat']) AS column_name,
+            unnest([item, store, cat]) AS category
         FROM (SELECT *, count(*) OVER (PARTITION BY cluster_id) AS segment_rows FROM training))
     WHERE category IS NOT NULL
     GROUP BY cluster_id, column_name, category, segment_rows

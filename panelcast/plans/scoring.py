@@ -48,7 +48,9 @@ def score_first_deployment(
     panel, registry = panel_and_registry(spark, data_dir, registry_dir)
     model = registry.usable().transform(first_deployment)
     segment = model.attach(panel, how="left_semi")
-    scored = score_rows(add_features(segment), model).select(*PANEL.columns, *FEATURES, "prediction")
+    scored = score_rows(add_features(segment), model).select(
+        *PANEL.columns, *FEATURES, "prediction"
+    )
     return Outputs(spark, output_dir).write("scored_rows", scored)
 
 
@@ -78,7 +80,9 @@ def batch_score_passthrough(
     scores = scores.select(*passthrough, "qty_prediction")
     out = Outputs(spark, output_dir)
     write_files(scores, out.path("scores.csv"), "csv")
-    return out.write("batch_scores", read_files(spark, out.path("scores.csv"), "csv", scores.schema))
+    return out.write(
+        "batch_scores", read_files(spark, out.path("scores.csv"), "csv", scores.schema)
+    )
 
 
 def score_with_callable(

@@ -15,7 +15,8 @@ from panelcast.spec import NUMERIC_INPUTS, TEXT_INPUTS
 
 _BY_SKU = f"featured AS (SELECT *, {features('cluster_id, sku')} FROM panel)"
 _WITH_MODELS = "JOIN routes USING (cluster_id) JOIN models USING (deployment_id)"
-_WITH_FIRST_MODEL = """JOIN (FROM routes ORDER BY cluster_id, deployment_id LIMIT 1) USING (cluster_id)
+_WITH_FIRST_MODEL = """
+    JOIN (FROM routes ORDER BY cluster_id, deployment_id LIMIT 1) USING (cluster_id)
     JOIN models USING (deployment_id)"""
 _EACH_INPUT = f"unnest({[*NUMERIC_INPUTS, *TEXT_INPUTS]}) AS lost"
 
@@ -68,6 +69,7 @@ FEATURE_IMPACT = query(
     f"""SELECT deployment_id, lost AS feature, count(*) AS scored_rows,
         sqrt(avg((base - qty) ** 2)) AS base_rmse,
         sqrt(avg(({prediction(without="lost")} - qty) ** 2)) AS rmse_without
-    FROM (SELECT *, {_EACH_INPUT} FROM (SELECT *, {PREDICTION} AS base FROM training {_WITH_MODELS}))
+    FROM (SELECT *, {_EACH_INPUT}
+        FROM (SELECT *, {PREDICTION} AS base FROM training {_WITH_MODELS}))
     GROUP BY deployment_id, lost""",
 )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import with_finite_numbers
+from panelcast.operators.features import add_features
 from panelcast.operators.latest import latest_values
 from panelcast.operators.panel import write_back
 from panelcast.operators.recursion import as_forecast_table, forecast_after, forecast_skus
@@ -20,7 +21,6 @@ from panelcast.operators.revisions import (
     recounted_series,
     rows_for_reports,
 )
-from panelcast.operators.features import add_features
 from panelcast.plans.inputs import forecast_inputs
 from panelcast.session import cached, concurrently, scratch_folder, stage
 from panelcast.sources.feed import invalid_messages, latest_reports, read_messages
@@ -66,7 +66,9 @@ def continue_forecast(
     records = progress.read().select(*_PROGRESS_COLUMNS).collect() if progress.exists() else []
     parts = [Horizon.spanning(first_day, last_day) for _, first_day, last_day in sorted(records)]
     if parts and parts[0].cutoff != horizon.cutoff:
-        raise ValueError(f"{output_dir} holds a forecast from {parts[0].cutoff}, not {horizon.cutoff}")
+        raise ValueError(
+            f"{output_dir} holds a forecast from {parts[0].cutoff}, not {horizon.cutoff}"
+        )
     run_number = 1 + max((record.run_number for record in records), default=0)
 
     def folder_of(part: Horizon) -> str:
@@ -153,8 +155,9 @@ def merge_late_actuals(
 ) -> DataFrame:
     """Merge the feed's sales reports and recounts into the stored ``panel``.
 
-    From the cutoff on a report sets only ``actuals``, so it cannot leak into a forecast. Returns the
-    panel with the ``outcome`` for each row. Writes ``invalid_messages`` and ``unknown_skus`` too.
+    From the cutoff on a report sets only ``actuals``, so it cannot leak into a forecast. Returns
+    the panel with the ``outcome`` for each row. Writes ``invalid_messages`` and ``unknown_skus``
+    too.
     """
     out = Outputs(spark, output_dir)
     panel = out.versioned("panel", PANEL_KEY)
@@ -177,7 +180,9 @@ def merge_late_actuals(
                 unknown_skus=changes.where(is_unknown).select(*PANEL_KEY, "actuals"),
             ),
         )
-    return _with_outcome(panel, version).select(*PANEL_KEY, "cluster_id", "qty", "actuals", "outcome")
+    return _with_outcome(panel, version).select(
+        *PANEL_KEY, "cluster_id", "qty", "actuals", "outcome"
+    )
 
 
 def _with_outcome(table: VersionedTable, version: int) -> DataFrame:

@@ -14,7 +14,7 @@ REPORT_COLUMNS = ("sku", "sale_date", "qty", "store", "channel")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``is_valid`` and the report in each ``payload``, whose columns are null unless it is valid.
+    """Add ``is_valid`` and the report in each ``payload``, which is all null unless valid.
 
     A valid payload is one JSON object with a string ``SKU``, a ``Date`` written as yyyy-MM-dd and a
     finite number ``Qty``, the day's total. Values of another JSON type are not converted.

@@ -43,7 +43,7 @@ def write_files(
 def read_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read files in ``file_format``. Without a ``schema`` the types are inferred in an extra pass."""
+    """Read files in ``file_format``. Without a ``schema``, an extra pass infers the types."""
     reader = spark.read.format(file_format).options(**_options(file_format))
     if file_format == "csv":
         # Empty fields are read as this marker and then as null. No real text may equal it.

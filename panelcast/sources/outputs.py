@@ -41,7 +41,7 @@ class Outputs:
         concurrently(self.spark, *writes)
 
     def write_split(self, name: str, table: DataFrame, column: str) -> DataFrame:
-        """Replace the table ``name`` by one with a folder per value of ``column``, and return it."""
+        """Like ``write``, but with a folder for each value of ``column``."""
         path = table_path(self.folder, name)
         writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(column).parquet(path)

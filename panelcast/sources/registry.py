@@ -49,7 +49,7 @@ class Registry:
         return self.resolved.transform(lambda table: table.where("usable").selectExpr(*columns))
 
     def unusable(self) -> DataFrame:
-        """The other deployments, unchanged, with ``no_segment`` or ``no_model`` as the ``reason``."""
+        """The other deployments, with ``no_segment`` or ``no_model`` as the ``reason``."""
         reason = F.when(F.col("segment").isNull(), "no_segment").otherwise("no_model")
         unusable = self.resolved.table.where("NOT usable")
         return unusable.select(*DEPLOYMENTS.columns, reason.alias("reason"))

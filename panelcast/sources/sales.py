@@ -27,7 +27,9 @@ def current_panel(loaded: DataFrame, detailed: Column | None = None) -> DataFram
         return latest_by_series(keyed, "sku", "sale_date", "row_id")
     slim = keyed.withColumn("details", F.when(detailed, F.struct(*_DETAILS))).drop(*_DETAILS)
     latest = latest_by_series(slim, "sku", "sale_date", "row_id")
-    return latest.selectExpr(*(f"details.{name}" if name in _DETAILS else name for name in keyed.columns))
+    return latest.selectExpr(
+        *(f"details.{name}" if name in _DETAILS else name for name in keyed.columns)
+    )
 
 
 def read_panel(

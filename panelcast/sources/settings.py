@@ -24,7 +24,9 @@ def horizon_settings(entries: DataFrame) -> DataFrame:
         "cutoff": F.when(key == CUTOFF_KEY, parse_iso_date(value)),
         "days": F.when((key == DAYS_KEY) & number.between(1, MAX_DAYS), number),
     }
-    in_force = latest_values(entries.where(key.isin(CUTOFF_KEY, DAYS_KEY)), ["param_key"], ["row_id"])
+    in_force = latest_values(
+        entries.where(key.isin(CUTOFF_KEY, DAYS_KEY)), ["param_key"], ["row_id"]
+    )
     is_malformed = F.col("cutoff").isNull() & F.col("days").isNull()
     return in_force.withColumns(parsed).withColumn("is_malformed", is_malformed)
 

@@ -29,7 +29,7 @@ def append_available(stream: DataFrame, out: Outputs, name: str) -> DataFrame:
 def with_stored(
     arrivals: DataFrame, table: VersionedTable, batch_id: int, sharing: Sequence[str]
 ) -> DataFrame:
-    """The ``arrivals``, marked ``is_new``, and the rows stored before that they share a key with."""
+    """The ``arrivals``, marked ``is_new``, and the earlier rows that share a key with them."""
     rows = arrivals.withColumn("is_new", F.lit(True))
     stored = table.read_before(batch_id)
     if stored is None:

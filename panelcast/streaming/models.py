@@ -65,15 +65,21 @@ def stream_update_models(
     models = out.versioned("live_models", ["cluster_id"])
 
     def refit(total: np.ndarray, _segment: dict) -> Iterable[dict]:
-        yield describe_ridge(Moments.from_summary(total), penalty) | {"summary": encode_summary(total)}
+        yield describe_ridge(Moments.from_summary(total), penalty) | {
+            "summary": encode_summary(total)
+        }
 
     def process(batch: DataFrame, batch_id: int) -> None:
         partials = partial_moments(training_rows(batch, cutoff))
         if (stored := models.read_before(batch_id)) is not None:
             partials = partials.union(stored.select(partials.columns))
         columns = f"{RIDGE_COLUMNS}, summary binary"
-        models.replace(merge_summaries(partials, ["cluster_id"], refit, columns, merge_moments), batch_id)
+        models.replace(
+            merge_summaries(partials, ["cluster_id"], refit, columns, merge_moments), batch_id
+        )
 
-    process_available(TRAINING.read_stream(spark, data_dir, files_per_batch), out, "models", process)
+    process_available(
+        TRAINING.read_stream(spark, data_dir, files_per_batch), out, "models", process
+    )
     coefficients = models.read().select("cluster_id", F.inline("coefficients"), "train_rows")
     return coefficients.drop("center", "spread")

@@ -52,7 +52,11 @@ def stream_forecast_accuracy(
         measured = (
             predicted.join(reported, PANEL_KEY)
             .groupBy(*run_and_day)
-            .agg(F.count("*").alias("matched_rows"), mae(error).alias("mae"), rmse(error).alias("rmse"))
+            .agg(
+                F.count("*").alias("matched_rows"),
+                mae(error).alias("mae"),
+                rmse(error).alias("rmse"),
+            )
         )
         accuracy.upsert(measured, batch_id)
 
@@ -68,7 +72,7 @@ def stream_scoring_health(
     files_per_batch: int | None = None,
     window_minutes: int = 15,
 ) -> DataFrame:
-    """Count the outside scorer's replies, failures and missing scores per window in ``scoring_health``.
+    """Count the scorer's replies, failures and missing scores by window in ``scoring_health``.
 
     The log ``seen_replies`` makes each reply count once, and a late one still reaches its window.
     """

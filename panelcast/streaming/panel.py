@@ -97,9 +97,10 @@ def stream_forecast_refresh(
     files_per_batch: int | None = None,
     steps: int = 7,
 ) -> DataFrame:
-    """Keep a forecast of the ``steps`` rows after each series' last known sales in ``live_forecast``.
+    """Keep the ``steps`` rows after each series' last sales forecast in ``live_forecast``.
 
-    A batch replaces the whole forecast of each sku it touches, from the rows in ``forecast_inputs``.
+    A batch replaces the whole forecast of each sku it touches, from the rows in
+    ``forecast_inputs``.
     """
     out = Outputs(spark, output_dir)
     panel = out.versioned("forecast_inputs", PANEL_KEY)

@@ -16,7 +16,8 @@ CURRENT_PANEL = query(
     PANEL,
     """SELECT sku, sale_date, row_id, cluster_id, qty, actuals, loaded_at, version_count
     FROM panel JOIN (
-        SELECT sku, sale_date, count(DISTINCT row_id) AS version_count FROM predict_data GROUP BY ALL
+        SELECT sku, sale_date, count(DISTINCT row_id) AS version_count
+        FROM predict_data GROUP BY ALL
     ) USING (sku, sale_date)""",
 )
 
@@ -55,7 +56,8 @@ DAILY_ACCURACY = query(
     PUBLISHED,
     MESSAGES,
     """SELECT deployment_id, cutoff_date, sale_date, count(*) AS matched_rows,
-        avg(abs(qty_predicted - reported)) AS mae, sqrt(avg((qty_predicted - reported) ** 2)) AS rmse
+        avg(abs(qty_predicted - reported)) AS mae,
+        sqrt(avg((qty_predicted - reported) ** 2)) AS rmse
     FROM published JOIN reports USING (sku, sale_date)
     WHERE qty_predicted IS NOT NULL
     GROUP BY ALL""",
@@ -72,7 +74,8 @@ SCORING_HEALTH = query(
         FROM scoring_responses)""",
     """SELECT deployment_id, time_bucket(INTERVAL 15 MINUTE, received_at) AS window_start,
         count(*) AS replies, count(*) FILTER (failed) AS failed_replies,
-        coalesce(sum(lines), 0)::BIGINT AS valid_lines, coalesce(sum(blanks), 0)::BIGINT AS null_scores
+        coalesce(sum(lines), 0)::BIGINT AS valid_lines,
+        coalesce(sum(blanks), 0)::BIGINT AS null_scores
     FROM distinct_replies LEFT JOIN line_counts USING (response_id)
     GROUP BY ALL""",
 )

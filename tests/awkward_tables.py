@@ -12,7 +12,17 @@ from panelcast.spec import CUTOFF, FEATURES, FLAGS, NUMERIC_INPUTS
 
 ODD_SKUS = ["", " a", "a", "A", "007", "café", "café", "～", "\U0001f600", 'q"t,x']
 SKUS = [*ODD_SKUS, *(f"sku{number:02d}" for number in range(14))]
-CATEGORIES = [None, "", "Dairy", "Dairy", " dairy ", 'a,"b"\\', "two\nlines\r\nthree\r", "\\N", "it's"]
+CATEGORIES = [
+    None,
+    "",
+    "Dairy",
+    "Dairy",
+    " dairy ",
+    'a,"b"\\',
+    "two\nlines\r\nthree\r",
+    "\\N",
+    "it's",
+]
 SEGMENTS = [0, 0, 1, 1, 2, 3, 5, None]
 MISSING = [None, math.nan, math.inf, -math.inf]
 START = datetime(2018, 10, 1, 5, 58, 59, 999999)
@@ -25,7 +35,7 @@ def build() -> dict[str, list[dict]]:
         "predict_data": _panel(random),
         "modelling_data": _extract(random),
         "deployments": _deployments(),
-        "model_artifacts": [_model(random, name) for name in ("m0", "m1", "m2", "m3")] + [_BARE_MODEL],
+        "model_artifacts": [*(_model(random, f"m{number}") for number in range(4)), _BARE_MODEL],
         "project_params": _settings(),
         "forecast_series": _published(random),
         "scoring_responses": _replies(random),
@@ -40,7 +50,9 @@ def _day(step: int) -> date:
 def _sales(random: Random, level: float, missing: float = 0.03) -> float | None:
     if random.random() < missing:
         return random.choice(MISSING)
-    return random.choice([-1.25, 0.0]) if random.random() < 0.05 else float(int(random.uniform(0, 2 * level)))
+    return random.choice([-1.25, 0.0]) if random.random() < 0.05 else float(
+        int(random.uniform(0, 2 * level))
+    )
 
 
 def _covariates(random: Random) -> dict:
@@ -53,7 +65,9 @@ def _numbered(random: Random, rows: list[dict], id_column: str, time_column: str
     random.shuffle(rows)
     for number, row in enumerate(rows):
         row[id_column] = 3 * number - 50
-        row[time_column] = START + timedelta(seconds=random.randrange(4000), microseconds=number % 2)
+        row[time_column] = START + timedelta(
+            seconds=random.randrange(4000), microseconds=number % 2
+        )
     rows += random.sample(rows, len(rows) // 15) + rows[:1] * 20
     random.shuffle(rows)
     return rows
@@ -81,7 +95,9 @@ def _panel(random: Random) -> list[dict]:
         }
         first = random.choice([-130, -100, -70, -56, -20, -2, 0, 5])
         last = random.choice([36, 30, 30, 30, 10, -3])
-        density, moves_on = random.choice([1, 1, 0.9, 0.4]), random.choice([None, None, None, -15, 9])
+        density, moves_on = random.choice([1, 1, 0.9, 0.4]), random.choice(
+            [None, None, None, -15, 9]
+        )
         for step in range(first, last):
             if step == moves_on:
                 labels["cluster_id"] = random.choice(SEGMENTS)
@@ -93,7 +109,9 @@ def _panel(random: Random) -> list[dict]:
     # A sku with a flawless history, and a chain of ever younger peers for it.
     peer = {"item": "whole", "store": "S1", "cat": "Dairy", "cluster_id": 1}
     rows += [row("whole", step, {}) | peer | {"qty": 5.0 + step % 7} for step in range(-60, 28)]
-    rows += [row(f"new{first}", step, peer) for first in (-4, 2, 6, 11) for step in range(first, 28)]
+    rows += [
+        row(f"new{first}", step, peer) for first in (-4, 2, 6, 11) for step in range(first, 28)
+    ]
     # An item with more skus per day than the features look back, and a sku restated over and over.
     wide = {"item": "wide", "store": "S2", "cat": "Dairy", "cluster_id": 0}
     rows += [row(f"wide{sku:03d}", step, wide) for sku in range(130) for step in (-1, 0, 1, 4, 5)]
@@ -141,7 +159,14 @@ def _deployments() -> list[dict]:
     def fields(*pairs: tuple[str, str | None]) -> list[dict]:
         return [{"field_name": name, "field_text": text} for name, text in pairs]
 
-    columns = ("deployment_id", "id", "cluster_id", "segmentation_value", "project_name", "model_fields")
+    columns = (
+        "deployment_id",
+        "id",
+        "cluster_id",
+        "segmentation_value",
+        "project_name",
+        "model_fields",
+    )
     rows = [
         ("007", "m0", "0", "4", "run cluster: 0 Time: x", fields(("build", "1"), ("build", None))),
         ("d/0 b=%", "m1", " 00 ", None, "two  spaces", fields(("Build", "2"), ("model_type", "x"))),
@@ -178,7 +203,11 @@ def _model(random: Random, name: str) -> dict:
         splits = [{"feature": each, "threshold": random.uniform(-1, 9)} for each in inputs]
         return {"splits": splits, "leaves": [random.uniform(-1, 1) for _ in range(2**depth)]}
 
-    levels = [("cat", cat) for cat in CATEGORIES[1:]] + [("item", "0042"), ("store", "S1"), ("sku", "a")]
+    levels = [("cat", cat) for cat in CATEGORIES[1:]] + [
+        ("item", "0042"),
+        ("store", "S1"),
+        ("sku", "a"),
+    ]
     return _BARE_MODEL | {
         "id": name,
         "intercept": random.random(),
@@ -231,11 +260,29 @@ def _published(random: Random) -> list[dict]:
 
 def _replies(random: Random) -> list[dict]:
     def line(fields: list[str]) -> str:
-        must_quote = (any(mark in field for mark in '",') or random.random() < 0.2 for field in fields)
+        must_quote = (
+            any(mark in field for mark in '",') or random.random() < 0.2 for field in fields
+        )
         quoted = ('"' + field.replace('"', '""') + '"' for field in fields)
-        return ",".join(a if needed else b for needed, a, b in zip(must_quote, quoted, fields, strict=True))
+        return ",".join(
+            a if needed else b for needed, a, b in zip(must_quote, quoted, fields, strict=True)
+        )
 
-    scores = ["1.5", "-2", "+3.", ".5", "1e2", "2.5E-1", "", "nan", "Infinity", "1e999", " 1", "1d", "0x1"]
+    scores = [
+        "1.5",
+        "-2",
+        "+3.",
+        ".5",
+        "1e2",
+        "2.5E-1",
+        "",
+        "nan",
+        "Infinity",
+        "1e999",
+        " 1",
+        "1d",
+        "0x1",
+    ]
     bad_days = ["2018-02-30", "2018-10-1", "2018-10-01 ", "2018/10/01", ""]
     bodies = []
     for _ in range(60):
@@ -302,4 +349,6 @@ def _feed(random: Random) -> list[dict]:
         report.replace("10-02", "09-31"),
         *(report.replace("4", qty) for qty in ('"4"', "true", "null", "NaN", "[4]", "04", "4E1")),
     ]
-    return _numbered(random, [{"payload": payload} for payload in payloads], "message_id", "received_at")
+    return _numbered(
+        random, [{"payload": payload} for payload in payloads], "message_id", "received_at"
+    )

@@ -29,7 +29,9 @@ def standardized(rows: pd.DataFrame, fitted: pd.DataFrame) -> np.ndarray:
 
 def ridge_weights(rows: pd.DataFrame, penalty: float) -> np.ndarray:
     """Solved as plain least squares, with the penalty as extra rows."""
-    design = np.vstack([standardized(rows, rows), np.sqrt(penalty * len(rows)) * np.eye(len(INPUTS))])
+    design = np.vstack(
+        [standardized(rows, rows), np.sqrt(penalty * len(rows)) * np.eye(len(INPUTS))]
+    )
     target = np.concatenate([rows["qty"] - rows["qty"].mean(), np.zeros(len(INPUTS))])
     return np.linalg.lstsq(design, target)[0]
 

@@ -52,7 +52,8 @@ _NESTED_COLUMNS = {
 def add_file(folder: Path | str, table: tables.Table, rows: list[dict]) -> None:
     """Add a Parquet file to a table. Columns that a row leaves out are null."""
     types = {
-        name: _NESTED_COLUMNS.get(name) or _SIMPLE_TYPES[kind] for name, kind in table.columns.items()
+        name: _NESTED_COLUMNS.get(name) or _SIMPLE_TYPES[kind]
+        for name, kind in table.columns.items()
     }
     path = Path(tables.table_path(str(folder), table.name))
     path.mkdir(parents=True, exist_ok=True)

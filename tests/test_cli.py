@@ -23,7 +23,16 @@ def test_scheduled_forecast_takes_its_locations_from_the_command_line(spark, sma
 @pytest.mark.usefixtures("spark")
 def test_horizon_and_grid_are_options(small_dir, out_dir):
     grid = ["--lags", "1", "2", "--windows", "4", "--strict"]
-    main(["feature_grid", "--data-dir", small_dir, *grid, "--save-result", table_path(out_dir, "grid")])
+    main(
+        [
+            "feature_grid",
+            "--data-dir",
+            small_dir,
+            *grid,
+            "--save-result",
+            table_path(out_dir, "grid"),
+        ]
+    )
     assert list(stored(out_dir, "grid").columns[3:]) == ["lag_1", "lag_2", "rmean_1_4", "rmean_2_4"]
     horizon = ["--cutoff", "2018-09-10", "--days", "2"]
     main(["segmented_forecast", "--data-dir", small_dir, "--output-dir", out_dir, *horizon])

@@ -60,7 +60,9 @@ def test_skus_of_an_item_interleave(spark):
 
 
 def test_existing_features_are_replaced_in_place(spark):
-    rows = series(spark, [1, 2, 3]).selectExpr("-1 AS lag_1", "sku", "sale_date", "int(qty) AS sold")
+    rows = series(spark, [1, 2, 3]).selectExpr(
+        "-1 AS lag_1", "sku", "sale_date", "int(qty) AS sold"
+    )
     featured = add_features(rows, FeatureGrid(lags=(1,), windows=(1, 2)), target="sold")
     assert featured.columns == [*rows.columns, "rmean_1_1", "rmean_1_2"]
     assert column(featured, "lag_1") == column(featured, "rmean_1_1") == [None, 1, 2]

@@ -94,7 +94,12 @@ def test_poisson_fit_copes_with_no_sales_and_with_a_huge_outlier(spark, tmp_path
     day = FOUR_WEEKS.day(-1)
     idle = [{"cluster_id": 0, "qty": 0.0, "lag_3": float(at)} for at in range(20)]
     spiky = [{"cluster_id": 1, "qty": float(at % 2), "lag_3": 10.0**at} for at in range(8)]
-    rows = [*idle, *spiky, {"cluster_id": 1, "qty": 1e5, "lag_3": 3.0}, {"cluster_id": 1, "qty": 1e3}]
+    rows = [
+        *idle,
+        *spiky,
+        {"cluster_id": 1, "qty": 1e5, "lag_3": 3.0},
+        {"cluster_id": 1, "qty": 1e3},
+    ]
     extract = [row | {"row_id": at, "sale_date": day} for at, row in enumerate(rows)]
     assert_poisson_optimum(spark, write_tables(tmp_path, {"modelling_data": extract}), out_dir)
 
@@ -113,7 +118,9 @@ def test_series_models_match_direct_fits(spark, data_dir):
     assert set(models.index) == set(usable["sku"])
     for sku, rows in usable.groupby("sku"):
         design = np.column_stack([np.ones(len(rows)), rows[inputs]])
-        solution = np.linalg.solve(design.T @ design + np.diag([0, 1, 1, 1]), design.T @ rows["qty"])
+        solution = np.linalg.solve(
+            design.T @ design + np.diag([0, 1, 1, 1]), design.T @ rows["qty"]
+        )
         error = rmse(design @ solution, rows["qty"])
         assert models.loc[sku].to_numpy() == close_to([len(rows), *solution, error])
 

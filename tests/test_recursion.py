@@ -30,11 +30,19 @@ def worked_example(folder: Path, future_qty: float | None = None, settings: tupl
     terms = [{"feature": name, "weight": 0.5, "fill": 0.0} for name in ("lag_3", "rmean_3_3")]
     tables = {
         "predict_data": [
-            {"row_id": at, "sku": "a", "cluster_id": 0, "sale_date": ONE_WEEK.day(at - 6), "qty": qty}
+            {
+                "row_id": at,
+                "sku": "a",
+                "cluster_id": 0,
+                "sale_date": ONE_WEEK.day(at - 6),
+                "qty": qty,
+            }
             for at, qty in enumerate(sales)
         ],
         "deployments": [{"deployment_id": "d", "id": "m", "project_id": "p", "cluster_id": "0"}],
-        "model_artifacts": [{"id": "m", "intercept": 0.0, "terms": terms, "effects": [], "trees": []}],
+        "model_artifacts": [
+            {"id": "m", "intercept": 0.0, "terms": terms, "effects": [], "trees": []}
+        ],
         "project_params": [
             {"row_id": at, "param_key": key, "param_value": value}
             for at, (key, value) in enumerate(settings)
@@ -46,7 +54,8 @@ def worked_example(folder: Path, future_qty: float | None = None, settings: tupl
 @pytest.mark.parametrize("future_qty", [None, 999.0])
 def test_predictions_feed_later_days(spark, tmp_path, future_qty):
     forecast = frame(forecasting.segmented_forecast(spark, worked_example(tmp_path, future_qty)))
-    assert list(forecast.sort_values("sale_date")["qty_predicted"]) == pytest.approx(WORKED_FORECAST)
+    predictions = forecast.sort_values("sale_date")["qty_predicted"]
+    assert list(predictions) == pytest.approx(WORKED_FORECAST)
 
 
 def test_neither_actuals_nor_future_sales_leak(spark, awkward_dir):
@@ -62,7 +71,9 @@ def test_neither_actuals_nor_future_sales_leak(spark, awkward_dir):
 
 def test_shorter_horizon_gives_the_same_first_days(spark, awkward_dir):
     week = forecasting.segmented_forecast(spark, awkward_dir, horizon=ONE_WEEK)
-    assert_same_rows(week, forecasting.segmented_forecast(spark, awkward_dir).where(ONE_WEEK.covers()))
+    assert_same_rows(
+        week, forecasting.segmented_forecast(spark, awkward_dir).where(ONE_WEEK.covers())
+    )
 
 
 def test_columns_may_be_stored_under_other_names(spark, small_dir, tmp_path):
@@ -91,7 +102,9 @@ def test_stored_forecast_is_sorted_and_replaces_the_earlier_one(spark, awkward_d
 def test_unusable_deployments_are_reported(spark, awkward_dir, out_dir):
     forecasting.forecast_28_days_strict(spark, awkward_dir, out_dir)
     reasons = stored(out_dir, "unusable_deployments").set_index("deployment_id")["reason"]
-    assert dict(reasons) == {"d3": "no_model"} | dict.fromkeys(["d4", "d5", "d6", "d7"], "no_segment")
+    assert dict(reasons) == {"d3": "no_model"} | dict.fromkeys(
+        ["d4", "d5", "d6", "d7"], "no_segment"
+    )
 
 
 @pytest.mark.parametrize(
@@ -103,9 +116,14 @@ def test_unusable_deployments_are_reported(spark, awkward_dir, out_dir):
         (None, "7\n", (date(2018, 10, 1), 28), 2),
     ],
 )
-def test_malformed_settings_take_defaults(spark, tmp_path, out_dir, cutoff, days, resolved, malformed):
+def test_malformed_settings_take_defaults(
+    spark, tmp_path, out_dir, cutoff, days, resolved, malformed
+):
     keys = ("MAX_TRAINING_DATE", "NUMBER_PREDICTION_STEPS")
-    entries = (*zip(keys, ("2018-09-29", "1"), strict=True), *zip(keys, (cutoff, days), strict=True))
+    entries = (
+        *zip(keys, ("2018-09-29", "1"), strict=True),
+        *zip(keys, (cutoff, days), strict=True),
+    )
     forecasting.forecast_from_params(spark, worked_example(tmp_path, settings=entries), out_dir)
     assert tuple(stored(out_dir, "resolved_settings").iloc[0]) == resolved
     assert len(stored(out_dir, "malformed_settings")) == malformed
@@ -118,10 +136,12 @@ def test_recursion_and_one_pass_agree_until_a_prediction_is_read(spark, small_di
 
 
 def test_all_strategies_agree_on_another_grid(spark, awkward_dir):
-    grid, horizon = FeatureGrid(lags=(3, 2), windows=(7, 1), strict=True), Horizon(date(2018, 9, 28), 5)
-    options = {"grid": grid, "horizon": horizon}
+    grid = FeatureGrid(lags=(3, 2), windows=(7, 1), strict=True)
+    options = {"grid": grid, "horizon": Horizon(date(2018, 9, 28), 5)}
     packed = forecasting.segmented_forecast(spark, awkward_dir, **options)
-    for hook in (SeriesHook(lambda table: table[::-1]), TableHook(lambda table: table, 0, min_lag=9)):
+    for hook in (
+        SeriesHook(lambda table: table[::-1]), TableHook(lambda table: table, 0, min_lag=9)
+    ):
         hooked = forecasting.forecast_with_feature_hook(spark, awkward_dir, hook=hook, **options)
         assert_same_rows(hooked, packed)
 
@@ -135,7 +155,9 @@ def test_spark_function_as_hook_agrees_with_its_pandas_twin(spark, awkward_dir):
         )
 
     in_spark, in_pandas = (
-        forecasting.forecast_with_feature_hook(spark, awkward_dir, horizon=Horizon(days=3), hook=hook)
+        forecasting.forecast_with_feature_hook(
+            spark, awkward_dir, horizon=Horizon(days=3), hook=hook
+        )
         for hook in (latest_and_lifetime_sales, LATEST_AND_LIFETIME)
     )
     assert_same_rows(in_spark, in_pandas)
@@ -182,6 +204,8 @@ def test_task_that_fails_halfway_is_simply_run_again(spark, tmp_path):
             raise OSError("executor lost")
         return (rows["lag_3"] + rows["rmean_3_3"]) / 2
 
-    forecast = forecasting.forecast_with_callable(spark, worked_example(tmp_path), model=flaky_model)
+    forecast = forecasting.forecast_with_callable(
+        spark, worked_example(tmp_path), model=flaky_model
+    )
     predictions = frame(forecast).sort_values("sale_date")["qty_predicted"]
     assert list(predictions) == pytest.approx(WORKED_FORECAST)

@@ -93,7 +93,9 @@ def test_features_read_only_their_columns_and_sort_once(spark, small_dir, plan_o
     assert plan.count("Sort [") == 1
 
 
-def test_history_window_skips_the_other_days_of_a_compacted_panel(spark, small_dir, out_dir, plan_of):
+def test_history_window_skips_the_other_days_of_a_compacted_panel(
+    spark, small_dir, out_dir, plan_of
+):
     exchange.compact_panel(spark, small_dir, out_dir)
     forecast = forecasting.forecast_history_window(spark, out_dir, registry_dir=small_dir)
     assert re.search(r"PartitionFilters: \[[^\]]*>= 2018-08-03", plan_of(forecast))
@@ -121,7 +123,9 @@ def test_chunks_are_bounded_and_start_with_the_rows_before_them(spark):
 
 @pytest.mark.usefixtures("tight_limits")
 def test_running_totals_match_a_plain_window_on_a_dominant_group(spark):
-    rows = spark.range(5000).selectExpr("id", "IF(id % 10 < 8, NULL, id % 10) AS team", "id % 7 AS size")
+    rows = spark.range(5000).selectExpr(
+        "id", "IF(id % 10 < 8, NULL, id % 10) AS team", "id % 7 AS size"
+    )
     team = Window.partitionBy("team")
     expected = rows.select(
         "*",

@@ -28,8 +28,8 @@ def varied_dir(tmp_path) -> str:
 def test_training_profile(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     profile = frame(quality.approx_training_profile(spark, data_dir)).fillna({"cluster_id": -1})
-    rows = run_sql(query(EXTRACT, "FROM extracted"), data_dir).to_pandas().fillna({"cluster_id": -1})
-    segments = dict(list(rows.groupby("cluster_id")))
+    rows = run_sql(query(EXTRACT, "FROM extracted"), data_dir).to_pandas()
+    segments = dict(list(rows.fillna({"cluster_id": -1}).groupby("cluster_id")))
     assert len(profile) == len(segments) * (1 + len(NUMERIC_INPUTS))
     for column in profile.itertuples():
         cells = segments[column.cluster_id][column.column_name]

@@ -20,7 +20,23 @@ from panelcast.sources.tables import ARTIFACTS, DEPLOYMENTS, PANEL, TRAINING, Ta
 from tests.support import assert_matches_sql, assert_same_rows, frame, stored
 
 # Made up to trip a CSV reader or writer.
-TRICKY_TEXT = [None, "", " ", " 007 ", '"', '""', "a,b", "\\", '\\"', "\\N", "null", "#a", "\n", "\r\n", "a\r"]
+TRICKY_TEXT = [
+    None,
+    "",
+    " ",
+    " 007 ",
+    '"',
+    '""',
+    "a,b",
+    "\\",
+    '\\"',
+    "\\N",
+    "null",
+    "#a",
+    "\n",
+    "\r\n",
+    "a\r",
+]
 
 
 def test_absent_and_mistyped_columns_are_named(spark, small_dir, out_dir):
@@ -51,7 +67,9 @@ def test_registry_may_have_only_the_older_segment_column(spark, small_dir, out_d
 
 
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
-def test_converted_copy_is_exact_and_replaces_the_earlier_one(spark, awkward_dir, out_dir, file_format):
+def test_converted_copy_is_exact_and_replaces_the_earlier_one(
+    spark, awkward_dir, out_dir, file_format
+):
     for _ in range(2):
         copy = exchange.convert_series_format(spark, awkward_dir, out_dir, file_format=file_format)
     assert_matches_sql(copy, exchange_sql.CONVERT_SERIES_FORMAT, awkward_dir)
@@ -117,7 +135,14 @@ def test_sorted_export_is_in_order_across_its_files(spark, awkward_dir, out_dir)
 def test_rejected_replies_and_lines_keep_their_reason(spark, awkward_dir, out_dir):
     exchange.import_scoring_responses(spark, awkward_dir, out_dir)
     rejected = stored(out_dir, "rejected_lines")
-    problems = {"bad_status", "bad_header", "bad_quoting", "wrong_field_count", "no_sku", "bad_date"}
+    problems = {
+        "bad_status",
+        "bad_header",
+        "bad_quoting",
+        "wrong_field_count",
+        "no_sku",
+        "bad_date",
+    }
     assert set(rejected["problem"]) == problems
     assert list(rejected.query("problem == 'bad_quoting'")["text"]) == ['a,2018-10-01,"2']
     assert not rejected.duplicated(["response_id", "line_number"]).any()

@@ -40,7 +40,10 @@ def run_with_a_replay(spark, job, table, folder: Path):
     out_dir = folder / "out"
     add_file(data_dir, table, rows[1::3])
     job(spark, data_dir, str(out_dir), files_per_batch=1)
-    commits = [*out_dir.glob("checkpoints/*/commits/1"), *out_dir.glob("checkpoints/*/commits/.1.crc")]
+    commits = [
+        *out_dir.glob("checkpoints/*/commits/1"),
+        *out_dir.glob("checkpoints/*/commits/.1.crc"),
+    ]
     assert commits
     for commit in commits:
         commit.unlink()
@@ -63,7 +66,9 @@ def test_streamed_models_equal_the_batch_fit(spark, awkward_dir, tmp_path):
     assert_same_rows(streamed, fit_segment_ridge(spark, awkward_dir).select(streamed.columns))
 
 
-def test_batch_that_committed_only_some_tables_is_completed(spark, awkward_dir, out_dir, monkeypatch):
+def test_batch_that_committed_only_some_tables_is_completed(
+    spark, awkward_dir, out_dir, monkeypatch
+):
     touch = folders.touch
 
     def touch_or_stop(session, path):

@@ -94,7 +94,9 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, out_dir):
     table = Outputs(spark, out_dir).versioned("features", PANEL_KEY)
     for _ in range(2):
         updates.refresh_changed_features(spark, awkward_dir, out_dir)
-        assert_matches_sql(table.read(), query(PANEL, MESSAGES, CORRECTED_PANEL, rebuild), awkward_dir)
+        assert_matches_sql(
+            table.read(), query(PANEL, MESSAGES, CORRECTED_PANEL, rebuild), awkward_dir
+        )
 
 
 def test_reforecast_table_equals_a_forecast_of_the_corrected_panel(spark, awkward_dir, out_dir):
