@@ -49,5 +49,5 @@ def smooth_toward_category(table: DataFrame) -> DataFrame:
 
 
 LATEST_AND_LIFETIME = SeriesHook(latest_and_lifetime_sales)
-# It reads nothing but features, so it needs no more history than they do, and no newer sales.
+# It reads nothing but one day's features, so it needs no earlier rows and no newer sales than they.
 CATEGORY_SMOOTHING = TableHook(smooth_toward_category, lookback=0, min_lag=3)

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import quoted
+
 DECIMAL_NUMBER = r"^[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
@@ -15,11 +17,11 @@ def finite(number: Column) -> Column:
 
 def with_finite_numbers(table: DataFrame) -> DataFrame:
     """Make null the only kind of missing value in the table's double columns."""
-    quoted = {f"`{name.replace('`', '``')}`": kind for name, kind in table.dtypes}
+    cleaned = "IF(abs({0}) < double('inf'), {0}, NULL) AS {0}"
     return table.selectExpr(
         *(
-            f"IF(abs({name}) < double('inf'), {name}, NULL) AS {name}" if kind == "double" else name
-            for name, kind in quoted.items()
+            (cleaned if kind == "double" else "{0}").format(quoted(name))
+            for name, kind in table.dtypes
         )
     )
 

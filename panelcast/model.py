@@ -12,6 +12,7 @@ data by joins, and a weighted sum of models is again a model.
 """
 
 import json
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -65,10 +66,13 @@ class Model:
             else:
                 self.intercept += term["weight"] * term["fill"]
 
-        self.effects = {name: {} for name in TEXT_INPUTS}
+        by_input = defaultdict(Counter)
         for effect in stored["effects"]:
-            levels = self.effects.get(effect["feature"], {})
-            levels[effect["category"]] = levels.get(effect["category"], 0.0) + effect["weight"]
+            by_input[effect["feature"]][effect["category"]] += effect["weight"]
+        self.effects = {
+            name: (pa.array(list(levels)), np.array([*levels.values(), 0.0]))
+            for name, levels in by_input.items()
+        }
 
         # Shallow trees are padded with splits that nothing is above, as are unknown inputs.
         trees = stored["trees"]
@@ -104,10 +108,11 @@ class Model:
 
     def _from_effects(self, texts: pa.RecordBatch) -> np.ndarray:
         added = np.zeros((len(texts), len(TEXT_INPUTS)))
-        for column, (name, levels) in enumerate(self.effects.items()):
-            if levels:
-                level = pc.index_in(texts[name], pa.array(list(levels))).fill_null(len(levels))
-                added[:, column] = np.array([*levels.values(), 0.0])[level.to_numpy()]
+        for column, name in enumerate(TEXT_INPUTS):
+            if name in self.effects:
+                levels, weights = self.effects[name]
+                level = pc.index_in(texts[name], levels).fill_null(len(levels))
+                added[:, column] = weights[level.to_numpy()]
         return added
 
     def _from_terms(self, numbers: np.ndarray) -> np.ndarray:

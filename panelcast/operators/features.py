@@ -1,15 +1,19 @@
 """Lags and rolling means."""
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import quoted
 from panelcast.operators.ordering import split_into_chunks
 from panelcast.spec import PARTIAL_GRID, FeatureGrid
 
+# The longest run of rows that is totalled at once, and what each of its rows adds to the totals.
+_RUN_ROWS = 7
+_RUN_TERMS = {"sum": "coalesce(_back_{}, 0D)", "count": "IF(_back_{} IS NULL, 0D, 1D)"}
+
 
 def add_features(
     rows: DataFrame,
@@ -31,18 +35,43 @@ def add_features(
         featured = add_features(chunks, grid, series=["chunk", *series], order=order, target=target)
         return featured.where("NOT is_overlap").drop("chunk", "is_overlap")
 
-    # Spark sums a sliding frame anew for each row, so each width is averaged once and then shifted
-    # to every lag. Both steps share one shuffle and one sort.
-    window = Window.partitionBy(*series).orderBy(*order)
-    trailing = {width: f"_mean_{width}" for width in (1, *grid.windows)}
-    value = F.col(target).cast("double")
-    means = {
-        name: _trailing_mean(value, window, width, grid.strict) for width, name in trailing.items()
-    }
-    features = {
-        name: F.lag(trailing[width], lag).over(window) for name, (lag, width) in grid.spans.items()
-    }
-    return rows.withColumns(means).withColumns(features).drop(*means)
+    # Spark sums a sliding frame anew for each row. It is much cheaper to total short runs once and
+    # put every window together from shifted runs. Both steps share one shuffle and one sort.
+    window = f"OVER (PARTITION BY {quoted(*series)} ORDER BY {quoted(*order)})"
+    runs_of = {name: _runs(lag, width) for name, (lag, width) in grid.spans.items()}
+    runs = sorted({run for each in runs_of.values() for run in each})
+    lengths = sorted({length for _, length in runs})
+    recent = (
+        f"lag(double({quoted(target)}), {back}) {window} AS _back_{back}"
+        for back in range(lengths[-1])
+    )
+    totals = (
+        f"{' + '.join(map(term.format, range(length)))} AS _{kind}_{length}"
+        for length in lengths
+        for kind, term in _RUN_TERMS.items()
+    )
+    shifted = (
+        f"lag(_{kind}_{length}, {back}, 0) {window} AS _{kind}_{length}_{back}"
+        for back, length in runs
+        for kind in _RUN_TERMS
+    )
+    columns = {name: quoted(name) for name in rows.columns}
+    columns |= {name: f"{_mean(each, grid.strict)} AS {name}" for name, each in runs_of.items()}
+    derived = rows.selectExpr("*", *recent).selectExpr("*", *totals).selectExpr("*", *shifted)
+    return derived.selectExpr(*columns.values())
+
+
+def _runs(lag: int, width: int) -> list[tuple[int, int]]:
+    """Cut a window into runs: how many rows back each ends, and its length."""
+    return [(lag + start, min(_RUN_ROWS, width - start)) for start in range(0, width, _RUN_ROWS)]
+
+
+def _mean(runs: Sequence[tuple[int, int]], strict: bool) -> str:
+    total, count = (
+        " + ".join(f"_{kind}_{length}_{back}" for back, length in runs) for kind in _RUN_TERMS
+    )
+    needed = sum(length for _, length in runs) if strict else 1
+    return f"IF({count} >= {needed}, ({total}) / ({count}), NULL)"
 
 
 def features_on_day(panel: DataFrame, day: date, grid: FeatureGrid = PARTIAL_GRID) -> DataFrame:
@@ -68,14 +97,3 @@ def features_on_day(panel: DataFrame, day: date, grid: FeatureGrid = PARTIAL_GRI
         .where("own IS NOT NULL")
         .select("own.*", *grid.names)
     )
-
-
-def _trailing_mean(value: Column, window: WindowSpec, width: int, strict: bool) -> Column:
-    if width == 1:
-        return value
-    frame = window.rowsBetween(1 - width, Window.currentRow)
-    if not strict:
-        return F.avg(value).over(frame)
-    # NaN spoils a mean where null would be skipped, which saves counting the values of each frame.
-    mean = F.avg(F.coalesce(value, F.lit(math.nan))).over(frame)
-    return F.when(F.row_number().over(window) >= width, F.nanvl(mean, F.lit(None)))

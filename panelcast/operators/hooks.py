@@ -8,6 +8,7 @@ far and is otherwise null.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from panelcast.operators.scoring import as_pandas, score_rows
 from panelcast.operators.skew import Lookup
 from panelcast.operators.timeline import SeriesModels, Timeline
 from panelcast.session import stage
-from panelcast.spec import PARTIAL_GRID, TEXT_INPUTS, FeatureGrid, Horizon
+from panelcast.spec import FORECAST_KEY, PARTIAL_GRID, TEXT_INPUTS, FeatureGrid, Horizon
 
 _SERIES = ["sku", "deployment_id"]
 _ROWS_CHANGED = "a feature hook must keep the table's rows"
@@ -39,8 +40,8 @@ _ROWS_CHANGED = "a feature hook must keep the table's rows"
 class TableHook:
     """A hook on Spark DataFrames. It may join, aggregate and look across series.
 
-    That takes one Spark pass over the whole history per day, unless the hook promises to read no
-    more than ``lookback`` rows back, and no qty more recent than ``min_lag`` days.
+    That takes one Spark pass over the whole history per day. It is far cheaper if the hook needs
+    only ``lookback`` rows from before the cutoff, and no qty more recent than ``min_lag`` days.
     """
 
     function: Callable[[DataFrame], DataFrame]
@@ -53,8 +54,8 @@ class SeriesHook:
     """A hook on pandas tables, for features that look within a series only.
 
     It is called on batches of whole series, each in date order and numbered in column ``series``,
-    and must keep the index. Features are filled in up to the day being scored. The whole forecast
-    takes a single Spark pass.
+    and must keep the index. Features are up to date through the day being scored, and pandas'
+    copy-on-write rules apply. The whole forecast takes a single Spark pass.
     """
 
     function: Callable[[pd.DataFrame], pd.DataFrame]
@@ -89,66 +90,78 @@ def forecast_day_by_day(
     """The general form of the recursion, for panel rows that carry a ``deployment_id``.
 
     ``score`` adds ``prediction`` to feature rows; an MLlib model's ``transform`` will do. The
-    history is stored once, and the horizon's rows after every pass, so the plan never grows.
+    history is prepared once, and the horizon's rows are stored after every pass, so the plan never
+    grows.
     """
     hook = hook or TableHook(lambda table: table, lookback=0, min_lag=horizon.days)
+    keys, is_ahead = [*_SERIES, "cluster_id"], horizon.covers()
     rows = _without_future_sales(routed, horizon).select(
         "cluster_id", "deployment_id", *ROW_COLUMNS
     )
-    if hook.lookback is not None:
-        lookback = max(hook.lookback, grid.lookback)
-        rows = trim_history(rows, _SERIES, ["sale_date"], horizon.covers(), lookback)
-    rows = stage(rows)
-    history, ahead = rows.where(~horizon.covers()), rows.where(horizon.covers())
+    packed = stage(pack_series(rows, keys, is_ahead, grid))
+    ahead = packed.select("cluster_id", "deployment_id", F.inline("rows"))
     expected_rows = ahead.count()
+    past = []
+    if hook.lookback != 0:
+        featured = add_features(rows.where(~is_ahead), grid, series=_SERIES)
+        if hook.lookback is not None:
+            featured = trim_history(featured, _SERIES, ["sale_date"], is_ahead, hook.lookback)
+        past.append(stage(featured))
 
     days_per_pass = min(hook.min_lag, *grid.lags)
     for step in range(0, horizon.days, days_per_pass):
         due = Horizon(horizon.day(step), days_per_pass).covers()
-        table = add_features(history.union(ahead).drop("actuals"), grid, series=_SERIES)
-        predictions = score(with_finite_numbers(hook.function(table).where(due)))
-        updated = stage(write_back(ahead, predictions, [*_SERIES, "sale_date"], due))
-        stored, unanswered = updated.select(
-            F.count("*"), F.count_if(due & ~F.col("answered"))
-        ).first()
-        if stored != expected_rows or unanswered:
+        repacked = pack_series(ahead, keys, is_ahead, grid).select(*keys, "rows")
+        series = repacked.join(packed.select(*_SERIES, "history"), _SERIES)
+        table = reduce(DataFrame.unionByName, past, _unpack_with_features(series, grid))
+        predictions = score(with_finite_numbers(hook.function(table.drop("actuals")).where(due)))
+        updated = stage(write_back(ahead, predictions, FORECAST_KEY, due))
+        counts = updated.select(F.count("*"), F.count_if(due & ~F.col("answered"))).first()
+        if counts != (expected_rows, 0):
             raise ValueError(_ROWS_CHANGED)
-        ahead = updated.select(rows.columns)
+        ahead = updated.select(ahead.columns)
     return ahead.withColumnRenamed("qty", "qty_predicted")
 
 
+def _unpack_with_features(series: DataFrame, grid: FeatureGrid) -> DataFrame:
+    def derive(_batch: pa.RecordBatch, timeline: Timeline) -> list[pa.Array]:
+        features = timeline.features(np.arange(len(timeline.rows)))
+        return [pa.array(column, from_pandas=True) for column in features.T]
+
+    return map_timelines(series, grid, derive, ", ".join(f"{name} double" for name in grid.names))
+
+
 def _forecast_within_series(
     panel: DataFrame, models: Lookup, horizon: Horizon, hook: SeriesHook, grid: FeatureGrid
 ) -> DataFrame:
-    features, inputs = list(grid.names), list(grid.numeric_inputs)
-    text_schema = pa.schema(dict.fromkeys(TEXT_INPUTS, pa.string()))
+    def revised_inputs(table: pd.DataFrame, due: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+        revised = hook.function(table.copy(deep=False))
+        if not revised.index.sort_values().equals(table.index):
+            raise ValueError(_ROWS_CHANGED)
+        revised = revised.loc[due]
+        numbers = revised[list(grid.numeric_inputs)].to_numpy(dtype=np.float64, na_value=np.nan)
+        texts = {name: pa.array(revised[name], pa.string()) for name in TEXT_INPUTS}
+        return np.where(np.isinf(numbers), np.nan, numbers), pa.record_batch(texts)
 
     def roll(batch: pa.RecordBatch, timeline: Timeline) -> list[pa.Array]:
         stored_models = SeriesModels(batch, timeline, grid)
         labels = as_pandas(batch.select(["cluster_id", "deployment_id"]).take(timeline.owners))
-        known = as_pandas(timeline.rows.drop_columns("actuals")).assign(series=timeline.owners)
-        derived = pd.DataFrame(timeline.features(np.arange(len(known))), columns=features)
-        table = pd.concat([labels, known, derived], axis=1)
-        days = table["sale_date"].to_numpy()
-        for day in np.unique(days[days >= np.datetime64(horizon.cutoff)]):
-            due = np.flatnonzero(days == day)
-            table.loc[due, features] = timeline.features(due)
-            revised = hook.function(table.copy())
-            if not revised.index.sort_values().equals(table.index):
-                raise ValueError(_ROWS_CHANGED)
-            revised = revised.loc[due]
-            numbers = revised[inputs].to_numpy(dtype=np.float64, na_value=np.nan)
-            texts = pa.RecordBatch.from_pandas(revised, text_schema, nthreads=1)
-            predictions = stored_models.predict(
-                due, np.where(np.isinf(numbers), np.nan, numbers), texts
-            )
-            timeline.record(due, predictions)
-            table.loc[due, "qty"] = predictions
+        known = as_pandas(timeline.rows.drop_columns(["qty", "actuals"]))
+        days = known["sale_date"].to_numpy()
+        features = np.asfortranarray(timeline.features(np.arange(len(days))))
+        fixed = {**labels, **known, "series": timeline.owners}
+        # Copy-on-write lets every day's table share these columns, whatever the hook does to it.
+        with pd.option_context("mode.copy_on_write", True):
+            for day in np.unique(days[days >= np.datetime64(horizon.cutoff)]):
+                due = np.flatnonzero(days == day)
+                features[due] = timeline.features(due)
+                derived = dict(zip(grid.names, features.T, strict=True), qty=timeline.targets())
+                table = pd.DataFrame(fixed | derived, copy=False)
+                timeline.record(due, stored_models.predict(due, *revised_inputs(table, due)))
         return [pa.array(timeline.targets(), from_pandas=True)]
 
-    whole = pack_series(
-        _without_future_sales(panel, horizon), ["sku", "cluster_id"], F.lit(True), grid
-    )
+    rows = _without_future_sales(panel, horizon)
+    whole = pack_series(rows, ["sku", "cluster_id"], F.lit(True), grid)
     reaching = whole.where(F.array_max("rows.sale_date") >= horizon.cutoff)
     forecast = map_timelines(route(reaching, models), grid, roll, "qty_predicted double")
     return forecast.where(horizon.covers())

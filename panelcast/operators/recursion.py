@@ -197,8 +197,6 @@ def roll_forward(
     def roll(batch: pa.RecordBatch, timeline: Timeline) -> list[pa.Array]:
         return [_predict_in_turn(timeline, SeriesModels(batch, timeline, grid, fallback))]
 
-    if "model" not in series.columns:
-        series = series.withColumn("model", F.lit(None).cast("string"))
     return map_timelines(series, grid, roll, "qty_predicted double")
 
 
@@ -241,6 +239,8 @@ def _predict_in_turn(timeline: Timeline, models: SeriesModels, feed_back: bool =
 
 def map_timelines(series: DataFrame, grid: FeatureGrid, roll: Roller, added: str) -> DataFrame:
     """Unpack series into rows, with the columns that ``roll`` computes and ``added`` declares."""
+    if "model" not in series.columns:
+        series = series.withColumn("model", F.lit(None).cast("string"))
     row_type = series.schema["rows"].dataType.elementType
     packed = {"rows", "history", "model", *row_type.names}
     shared = [field for field in series.schema if field.name not in packed]
@@ -257,6 +257,10 @@ def map_timelines(series: DataFrame, grid: FeatureGrid, roll: Roller, added: str
 
 
 def _in_portions(series: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into portions that each have few models, with ``model`` dictionary-encoded."""
+    models = series["model"].dictionary_encode(null_encoding="encode")
+    series = series.drop_columns("model").append_column("model", models)
+    series = series.take(pc.sort_indices(models.indices))
     rows = pc.sum(pc.list_value_length(series["rows"])).as_py()
     size = max(1, len(series) * _TIMELINE_ROWS // rows)
     return (series.slice(start, size) for start in range(0, len(series), size))

@@ -89,12 +89,12 @@ class SeriesModels:
         grid: FeatureGrid,
         fallback: BatchModel | None = None,
     ) -> None:
-        distinct = series["model"].dictionary_encode(null_encoding="encode")
-        self._models = [
-            encoded and Model(encoded, grid.numeric_inputs)
-            for encoded in distinct.dictionary.to_pylist()
-        ]
-        self._choices = distinct.indices.to_numpy()[timeline.owners]
+        self._choices = series["model"].indices.to_numpy()[timeline.owners]
+        self._models = {
+            choice: Model(encoded, grid.numeric_inputs)
+            for choice in np.unique(self._choices)
+            if (encoded := series["model"].dictionary[choice].as_py())
+        }
         self._texts = timeline.rows.select(TEXT_INPUTS)
         self._known_ahead = timeline.rows.drop_columns(["qty", "actuals"])
         self._feature_names = grid.names
@@ -112,7 +112,7 @@ class SeriesModels:
         texts = self._texts.take(due) if texts is None else texts
         for choice in np.unique(choices):
             own = np.flatnonzero(choices == choice)
-            if model := self._models[choice]:
+            if model := self._models.get(choice):
                 predictions[own] = model.predict(numbers[own], texts.take(own))
             elif self._fallback is not None:
                 features = pd.DataFrame(

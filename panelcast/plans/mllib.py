@@ -98,6 +98,7 @@ def _fit_save_and_load(rows: DataFrame, regressor: Estimator | None, path: str)
     *preparation, fitted = Pipeline(stages=stages).fit(spread(rows)).stages
     best = getattr(fitted, "bestModel", fitted)
     PipelineModel([*preparation, best]).write().overwrite().save(path)
+    return PipelineModel.load(path).transform
 
 
 def _tuned_ridge() -> Estimator:

@@ -10,12 +10,13 @@ from panelcast.functions.numbers import with_finite_numbers
 from panelcast.operators.explain import error_without_each_input, strongest_inputs
 from panelcast.operators.features import add_features, features_on_day
 from panelcast.operators.scoring import BatchModel, score_batches, score_rows
-from panelcast.operators.skew import spread
+from panelcast.operators.skew import Lookup, spread
 from panelcast.plans.inputs import forecast_inputs, has_crowded_item, panel_and_registry
+from panelcast.session import concurrently
 from panelcast.sources.formats import read_files, write_files
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.registry import Registry, first_deployment
-from panelcast.sources.sales import read_training_rows
+from panelcast.sources.sales import current_segment, read_training_rows
 from panelcast.sources.tables import PANEL, TRAINING
 from panelcast.spec import CUTOFF, FEATURES, FORECAST_KEY, STRICT_GRID, Horizon
 
@@ -45,9 +46,7 @@ def score_first_deployment(
 
     Writes the result as ``scored_rows``.
     """
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir)
-    model = registry.usable().transform(first_deployment)
-    segment = model.attach(panel, how="left_semi")
+    segment, model = _first_segment(spark, data_dir, registry_dir)
     scored = score_rows(add_features(segment), model).select(
         *PANEL.columns, *FEATURES, "prediction"
     )
@@ -67,10 +66,9 @@ def batch_score_passthrough(
     The files in ``scores.csv`` hold the ``passthrough`` columns and ``qty_prediction``. They are
     read back into the table ``batch_scores``, which so shows exactly what was delivered.
     """
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir)
-    model = registry.usable().transform(first_deployment)
+    segment, model = _first_segment(spark, data_dir, registry_dir)
     featured = add_features(
-        model.attach(panel, how="left_semi"),
+        segment,
         STRICT_GRID,
         series=["item"],
         order=["sale_date", "sku"],
@@ -85,6 +83,20 @@ def batch_score_passthrough(
     )
 
 
+def _first_segment(
+    spark: SparkSession, data_dir: str, registry_dir: str | None
+) -> tuple[DataFrame, Lookup]:
+    """The first usable deployment's rows and model; both are empty if there is none."""
+    loaded, registry = concurrently(
+        spark,
+        lambda: PANEL.read(spark, data_dir),
+        lambda: Registry.read(spark, registry_dir or data_dir),
+    )
+    model = registry.usable().transform(first_deployment)
+    first = model.table.select("cluster_id").first()
+    return current_segment(loaded, first and first.cluster_id), model
+
+
 def score_with_callable(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import with_finite_numbers
 from panelcast.operators.latest import latest_by_series, latest_values
+from panelcast.operators.skew import Lookup
 from panelcast.sources.tables import PANEL, PUBLISHED, TRAINING
 from panelcast.spec import COVARIATES, CUTOFF, FORECAST_KEY, TEXT_INPUTS
 
@@ -54,6 +55,19 @@ def read_panel(
     return current_panel(loaded, None if details_from is None else day >= details_from)
 
 
+def current_segment(loaded: DataFrame, segment: int | None) -> DataFrame:
+    """The current panel's rows in one segment.
+
+    A row in another segment may supersede one of them, so the filter cannot simply go first. But
+    skus that were never in the segment can, as long as the list of those that were is small.
+    """
+    in_segment = F.col("cluster_id") == segment
+    members = Lookup.of(loaded.where(in_segment).select("sku").distinct())
+    if members.is_small:
+        loaded = members.attach(loaded, ["sku"], "left_semi")
+    return current_panel(loaded, detailed=in_segment).where(in_segment)
+
+
 def training_rows(extract: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The rows that a segment's model may learn from: labelled, and dated before the cutoff."""
     in_scope = extract.where(F.col("cluster_id").isNotNull() & (F.col("sale_date") < cutoff))

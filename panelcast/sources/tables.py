@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.functions.names import quoted
 from panelcast.model import MODEL_COLUMNS
 from panelcast.sources import folders
 from panelcast.spec import FEATURES, FLAGS, TEXT_INPUTS
@@ -47,7 +48,7 @@ class Table:
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"`{column}` {kind}" for column, kind in self.columns.items())
+        return ", ".join(f"{quoted(column)} {kind}" for column, kind in self.columns.items())
 
     def read(
         self, spark: SparkSession, folder: str, column_names: Mapping[str, str] | None = None
@@ -60,7 +61,7 @@ class Table:
         stored.check(spark, folder)
         rows = spark.read.schema(stored.schema).parquet(table_path(folder, self.name))
         renames = zip(stored.columns, self.columns, strict=True)
-        return rows.selectExpr(*(f"`{old}` AS `{new}`" for old, new in renames))
+        return rows.selectExpr(*(f"{quoted(old)} AS {new}" for old, new in renames))
 
     def read_stream(
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
