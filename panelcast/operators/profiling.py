@@ -113,13 +113,8 @@ def definition_skew(
         return featured.withColumnsRenamed({name: f"{prefix}_{name}" for name in grid.names})
 
     def verdicts(prefix: str) -> Column:
-        cases = (
-            f"""CASE WHEN ({name} IS NULL) != ({prefix}_{name} IS NULL) THEN {_NULL_MISMATCH}Y
-            WHEN abs({name} - {prefix}_{name}) > {AGREEMENT}D THEN {_VALUE_MISMATCH}Y
-            ELSE {_AGREES}Y END"""
-            for name in grid.names
-        )
-        return F.expr(f"array({', '.join(cases)})")
+        variant = F.array(*(f"{prefix}_{name}" for name in grid.names))
+        return F.zip_with(F.array(*grid.names), variant, _verdict)
 
     # Items come first, so that the rows are still narrow if they have to be cut into chunks.
     rows = add_features(
@@ -150,3 +145,11 @@ def definition_skew(
             rows_with(_VALUE_MISMATCH).alias("value_mismatches"),
         )
     )
+
+
+def _verdict(base: Column, variant: Column) -> Column:
+    return (
+        F.when(base.isNull() != variant.isNull(), _NULL_MISMATCH)
+        .when(F.abs(base - variant) > AGREEMENT, _VALUE_MISMATCH)
+        .otherwise(_AGREES)
+    )

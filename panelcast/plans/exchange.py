@@ -39,9 +39,10 @@ def compact_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Jobs give the same results from the copy, and those that need only some days skip the folders
     of all others.
     """
+    out = Outputs(spark, output_dir).apart_from(data_dir)
     current = read_panel(spark, data_dir)
     by_day = current.hint("rebalance", "sale_date").sortWithinPartitions("sale_date", "sku")
-    return Outputs(spark, output_dir).write_split(PANEL.name, by_day, "sale_date")
+    return out.write_split(PANEL.name, by_day, "sale_date")
 
 
 def convert_series_format(

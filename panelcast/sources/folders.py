@@ -17,6 +17,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths name the same place, however each is spelled."""
+    first, second = (
+        file_system.makeQualified(location)
+        for file_system, location in (_resolve(spark, path), _resolve(spark, other))
+    )
+    return first.equals(second)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if the folder does not exist."""
     file_system, location = _resolve(spark, path)

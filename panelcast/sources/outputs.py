@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.session import concurrently, scratch_folder
+from panelcast.sources import folders
 from panelcast.sources.tables import table_path
 from panelcast.sources.versioned import VersionedTable
 
@@ -24,6 +25,12 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def apart_from(self, data_dir: str) -> "Outputs":
+        """For jobs that write a table named like their input, which must not replace that input."""
+        if folders.is_same(self.spark, self.folder, data_dir):
+            raise ValueError(f"writing to {self.folder} would replace the job's own input")
+        return self
+
     def write(self, name: str, table: DataFrame, **side_tables: DataFrame) -> DataFrame:
         """Replace the table ``name`` and return it as stored.
 

@@ -28,9 +28,9 @@ MISSING = [None, math.nan, math.inf, -math.inf]
 START = datetime(2018, 10, 1, 5, 58, 59, 999999)
 
 
-def build() -> dict[str, list[dict]]:
-    """The rows of every table by name; always the same ones."""
-    random = Random(7)
+def build(seed: int = 7) -> dict[str, list[dict]]:
+    """The rows of every table by name."""
+    random = Random(seed)
     return {
         "predict_data": _panel(random),
         "modelling_data": _extract(random),

@@ -17,7 +17,7 @@ from panelcast.sources import versioned
 from panelcast.sources.formats import FORMAT_OPTIONS, read_files, write_files
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.tables import ARTIFACTS, DEPLOYMENTS, PANEL, TRAINING, TableError
-from tests.support import assert_matches_sql, assert_same_rows, frame, stored
+from tests.support import assert_matches_sql, assert_same_rows, frame, stored, write_tables
 
 # Made up to trip a CSV reader or writer.
 TRICKY_TEXT = [
@@ -75,6 +75,13 @@ def test_converted_copy_is_exact_and_replaces_the_earlier_one(
     assert_matches_sql(copy, exchange_sql.CONVERT_SERIES_FORMAT, awkward_dir)
 
 
+def test_compacting_never_replaces_the_loaded_panel(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {PANEL.name: [{"row_id": 1}]})
+    with pytest.raises(ValueError, match="would replace the job's own input"):
+        exchange.compact_panel(spark, data_dir, f"file:{data_dir}/./")
+    assert PANEL.read(spark, data_dir).count() == 1
+
+
 def test_unknown_format_is_rejected(spark, small_dir):
     with pytest.raises(ValueError, match="unknown format 'xls'"):
         exchange.convert_series_format(spark, small_dir, file_format="xls")
