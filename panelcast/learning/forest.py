@@ -22,6 +22,11 @@ from panelcast.spec import NUMERIC_INPUTS
 # The quantiles at which inputs may be split. Sales have a long tail, so that is cut more finely.
 _QUANTILES = np.concatenate([np.linspace(0.0, 0.9, 19), np.linspace(0.92, 0.995, 8)])
 _BINS = len(_QUANTILES) + 1
+# Quantiles are read off counts on this fixed ladder, whose steps grow by about 3%. Counts add up
+# exactly, so a forest does not depend on how the rows happen to be partitioned.
+_LADDER = np.sinh((np.arange(-256, 768) + 0.5) / 32)
+# Splits whose gains differ by less than this share are tied, and the first is taken.
+_GAIN_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -37,18 +42,22 @@ class Forest:
     def fit(self, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Fit ``qty`` in each group of cached ``blocks``: its ``train_rows`` and ``model``."""
         starts = merge_summaries(
-            summarize_blocks(blocks, keys, _weighted_quantiles), keys, self._stumps, "state string"
+            summarize_blocks(blocks, keys, _ladder_counts), keys, self._stumps, "state string"
         )
         grown = refine(blocks, starts, keys, self._histograms, self._add_level, self.depth)
         state = F.from_json("state", f"train_rows bigint, model {MODEL_TYPE}")
         return grown.table.select(*keys, state.alias("state")).select(*keys, "state.*")
 
     def _stumps(self, total: np.ndarray, _group: dict) -> Iterator[dict]:
-        counts, edges = total[0], total[1:] / np.maximum(total[0], 1)
-        root = {"splits": [], "leaves": [edges[0, -1] / self.trees]}
+        rows, mean = total[0], total[1] / total[0]
+        running = total[2:].reshape(len(NUMERIC_INPUTS), -1).cumsum(axis=1)
+        steps = [
+            np.searchsorted(counts, np.maximum(_QUANTILES * counts[-1], 1)) for counts in running
+        ]
+        root = {"splits": [], "leaves": [mean / self.trees]}
         state = {
-            "train_rows": int(counts[-1]),
-            "edges": edges[:, :-1].T.tolist(),
+            "train_rows": int(rows),
+            "edges": _LADDER.take(steps, mode="clip").tolist(),
             "model": model_record(0.0, trees=[root] * self.trees),
         }
         yield {"state": json.dumps(state)}
@@ -88,7 +97,7 @@ class Forest:
             residuals = sums - counts * parents[:, None]
             moves = residuals / (counts + self.prior_rows)
             gains = (moves * residuals).sum(axis=(0, 2))
-            option, edge = np.unravel_index(gains.argmax(), gains.shape)
+            option, edge = np.argwhere(gains >= (1 - _GAIN_TOLERANCE) * gains.max())[0]
             column = candidates[number, option]
             split = {"feature": NUMERIC_INPUTS[column], "threshold": state["edges"][column][edge]}
             tree["splits"].append(split)
@@ -96,14 +105,12 @@ class Forest:
         return state, len(trees[0]["splits"]) == self.depth
 
 
-def _weighted_quantiles(rows: pa.RecordBatch, _context: dict) -> np.ndarray:
-    """Value counts, and below them each input's quantiles and the target's mean, times the counts.
-
-    Averaged over the blocks of a group, the quantiles are good places to try a split.
-    """
-    ordered = np.sort(number_matrix(rows, NUMERIC_INPUTS), axis=0)
-    counts = (~np.isnan(ordered)).sum(axis=0)
-    ranks = (_QUANTILES[:, None] * counts).astype(np.intp)
-    quantiles = np.nan_to_num(np.take_along_axis(ordered, ranks, axis=0))
-    target = [len(rows), *[rows["qty"].to_numpy().sum()] * len(_QUANTILES)]
-    return np.column_stack([np.vstack([counts, quantiles * counts]), target])
+def _ladder_counts(rows: pa.RecordBatch, _context: dict) -> np.ndarray:
+    """The number of rows, their summed qty, and each input's counts by step of the ladder."""
+    counts = [
+        np.bincount(
+            np.searchsorted(_LADDER[:-1], values[~np.isnan(values)]), minlength=len(_LADDER)
+        )
+        for values in number_matrix(rows, NUMERIC_INPUTS).T
+    ]
+    return np.concatenate([[len(rows), rows["qty"].to_numpy().sum()], *counts])

@@ -52,7 +52,8 @@ def error_without_each_input(rows: DataFrame, models: Lookup) -> DataFrame:
     def squared_errors(block: pa.RecordBatch, context: dict) -> list[ArrayLike]:
         predictions, strengths = _predictions_and_strengths(block, context["model"])
         errors = predictions - block["qty"].to_numpy()
-        base, without = errors @ errors, np.square(errors[:, None] - strengths).sum(axis=0)
+        base, changed = errors @ errors, np.square(errors[:, None] - strengths).sum(axis=0)
+        without = np.where(strengths.any(axis=0), changed, base)
         return [list(INPUTS), [len(block)] * len(INPUTS), [base] * len(INPUTS), without]
 
     added = "feature string, size bigint, base double, without double"

@@ -8,7 +8,7 @@ far and is otherwise null.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -94,12 +94,14 @@ def forecast_day_by_day(
     grows.
     """
     hook = hook or TableHook(lambda table: table, lookback=0, min_lag=horizon.days)
-    keys, is_ahead = [*_SERIES, "cluster_id"], horizon.covers()
+    is_ahead = horizon.covers()
+    pack = partial(pack_series, keys=_SERIES, due=is_ahead, grid=grid, carry=["cluster_id"])
     rows = _without_future_sales(routed, horizon).select(
         "cluster_id", "deployment_id", *ROW_COLUMNS
     )
-    packed = stage(pack_series(rows, keys, is_ahead, grid))
-    ahead = packed.select("cluster_id", "deployment_id", F.inline("rows"))
+    packed = stage(pack(rows))
+    histories = packed.select(*_SERIES, "history")
+    ahead = packed.select("deployment_id", F.inline("rows"))
     expected_rows = ahead.count()
     past = []
     if hook.lookback != 0:
@@ -111,8 +113,7 @@ def forecast_day_by_day(
     days_per_pass = min(hook.min_lag, *grid.lags)
     for step in range(0, horizon.days, days_per_pass):
         due = Horizon(horizon.day(step), days_per_pass).covers()
-        repacked = pack_series(ahead, keys, is_ahead, grid).select(*keys, "rows")
-        series = repacked.join(packed.select(*_SERIES, "history"), _SERIES)
+        series = pack(ahead).select(*_SERIES, "rows").join(histories, _SERIES)
         table = reduce(DataFrame.unionByName, past, _unpack_with_features(series, grid))
         predictions = score(with_finite_numbers(hook.function(table.drop("actuals")).where(due)))
         updated = stage(write_back(ahead, predictions, FORECAST_KEY, due))

@@ -167,6 +167,9 @@ def pack_series(
     ``rows`` holds the due rows in order, with the model inputs and the ``carry`` columns.
     ``history`` holds as many earlier targets as the grid reads, newest first, and ``history_rows``
     counts all earlier rows.
+
+    Series must be of bounded length: skus of the current panel, which have at most one row per
+    day, or chunks from ``split_into_chunks``.
     """
     columns = dict.fromkeys([*order, *ROW_COLUMNS, *carry])
     earlier = F.sort_array(F.collect_list(F.when(~due, F.struct(*order, "qty"))), asc=False)

@@ -20,10 +20,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def is_same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths name the same place, however each is spelled."""
     first, second = (
-        file_system.makeQualified(location)
+        file_system.makeQualified(location).toString().rstrip("/")
         for file_system, location in (_resolve(spark, path), _resolve(spark, other))
     )
-    return first.equals(second)
+    return first == second
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -16,6 +16,8 @@ from tests.support import settings, write_tables
 def spark() -> Iterator[SparkSession]:
     options = {
         "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",

@@ -1,6 +1,7 @@
 """Helpers for writing test tables and comparing results."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -106,7 +107,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert not differences, f"{name}: {differences[:5]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert len(expected) > 0
     assert_same_rows(result, expected)
@@ -142,3 +143,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def started_together(request, run: Callable) -> Iterator[dict[str, Future]]:
+    """For a module's fixture: start ``run(**parameters)`` for each selected test that uses it.
+
+    Jobs on tiny tables leave most cores idle, so a few run at a time. Yields them by test id.
+    """
+    tests = [
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {test.nodeid: pool.submit(run, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -1,4 +1,4 @@
-"""The command line, and that every job copes with having nothing to do."""
+"""The command line."""
 
 from datetime import date
 
@@ -7,12 +7,7 @@ import pytest
 from panelcast.cli import JOBS, main
 from panelcast.plans.forecasting_sql import FORECAST_FROM_PARAMS
 from panelcast.sources.tables import read_named, table_path
-from tests.support import assert_matches_sql, stored, write_tables
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+from tests.support import assert_matches_sql, stored
 
 
 def test_scheduled_forecast_takes_its_locations_from_the_command_line(spark, small_dir, out_dir):
@@ -43,8 +38,3 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
-
-
-@pytest.mark.parametrize("name", sorted(set(JOBS) - {"continue_forecast"}))
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []

@@ -15,11 +15,21 @@ from panelcast.learning.poisson import fit_poisson
 from panelcast.plans import fitting, mllib
 from panelcast.plans.common_sql import PANEL, features, query
 from panelcast.plans.fitting_sql import ASSIGN_SERIES_TO_SEGMENTS
+from panelcast.sources.outputs import Outputs
 from panelcast.sources.sales import read_training_rows
+from panelcast.sources.tables import TRAINING
 from panelcast.spec import FEATURES, FLAGS, FOUR_WEEKS, VALIDATION_START
 from panelcast.streaming.models import stream_score_rows
 from tests import brute_force
-from tests.support import assert_matches_sql, frame, rmse, run_sql, stored, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rmse,
+    run_sql,
+    stored,
+    write_tables,
+)
 
 
 def close_to(expected):
@@ -164,6 +174,13 @@ def test_forest_predicts_finite_numbers_for_odd_rows(spark, awkward_dir):
     assert np.isfinite(result["prediction"]).all()
 
 
+def test_forest_of_a_segment_is_the_same_however_its_rows_are_stored(spark, awkward_dir, out_dir):
+    alone = TRAINING.read(spark, awkward_dir).where("cluster_id = 0").repartition(20)
+    Outputs(spark, out_dir).write(TRAINING.name, alone)
+    among_others = fitting.fit_segment_trees(spark, awkward_dir).where("cluster_id = 0")
+    assert_same_rows(fitting.fit_segment_trees(spark, out_dir), among_others)
+
+
 def test_mllib_model_beats_the_segment_mean_out_of_time(spark, medium_dir):
     assert_beats_segment_means(frame(mllib.train_mllib_model(spark, medium_dir)), medium_dir)
 

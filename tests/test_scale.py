@@ -48,7 +48,7 @@ def plan_of(capsys):
     ids=job_name,
 )
 def test_result_is_the_same_when_keys_are_split_and_nothing_is_broadcast(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), dict(SPECIFIED_JOBS)[job], awkward_dir)
+    assert_matches_sql(job(spark, awkward_dir), SPECIFIED_JOBS[job], awkward_dir)
 
 
 @pytest.mark.usefixtures("tight_limits")
