@@ -19,8 +19,3 @@ def iso_date(moment: Column) -> Column:
 def week_start(day: Column) -> Column:
     """The Monday on or before a day."""
     return F.date_sub(day, F.weekday(day))
-
-
-def consecutive_days(first_day: Column, days: int) -> Column:
-    """An array of ``days`` dates. ``posexplode`` turns it into forecast steps and their dates."""
-    return F.sequence(first_day, F.date_add(first_day, days - 1))

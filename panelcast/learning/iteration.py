@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from panelcast.operators.blocks import merge_summaries, summarize_blocks
 from panelcast.operators.skew import Lookup
-from panelcast.session import checkpoint
 
 
 def refine(
@@ -20,7 +19,7 @@ def refine(
     advance: Callable[[dict, np.ndarray], tuple[dict, bool]],
     max_passes: int,
 ) -> Lookup:
-    """Improve each group's ``state``, a JSON object of about constant size, until it is ``done``.
+    """Improve each group's ``state``, a JSON object, until it is ``done``.
 
     A pass sums ``summarize(rows, state)`` over the blocks of each unfinished group. Then
     ``advance(state, total)`` gives the group's next state, and whether that is the last. States are
@@ -46,5 +45,5 @@ def refine(
             partials, [*keys, "state"], finish, "next_state string, done boolean"
         )
         latest = current.table.where("done").union(advanced.select(*keys, "next_state", "done"))
-        current = Lookup(checkpoint(latest), current.size)
+        current = Lookup.of(latest)
     return current

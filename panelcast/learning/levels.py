@@ -104,11 +104,8 @@ def encode_by_past_sales(rows: DataFrame, daily: DataFrame) -> DataFrame:
     """
 
     def earlier_means(sales: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        earlier = (
-            Window.partitionBy(*keys).orderBy("sale_date").rowsBetween(
-                Window.unboundedPreceding, -1
-            )
-        )
+        by_day = Window.partitionBy(*keys).orderBy("sale_date")
+        earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
         mean = F.sum("total").over(earlier) / F.sum("size").over(earlier)
         return sales.select(*keys, "sale_date", mean.alias(name))
 

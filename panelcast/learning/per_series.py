@@ -24,9 +24,8 @@ def fit_ridge_per_group(
         F.expr(f"count(*) * covar_pop({columns[i]}, {columns[j]}) AS s_{i}_{j}") for i, j in pairs
     ]
     means = [F.avg(name).alias(f"mean_{name}") for name in columns]
-    fits = rows.dropna(subset=columns).groupBy(key).agg(
-        F.count("*").alias("train_rows"), *means, *scatter
-    )
+    complete = rows.dropna(subset=columns)
+    fits = complete.groupBy(key).agg(F.count("*").alias("train_rows"), *means, *scatter)
 
     def entry(i: int, j: int) -> Column:
         return F.col(f"s_{i}_{j}")

@@ -1,6 +1,7 @@
 """Poisson regression per segment, by Newton steps that each take one pass over the rows."""
 
 import json
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,10 @@ _STEP_TOLERANCE = 1e-5
 # Keeps exp() finite after a step that overshoots; such a step is then halved.
 _MAX_LOG_RATE = 200.0
 
+# A state holds the coefficients to try next, and the best ones so far with their objective.
+_ZEROS = [0.0] * len(POISSON_INPUTS)
+_START = {"passes": 0, "coefficients": _ZEROS, "best": _ZEROS, "objective": 1.0}
+
 
 def fit_poisson(rows: DataFrame, penalty: float, max_passes: int = 100) -> Lookup:
     """Per segment, the ``coefficients`` of ``POISSON_INPUTS`` and whether they ``converged``.
@@ -33,18 +38,9 @@ def fit_poisson(rows: DataFrame, penalty: float, max_passes: int = 100) -> Looku
         "cluster_id", F.greatest("qty", F.lit(0.0)).alias("qty"), *POISSON_INPUTS
     )
     with cached(pack_blocks(design, ["cluster_id"])) as blocks:
-        start = {"coefficients": [0.0] * len(POISSON_INPUTS), "passes": 0, "best": None}
-        states = blocks.select("cluster_id").distinct().withColumn(
-            "state", F.lit(json.dumps(start))
-        )
-        fitted = refine(
-            blocks,
-            states,
-            ["cluster_id"],
-            _weighted_products,
-            lambda state, total: _newton_step(state, total, penalty),
-            max_passes,
-        )
+        states = blocks.select("cluster_id", F.lit(json.dumps(_START)).alias("state")).distinct()
+        step = partial(_newton_step, penalty=penalty)
+        fitted = refine(blocks, states, ["cluster_id"], _weighted_products, step, max_passes)
     state = F.from_json("state", "coefficients array<double>, passes int")
     return fitted.select(
         "cluster_id",
@@ -72,6 +68,7 @@ def _weighted_products(rows: pa.RecordBatch, state: dict) -> np.ndarray:
     """A block's share of the reweighted least-squares problem: rows, loss, right side, matrix."""
     inputs, sales = number_matrix(rows, POISSON_INPUTS), rows["qty"].to_numpy()
     if state["passes"] == 0:
+        # Starting from the sales themselves saves several passes.
         log_rates = np.log(sales + 0.5)
     else:
         log_rates = np.minimum(inputs @ state["coefficients"], _MAX_LOG_RATE)
@@ -82,17 +79,16 @@ def _weighted_products(rows: pa.RecordBatch, state: dict) -> np.ndarray:
 
 
 def _newton_step(state: dict, total: np.ndarray, penalty: float) -> tuple[dict, bool]:
+    """Step on from coefficients that were an improvement, or else go halfway back to the best."""
     size = len(POISSON_INPUTS)
     (_, loss), right_side, matrix = np.split(total / total[0], [2, 2 + size])
-    tried, best = np.array(state["coefficients"]), state["best"]
-    objective = loss + penalty * tried @ tried
-    if best is not None and objective > best["objective"] + 1e-10 * (1 + abs(best["objective"])):
-        proposal, done = (tried + best["coefficients"]) / 2, False
-    else:
-        proposal = np.linalg.solve(
-            matrix.reshape(size, size) + 2 * penalty * np.eye(size), right_side
-        )
-        done = state["passes"] > 0 and bool(np.abs(proposal - tried).max() < _STEP_TOLERANCE)
-        if state["passes"] > 0:
-            best = {"objective": objective, "coefficients": state["coefficients"]}
-    return {"coefficients": proposal.tolist(), "passes": state["passes"] + 1, "best": best}, done
+    tried, was_measured = np.array(state["coefficients"]), state["passes"] > 0
+    state = state | {"passes": state["passes"] + 1}
+    if was_measured:
+        objective = loss + penalty * tried @ tried
+        if objective > state["objective"] + 1e-10 * (1 + abs(state["objective"])):
+            return state | {"coefficients": ((tried + state["best"]) / 2).tolist()}, False
+        state |= {"best": state["coefficients"], "objective": objective}
+    proposal = np.linalg.solve(matrix.reshape(size, size) + 2 * penalty * np.eye(size), right_side)
+    done = was_measured and bool(np.abs(proposal - tried).max() < _STEP_TOLERANCE)
+    return state | {"coefficients": proposal.tolist()}, done

@@ -33,7 +33,8 @@ def weekday_profiles(history: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, segments: int, seed: int = 0) -> DataFrame:
     """Group stored profiles by k-means: ``new_cluster_id``, and the ``distance`` to its mean."""
     points = profiles.select("sku", "profile", array_to_vector("profile").alias("features"))
-    if segments == 1 or points.isEmpty():
+    # MLlib fails unless it can place at least two centers.
+    if segments == 1 or profiles.select("profile").distinct().limit(2).count() < 2:
         assigned = points.withColumn("new_cluster_id", F.lit(0))
     else:
         k_means = KMeans(
@@ -42,9 +43,8 @@ def cluster_profiles(profiles: DataFrame, segments: int, seed: int = 0) -> DataF
         assigned = k_means.fit(points).transform(points)
     centers = Lookup.of(_centers(assigned, "new_cluster_id"))
     distance = _distance(F.col("profile"), F.col("center")).alias("distance")
-    return centers.attach(assigned, ["new_cluster_id"]).select(
-        "sku", "profile", "new_cluster_id", distance
-    )
+    centered = centers.attach(assigned, ["new_cluster_id"])
+    return centered.select("sku", "profile", "new_cluster_id", distance)
 
 
 def nearest_segments(profiles: DataFrame) -> DataFrame:

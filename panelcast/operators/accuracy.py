@@ -1,4 +1,4 @@
-"""Judging published forecasts against the sales that followed.
+"""Measuring published forecasts against the sales that followed.
 
 ``published`` always holds one row per sku, day, deployment and cutoff.
 """
@@ -126,9 +126,8 @@ def skill_over_naive(published: DataFrame, panel: DataFrame) -> DataFrame:
             mae(F.col("naive_error")).alias("naive_mae"),
         )
     )
-    return runs.where("compared_rows > 0").withColumn(
-        "relative_mae", F.try_divide("mae", "naive_mae")
-    )
+    compared = runs.where("compared_rows > 0")
+    return compared.withColumn("relative_mae", F.try_divide("mae", "naive_mae"))
 
 
 def error_quantiles(published: DataFrame, accuracy: int = 10_000) -> DataFrame:

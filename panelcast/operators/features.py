@@ -74,6 +74,25 @@ def _mean(runs: Sequence[tuple[int, int]], strict: bool) -> str:
     return f"IF({count} >= {needed}, ({total}) / ({count}), NULL)"
 
 
+def features_after_changes(
+    panel: DataFrame, changed: str, grid: FeatureGrid, nearest: int
+) -> DataFrame:
+    """Add features by sku, and keep the rows from ``nearest`` to ``lookback`` after a changed one.
+
+    ``changed`` names a boolean column. No other row's features can read a changed row.
+    """
+    in_date_order = Window.partitionBy("sku").orderBy("sale_date")
+    reach = in_date_order.rowsBetween(Window.unboundedPreceding, -nearest)
+    last_change = F.max(F.when(F.col(changed), F.col("_place"))).over(reach)
+    return (
+        panel.withColumn("_place", F.row_number().over(in_date_order))
+        .withColumn("_distance", F.col("_place") - last_change)
+        .transform(add_features, grid)
+        .where(F.col("_distance") <= grid.lookback)
+        .drop("_place", "_distance")
+    )
+
+
 def features_on_day(panel: DataFrame, day: date, grid: FeatureGrid = PARTIAL_GRID) -> DataFrame:
     """The current panel's rows of one day, with features over their sku's rows in the segment.
 
@@ -88,12 +107,11 @@ def features_on_day(panel: DataFrame, day: date, grid: FeatureGrid = PARTIAL_GRI
         value = f"IF(_age BETWEEN {lag} AND {lag + width - 1}, qty, NULL)"
         return F.expr(f"IF(count({value}) >= {width if grid.strict else 1}, avg({value}), NULL)")
 
+    features = (feature(lag, width).alias(name) for name, (lag, width) in grid.spans.items())
     return (
         recent.where(F.col("_age") <= grid.lookback)
         .groupBy(*series)
-        .agg(
-            own_row.alias("own"), *(feature(*span).alias(name) for name, span in grid.spans.items())
-        )
+        .agg(own_row.alias("own"), *features)
         .where("own IS NOT NULL")
         .select("own.*", *grid.names)
     )

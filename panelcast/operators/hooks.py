@@ -21,6 +21,7 @@ from panelcast.operators.features import add_features
 from panelcast.operators.panel import write_back
 from panelcast.operators.recursion import (
     ROW_COLUMNS,
+    ROW_INPUTS,
     map_timelines,
     pack_series,
     route,
@@ -129,7 +130,8 @@ def _unpack_with_features(series: DataFrame, grid: FeatureGrid) -> DataFrame:
         features = timeline.features(np.arange(len(timeline.rows)))
         return [pa.array(column, from_pandas=True) for column in features.T]
 
-    return map_timelines(series, grid, derive, ", ".join(f"{name} double" for name in grid.names))
+    added = ", ".join(f"{name} double" for name in grid.names)
+    return map_timelines(series, grid, derive, added, ROW_INPUTS)
 
 
 def _forecast_within_series(

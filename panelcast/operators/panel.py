@@ -15,7 +15,7 @@ from panelcast.operators.skew import by_crowding
 from panelcast.spec import FLAGS, PANEL_KEY, FeatureGrid, Horizon
 
 
-def judge_rows(loaded: DataFrame) -> DataFrame:
+def with_verdicts(loaded: DataFrame) -> DataFrame:
     """Each distinct loaded row with its number of ``copies`` and a ``verdict``.
 
     The verdict is the first that applies of ``no_sku``, ``no_date``, ``superseded``, ``no_segment``
@@ -46,8 +46,8 @@ def judge_rows(loaded: DataFrame) -> DataFrame:
         .when((F.least(*FLAGS) < 0) | (F.greatest(*FLAGS) > 1), "bad_flag")
         .otherwise("accepted")
     )
-    judged = by_crowding(loaded, "sku", in_one_sort, by_aggregation)
-    return judged.select(*loaded.columns, "copies", verdict.alias("verdict"))
+    validated = by_crowding(loaded, "sku", in_one_sort, by_aggregation)
+    return validated.select(*loaded.columns, "copies", verdict.alias("verdict"))
 
 
 def audit_history(panel: DataFrame, horizon: Horizon, grid: FeatureGrid) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.model import number_matrix
 from panelcast.operators.ordering import join_with_nulls
-from panelcast.operators.recursion import ROW_COLUMNS, map_timelines, pack_series, route
+from panelcast.operators.recursion import ROW_COLUMNS, ROW_INPUTS, map_timelines, pack_skus, route
 from panelcast.operators.skew import Lookup
 from panelcast.operators.timeline import SeriesModels, Timeline
 from panelcast.session import stage
@@ -35,9 +35,7 @@ def forecast_with_peers(
 
     Only a peer's own features are lent. ``borrowed`` counts the features that a row received.
     """
-    relevant = panel.where(F.col("sale_date") <= horizon.last_day)
-    series = pack_series(relevant, ["sku", "cluster_id"], horizon.covers(), grid)
-    passes = [stage(_roll(route(series, models), grid))]
+    passes = [stage(_roll(route(pack_skus(panel, horizon, grid), models), grid))]
     totals = []
     while not (waiting := passes[-1].where("NOT is_final")).isEmpty():
         if len(passes) > horizon.days:
@@ -101,5 +99,5 @@ def _roll(series: DataFrame, grid: FeatureGrid) -> DataFrame:
 
     results = "qty_predicted double, borrowed int, is_final boolean, series_history array<double>"
     added = ", ".join([results, *(f"own_{name} double" for name in names)])
-    rolled = map_timelines(series, grid, roll, added).drop("history_rows", *names)
+    rolled = map_timelines(series, grid, roll, added, ROW_INPUTS).drop("history_rows", *names)
     return rolled.withColumnsRenamed({f"own_{name}": name for name in names})

@@ -23,7 +23,8 @@ from panelcast.operators.skew import Lookup
 from panelcast.operators.timeline import SeriesModels, Timeline
 from panelcast.spec import COVARIATES, PARTIAL_GRID, TEXT_INPUTS, FeatureGrid, Horizon
 
-ROW_COLUMNS = ("sale_date", "sku", *TEXT_INPUTS, *COVARIATES, "qty", "actuals")
+ROW_INPUTS = (*TEXT_INPUTS, *COVARIATES, "qty")
+ROW_COLUMNS = ("sale_date", "sku", *ROW_INPUTS, "actuals")
 # About this many rows advance together: enough to vectorize, few enough to stay in cache.
 _TIMELINE_ROWS = 50_000
 
@@ -39,17 +40,17 @@ def forecast_skus(
     *,
     keep_unrouted: bool = False,
     fallback: BatchModel | None = None,
+    keep_inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Forecast each sku's rows in a segment with every deployment of that segment.
 
-    Returns the horizon's rows of the current ``panel`` with ``deployment_id``, ``history_rows`` and
-    ``qty_predicted``. Segments without a deployment are left out, unless there is a ``fallback``
-    model for them or ``keep_unrouted`` asks for their rows with null predictions.
+    Returns the horizon's rows of the current ``panel`` as ``roll_forward`` does. Segments without a
+    deployment are left out, unless there is a ``fallback`` model for them or ``keep_unrouted`` asks
+    for their rows with null predictions.
     """
-    relevant = panel.where(F.col("sale_date") <= horizon.last_day)
-    series = pack_series(relevant, ["sku", "cluster_id"], horizon.covers(), grid)
     how = "left" if keep_unrouted or fallback else "inner"
-    return roll_forward(route(series, models, how=how), grid, fallback)
+    series = route(pack_skus(panel, horizon, grid), models, how=how)
+    return roll_forward(series, grid, fallback, keep_inputs)
 
 
 def forecast_after(
@@ -61,8 +62,7 @@ def forecast_after(
     grid: FeatureGrid = PARTIAL_GRID,
 ) -> DataFrame:
     """Forecast the ``remaining`` days, given the ``earlier`` forecast of those ``done``."""
-    relevant = panel.where(~done.covers() & (F.col("sale_date") <= remaining.last_day))
-    series = route(pack_series(relevant, ["sku", "cluster_id"], remaining.covers(), grid), models)
+    series = route(pack_skus(panel.where(~done.covers()), remaining, grid), models)
     newest_first = F.sort_array(F.collect_list(F.struct("sale_date", "qty_predicted")), asc=False)
     predicted = earlier.groupBy("sku", "deployment_id").agg(newest_first.alias("predicted"))
     extended = F.slice(F.concat("predicted.qty_predicted", "history"), 1, grid.lookback)
@@ -103,14 +103,14 @@ def forecast_scenarios(
 
         return F.transform("rows", changed).alias("rows")
 
-    relevant = panel.where(F.col("sale_date") <= horizon.last_day)
-    series = pack_series(relevant, ["sku", "cluster_id"], horizon.covers(), grid)
+    series = pack_skus(panel, horizon, grid)
     variants = [
         F.struct(F.lit(name).alias("scenario"), rows_under(constants))
         for name, constants in scenarios.items()
     ]
     varied = series.select("cluster_id", "history", F.inline(F.array(*variants)))
-    return roll_forward(route(varied, models), grid)
+    changed_inputs = [name for constants in scenarios.values() for name in constants]
+    return roll_forward(route(varied, models), grid, keep_inputs=changed_inputs)
 
 
 def forecast_items(
@@ -154,6 +154,12 @@ def trim_history(
     return aged.where(F.col("_age") <= keep).drop("_age")
 
 
+def pack_skus(panel: DataFrame, horizon: Horizon, grid: FeatureGrid) -> DataFrame:
+    """Pack each sku's rows within a segment as one series, with those of the horizon due."""
+    relevant = panel.where(F.col("sale_date") <= horizon.last_day)
+    return pack_series(relevant, ["sku", "cluster_id"], horizon.covers(), grid)
+
+
 def pack_series(
     panel: DataFrame,
     keys: Sequence[str],
@@ -189,9 +195,12 @@ def route(
 
 
 def roll_forward(
-    series: DataFrame, grid: FeatureGrid, fallback: BatchModel | None = None
+    series: DataFrame,
+    grid: FeatureGrid,
+    fallback: BatchModel | None = None,
+    keep_inputs: Sequence[str] = (),
 ) -> DataFrame:
-    """Forecast packed series, and return their rows with ``qty_predicted``.
+    """Forecast packed series: their rows with ``qty_predicted``, as ``map_timelines`` unpacks them.
 
     Series that were not routed to a stored model are forecast by the Python model ``fallback``. It
     sees keys, covariates and features, but neither the stored target nor the actuals.
@@ -200,7 +209,7 @@ def roll_forward(
     def roll(batch: pa.RecordBatch, timeline: Timeline) -> list[pa.Array]:
         return [_predict_in_turn(timeline, SeriesModels(batch, timeline, grid, fallback))]
 
-    return map_timelines(series, grid, roll, "qty_predicted double")
+    return map_timelines(series, grid, roll, "qty_predicted double", keep_inputs)
 
 
 def replay_from_cutoffs(
@@ -240,20 +249,28 @@ def _predict_in_turn(timeline: Timeline, models: SeriesModels, feed_back: bool =
     return pa.array(predictions, from_pandas=True)
 
 
-def map_timelines(series: DataFrame, grid: FeatureGrid, roll: Roller, added: str) -> DataFrame:
-    """Unpack series into rows, with the columns that ``roll`` computes and ``added`` declares."""
+def map_timelines(
+    series: DataFrame, grid: FeatureGrid, roll: Roller, added: str, keep_inputs: Sequence[str] = ()
+) -> DataFrame:
+    """Unpack series into rows, with the columns that ``roll`` computes and ``added`` declares.
+
+    Rows also get the plain columns of their series. Of the ``ROW_INPUTS`` they retain only
+    ``keep_inputs``, because Catalyst cannot prune what a Python function returns.
+    """
     if "model" not in series.columns:
         series = series.withColumn("model", F.lit(None).cast("string"))
     row_type = series.schema["rows"].dataType.elementType
     packed = {"rows", "history", "model", *row_type.names}
     shared = [field for field in series.schema if field.name not in packed]
-    schema = StructType([*shared, *row_type, *StructType.fromDDL(added)]).toNullable()
+    own = [field for field in row_type if field.name in keep_inputs or field.name not in ROW_INPUTS]
+    schema = StructType([*shared, *own, *StructType.fromDDL(added)]).toNullable()
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(_in_portions, batches)):
             timeline = Timeline(batch, grid)
             repeated = [batch[field.name].take(timeline.owners) for field in shared]
-            columns = [*repeated, *timeline.rows.columns, *roll(batch, timeline)]
+            retained = [timeline.rows[field.name] for field in own]
+            columns = [*repeated, *retained, *roll(batch, timeline)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return series.mapInArrow(unpack, schema)

@@ -5,11 +5,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.features import add_features
-from panelcast.spec import FORECAST_KEY, PANEL_KEY, TEXT_INPUTS, FeatureGrid
+from panelcast.spec import FORECAST_KEY, PANEL_KEY, TEXT_INPUTS
 
 
 def rows_for_reports(panel: DataFrame, reports: DataFrame, cutoff: date) -> DataFrame:
@@ -61,18 +60,6 @@ def recounted_series(panel: DataFrame, recounts: DataFrame) -> DataFrame:
     return touched.join(recounts, PANEL_KEY, "left").withColumns(corrections).drop("reported_qty")
 
 
-def features_after_recounts(recounted: DataFrame, grid: FeatureGrid) -> DataFrame:
-    """New features for just those rows of ``recounted_series`` that read a recounted row."""
-    in_date_order = Window.partitionBy("sku").orderBy("sale_date")
-    readable = in_date_order.rowsBetween(Window.unboundedPreceding, -min(grid.lags))
-    nearest_recount = F.max(F.when(F.col("is_recounted"), F.col("place"))).over(readable)
-    distances = recounted.withColumn("place", F.row_number().over(in_date_order)).withColumn(
-        "distance", F.col("place") - nearest_recount
-    )
-    reached = add_features(distances, grid).where(F.col("distance") <= grid.lookback)
-    return reached.select(*PANEL_KEY, *grid.names)
-
-
 def forecast_updates(stored: DataFrame, forecast: DataFrame) -> DataFrame:
     """The new forecast rows that are ``inserted`` or ``updated``; those of a later cutoff stay."""
     cutoffs = stored.select(*FORECAST_KEY, F.col("cutoff_date").alias("stored_cutoff"))

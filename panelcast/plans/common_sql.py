@@ -84,7 +84,7 @@ PUBLISHED = f"""published AS (
     WHERE sku IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY sku, sale_date, deployment_id, cutoff_date ORDER BY row_id DESC) = 1),
-judged AS (
+measured AS (
     SELECT *, abs(qty_predicted - qty_actuals) AS miss FROM published WHERE miss IS NOT NULL)"""
 
 REGISTRY = """listed AS (

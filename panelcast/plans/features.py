@@ -75,10 +75,8 @@ def lags_in_arrival_order(
     spark: SparkSession, data_dir: str, *, lags: tuple[int, ...] = PARTIAL_GRID.lags
 ) -> DataFrame:
     """Show the lags that code gets if it never sorts by date, and which rows arrived late."""
-    loaded = PANEL.read(spark, data_dir).where("sku IS NOT NULL").select(
-        "row_id", *PANEL_KEY, "qty"
-    )
-    return lag_by_arrival(with_finite_numbers(loaded), lags)
+    loaded = PANEL.read(spark, data_dir).select("row_id", *PANEL_KEY, "qty")
+    return lag_by_arrival(with_finite_numbers(loaded.where("sku IS NOT NULL")), lags)
 
 
 def build_modelling_table(

@@ -3,10 +3,8 @@
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +40,9 @@ def train_mllib_model(
 ) -> DataFrame:
     """Fit one MLlib model to all segments, save it, and predict the rows from ``validation_start``.
 
-    ``regressor`` is any estimator of ``qty`` from the vector ``features``; the default is a tuned
-    ridge regression. The predictions come from the model as loaded again from ``mllib_model``.
+    ``regressor`` is any estimator of ``qty`` from the vector ``features``, or a tuner around one;
+    the default is a ridge regression. The predictions come from the model as loaded again from
+    ``mllib_model``.
     """
     rows = read_training_rows(spark, data_dir, cutoff)
     is_earlier = F.col("sale_date") < validation_start
@@ -93,20 +92,9 @@ def _fit_save_and_load(rows: DataFrame, regressor: Estimator | None, path: str)
         SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
         FeatureHasher(inputCols=list(TEXT_INPUTS), outputCol="levels", numFeatures=HASHED_LEVELS),
         VectorAssembler(inputCols=[*numbers, "levels"], outputCol="features"),
-        regressor or _tuned_ridge(),
+        regressor or LinearRegression(labelCol="qty", regParam=0.1, solver="normal"),
     ]
     *preparation, fitted = Pipeline(stages=stages).fit(spread(rows)).stages
     best = getattr(fitted, "bestModel", fitted)
     PipelineModel([*preparation, best]).write().overwrite().save(path)
     return PipelineModel.load(path).transform
-
-
-def _tuned_ridge() -> Estimator:
-    ridge = LinearRegression(labelCol="qty", solver="normal")
-    return TrainValidationSplit(
-        estimator=ridge,
-        estimatorParamMaps=ParamGridBuilder().addGrid(ridge.regParam, [0.1, 3.0]).build(),
-        evaluator=RegressionEvaluator(labelCol="qty"),
-        parallelism=2,
-        seed=0,
-    )

@@ -27,7 +27,7 @@ WORST_FORECAST_SERIES = query(
         sku, scored_rows, total_error,
         total_error / nullif(sum(total_error) OVER deployment, 0) AS error_share
     FROM (SELECT deployment_id, sku, count(*) AS scored_rows, sum(miss) AS total_error
-        FROM judged GROUP BY ALL)
+        FROM measured GROUP BY ALL)
     WINDOW deployment AS (PARTITION BY deployment_id)
     QUALIFY place <= 10""",
 )
@@ -40,7 +40,7 @@ COMPARE_DEPLOYMENTS = query(
             count(*) AS pair_count, avg(a.miss) AS mae_a, avg(b.miss) AS mae_b,
             count(*) FILTER (b.miss - a.miss > 0.000001) AS wins_a,
             count(*) FILTER (a.miss - b.miss > 0.000001) AS wins_b
-        FROM judged a JOIN judged b USING (sku, sale_date, cutoff_date)
+        FROM measured a JOIN measured b USING (sku, sale_date, cutoff_date)
         WHERE a.deployment_id < b.deployment_id
         GROUP BY ALL)""",
 )
@@ -50,8 +50,8 @@ FORECAST_SKILL_OVER_NAIVE = query(
     PANEL,
     """SELECT deployment_id, cutoff_date, count(*) AS compared_rows, avg(miss) AS mae,
         avg(abs(qty - qty_actuals)) AS naive_mae, mae / nullif(naive_mae, 0) AS relative_mae
-    FROM judged ASOF JOIN (FROM panel WHERE qty IS NOT NULL) known
-        ON judged.sku = known.sku AND dayofweek(judged.sale_date) = dayofweek(known.sale_date)
+    FROM measured ASOF JOIN (FROM panel WHERE qty IS NOT NULL) known
+        ON measured.sku = known.sku AND dayofweek(measured.sale_date) = dayofweek(known.sale_date)
             AND cutoff_date > known.sale_date
     GROUP BY deployment_id, cutoff_date""",
 )

@@ -32,7 +32,8 @@ def forecast_rollup(
     Only each segment's first deployment counts, so that no sale is counted twice.
     """
     panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
-    forecast = forecast_skus(panel, registry.usable().transform(first_per_segment), horizon)
+    models = registry.usable().transform(first_per_segment)
+    forecast = forecast_skus(panel, models, horizon, keep_inputs=TEXT_INPUTS)
     weekly = forecast.withColumns(
         {"week_start": week_start(F.col("sale_date")), "total": F.lit("all")}
     )

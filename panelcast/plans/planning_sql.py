@@ -50,7 +50,7 @@ FORECAST_INTERVALS = query(
     f"""past AS (
         SELECT cluster_id, sale_date - cutoff_date AS step, count(*) AS size,
             list_sort(list(qty_actuals - qty_predicted)) AS errors
-        FROM judged WHERE sale_date < {CUTOFF} GROUP BY ALL)""",
+        FROM measured WHERE sale_date < {CUTOFF} GROUP BY ALL)""",
     f"""SELECT sku, sale_date, deployment_id, qty AS qty_predicted,
         coalesce(size, 0) AS error_count,
         qty + errors[(size + 9) // 10] AS qty_low, qty + errors[(9 * size + 9) // 10] AS qty_high

@@ -10,7 +10,7 @@ from panelcast.functions.numbers import with_finite_numbers
 from panelcast.learning.folds import training_report, unfit_rows
 from panelcast.learning.levels import frequent_levels
 from panelcast.operators.features import add_features
-from panelcast.operators.panel import audit_history, judge_rows
+from panelcast.operators.panel import audit_history, with_verdicts
 from panelcast.operators.profiling import definition_skew, population_stability, profile_numbers
 from panelcast.operators.skew import spread
 from panelcast.plans.inputs import has_crowded_item, panel_and_registry
@@ -34,15 +34,15 @@ MODEL_ATTRIBUTES = ("model_type", "target_name", "build")
 
 
 def load_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every loaded row of the panel, and store the accepted ones apart from the rest.
+    """Validate every loaded row of the panel, and store the accepted ones apart from the rest.
 
     One pass writes both, as the partitions ``status=accepted`` and ``status=quarantine`` of
     ``panel``; either can be read as a table of its own. ``verdict_counts`` sums them up.
     """
     out = Outputs(spark, output_dir)
     status = F.when(F.col("verdict") == "accepted", "accepted").otherwise("quarantine")
-    judged = judge_rows(PANEL.read(spark, data_dir)).withColumn("status", status)
-    stored = out.write_split("panel", judged, "status")
+    validated = with_verdicts(PANEL.read(spark, data_dir)).withColumn("status", status)
+    stored = out.write_split("panel", validated, "status")
     counts = stored.groupBy("verdict").agg(
         F.count("*").alias("distinct_rows"), F.sum("copies").alias("loaded_rows")
     )
@@ -152,9 +152,9 @@ def segment_routing_audit(
         F.count("*").alias("panel_rows"), F.count_if(horizon.covers()).alias("horizon_rows")
     )
     listed = registry.resolved.table.where("segment IS NOT NULL")
-    both = by_sku.unionByName(
-        listed.selectExpr("segment AS cluster_id", "usable"), allowMissingColumns=True
-    )
+    deployed = listed.selectExpr("segment AS cluster_id", "usable")
+    both = by_sku.unionByName(deployed, allowMissingColumns=True)
+    both = both.fillna(0, ["panel_rows", "horizon_rows"])
     usable = F.count_if("usable")
     routing = (
         F.when(F.count("sku") == 0, "no_data")
@@ -162,7 +162,7 @@ def segment_routing_audit(
         .when(usable > 1, "several")
         .otherwise("ok")
     )
-    return both.fillna(0, ["panel_rows", "horizon_rows"]).groupBy("cluster_id").agg(
+    return both.groupBy("cluster_id").agg(
         F.sum("panel_rows").alias("panel_rows"),
         F.count("sku").alias("sku_count"),
         F.count("usable").alias("listed_deployments"),

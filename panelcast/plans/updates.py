@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import with_finite_numbers
-from panelcast.operators.features import add_features
+from panelcast.operators.features import add_features, features_after_changes
 from panelcast.operators.latest import latest_values
 from panelcast.operators.panel import write_back
 from panelcast.operators.recursion import as_forecast_table, forecast_after, forecast_skus
 from panelcast.operators.revisions import (
-    features_after_recounts,
     find_recounts,
     forecast_updates,
     recounted_series,
@@ -180,9 +179,8 @@ def merge_late_actuals(
                 unknown_skus=changes.where(is_unknown).select(*PANEL_KEY, "actuals"),
             ),
         )
-    return _with_outcome(panel, version).select(
-        *PANEL_KEY, "cluster_id", "qty", "actuals", "outcome"
-    )
+    merged = _with_outcome(panel, version)
+    return merged.select(*PANEL_KEY, "cluster_id", "qty", "actuals", "outcome")
 
 
 def _with_outcome(table: VersionedTable, version: int) -> DataFrame:
@@ -211,7 +209,9 @@ def refresh_changed_features(
             lambda: stage(find_recounts(panel, reports, cutoff)),
             lambda: features.seed(lambda: add_features(panel, grid).drop("qty")),
         )
-        version = features.upsert(features_after_recounts(recounted_series(panel, recounts), grid))
+        recounted = recounted_series(panel, recounts)
+        reached = features_after_changes(recounted, "is_recounted", grid, nearest=min(grid.lags))
+        version = features.upsert(reached.select(*PANEL_KEY, *grid.names))
     return features.written_by(version)
 
 

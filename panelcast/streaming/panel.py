@@ -1,9 +1,9 @@
 """Tables that follow the sales panel as new, late and restated rows arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.features import add_features
+from panelcast.operators.features import features_after_changes
 from panelcast.operators.recursion import forecast_next_rows
 from panelcast.session import concurrently
 from panelcast.sources.outputs import Outputs
@@ -69,19 +69,11 @@ def stream_feature_grid(
     """
     out = Outputs(spark, output_dir)
     features = out.versioned("live_features", PANEL_KEY)
-    in_date_order = Window.partitionBy("sku").orderBy("sale_date")
-    so_far = in_date_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.select("row_id", *PANEL_KEY, "qty")
         series = current_panel(with_stored(arrivals, features, batch_id, ["sku"]))
-        last_arrival = F.max(F.when(F.col("is_new"), F.col("place"))).over(so_far)
-        numbered = series.withColumn("place", F.row_number().over(in_date_order))
-        revised = (
-            add_features(numbered, grid)
-            .withColumn("distance", F.col("place") - last_arrival)
-            .where(F.col("distance") <= grid.lookback)
-        )
+        revised = features_after_changes(series, "is_new", grid, nearest=0)
         features.upsert(revised.select(*arrivals.columns, *grid.names), batch_id)
 
     process_available(PANEL.read_stream(spark, data_dir, files_per_batch), out, "features", process)
@@ -97,7 +89,7 @@ def stream_forecast_refresh(
     files_per_batch: int | None = None,
     steps: int = 7,
 ) -> DataFrame:
-    """Keep the ``steps`` rows after each series' last sales forecast in ``live_forecast``.
+    """Keep ``live_forecast`` current: up to ``steps`` rows after each series' last known sales.
 
     A batch replaces the whole forecast of each sku it touches, from the rows in
     ``forecast_inputs``.

@@ -6,7 +6,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.tuning import TrainValidationSplit
 
 from panelcast.learning import segments
 from panelcast.learning.forest import Forest
@@ -186,8 +188,14 @@ def test_mllib_model_beats_the_segment_mean_out_of_time(spark, medium_dir):
 
 
 def test_saved_mllib_forest_forecasts_every_odd_row(spark, awkward_dir, out_dir):
-    forest = RandomForestRegressor(labelCol="qty", numTrees=3, maxDepth=3, seed=0)
-    mllib.train_mllib_model(spark, awkward_dir, out_dir, regressor=forest)
+    forest = RandomForestRegressor(labelCol="qty", numTrees=3, seed=0)
+    tuner = TrainValidationSplit(
+        estimator=forest,
+        estimatorParamMaps=[{forest.maxDepth: 1}, {forest.maxDepth: 3}],
+        evaluator=RegressionEvaluator(labelCol="qty"),
+        seed=0,
+    )
+    mllib.train_mllib_model(spark, awkward_dir, out_dir, regressor=tuner)
     path = f"{out_dir}/{mllib.MODEL_FOLDER}"
     forecast = mllib.forecast_with_mllib_model(spark, awkward_dir, model_path=path)
     week = "SELECT sku, sale_date FROM panel WHERE sale_date BETWEEN '2018-10-01' AND '2018-10-07'"
@@ -213,6 +221,13 @@ def test_learned_segments_are_tight(spark, request, folder):
     assert own.sum() <= 0.15 * np.square(profiles - profiles.mean()).to_numpy().sum()
 
 
+def test_skus_that_all_sell_alike_form_one_segment(spark, tmp_path):
+    sale = {"sale_date": FOUR_WEEKS.day(-1), "qty": 2.0}
+    rows = [sale | {"row_id": at, "sku": sku} for at, sku in enumerate("abc")]
+    result = frame(fitting.cluster_series(spark, write_tables(tmp_path, {"predict_data": rows})))
+    assert list(result["new_cluster_id"]) == [0, 0, 0]
+
+
 def test_nearest_segment_does_not_depend_on_paging(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(segments, "PAGE_BYTES", 200)
     result = fitting.assign_series_to_segments(spark, awkward_dir)

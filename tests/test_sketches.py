@@ -47,8 +47,8 @@ def test_training_profile(spark, request, folder):
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_error_quantiles(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    judged = run_sql(query(PUBLISHED, "FROM judged"), data_dir).to_pandas()
-    runs = dict(list(judged.groupby(["deployment_id", "cutoff_date"])["miss"]))
+    measured = run_sql(query(PUBLISHED, "FROM measured"), data_dir).to_pandas()
+    runs = dict(list(measured.groupby(["deployment_id", "cutoff_date"])["miss"]))
     result = frame(monitoring.approx_error_quantiles(spark, data_dir))
     assert len(result) == len(runs)
     for run in result.itertuples():
