@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.model import number_matrix
-from panelcast.operators.ordering import join_with_nulls
 from panelcast.operators.recursion import ROW_COLUMNS, ROW_INPUTS, map_timelines, pack_skus, route
 from panelcast.operators.skew import Lookup
 from panelcast.operators.timeline import SeriesModels, Timeline
 from panelcast.session import stage
 from panelcast.spec import COVARIATES, PARTIAL_GRID, FeatureGrid, Horizon
 
-_POOL = ["deployment_id", "sale_date", "cat"]
+# Inside a struct, null is a category like any other.
+_POOL = "struct(deployment_id, sale_date, cat) AS pool"
 _DEPLOYMENT = ["cluster_id", "deployment_id"]
 # Stands for a value that exists but is not final yet. Any sum or mean over it is open as well.
 _OPEN = np.inf
@@ -44,10 +44,9 @@ def forecast_with_peers(
         # The first pass settles most rows, so they are summed once and for all.
         totals.append(settled if totals else stage(_sum_by_pool(settled)))
         pools = _sum_by_pool(reduce(DataFrame.union, totals, _as_totals(waiting, grid)))
-        means = pools.selectExpr(
-            *_POOL, *(f"try_divide({name}, count_{name}) AS {name}" for name in grid.names)
-        )
-        offered = join_with_nulls(waiting.drop(*grid.names), means, _POOL)
+        means = (f"try_divide({name}, count_{name}) AS {name}" for name in grid.names)
+        borrowers = waiting.drop(*grid.names).selectExpr("*", _POOL)
+        offered = Lookup.of(pools.selectExpr("pool", *means)).attach(borrowers, ["pool"])
         series = offered.groupBy("sku", *_DEPLOYMENT).agg(
             F.first("series_history", ignorenulls=True).alias("history"),
             F.sort_array(F.collect_list(F.struct(*ROW_COLUMNS, *grid.names))).alias("rows"),
@@ -59,12 +58,12 @@ def forecast_with_peers(
 
 def _as_totals(rolled: DataFrame, grid: FeatureGrid) -> DataFrame:
     counts = (f"bigint({name} IS NOT NULL) AS count_{name}" for name in grid.names)
-    return rolled.selectExpr(*_POOL, *grid.names, *counts)
+    return rolled.selectExpr(_POOL, *grid.names, *counts)
 
 
 def _sum_by_pool(totals: DataFrame) -> DataFrame:
-    sums = (F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in _POOL)
-    return totals.groupBy(*_POOL).agg(*sums)
+    sums = (F.expr(f"sum({name}) AS {name}") for name in totals.columns if name != "pool")
+    return totals.groupBy("pool").agg(*sums)
 
 
 def _roll(series: DataFrame, grid: FeatureGrid) -> DataFrame:

@@ -27,7 +27,7 @@ from panelcast.operators.recursion import (
 )
 from panelcast.operators.scoring import BatchModel
 from panelcast.plans.inputs import forecast_inputs, has_crowded_item, panel_and_registry
-from panelcast.session import cached
+from panelcast.session import cached, concurrently
 from panelcast.sources.outputs import Outputs, single_row
 from panelcast.sources.registry import first_per_segment
 from panelcast.sources.sales import read_panel
@@ -109,10 +109,12 @@ def forecast_7_days_by_item(
 
     Writes ``forecast``, sorted by sku and day, and ``unusable_deployments``.
     """
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
-    rolled = forecast_items(
-        panel, registry.usable(), horizon, split=has_crowded_item(spark, data_dir)
+    (panel, registry), split = concurrently(
+        spark,
+        lambda: panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day),
+        lambda: has_crowded_item(spark, data_dir),
     )
+    rolled = forecast_items(panel, registry.usable(), horizon, split=split)
     with cached(as_forecast_table(rolled)) as forecast:
         return Outputs(spark, output_dir).write(
             "forecast", forecast.orderBy(PANEL_KEY), unusable_deployments=registry.unusable()

@@ -66,13 +66,13 @@ def batch_score_passthrough(
     The files in ``scores.csv`` hold the ``passthrough`` columns and ``qty_prediction``. They are
     read back into the table ``batch_scores``, which so shows exactly what was delivered.
     """
-    segment, model = _first_segment(spark, data_dir, registry_dir)
+    (segment, model), split = concurrently(
+        spark,
+        lambda: _first_segment(spark, data_dir, registry_dir),
+        lambda: has_crowded_item(spark, data_dir),
+    )
     featured = add_features(
-        segment,
-        STRICT_GRID,
-        series=["item"],
-        order=["sale_date", "sku"],
-        split=has_crowded_item(spark, data_dir),
+        segment, STRICT_GRID, series=["item"], order=["sale_date", "sku"], split=split
     )
     scores = score_rows(featured, model).withColumnRenamed("prediction", "qty_prediction")
     scores = scores.select(*passthrough, "qty_prediction")

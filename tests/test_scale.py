@@ -35,6 +35,7 @@ def plan_of(capsys):
         features.feature_grid_by_item,
         features.lags_in_arrival_order,
         forecasting.forecast_7_days_by_item,
+        forecasting.forecast_new_series_from_peers,
         forecasting.forecast_with_fallback,
         planning.forecast_intervals,
         quality.feature_definition_skew,
