@@ -123,18 +123,19 @@ _CSV_FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
 REPLY_LINES = rf"""numbered_replies AS MATERIALIZED (
     SELECT *, row_number() OVER () AS reply, regexp_split_to_array(body, '\r?\n') AS texts
     FROM scoring_responses),
-split_lines AS (
+split_lines AS MATERIALIZED (
     SELECT reply, line_number, CASE WHEN regexp_full_match(text || ',', '({_CSV_FIELD},)*') THEN
         list_transform(regexp_extract_all(text || ',', '{_CSV_FIELD},', 1), lambda field:
             if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)) END AS fields
-    FROM (SELECT reply, unnest(texts) AS text, generate_subscripts(texts, 1) AS line_number
+    FROM (SELECT reply, unnest(texts) AS text, unnest(range(1, len(texts) + 1)) AS line_number
         FROM numbered_replies)),
-readable_replies AS (
+readable_replies AS MATERIALIZED (
     SELECT reply, response_id, deployment_id, fields AS names
     FROM numbered_replies JOIN split_lines USING (reply)
     WHERE status_code = 200 AND line_number = 1
         AND list_sort(list_filter(fields, lambda name: name IN ('SKU', 'Date', 'Qty_PREDICTION')))
             = ['Date', 'Qty_PREDICTION', 'SKU']),
+readable_lines AS MATERIALIZED (FROM readable_replies JOIN split_lines USING (reply)),
 valid_lines AS (
     SELECT response_id, deployment_id, line_number,
         fields[list_position(names, 'SKU')] AS sku,
@@ -143,7 +144,7 @@ valid_lines AS (
         CASE WHEN regexp_full_match(score_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             AND isfinite(TRY_CAST(score_text AS DOUBLE)) THEN TRY_CAST(score_text AS DOUBLE)
         END AS score
-    FROM readable_replies JOIN split_lines USING (reply)
+    FROM readable_lines
     WHERE line_number > 1 AND len(fields) = len(names) AND sku != '' AND sale_date IS NOT NULL),
 answers AS (
     FROM valid_lines
