@@ -49,6 +49,56 @@ def _crowded_values(rows: DataFrame, column: str, most: int) -> list:
     return [row[column] for row in hits.where(F.col("count") > limit * share).take(most)]
 
 
+def join_evenly(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Shuffle-join a table with a few rows per key onto ``rows``, whose keys may have any size.
+
+    ``how`` is an inner join or one of the left ones. The key columns of ``rows`` are read twice.
+    """
+    rows, table, keys = salt_crowded_keys(rows, table, on)
+    return rows.join(table, keys, how).drop("_salt")
+
+
+def salt_crowded_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, with each crowded key of ``rows`` cut into even shares.
+
+    A key gets as many shares as its own size calls for, and only its rows of ``table`` are copied.
+    The list of such keys is no longer than the number of partitions: a key that misses it holds
+    less than an average partition.
+    """
+    spark = rows.sparkSession
+    limit, partitions = max_group_rows(spark), shuffle_partitions(spark)
+    share = min(1.0, _PROBE_HITS / limit)
+    key = F.xxhash64(*[F.col(column).try_cast(rows.schema[column].dataType) for column in on])
+    shares = F.least(F.ceil(F.col("count") / (limit * share)), F.lit(partitions))
+    crowded = (
+        rows.select(key.alias("_key"))
+        .sample(share, seed=0)
+        .groupBy("_key")
+        .count()
+        .where(shares > 1)
+        .orderBy(F.desc("count"), "_key")
+        .limit(partitions)
+        .select("_key", shares.cast("int").alias("_shares"))
+        .toArrow()
+    )
+    if not crowded.num_rows:
+        return rows, table, list(on)
+
+    listed = F.broadcast(spark.createDataFrame(crowded))
+    count = F.coalesce("_shares", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        keyed = side.withColumn("_key", key).join(listed, "_key", "left")
+        return keyed.withColumn("_salt", salt).drop("_key", "_shares")
+
+    every_share = F.explode(F.sequence(F.lit(0), count - 1))
+    return salted(rows, F.spark_partition_id() % count), salted(table, every_share), [*on, "_salt"]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small scan among all cores, ahead of costly work on each row, unless it already is.
 
@@ -70,7 +120,7 @@ class Lookup:
     """A table with a few rows per segment, such as models or totals, to be joined onto many rows.
 
     A plain shuffle join would send all rows of a segment to one task. The lookup is broadcast
-    instead if its measured ``size`` in bytes allows it, and otherwise the join is salted.
+    instead if its measured ``size`` in bytes allows it, and otherwise crowded keys are salted.
     """
 
     table: DataFrame
@@ -103,7 +153,4 @@ class Lookup:
         """Join the table onto ``rows``. ``how`` is an inner join or one of the left ones."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        salts = shuffle_partitions(rows.sparkSession)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return join_evenly(rows, self.table, on, how)

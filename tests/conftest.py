@@ -30,15 +30,28 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def data_folder(name: str) -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(root, name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Large enough for models to learn something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Large enough to measure how well a model finds rare cases."""
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
