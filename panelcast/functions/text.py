@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep the patterns linear, and off the stack, however long a field is.
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'(?:{_QUOTED_FIELD}|(?!")[^,]*+)'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def once(value: Column) -> Column:
@@ -33,27 +34,28 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def whole_json(text: Column) -> Column:
-    """Parse text that is exactly one JSON value into a variant. Other text gives null.
+def json_object(text: Column, fields: str) -> Column:
+    """The ``fields`` of text that is exactly one JSON object. Other text gives null.
+
+    Fields that are not asked for are skipped, however often they occur. Of a repeated field that is
+    asked for, the last counts.
 
     Spark stops reading after the first value and would accept anything behind it. So the text is
     parsed as the first element of an array whose second element, its own digest, has to be reached.
     """
     digest = F.md5(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    elements = parsed.try_cast("array<variant>")
-    complete = F.filter(F.array(elements), lambda pair: F.get(pair, 1).try_cast("string") == digest)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_digest":"'), digest, F.lit('"}]'))
+    elements = F.from_json(framed, f"array<struct<{fields}, _digest: string>>", _STRICT_JSON)
+    complete = F.filter(F.array(elements), lambda pair: F.get(pair, 1)["_digest"] == digest)
     return F.get(F.get(complete, 0), 0)
 
 
-def json_string(document: Column, path: str) -> Column:
-    """The value at ``path`` if it is a JSON string, else null."""
-    value = F.try_variant_get(document, path, "variant")
+def json_string(value: Column) -> Column:
+    """A variant's value if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def json_number(document: Column, path: str) -> Column:
-    """The value at ``path`` if it is a JSON number, else null."""
-    value = F.try_variant_get(document, path, "variant")
+def json_number(value: Column) -> Column:
+    """A variant's value if it is a JSON number, else null."""
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     return F.when(is_number, value.try_cast("double"))

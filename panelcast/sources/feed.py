@@ -5,32 +5,36 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.dates import parse_iso_date
 from panelcast.functions.numbers import finite
-from panelcast.functions.text import json_number, json_string, once, whole_json
+from panelcast.functions.text import json_number, json_object, json_string, once
 from panelcast.operators.latest import latest_values
 from panelcast.operators.skew import spread
 from panelcast.sources.tables import FEED
 
 REPORT_COLUMNS = ("sku", "sale_date", "qty", "store", "channel")
+_FIELDS = (
+    "SKU: variant, Date: variant, Qty: variant, origin: struct<store: variant, channel: variant>"
+)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``is_valid`` and the report in each ``payload``, which is all null unless valid.
 
     A valid payload is one JSON object with a string ``SKU``, a ``Date`` written as yyyy-MM-dd and a
-    finite number ``Qty``, the day's total. Values of another JSON type are not converted.
+    finite number ``Qty``, the day's total. Values of another JSON type are not converted, and other
+    fields do not matter.
     """
     document = F.col("document")
     fields = F.struct(
-        json_string(document, "$.SKU").alias("sku"),
-        parse_iso_date(json_string(document, "$.Date")).alias("sale_date"),
-        finite(json_number(document, "$.Qty")).alias("qty"),
-        json_string(document, "$.origin.store").alias("store"),
-        json_string(document, "$.origin.channel").alias("channel"),
+        json_string(document.SKU).alias("sku"),
+        parse_iso_date(json_string(document.Date)).alias("sale_date"),
+        finite(json_number(document.Qty)).alias("qty"),
+        json_string(document.origin.store).alias("store"),
+        json_string(document.origin.channel).alias("channel"),
     )
     report = F.col("report")
     is_valid = report.sku.isNotNull() & report.sale_date.isNotNull() & report.qty.isNotNull()
     return (
-        messages.select("*", once(whole_json(F.col("payload"))).alias("document"))
+        messages.select("*", once(json_object(F.col("payload"), _FIELDS)).alias("document"))
         .select(*messages.columns, once(fields).alias("report"))
         .select(
             *messages.columns,

@@ -162,6 +162,20 @@ def test_invalid_messages_are_kept_with_their_payload(spark, awkward_dir, out_di
     assert {"ping", "{}", None} <= set(quarantine["payload"])
 
 
+def test_repeated_or_odd_extra_fields_do_not_void_a_message(spark, tmp_path):
+    extras = [
+        '"note":1,"note":2',
+        '"origin":{"store":"s","note":{"a":1,"a":2},"note":2}',
+        '"origin":[1,{"store":"s"}]',
+        '"origin":"shop","_digest":"made up"',
+    ]
+    payloads = [f'{{"SKU":"a",{extra},"Date":"2018-10-01","Qty":4}}' for extra in extras]
+    feed = [{"message_id": at, "payload": payload} for at, payload in enumerate(payloads)]
+    parsed = exchange.parse_actuals_feed(spark, write_tables(tmp_path, {"actuals_feed": feed}))
+    reports = parsed.orderBy("message_id").select("sku", "qty", "store").collect()
+    assert reports == [("a", 4, None), ("a", 4, "s"), ("a", 4, None), ("a", 4, None)]
+
+
 def test_loaded_panel_is_split_and_counted(spark, awkward_dir, out_dir):
     quality.load_panel(spark, awkward_dir, out_dir)
     rows = stored(out_dir, "panel")
