@@ -3,6 +3,10 @@
 They go through Hadoop, so they work wherever Spark can read and write.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -40,6 +44,48 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    with replacing(spark, path) as draft:
+        file_system, location = _resolve(spark, draft)
+        stream = file_system.create(location)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A fresh path beside ``path``, which takes its place only once the block has succeeded.
+
+    Nothing is deleted. What was at ``path`` stays beside it under a name that starts with
+    ``.replaced-``, and a failed attempt under ``.draft-``. Spark's readers skip such names.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    label = f"{name.replace('=', '-')}-{uuid.uuid4().hex}"
+    draft, earlier = (f"{parent or '.'}/.{state}-{label}" for state in ("draft", "replaced"))
+    yield draft
+    if exists(spark, path):
+        _rename(spark, path, earlier)
+    _rename(spark, draft, path)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelcast.sources import folders
+
 _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -35,9 +37,10 @@ FORMAT_OPTIONS = {
 def write_files(
     table: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Write a table as files in ``file_format``, replacing an earlier copy."""
+    """Write a table as files in ``file_format``, replacing an earlier copy if all goes well."""
     writer = table.write.format(file_format).options(**_options(file_format))
-    writer.mode("overwrite").partitionBy(*partition_by).save(path)
+    with folders.replacing(table.sparkSession, path) as draft:
+        writer.partitionBy(*partition_by).save(draft)
 
 
 def read_files(

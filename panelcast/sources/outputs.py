@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.session import concurrently, scratch_folder
 from panelcast.sources import folders
+from panelcast.sources.formats import write_files
 from panelcast.sources.tables import table_path
 from panelcast.sources.versioned import VersionedTable
 
@@ -15,7 +16,8 @@ from panelcast.sources.versioned import VersionedTable
 class Outputs:
     """A job's output folder, laid out like a data folder so that other jobs can read it.
 
-    Without a ``folder`` the job gets a fresh one inside the shared checkpoint folder.
+    Without a ``folder`` the job gets a fresh one inside the shared checkpoint folder. A table is
+    replaced only once its successor is complete; see ``folders.replacing``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -42,7 +44,7 @@ class Outputs:
     def write_all(self, **tables: DataFrame) -> None:
         """Replace several tables, each named by its keyword, at the same time."""
         writes = [
-            partial(table.write.mode("overwrite").parquet, table_path(self.folder, name))
+            partial(write_files, table, table_path(self.folder, name), "parquet")
             for name, table in tables.items()
         ]
         concurrently(self.spark, *writes)
@@ -50,8 +52,7 @@ class Outputs:
     def write_split(self, name: str, table: DataFrame, column: str) -> DataFrame:
         """Like ``write``, but with a folder for each value of ``column``."""
         path = table_path(self.folder, name)
-        writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(column).parquet(path)
+        write_files(table, path, "parquet", partition_by=[column])
         return self.spark.read.schema(table.schema).parquet(path).select(table.columns)
 
     def write_partition(self, name: str, table: DataFrame, column: str, value: object) -> DataFrame:
@@ -61,9 +62,14 @@ class Outputs:
         """
         root = table_path(self.folder, name)
         partition = f"{root}/{column}={value}"
-        table.write.mode("overwrite").parquet(partition)
+        write_files(table, partition, "parquet")
         return self.spark.read.schema(table.schema).option("basePath", root).parquet(partition)
 
+    def partition_values(self, name: str, column: str) -> list[str]:
+        """The values of ``column`` that ``write_partition`` has written, as text."""
+        children = folders.child_names(self.spark, table_path(self.folder, name))
+        return [child.partition("=")[2] for child in children if child.startswith(f"{column}=")]
+
     def versioned(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
         """The table ``name``, for jobs that change it in place."""
         return VersionedTable(self.spark, self.path(name), key)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.sources import folders
+from panelcast.sources.formats import write_files
 
 COMMIT_MARKER = "_COMMITTED"
 # After this many upserts the table is written in full again, which keeps reading it cheap.
@@ -106,7 +107,7 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
         folder = self._folder(number, kind)
-        rows.write.mode("overwrite").parquet(folder)
+        write_files(rows, folder, "parquet")
         folders.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
