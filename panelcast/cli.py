@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.learning.forest import Forest
 from panelcast.plans import (
     chain,
+    cycles,
     exchange,
     features,
     fitting,
@@ -32,7 +33,7 @@ from panelcast.streaming import panel as live_panel
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(forecasting, planning, updates, features, scoring, training, fitting, mllib),
+    *(forecasting, cycles, planning, updates, features, scoring, training, fitting, mllib),
     *(exchange, quality, monitoring, chain, live_panel, live_models, live_monitoring),
 )
 
@@ -46,6 +47,12 @@ JOBS: dict[str, Job] = {
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
+# The jobs that need no argument besides those two.
+STANDALONE_JOBS: dict[str, Job] = {
+    name: job
+    for name, job in JOBS.items()
+    if sum(each.default is each.empty for each in inspect.signature(job).parameters.values()) == 2
+}
 
 # How parameters become options. Those of other types, such as user functions, are for Python only.
 _OPTION_TYPES = {

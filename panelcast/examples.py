@@ -3,13 +3,21 @@
 The jobs that take user code use these by default.
 """
 
+import json
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelcast.operators.hooks import SeriesHook, TableHook
-from panelcast.operators.ordering import join_with_nulls
+from panelcast.model import Model
+from panelcast.operators.day_by_day import TableHook
+from panelcast.operators.hooks import SeriesHook
+from panelcast.operators.opaque import OpaqueModel, TableModel
+from panelcast.operators.scoring import score_batches
+from panelcast.operators.skew import join_evenly
+from panelcast.spec import NUMERIC_INPUTS, TEXT_INPUTS
 
 
 def promotion_model(rows: pd.DataFrame) -> np.ndarray:
@@ -45,9 +53,43 @@ def smooth_toward_category(table: DataFrame) -> DataFrame:
     pool = ["deployment_id", "sale_date", "cat"]
     means = table.groupBy(*pool).agg(F.avg("rmean_3_7").alias("pool_mean"))
     smoothed = (F.col("rmean_3_7") + F.col("pool_mean")) / 2
-    return join_with_nulls(table, means, pool).withColumn("rmean_3_7", smoothed).drop("pool_mean")
+    pooled = join_evenly(table, means, pool, nulls_match=True)
+    return pooled.withColumn("rmean_3_7", smoothed).drop("pool_mean")
+
+
+def add_yesterdays_item_sales(table: DataFrame) -> DataFrame:
+    """Add ``peer_qty``: the mean qty of the deployment's rows of the same item, one day earlier."""
+    pool = ["deployment_id", "item", "sale_date"]
+    shifted = table.withColumn("sale_date", F.date_add("sale_date", 1))
+    means = shifted.groupBy(*pool).agg(F.avg("qty").alias("peer_qty"))
+    return join_evenly(table, means, pool, "left", nulls_match=True)
+
+
+def load_peer_blend(deployment: Row) -> OpaqueModel:
+    """A model loader: blends what the model in the registry row predicts with ``peer_qty``.
+
+    Even segments get a model of pandas batches, and odd ones a model of Spark tables.
+    """
+    stored = Model(json.dumps(deployment.model.asDict(recursive=True)), NUMERIC_INPUTS)
+
+    def own_prediction(rows: pd.DataFrame) -> np.ndarray:
+        numbers = rows[list(NUMERIC_INPUTS)].to_numpy(dtype=np.float64, na_value=np.nan)
+        texts = {name: pa.array(rows[name], pa.string()) for name in TEXT_INPUTS}
+        return stored.predict(numbers, pa.record_batch(texts))
+
+    def blend_batch(rows: pd.DataFrame) -> np.ndarray:
+        own = own_prediction(rows)
+        return 0.8 * own + 0.2 * np.where(rows["peer_qty"].isna(), own, rows["peer_qty"])
+
+    def blend_table(rows: DataFrame) -> DataFrame:
+        scored = score_batches(rows, own_prediction, rows.columns, "own")
+        blend = "greatest(0D, 0.6D * own + 0.4D * least(coalesce(peer_qty, own), 2 * own))"
+        return scored.withColumn("prediction", F.expr(blend))
+
+    return TableModel(blend_table) if deployment.segment % 2 else blend_batch
 
 
 LATEST_AND_LIFETIME = SeriesHook(latest_and_lifetime_sales)
 # It reads nothing but one day's features, so it needs no earlier rows and no newer sales than they.
 CATEGORY_SMOOTHING = TableHook(smooth_toward_category, lookback=0, min_lag=3)
+YESTERDAYS_ITEM_SALES = TableHook(add_yesterdays_item_sales, lookback=1)

@@ -2,7 +2,8 @@
 
 MLlib would need separate jobs for every segment and fold. Here one pass over the rows adds a level
 to every tree of every group: tasks count and sum the target by leaf, input and quantile bin, and
-each tree takes the best split among a random subset of the inputs.
+each tree takes the best split among a random subset of the inputs. The bins come from each group's
+own values, and do not depend on how the rows happen to be partitioned.
 """
 
 import json
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.learning.histogram import WIDTH, cut_points, histogram_of, merge_histograms
 from panelcast.learning.iteration import refine
 from panelcast.model import MODEL_TYPE, model_record, number_matrix
 from panelcast.operators.blocks import merge_summaries, summarize_blocks
@@ -22,9 +24,6 @@ from panelcast.spec import NUMERIC_INPUTS
 # The quantiles at which inputs may be split. Sales have a long tail, so that is cut more finely.
 _QUANTILES = np.concatenate([np.linspace(0.0, 0.9, 19), np.linspace(0.92, 0.995, 8)])
 _BINS = len(_QUANTILES) + 1
-# Quantiles are read off counts on this fixed ladder, whose steps grow by about 3%. Counts add up
-# exactly, so a forest does not depend on how the rows happen to be partitioned.
-_LADDER = np.sinh((np.arange(-256, 768) + 0.5) / 32)
 # Splits whose gains differ by less than this share are tied, and the first is taken.
 _GAIN_TOLERANCE = 1e-9
 
@@ -41,23 +40,18 @@ class Forest:
 
     def fit(self, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Fit ``qty`` in each group of cached ``blocks``: its ``train_rows`` and ``model``."""
-        starts = merge_summaries(
-            summarize_blocks(blocks, keys, _ladder_counts), keys, self._stumps, "state string"
-        )
+        overviews = summarize_blocks(blocks, keys, _overview, _merge_overviews)
+        starts = merge_summaries(overviews, keys, self._stumps, "state string", _merge_overviews)
         grown = refine(blocks, starts, keys, self._histograms, self._add_level, self.depth)
         state = F.from_json("state", f"train_rows bigint, model {MODEL_TYPE}")
         return grown.table.select(*keys, state.alias("state")).select(*keys, "state.*")
 
     def _stumps(self, total: np.ndarray, _group: dict) -> Iterator[dict]:
-        rows, mean = total[0], total[1] / total[0]
-        running = total[2:].reshape(len(NUMERIC_INPUTS), -1).cumsum(axis=1)
-        steps = [
-            np.searchsorted(counts, np.maximum(_QUANTILES * counts[-1], 1)) for counts in running
-        ]
+        rows, mean = total[0, 0], total[0, 1] / total[0, 0]
         root = {"splits": [], "leaves": [mean / self.trees]}
         state = {
             "train_rows": int(rows),
-            "edges": _LADDER.take(steps, mode="clip").tolist(),
+            "edges": [cut_points(histogram, _QUANTILES).tolist() for histogram in total[1:]],
             "model": model_record(0.0, trees=[root] * self.trees),
         }
         yield {"state": json.dumps(state)}
@@ -105,12 +99,11 @@ class Forest:
         return state, len(trees[0]["splits"]) == self.depth
 
 
-def _ladder_counts(rows: pa.RecordBatch, _context: dict) -> np.ndarray:
-    """The number of rows, their summed qty, and each input's counts by step of the ladder."""
-    counts = [
-        np.bincount(
-            np.searchsorted(_LADDER[:-1], values[~np.isnan(values)]), minlength=len(_LADDER)
-        )
-        for values in number_matrix(rows, NUMERIC_INPUTS).T
-    ]
-    return np.concatenate([[len(rows), rows["qty"].to_numpy().sum()], *counts])
+def _overview(rows: pa.RecordBatch, _context: dict) -> np.ndarray:
+    """A row with the number of rows and their summed qty, and then each input's histogram."""
+    totals = np.pad([len(rows), rows["qty"].to_numpy().sum()], (0, WIDTH - 2))
+    return np.vstack([totals, *map(histogram_of, number_matrix(rows, NUMERIC_INPUTS).T)])
+
+
+def _merge_overviews(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.vstack([first[0] + second[0], *map(merge_histograms, first[1:], second[1:])])

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelcast.operators.blocks import merge_summaries, summarize_blocks
+from panelcast.operators.blocks import attach_to_blocks, merge_summaries, summarize_blocks
 from panelcast.operators.skew import Lookup
 
 
@@ -39,7 +39,7 @@ def refine(
         if unfinished.table.isEmpty():
             break
         partials = summarize_blocks(
-            unfinished.attach(blocks, keys), [*keys, "state"], summarize_block
+            attach_to_blocks(unfinished, blocks, keys), [*keys, "state"], summarize_block
         )
         advanced = merge_summaries(
             partials, [*keys, "state"], finish, "next_state string, done boolean"

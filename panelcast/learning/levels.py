@@ -1,22 +1,24 @@
 """Text inputs, whose levels are too many for indicator columns."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.model import Model, number_matrix
-from panelcast.operators.blocks import map_blocks
-from panelcast.operators.ordering import join_with_nulls
+from panelcast.operators.blocks import attach_to_blocks, map_blocks
 from panelcast.operators.scoring import as_json
-from panelcast.operators.skew import Lookup
+from panelcast.operators.skew import Lookup, join_evenly
+from panelcast.session import cached
 from panelcast.spec import NUMERIC_INPUTS, TEXT_INPUTS
 
-# A level earns a model term if it is in one of this many rows, so a model has a bounded number.
-ROWS_PER_FREQUENT_LEVEL = 100
 # An effect is pulled toward 0 as if by this many rows without a residual.
-_PRIOR_ROWS = 20
+_PRIOR_ROWS = 10
+# Coarse inputs go first, so that a rare item falls back on its category.
+_FITTING_ORDER = ("cat", "item", "store")
+MEAN_COLUMNS = tuple(f"{name}_mean" for name in TEXT_INPUTS)
 
 
 def _levels() -> Column:
@@ -28,7 +30,7 @@ def _levels() -> Column:
     return F.inline(F.array(*pairs))
 
 
-def frequent_levels(rows: DataFrame, one_in: int = ROWS_PER_FREQUENT_LEVEL) -> DataFrame:
+def frequent_levels(rows: DataFrame, one_in: int = 100) -> DataFrame:
     """The non-null levels in at least one of ``one_in`` rows of a segment, with exact counts."""
     sizes = Lookup.of(rows.groupBy("cluster_id").agg(F.count("*").alias("segment_rows")))
     counts = (
@@ -40,44 +42,39 @@ def frequent_levels(rows: DataFrame, one_in: int = ROWS_PER_FREQUENT_LEVEL) -> D
     return sizes.attach(counts).where(F.col("level_rows") * one_in >= F.col("segment_rows"))
 
 
-def add_level_effects(blocks: DataFrame, models: Lookup, keys: Sequence[str]) -> DataFrame:
-    """Give each model an effect for every frequent level, from its residuals on ``blocks``.
+def fit_level_effects(blocks: DataFrame, models: Lookup, keys: Sequence[str]) -> Lookup:
+    """A table of ``LEVEL_EFFECTS`` that gives every level a weight, from the models' residuals.
 
-    ``models`` has ``keys``, ``candidate``, ``train_rows`` and ``model``. Items, stores and
-    categories explain much the same residuals, so each gets an equal part of its level's mean
-    residual.
+    ``models`` has ``keys``, ``model_id`` and ``model``. One pass over the ``blocks`` sums residuals
+    by combination of levels. Each input in turn then takes the shrunken mean of what is left.
     """
 
     def residual_sums(rows: pa.RecordBatch, context: dict) -> list[pa.Array]:
         model = Model(context["model"], NUMERIC_INPUTS)
-        residuals = rows["qty"].to_numpy() - model.predict(
-            number_matrix(rows, NUMERIC_INPUTS), rows
-        )
-        tables = []
-        for name in TEXT_INPUTS:
-            levels = pa.table({"category": rows[name], "residual": residuals}).drop_null()
-            sums = levels.group_by("category", use_threads=False).aggregate(
-                [("residual", "sum"), ("residual", "count")]
-            )
-            tables.append(sums.append_column("feature", pa.repeat(name, len(sums))))
-        return [column.combine_chunks() for column in pa.concat_tables(tables)]
-
-    fit = [*keys, "candidate", "train_rows"]
-    added = "category string, residual double, size bigint, feature string"
-    weight = F.sum("residual") / (F.sum("size") + _PRIOR_ROWS) / len(TEXT_INPUTS)
-    effects = (
-        map_blocks(as_json(models).attach(blocks, keys), fit, residual_sums, added)
-        .groupBy(*fit, "feature", "category")
-        .agg(weight.alias("weight"), F.sum("size").alias("size"))
-        .where(F.col("size") * ROWS_PER_FREQUENT_LEVEL >= F.col("train_rows"))
-        .groupBy(*fit)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("feature", "category", "weight"))).alias("effects")
-        )
+        predictions = model.predict(number_matrix(rows, NUMERIC_INPUTS), rows)
+        residuals = pa.array(rows["qty"].to_numpy() - predictions)
+        table = pa.table(rows.select(TEXT_INPUTS).append_column("residual", residuals))
+        by_levels = table.group_by(list(TEXT_INPUTS), use_threads=False)
+        sums = by_levels.aggregate([("residual", "sum"), ("residual", "count")])
+        return [column.combine_chunks() for column in sums]
+
+    added = ", ".join([*(f"{name} string" for name in TEXT_INPUTS), "residual double, size bigint"])
+    routed = attach_to_blocks(as_json(models.select(*keys, "model_id", "model")), blocks, keys)
+    weight = (F.sum("residual") / (F.sum("size") + _PRIOR_ROWS)).alias("weight")
+    left_over = F.col("residual") - F.col("size") * F.coalesce("weight", F.lit(0.0))
+    fitted: dict[str, Lookup] = {}
+    with cached(map_blocks(routed, ["model_id"], residual_sums, added)) as sums:
+        for name in _FITTING_ORDER:
+            cells = sums.where(F.col(name).isNotNull())
+            for earlier, effects in fitted.items():
+                cells = effects.attach(cells, ["model_id", earlier], "left", keys_from=sums)
+                cells = cells.withColumn("residual", left_over).drop("weight")
+            fitted[name] = Lookup.of(cells.groupBy("model_id", name).agg(weight))
+    tables = (
+        each.table.selectExpr("model_id", f"'{name}' AS feature", f"{name} AS category", "weight")
+        for name, each in fitted.items()
     )
-    model = F.col("model").withField("effects", F.coalesce("effects", "model.effects"))
-    extended = models.table.join(effects, fit, "left").withColumn("model", model)
-    return extended.select(models.table.columns)
+    return Lookup(reduce(DataFrame.union, tables), sum(each.size for each in fitted.values()))
 
 
 def daily_level_sales(rows: DataFrame) -> DataFrame:
@@ -118,8 +115,35 @@ def encode_by_past_sales(rows: DataFrame, daily: DataFrame) -> DataFrame:
     for name in TEXT_INPUTS:
         sales = daily.where(F.col("column_name") == name).withColumnRenamed("category", name)
         means = earlier_means(sales, ["cluster_id", name], f"{name}_mean")
-        encoded = join_with_nulls(encoded, means, ["cluster_id", name, "sale_date"], "left")
+        keys = ["cluster_id", name, "sale_date"]
+        encoded = join_evenly(encoded, means, keys, "left", nulls_match=True, keys_from=rows)
     segment_means = Lookup.of(earlier_means(segment_sales, ["cluster_id"], "segment_mean"))
-    filled = {f"{name}_mean": F.coalesce(f"{name}_mean", "segment_mean") for name in TEXT_INPUTS}
-    encoded = segment_means.attach(encoded, ["cluster_id", "sale_date"])
+    filled = {column: F.coalesce(column, "segment_mean") for column in MEAN_COLUMNS}
+    encoded = segment_means.attach(encoded, ["cluster_id", "sale_date"], keys_from=rows)
     return encoded.withColumns(filled).drop("segment_mean")
+
+
+class LevelEncoder:
+    """Adds the ``MEAN_COLUMNS`` to rows that come after training, from stored ``level_means``.
+
+    A level that its segment never had falls back on the segment's mean, and an unknown segment on
+    the mean of all.
+    """
+
+    def __init__(self, means: DataFrame) -> None:
+        pooled = F.sum(F.col("mean_qty") * F.col("train_rows")) / F.sum("train_rows")
+        # Inside a struct, null is a level like any other.
+        level = F.struct("cluster_id", "column_name", "category").alias("_level")
+        self._levels = Lookup.of(means.select(level, "mean_qty"))
+        self._segments = Lookup.of(means.groupBy("cluster_id").agg(pooled.alias("_segment_mean")))
+        self._overall = means.select(pooled).first()[0]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        encoded = self._segments.attach(rows, how="left")
+        mean = F.coalesce("mean_qty", "_segment_mean", F.lit(self._overall))
+        for name, column in zip(TEXT_INPUTS, MEAN_COLUMNS, strict=True):
+            level = F.expr(f"struct(cluster_id, '{name}' AS column_name, {name} AS category)")
+            keyed, probed = (table.withColumn("_level", level) for table in (encoded, rows))
+            encoded = self._levels.attach(keyed, ["_level"], "left", keys_from=probed)
+            encoded = encoded.withColumn(column, mean).drop("_level", "mean_qty")
+        return encoded.drop("_segment_mean")

@@ -9,8 +9,9 @@ SERIES_KEY = ["cluster_id", "item", "store"]
 
 
 def is_held_out(share: float, seed: int = 0) -> Column:
-    """Picks about ``share`` of the rows by their ``row_id``."""
-    return F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000
+    """Picks about ``share`` of the rows by their ``row_id``, or without one by series and day."""
+    stand_in = F.when(F.col("row_id").isNull(), F.struct("item", "store", "sale_date"))
+    return F.pmod(F.xxhash64("row_id", stand_in, F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000
 
 
 def choose_series(rows: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -11,6 +11,7 @@ from panelcast.functions.numbers import log1p_positive
 from panelcast.operators.skew import Lookup
 
 WEEKDAYS = range(7)
+K_MEANS_STEPS = 50
 # Distances that agree to this many decimals are tied.
 DISTANCE_DECIMALS = 9
 # A profile is compared with about this many bytes of centers in one row.
@@ -30,21 +31,25 @@ def weekday_profiles(history: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, segments: int, seed: int = 0) -> DataFrame:
-    """Group stored profiles by k-means: ``new_cluster_id``, and the ``distance`` to its mean."""
+def cluster_profiles(profiles: DataFrame, segments: int, seed: int = 0) -> tuple[DataFrame, int]:
+    """Group stored profiles by k-means: ``new_cluster_id``, and the ``distance`` to its mean.
+
+    Also returns the number of steps taken, which is ``K_MEANS_STEPS`` if they did not suffice.
+    """
     points = profiles.select("sku", "profile", array_to_vector("profile").alias("features"))
     # MLlib fails unless it can place at least two centers.
     if segments == 1 or profiles.select("profile").distinct().limit(2).count() < 2:
-        assigned = points.withColumn("new_cluster_id", F.lit(0))
+        assigned, steps = points.withColumn("new_cluster_id", F.lit(0)), 0
     else:
         k_means = KMeans(
-            k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="new_cluster_id"
+            k=segments, seed=seed, maxIter=K_MEANS_STEPS, tol=0.01, predictionCol="new_cluster_id"
         )
-        assigned = k_means.fit(points).transform(points)
+        model = k_means.fit(points)
+        assigned, steps = model.transform(points), model.summary.numIter
     centers = Lookup.of(_centers(assigned, "new_cluster_id"))
     distance = _distance(F.col("profile"), F.col("center")).alias("distance")
     centered = centers.attach(assigned, ["new_cluster_id"])
-    return centered.select("sku", "profile", "new_cluster_id", distance)
+    return centered.select("sku", "profile", "new_cluster_id", distance), steps
 
 
 def nearest_segments(profiles: DataFrame) -> DataFrame:

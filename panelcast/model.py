@@ -7,13 +7,16 @@ A prediction is the ``intercept`` plus three kinds of part:
 * each of the ``trees`` adds one leaf. All nodes on a level share a split, and split i sets bit i of
   the leaf's number if its input is above the threshold. A missing input is not above.
 
+A trained model may also have effects in a table of their own. Those are joined to the rows as the
+``EFFECT_COLUMNS`` and added as they are.
+
 A name that is no input counts as a missing one. Because models are plain rows, they are routed to
 data by joins, and a weighted sum of models is again a model.
 """
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,7 @@ MODEL_COLUMNS = {
     ),
 }
 MODEL_TYPE = f"struct<{','.join(f'{name}:{kind}' for name, kind in MODEL_COLUMNS.items())}>"
+EFFECT_COLUMNS = tuple(f"{name}_effect" for name in TEXT_INPUTS)
 
 
 def model_record(intercept: float, terms: Sequence[dict] = (), trees: Sequence[dict] = ()) -> dict:
@@ -106,6 +110,25 @@ class Model:
             strengths[:, column] += lost.sum(axis=1)
         return np.hstack([strengths, self._from_effects(texts)])
 
+    def total_shifts(self, numbers: np.ndarray, grids: Sequence[Sequence[float]]) -> np.ndarray:
+        """How the sum of all predictions moves if one input is set to one value in every row.
+
+        ``grids`` has the values to try for each numeric input, and the result follows their order.
+        """
+        from_terms, reached = self._from_terms(numbers).sum(axis=0), self._leaf_numbers(numbers)
+        bits = 1 << np.arange(len(self.split_columns))
+        shifts = []
+        for column, values in enumerate(grids):
+            masks = bits @ (self.split_columns == column)
+            trees = np.flatnonzero(masks)
+            first, leaf = self.first_leaves[trees], reached[:, trees]
+            before = from_terms[column] + self.leaves[first + leaf].sum()
+            for value in values:
+                own_bits = bits @ (value > self.thresholds[:, trees]) & masks[trees]
+                from_trees = self.leaves[first + (leaf & ~masks[trees] | own_bits)].sum()
+                shifts.append(len(numbers) * value * self.weights[column] + from_trees - before)
+        return np.array(shifts)
+
     def _from_effects(self, texts: pa.RecordBatch) -> np.ndarray:
         added = np.zeros((len(texts), len(TEXT_INPUTS)))
         for column, name in enumerate(TEXT_INPUTS):
@@ -113,6 +136,8 @@ class Model:
                 levels, weights = self.effects[name]
                 level = pc.index_in(texts[name], levels).fill_null(len(levels))
                 added[:, column] = weights[level.to_numpy()]
+            if EFFECT_COLUMNS[column] in texts.schema.names:
+                added[:, column] += texts[EFFECT_COLUMNS[column]].to_numpy()
         return added
 
     def _from_terms(self, numbers: np.ndarray) -> np.ndarray:
@@ -123,3 +148,16 @@ class Model:
         for level, columns in enumerate(self.split_columns):
             reached |= (numbers[:, columns] > self.thresholds[level]).astype(np.intp) << level
         return reached
+
+
+class ModelShelf(dict):
+    """Models by id, each parsed from its JSON when a task first asks for it."""
+
+    def __init__(self, encoded: Mapping[str, str], inputs: Sequence[str]) -> None:
+        super().__init__()
+        self.encoded = encoded
+        self.inputs = inputs
+
+    def __missing__(self, model_id: str) -> Model:
+        self[model_id] = Model(self.encoded[model_id], self.inputs)
+        return self[model_id]

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.session import shuffle_partitions
+from panelcast.operators.skew import Lookup
+from panelcast.session import shuffle_partitions, stage
 
 BLOCK_ROWS = 100_000
+_BLOCKS_PER_TASK = 8
 # A task passes its summaries on once they take this much memory.
 _SUMMARY_BYTES = 128 * 2**20
 # Summaries of one group are merged in parallel lanes first, one per this many shuffle partitions.
@@ -29,14 +31,14 @@ _PARTITIONS_PER_LANE = 32
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def pack_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pack_blocks(rows: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Pack rows that share their ``keys`` into a ``block``, which holds the other columns."""
     keys = list(keys)
     schema = _schema(rows, keys, "block binary")
     arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _enlarged(batches):
+        for batch in _enlarged(batches, block_rows):
             numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
             groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
             payload = batch.drop_columns(keys)
@@ -46,6 +48,18 @@ def pack_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(pack, schema)
 
 
+def attach_to_blocks(
+    lookup: Lookup, blocks: DataFrame, on: Sequence[str] = ("cluster_id",), how: str = "inner"
+) -> DataFrame:
+    """Like ``Lookup.attach``, but a few blocks are already enough to crowd a key.
+
+    Ahead of a probe, blocks that are not cached are stored, so that they are packed only once.
+    """
+    if not (lookup.is_small or blocks.is_cached or blocks.isStreaming):
+        blocks = stage(blocks)
+    return lookup.attach(blocks, on, how, rows_per_share=_BLOCKS_PER_TASK)
+
+
 def map_blocks(
     blocks: DataFrame,
     keep: Sequence[str],
@@ -60,7 +74,7 @@ def map_blocks(
     arrow_schema = to_arrow_schema(schema)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, context in _opened(batches):
+        for rows, context in open_blocks(batches):
             columns = compute(rows, context)
             labels = [pa.scalar(context[name], arrow_schema.field(name).type) for name in keep]
             repeated = [pa.repeat(label, len(columns[0])) for label in labels]
@@ -81,7 +95,7 @@ def summarize_blocks(
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries = {}
-        for rows, context in _opened(batches):
+        for rows, context in open_blocks(batches):
             key, summary = tuple(context[name] for name in keys), summarize(rows, context)
             summaries[key] = merge(summaries[key], summary) if key in summaries else summary
             if len(summaries) * summary.nbytes > _SUMMARY_BYTES:
@@ -151,12 +165,12 @@ def _schema(table: DataFrame, keep: Sequence[str], added: str | StructType) -> S
     return StructType([*(table.schema[name] for name in keep), *fields]).toNullable()
 
 
-def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join Spark's batches into ones of about ``BLOCK_ROWS`` rows."""
+def _enlarged(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join Spark's batches into ones of about ``rows`` rows."""
     waiting = []
     for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= BLOCK_ROWS:
+        if sum(map(len, waiting)) >= rows:
             yield pa.concat_batches(waiting)
             waiting = []
     if waiting:
@@ -170,7 +184,7 @@ def _to_block(rows: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict]]:
+def open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict]]:
     """Each block's rows, and its other columns by name."""
     for batch in batches:
         contexts = batch.drop_columns("block").to_pylist()

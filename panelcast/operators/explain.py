@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.model import Model, number_matrix
-from panelcast.operators.blocks import map_blocks, pack_blocks
-from panelcast.operators.scoring import as_json
+from panelcast.operators.blocks import attach_to_blocks, map_blocks, pack_blocks
+from panelcast.operators.ordering import with_total_before
+from panelcast.operators.scoring import Models, as_json
 from panelcast.operators.skew import Lookup
 from panelcast.spec import NUMERIC_INPUTS, TEXT_INPUTS
 
@@ -18,7 +19,7 @@ MIN_STRENGTH = 1e-6
 STRENGTH_DECIMALS = 9
 
 
-def strongest_inputs(rows: DataFrame, models: Lookup, places: int) -> DataFrame:
+def strongest_inputs(rows: DataFrame, models: Models, places: int) -> DataFrame:
     """For each row and deployment, the ``places`` inputs that move the prediction most.
 
     An input's ``strength`` is the prediction minus the prediction with that input alone missing.
@@ -46,7 +47,7 @@ def strongest_inputs(rows: DataFrame, models: Lookup, places: int) -> DataFrame:
     return top.selectExpr("deployment_id", "sku", *reason, "prediction")
 
 
-def error_without_each_input(rows: DataFrame, models: Lookup) -> DataFrame:
+def error_without_each_input(rows: DataFrame, models: Models) -> DataFrame:
     """Per deployment and input: the RMSE against ``qty`` with and without that input."""
 
     def squared_errors(block: pa.RecordBatch, context: dict) -> list[ArrayLike]:
@@ -65,9 +66,75 @@ def error_without_each_input(rows: DataFrame, models: Lookup) -> DataFrame:
     )
 
 
-def _routed_blocks(rows: DataFrame, models: Lookup, label: str) -> DataFrame:
-    blocks = pack_blocks(rows.select("cluster_id", label, *INPUTS), ["cluster_id"])
-    return as_json(models.select("cluster_id", "deployment_id", "model")).attach(blocks)
+def response_curves(rows: DataFrame, models: Models, steps: int = 10) -> DataFrame:
+    """Per deployment and numeric input: the mean prediction if the input is set to each grid value.
+
+    The grid holds the input's smallest value in the segment and its exact quantiles in ``steps``.
+    Beside each point stand the rows whose own value lies above the previous point and not above
+    this one: their number, mean qty and mean prediction.
+    """
+
+    def totals(block: pa.RecordBatch, context: dict) -> list[ArrayLike]:
+        model, points = Model(context["model"], NUMERIC_INPUTS), context["points"]
+        numbers = number_matrix(block, NUMERIC_INPUTS)
+        grids = [[p["value"] for p in points if p["input"] == at] for at in range(numbers.shape[1])]
+        predictions, sales = model.predict(numbers, block), block["qty"].to_numpy()
+        # A missing value sorts after the last point, into a bin that is cut off.
+        bins = [np.searchsorted(grid, values) for grid, values in zip(grids, numbers.T)]
+
+        def by_bin(weights: np.ndarray | None) -> np.ndarray:
+            sized = zip(bins, map(len, grids))
+            return np.concatenate([np.bincount(own, weights, size)[:size] for own, size in sized])
+
+        return [
+            [NUMERIC_INPUTS[point["input"]] for point in points],
+            [place for grid in grids for place in range(1, len(grid) + 1)],
+            [point["value"] for point in points],
+            [len(block)] * len(points),
+            predictions.sum() + model.total_shifts(numbers, grids),
+            *map(by_bin, (None, sales, predictions)),
+        ]
+
+    added = (
+        "feature string, grid_point int, grid_value double, size bigint, total double, "
+        "bin_rows bigint, bin_qty double, bin_prediction double"
+    )
+    blocks = attach_to_blocks(_quantile_grids(rows, steps), _routed_blocks(rows, models, "qty"))
+    return (
+        map_blocks(blocks, ["deployment_id"], totals, added)
+        .groupBy("deployment_id", "feature", "grid_point", "grid_value")
+        .agg(
+            (F.sum("total") / F.sum("size")).alias("mean_prediction"),
+            F.sum("bin_rows").alias("bin_rows"),
+            (F.sum("bin_qty") / F.sum("bin_rows")).alias("bin_qty"),
+            (F.sum("bin_prediction") / F.sum("bin_rows")).alias("bin_prediction"),
+        )
+    )
+
+
+def _quantile_grids(rows: DataFrame, steps: int) -> Lookup:
+    """Each segment's grid ``points``: the number of an ``input`` and a ``value``, in that order."""
+    values = F.array(*(F.col(name).cast("double") for name in NUMERIC_INPUTS))
+    melted = rows.select("cluster_id", F.posexplode(values).alias("input", "value"))
+    counts = melted.where("value IS NOT NULL").groupBy(melted.columns).count()
+    ranked = with_total_before(counts, ["cluster_id", "input"], ["value"], "count")
+    steps_before, steps_through = (
+        F.expr(f"({total}) * {steps} div group_total")
+        for total in ("total_before", "total_before + count")
+    )
+    on_grid = ranked.where((F.col("total_before") == 0) | (steps_before < steps_through))
+    points = F.sort_array(F.collect_list(F.struct("input", "value"))).alias("points")
+    return Lookup.of(on_grid.groupBy("cluster_id").agg(points))
+
+
+def _routed_blocks(rows: DataFrame, models: Models, label: str) -> DataFrame:
+    rows = rows.select("cluster_id", label, *INPUTS)
+    keys = ["cluster_id"]
+    if models.levels is not None:
+        rows = models.add_effects(models.select(*keys, "deployment_id", "model_id").attach(rows))
+        keys.append("deployment_id")
+    encoded = as_json(models.select("cluster_id", "deployment_id", "model"))
+    return attach_to_blocks(encoded, pack_blocks(rows, keys), keys)
 
 
 def _predictions_and_strengths(

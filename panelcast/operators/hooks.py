@@ -1,14 +1,13 @@
 """Recursive forecasts in which user code revises the features before each day is scored.
 
 A hook is a function from table to table that keeps the table's rows. The table has one row per
-deployment and panel row up to the end of the horizon, with the grid's features; a series is the
-rows of one ``deployment_id`` and ``sku``. From the cutoff on, ``qty`` holds the predictions made so
-far and is otherwise null.
+deployment and panel row up to the end of the horizon; a series is the rows of one ``deployment_id``
+and ``sku``. The grid's features are up to date through the day being scored. From the cutoff on,
+``qty`` holds the predictions made so far and is otherwise null.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -16,38 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import with_finite_numbers
-from panelcast.operators.features import add_features
-from panelcast.operators.panel import write_back
-from panelcast.operators.recursion import (
-    ROW_COLUMNS,
-    ROW_INPUTS,
-    map_timelines,
-    pack_series,
-    route,
-    trim_history,
+from panelcast.operators.day_by_day import (
+    ROWS_CHANGED,
+    TableHook,
+    forecast_day_by_day,
+    without_future_sales,
 )
-from panelcast.operators.scoring import as_pandas, score_rows
-from panelcast.operators.skew import Lookup
+from panelcast.operators.recursion import map_timelines, pack_series, route
+from panelcast.operators.scoring import Models, as_pandas, score_rows
 from panelcast.operators.timeline import SeriesModels, Timeline
-from panelcast.session import stage
-from panelcast.spec import FORECAST_KEY, PARTIAL_GRID, TEXT_INPUTS, FeatureGrid, Horizon
-
-_SERIES = ["sku", "deployment_id"]
-_ROWS_CHANGED = "a feature hook must keep the table's rows"
-
-
-@dataclass(frozen=True)
-class TableHook:
-    """A hook on Spark DataFrames. It may join, aggregate and look across series.
-
-    That takes one Spark pass over the whole history per day. It is far cheaper if the hook needs
-    only ``lookback`` rows from before the cutoff, and no qty more recent than ``min_lag`` days.
-    """
-
-    function: Callable[[DataFrame], DataFrame]
-    lookback: int | None = None
-    min_lag: int = 1
+from panelcast.spec import PARTIAL_GRID, TEXT_INPUTS, FeatureGrid, Horizon
 
 
 @dataclass(frozen=True)
@@ -55,8 +32,8 @@ class SeriesHook:
     """A hook on pandas tables, for features that look within a series only.
 
     It is called on batches of whole series, each in date order and numbered in column ``series``,
-    and must keep the index. Features are up to date through the day being scored, and pandas'
-    copy-on-write rules apply. The whole forecast takes a single Spark pass.
+    and must keep the index. Pandas' copy-on-write rules apply. The whole forecast takes a single
+    Spark pass.
     """
 
     function: Callable[[pd.DataFrame], pd.DataFrame]
@@ -66,88 +43,34 @@ Hook = TableHook | SeriesHook | Callable[[DataFrame], DataFrame]
 
 
 def forecast_with_hook(
-    panel: DataFrame, models: Lookup, horizon: Horizon, hook: Hook, grid: FeatureGrid = PARTIAL_GRID
+    panel: DataFrame, models: Models, horizon: Horizon, hook: Hook, grid: FeatureGrid = PARTIAL_GRID
 ) -> DataFrame:
     """Forecast the horizon with each deployment. A plain function counts as a ``TableHook``."""
     if isinstance(hook, SeriesHook):
         return _forecast_within_series(panel, models, horizon, hook, grid)
-    by_deployment = models.select("deployment_id", "model")
+    by_deployment = models.select("deployment_id", "model_id", "model")
     return forecast_day_by_day(
         models.select("cluster_id", "deployment_id").attach(panel),
         lambda due: score_rows(due, by_deployment, ["deployment_id"], grid.numeric_inputs),
         horizon,
-        hook if isinstance(hook, TableHook) else TableHook(hook),
+        hook,
         grid,
     )
 
 
-def forecast_day_by_day(
-    routed: DataFrame,
-    score: Callable[[DataFrame], DataFrame],
-    horizon: Horizon,
-    hook: TableHook | None = None,
-    grid: FeatureGrid = PARTIAL_GRID,
-) -> DataFrame:
-    """The general form of the recursion, for panel rows that carry a ``deployment_id``.
-
-    ``score`` adds ``prediction`` to feature rows; an MLlib model's ``transform`` will do. The
-    history is prepared once, and the horizon's rows are stored after every pass, so the plan never
-    grows.
-    """
-    hook = hook or TableHook(lambda table: table, lookback=0, min_lag=horizon.days)
-    is_ahead = horizon.covers()
-    pack = partial(pack_series, keys=_SERIES, due=is_ahead, grid=grid, carry=["cluster_id"])
-    rows = _without_future_sales(routed, horizon).select(
-        "cluster_id", "deployment_id", *ROW_COLUMNS
-    )
-    packed = stage(pack(rows))
-    histories = packed.select(*_SERIES, "history")
-    ahead = packed.select("deployment_id", F.inline("rows"))
-    expected_rows = ahead.count()
-    past = []
-    if hook.lookback != 0:
-        featured = add_features(rows.where(~is_ahead), grid, series=_SERIES)
-        if hook.lookback is not None:
-            featured = trim_history(featured, _SERIES, ["sale_date"], is_ahead, hook.lookback)
-        past.append(stage(featured))
-
-    days_per_pass = min(hook.min_lag, *grid.lags)
-    for step in range(0, horizon.days, days_per_pass):
-        due = Horizon(horizon.day(step), days_per_pass).covers()
-        series = pack(ahead).select(*_SERIES, "rows").join(histories, _SERIES)
-        table = reduce(DataFrame.unionByName, past, _unpack_with_features(series, grid))
-        predictions = score(with_finite_numbers(hook.function(table.drop("actuals")).where(due)))
-        updated = stage(write_back(ahead, predictions, FORECAST_KEY, due))
-        counts = updated.select(F.count("*"), F.count_if(due & ~F.col("answered"))).first()
-        if counts != (expected_rows, 0):
-            raise ValueError(_ROWS_CHANGED)
-        ahead = updated.select(ahead.columns)
-    return ahead.withColumnRenamed("qty", "qty_predicted")
-
-
-def _unpack_with_features(series: DataFrame, grid: FeatureGrid) -> DataFrame:
-    def derive(_batch: pa.RecordBatch, timeline: Timeline) -> list[pa.Array]:
-        features = timeline.features(np.arange(len(timeline.rows)))
-        return [pa.array(column, from_pandas=True) for column in features.T]
-
-    added = ", ".join(f"{name} double" for name in grid.names)
-    return map_timelines(series, grid, derive, added, ROW_INPUTS)
-
-
 def _forecast_within_series(
-    panel: DataFrame, models: Lookup, horizon: Horizon, hook: SeriesHook, grid: FeatureGrid
+    panel: DataFrame, models: Models, horizon: Horizon, hook: SeriesHook, grid: FeatureGrid
 ) -> DataFrame:
     def revised_inputs(table: pd.DataFrame, due: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
         revised = hook.function(table.copy(deep=False))
         if not revised.index.sort_values().equals(table.index):
-            raise ValueError(_ROWS_CHANGED)
+            raise ValueError(ROWS_CHANGED)
         revised = revised.loc[due]
         numbers = revised[list(grid.numeric_inputs)].to_numpy(dtype=np.float64, na_value=np.nan)
         texts = {name: pa.array(revised[name], pa.string()) for name in TEXT_INPUTS}
         return np.where(np.isinf(numbers), np.nan, numbers), pa.record_batch(texts)
 
-    def roll(batch: pa.RecordBatch, timeline: Timeline) -> list[pa.Array]:
-        stored_models = SeriesModels(batch, timeline, grid)
+    def roll(batch: pa.RecordBatch, timeline: Timeline, stored: SeriesModels) -> list[pa.Array]:
         labels = as_pandas(batch.select(["cluster_id", "deployment_id"]).take(timeline.owners))
         known = as_pandas(timeline.rows.drop_columns(["qty", "actuals"]))
         days = known["sale_date"].to_numpy()
@@ -160,16 +83,11 @@ def _forecast_within_series(
                 features[due] = timeline.features(due)
                 derived = dict(zip(grid.names, features.T, strict=True), qty=timeline.targets())
                 table = pd.DataFrame(fixed | derived, copy=False)
-                timeline.record(due, stored_models.predict(due, *revised_inputs(table, due)))
+                timeline.record(due, stored.predict(due, *revised_inputs(table, due)))
         return [pa.array(timeline.targets(), from_pandas=True)]
 
-    rows = _without_future_sales(panel, horizon)
+    rows = without_future_sales(panel, horizon)
     whole = pack_series(rows, ["sku", "cluster_id"], F.lit(True), grid)
     reaching = whole.where(F.array_max("rows.sale_date") >= horizon.cutoff)
-    forecast = map_timelines(route(reaching, models), grid, roll, "qty_predicted double")
+    forecast = map_timelines(route(reaching, models), models, grid, roll, "qty_predicted double")
     return forecast.where(horizon.covers())
-
-
-def _without_future_sales(panel: DataFrame, horizon: Horizon) -> DataFrame:
-    known_qty = F.when(F.col("sale_date") < horizon.cutoff, F.col("qty"))
-    return panel.where(F.col("sale_date") <= horizon.last_day).withColumn("qty", known_qty)

@@ -18,21 +18,30 @@ def latest_values(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -
     return rows.groupBy(*key).agg(*values).select(rows.columns)
 
 
-def latest_by_series(rows: DataFrame, series: str, day: str, version: str) -> DataFrame:
+def thin_out_crowded(
+    rows: DataFrame, series: str, day: str, version: str, crowded: list | None = None
+) -> DataFrame:
+    """Drop the restatements and copies of crowded series, in a shuffle that keeps days apart."""
+
+    def thin_out(own: DataFrame) -> DataFrame:
+        # Spark applies a top-one window before the shuffle too, so a task sends one row per day.
+        place = F.row_number().over(Window.partitionBy(series, day).orderBy(F.desc(version)))
+        return own.withColumn("_place", place).where("_place = 1").drop("_place")
+
+    return by_crowding(rows, series, lambda ordinary: ordinary, thin_out, crowded)
+
+
+def latest_by_series(
+    rows: DataFrame, series: str, day: str, version: str, crowded: list | None = None
+) -> DataFrame:
     """One row per non-null series and day, taken whole from its highest version.
 
     The result is partitioned by series and sorted by day, so windows and aggregations per series
     follow without another shuffle. It holds at most one row per calendar day of a series, which is
-    what bounds those groups. Before that, a series may have any number of restatements and copies:
-    crowded series are thinned out first, in a shuffle that keeps their days apart.
+    what bounds those groups. Before that, a series may have any number of restatements and copies,
+    so the ``crowded`` series, which are probed for unless given, are thinned out first.
     """
-
-    def thin_out(crowded: DataFrame) -> DataFrame:
-        # Spark applies a top-one window before the shuffle too, so a task sends one row per day.
-        place = F.row_number().over(Window.partitionBy(series, day).orderBy(F.desc(version)))
-        return crowded.withColumn("_place", place).where("_place = 1").drop("_place")
-
-    bounded = by_crowding(rows, series, lambda ordinary: ordinary, thin_out)
+    bounded = thin_out_crowded(rows, series, day, version, crowded)
     next_day = F.lead(day).over(Window.partitionBy(series).orderBy(day, version))
     is_latest = ~next_day.eqNullSafe(F.col(day))
     return bounded.withColumn("_latest", is_latest).where("_latest").drop("_latest")

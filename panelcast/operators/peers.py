@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.model import number_matrix
 from panelcast.operators.recursion import ROW_COLUMNS, ROW_INPUTS, map_timelines, pack_skus, route
+from panelcast.operators.scoring import Models
 from panelcast.operators.skew import Lookup
 from panelcast.operators.timeline import SeriesModels, Timeline
 from panelcast.session import stage
@@ -29,13 +30,13 @@ _OPEN = np.inf
 
 
 def forecast_with_peers(
-    panel: DataFrame, models: Lookup, horizon: Horizon, grid: FeatureGrid = PARTIAL_GRID
+    panel: DataFrame, models: Models, horizon: Horizon, grid: FeatureGrid = PARTIAL_GRID
 ) -> DataFrame:
     """Like ``forecast_skus``, but a missing feature is replaced by its mean over the row's peers.
 
     Only a peer's own features are lent. ``borrowed`` counts the features that a row received.
     """
-    passes = [stage(_roll(route(pack_skus(panel, horizon, grid), models), grid))]
+    passes = [stage(_roll(route(pack_skus(panel, horizon, grid), models), models, grid))]
     totals = []
     while not (waiting := passes[-1].where("NOT is_final")).isEmpty():
         if len(passes) > horizon.days:
@@ -51,7 +52,7 @@ def forecast_with_peers(
             F.first("series_history", ignorenulls=True).alias("history"),
             F.sort_array(F.collect_list(F.struct(*ROW_COLUMNS, *grid.names))).alias("rows"),
         )
-        passes.append(stage(_roll(route(series, models, on=_DEPLOYMENT), grid)))
+        passes.append(stage(_roll(route(series, models, on=_DEPLOYMENT), models, grid)))
     final = reduce(DataFrame.unionByName, passes).where("is_final")
     return final.drop("is_final", "series_history", *grid.names)
 
@@ -66,13 +67,12 @@ def _sum_by_pool(totals: DataFrame) -> DataFrame:
     return totals.groupBy("pool").agg(*sums)
 
 
-def _roll(series: DataFrame, grid: FeatureGrid) -> DataFrame:
+def _roll(series: DataFrame, models: Models, grid: FeatureGrid) -> DataFrame:
     """One pass. Rows come with their peers' means, if any are known, and leave with their own."""
     names = list(grid.names)
     has_means = names[0] in series.schema["rows"].dataType.elementType.names
 
-    def roll(batch: pa.RecordBatch, timeline: Timeline) -> list[pa.Array]:
-        stored_models = SeriesModels(batch, timeline, grid)
+    def roll(batch: pa.RecordBatch, timeline: Timeline, stored: SeriesModels) -> list[pa.Array]:
         covariates = number_matrix(timeline.rows, COVARIATES)
         own = np.empty((len(covariates), len(names)))
         means = number_matrix(timeline.rows, names) if has_means else np.full_like(own, _OPEN)
@@ -84,7 +84,7 @@ def _roll(series: DataFrame, grid: FeatureGrid) -> DataFrame:
             filled = np.where(lacking, means[due], own[due])
             is_open[due] = (filled == _OPEN).any(axis=1)
             numbers = np.hstack([covariates[due], np.where(filled == _OPEN, np.nan, filled)])
-            timeline.record(due, stored_models.predict(due, numbers))
+            timeline.record(due, stored.predict(due, numbers))
 
         owners = timeline.owners
         is_first_row = np.diff(owners, prepend=-1) > 0
@@ -98,5 +98,6 @@ def _roll(series: DataFrame, grid: FeatureGrid) -> DataFrame:
 
     results = "qty_predicted double, borrowed int, is_final boolean, series_history array<double>"
     added = ", ".join([results, *(f"own_{name} double" for name in names)])
-    rolled = map_timelines(series, grid, roll, added, ROW_INPUTS).drop("history_rows", *names)
-    return rolled.withColumnsRenamed({f"own_{name}": name for name in names})
+    rolled = map_timelines(series, models, grid, roll, added, ROW_INPUTS)
+    own_names = {f"own_{name}": name for name in names}
+    return rolled.drop("history_rows", *names).withColumnsRenamed(own_names)

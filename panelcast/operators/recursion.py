@@ -2,12 +2,11 @@
 
 A window cannot read its own output, and a join per day doubles the plan each time. But series do
 not depend on each other, and a feature reads only so far back. So each series is packed into one
-row, joined to its models, and rolled forward in a single pass, however long the horizon is.
+row, routed to its models, and rolled forward in a single pass, however long the horizon is.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.model import number_matrix
+from panelcast.model import EFFECT_COLUMNS, ModelShelf, number_matrix
+from panelcast.operators.blocks import attach_to_blocks, open_blocks, pack_blocks
 from panelcast.operators.ordering import split_into_chunks
-from panelcast.operators.scoring import BatchModel, as_json
-from panelcast.operators.skew import Lookup
+from panelcast.operators.scoring import BatchModel, Models, as_json
 from panelcast.operators.timeline import SeriesModels, Timeline
 from panelcast.spec import COVARIATES, PARTIAL_GRID, TEXT_INPUTS, FeatureGrid, Horizon
 
@@ -27,14 +26,16 @@ ROW_INPUTS = (*TEXT_INPUTS, *COVARIATES, "qty")
 ROW_COLUMNS = ("sale_date", "sku", *ROW_INPUTS, "actuals")
 # About this many rows advance together: enough to vectorize, few enough to stay in cache.
 _TIMELINE_ROWS = 50_000
+# Series that share a copy of their model, where the registry is too large to go to every task.
+_BLOCK_SERIES = 10_000
 
-# Takes a batch of packed series and their timeline, and returns the columns to add to its rows.
-Roller = Callable[[pa.RecordBatch, Timeline], Sequence[pa.Array]]
+# Takes a batch of packed series, their timeline and models, and returns columns to add to the rows.
+Roller = Callable[[pa.RecordBatch, Timeline, SeriesModels], Sequence[pa.Array]]
 
 
 def forecast_skus(
     panel: DataFrame,
-    models: Lookup,
+    models: Models,
     horizon: Horizon,
     grid: FeatureGrid = PARTIAL_GRID,
     *,
@@ -50,12 +51,12 @@ def forecast_skus(
     """
     how = "left" if keep_unrouted or fallback else "inner"
     series = route(pack_skus(panel, horizon, grid), models, how=how)
-    return roll_forward(series, grid, fallback, keep_inputs)
+    return roll_forward(series, models, grid, fallback, keep_inputs)
 
 
 def forecast_after(
     panel: DataFrame,
-    models: Lookup,
+    models: Models,
     earlier: DataFrame,
     done: Horizon,
     remaining: Horizon,
@@ -68,11 +69,11 @@ def forecast_after(
     extended = F.slice(F.concat("predicted.qty_predicted", "history"), 1, grid.lookback)
     resumed = series.join(predicted, ["sku", "deployment_id"], "left")
     resumed = resumed.withColumn("history", F.coalesce(extended, "history"))
-    return roll_forward(resumed.drop("predicted"), grid)
+    return roll_forward(resumed.drop("predicted"), models, grid)
 
 
 def forecast_next_rows(
-    panel: DataFrame, models: Lookup, steps: int, grid: FeatureGrid = PARTIAL_GRID
+    panel: DataFrame, models: Models, steps: int, grid: FeatureGrid = PARTIAL_GRID
 ) -> DataFrame:
     """Forecast up to ``steps`` rows after each series' ``origin_date``, its last day with a qty."""
     keys = ["sku", "cluster_id"]
@@ -80,12 +81,13 @@ def forecast_next_rows(
     rows = panel.withColumn("origin_date", F.max(day_with_sales).over(Window.partitionBy(*keys)))
     due = F.col("sale_date") > F.col("origin_date")
     series = pack_series(rows, [*keys, "origin_date"], due, grid)
-    return roll_forward(route(series.withColumn("rows", F.slice("rows", 1, steps)), models), grid)
+    next_rows = series.withColumn("rows", F.slice("rows", 1, steps))
+    return roll_forward(route(next_rows, models), models, grid)
 
 
 def forecast_scenarios(
     panel: DataFrame,
-    models: Lookup,
+    models: Models,
     horizon: Horizon,
     scenarios: Mapping[str, Mapping[str, object]],
     grid: FeatureGrid = PARTIAL_GRID,
@@ -108,14 +110,14 @@ def forecast_scenarios(
         F.struct(F.lit(name).alias("scenario"), rows_under(constants))
         for name, constants in scenarios.items()
     ]
-    varied = series.select("cluster_id", "history", F.inline(F.array(*variants)))
+    varied = series.select("sku", "cluster_id", "history", F.inline(F.array(*variants)))
     changed_inputs = [name for constants in scenarios.values() for name in constants]
-    return roll_forward(route(varied, models), grid, keep_inputs=changed_inputs)
+    return roll_forward(route(varied, models), models, grid, keep_inputs=changed_inputs)
 
 
 def forecast_items(
     panel: DataFrame,
-    models: Lookup,
+    models: Models,
     horizon: Horizon,
     grid: FeatureGrid = PARTIAL_GRID,
     *,
@@ -132,11 +134,11 @@ def forecast_items(
     due = horizon.covers()
     rows = panel.where(F.col("sale_date") <= horizon.last_day).select("cluster_id", *ROW_COLUMNS)
     if not split:
-        return roll_forward(route(pack_series(rows, keys, due, grid, order), models), grid)
+        return roll_forward(route(pack_series(rows, keys, due, grid, order), models), models, grid)
     rows = trim_history(rows, keys, order, due, grid.lookback)
     chunks = split_into_chunks(rows, [*keys, *order], grid.lookback * horizon.days)
     series = pack_series(chunks, ["chunk", *keys], due, grid, order, carry=["is_overlap"])
-    forecast = roll_forward(route(series, models), grid)
+    forecast = roll_forward(route(series, models), models, grid)
     return forecast.where("NOT is_overlap").drop("chunk", "is_overlap")
 
 
@@ -188,33 +190,51 @@ def pack_series(
 
 
 def route(
-    series: DataFrame, models: Lookup, on: Sequence[str] = ("cluster_id",), how: str = "inner"
+    series: DataFrame, models: Models, on: Sequence[str] = ("cluster_id",), how: str = "inner"
 ) -> DataFrame:
-    """Pair packed series with deployments and their models."""
-    return as_json(models.select("cluster_id", "deployment_id", "model")).attach(series, on, how)
+    """Pair packed series with a ``deployment_id`` and ``model_id``, but not with the model itself.
+
+    If the models have a table of level effects, the rows of the series receive theirs.
+    """
+    ids = models.select(*dict.fromkeys([*on, "deployment_id", "model_id"]))
+    routed = ids.attach(series, on, how)
+    if models.levels is None:
+        return routed
+    shared = F.struct(*routed.drop("rows").columns).alias("series")
+    rows = routed.select(shared, F.posexplode("rows").alias("place", "row"))
+    texts = [f"row.{name}" for name in TEXT_INPUTS]
+    rows = models.add_effects(rows.select("*", "series.model_id", *texts))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "row")))["row"]
+    return (
+        rows.withColumn("row", F.struct("row.*", *EFFECT_COLUMNS))
+        .groupBy("series")
+        .agg(in_order.alias("rows"))
+        .select("series.*", "rows")
+    )
 
 
 def roll_forward(
     series: DataFrame,
+    models: Models | None,
     grid: FeatureGrid,
     fallback: BatchModel | None = None,
     keep_inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Forecast packed series: their rows with ``qty_predicted``, as ``map_timelines`` unpacks them.
 
-    Series that were not routed to a stored model are forecast by the Python model ``fallback``. It
-    sees keys, covariates and features, but neither the stored target nor the actuals.
+    Series that were not routed to one of the ``models`` are forecast by the Python model
+    ``fallback``. It sees keys, covariates and features, but neither the target nor the actuals.
     """
 
-    def roll(batch: pa.RecordBatch, timeline: Timeline) -> list[pa.Array]:
-        return [_predict_in_turn(timeline, SeriesModels(batch, timeline, grid, fallback))]
+    def roll(_batch: pa.RecordBatch, timeline: Timeline, own: SeriesModels) -> list[pa.Array]:
+        return [_predict_in_turn(timeline, own)]
 
-    return map_timelines(series, grid, roll, "qty_predicted double", keep_inputs)
+    return map_timelines(series, models, grid, roll, "qty_predicted double", keep_inputs, fallback)
 
 
 def replay_from_cutoffs(
     panel: DataFrame,
-    models: Lookup,
+    models: Models,
     cutoffs: Sequence[date],
     days: int,
     grid: FeatureGrid = PARTIAL_GRID,
@@ -225,17 +245,16 @@ def replay_from_cutoffs(
     predicts when its features read the stored sales instead of earlier predictions.
     """
 
-    def roll(batch: pa.RecordBatch, timeline: Timeline) -> list[pa.Array]:
-        stored_models = SeriesModels(batch, timeline, grid)
-        one_pass = _predict_in_turn(timeline, stored_models, feed_back=False)
-        return [one_pass, _predict_in_turn(timeline, stored_models)]
+    def roll(_batch: pa.RecordBatch, timeline: Timeline, own: SeriesModels) -> list[pa.Array]:
+        one_pass = _predict_in_turn(timeline, own, feed_back=False)
+        return [one_pass, _predict_in_turn(timeline, own)]
 
     replayed = panel.withColumn("cutoff_date", F.explode(F.lit(sorted(set(cutoffs)))))
     step = F.datediff("sale_date", "cutoff_date")
     keys = ["sku", "cluster_id", "cutoff_date"]
     series = pack_series(replayed.where(step < days), keys, step >= 0, grid)
     added = "qty_one_pass double, qty_predicted double"
-    return map_timelines(route(series, models), grid, roll, added)
+    return map_timelines(route(series, models), models, grid, roll, added)
 
 
 def _predict_in_turn(timeline: Timeline, models: SeriesModels, feed_back: bool = True) -> pa.Array:
@@ -250,37 +269,65 @@ def _predict_in_turn(timeline: Timeline, models: SeriesModels, feed_back: bool =
 
 
 def map_timelines(
-    series: DataFrame, grid: FeatureGrid, roll: Roller, added: str, keep_inputs: Sequence[str] = ()
+    series: DataFrame,
+    models: Models | None,
+    grid: FeatureGrid,
+    roll: Roller,
+    added: str,
+    keep_inputs: Sequence[str] = (),
+    fallback: BatchModel | None = None,
 ) -> DataFrame:
     """Unpack series into rows, with the columns that ``roll`` computes and ``added`` declares.
 
     Rows also get the plain columns of their series. Of the ``ROW_INPUTS`` they retain only
     ``keep_inputs``, because Catalyst cannot prune what a Python function returns.
+
+    ``models`` of small measured size travel once, with the task's code, and a task parses those it
+    needs. Larger ones are joined to blocks of series that share a model.
     """
-    if "model" not in series.columns:
-        series = series.withColumn("model", F.lit(None).cast("string"))
+    if models is None:
+        series = series.withColumn("model_id", F.lit(None).cast("string"))
     row_type = series.schema["rows"].dataType.elementType
-    packed = {"rows", "history", "model", *row_type.names}
+    packed = {"rows", "history", "model_id", *row_type.names}
+    spent = {*ROW_INPUTS, *EFFECT_COLUMNS} - set(keep_inputs)
     shared = [field for field in series.schema if field.name not in packed]
-    own = [field for field in row_type if field.name in keep_inputs or field.name not in ROW_INPUTS]
+    own = [field for field in row_type if field.name not in spent]
     schema = StructType([*shared, *own, *StructType.fromDDL(added)]).toNullable()
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(_in_portions, batches)):
+    def unpack(whole: pa.RecordBatch, shelf: ModelShelf) -> Iterator[pa.RecordBatch]:
+        for batch in _in_portions(whole):
             timeline = Timeline(batch, grid)
             repeated = [batch[field.name].take(timeline.owners) for field in shared]
             retained = [timeline.rows[field.name] for field in own]
-            columns = [*repeated, *retained, *roll(batch, timeline)]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            rolled = roll(batch, timeline, SeriesModels(batch, timeline, grid, shelf, fallback))
+            yield pa.RecordBatch.from_arrays([*repeated, *retained, *rolled], names=schema.names)
+
+    def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, context in open_blocks(batches):
+            ids = pa.repeat(pa.scalar(context["model_id"], pa.string()), len(block))
+            shelf = ModelShelf({context["model_id"]: context["model"]}, grid.numeric_inputs)
+            yield from unpack(block.append_column("model_id", ids), shelf)
+
+    texts = models and as_json(models.select("model_id", "model"))
+    if texts and not texts.is_small:
+        blocks = pack_blocks(series, ["model_id"], _BLOCK_SERIES)
+        once_each = texts.transform(lambda table: table.distinct())
+        routed = attach_to_blocks(once_each, blocks, ["model_id"], "left")
+        return routed.mapInArrow(unpack_blocks, schema)
+
+    encoded = dict(texts.table.collect()) if texts else {}
+
+    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shelf = ModelShelf(encoded, grid.numeric_inputs)
+        for batch in batches:
+            yield from unpack(batch, shelf)
 
-    return series.mapInArrow(unpack, schema)
+    return series.mapInArrow(unpack_batches, schema)
 
 
 def _in_portions(series: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into portions that each have few models, with ``model`` dictionary-encoded."""
-    models = series["model"].dictionary_encode(null_encoding="encode")
-    series = series.drop_columns("model").append_column("model", models)
-    series = series.take(pc.sort_indices(models.indices))
+    """Cut a batch into portions that each have few models."""
+    series = series.sort_by("model_id")
     rows = pc.sum(pc.list_value_length(series["rows"])).as_py()
     size = max(1, len(series) * _TIMELINE_ROWS // rows)
     return (series.slice(start, size) for start in range(0, len(series), size))

@@ -51,13 +51,17 @@ def find_recounts(panel: DataFrame, reports: DataFrame, cutoff: date) -> DataFra
 
 
 def recounted_series(panel: DataFrame, recounts: DataFrame) -> DataFrame:
-    """All rows of the skus that have ``recounts``, corrected and marked ``is_recounted``."""
+    """All rows of the skus that have ``recounts``, corrected and marked ``is_recounted``.
+
+    A recount without a ``reported_qty`` was withdrawn: its row is marked, but keeps its own qty.
+    """
     corrections = {
         "qty": F.coalesce("reported_qty", "qty"),
-        "is_recounted": F.col("reported_qty").isNotNull(),
+        "is_recounted": F.col("is_recounted").isNotNull(),
     }
+    marked = recounts.withColumn("is_recounted", F.lit(True))
     touched = panel.join(recounts.select("sku"), "sku", "left_semi")
-    return touched.join(recounts, PANEL_KEY, "left").withColumns(corrections).drop("reported_qty")
+    return touched.join(marked, PANEL_KEY, "left").withColumns(corrections).drop("reported_qty")
 
 
 def forecast_updates(stored: DataFrame, forecast: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """One-pass scoring, with stored models or with a Python function."""
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from panelcast.functions.prediction import prediction
-from panelcast.model import Model, number_matrix
-from panelcast.operators.blocks import map_blocks, pack_blocks
+from panelcast.model import EFFECT_COLUMNS, Model, number_matrix
+from panelcast.operators.blocks import attach_to_blocks, map_blocks, pack_blocks
 from panelcast.operators.skew import Lookup
-from panelcast.spec import NUMERIC_INPUTS
+from panelcast.spec import NUMERIC_INPUTS, TEXT_INPUTS
 
 # Up to this size, models are written into the plan; planning more would take longer than it saves.
 INLINE_MODEL_BYTES = 128 * 2**10
@@ -23,9 +24,40 @@ INLINE_MODEL_BYTES = 128 * 2**10
 BatchModel = Callable[[pd.DataFrame], ArrayLike]
 
 
+@dataclass(frozen=True)
+class Models(Lookup):
+    """Rows with a ``model_id`` and a ``model``, and the ``levels`` table if any of them has one.
+
+    ``levels`` has the columns of ``tables.LEVEL_EFFECTS``.
+    """
+
+    levels: Lookup | None = None
+
+    def with_levels(self, levels: Lookup | None) -> "Models":
+        return replace(self, levels=levels)
+
+    def add_effects(self, rows: DataFrame) -> DataFrame:
+        """Add the ``EFFECT_COLUMNS`` to rows that have a ``model_id``, if there are ``levels``."""
+        if self.levels is None:
+            return rows
+        joined = rows
+        for name, column in zip(TEXT_INPUTS, EFFECT_COLUMNS, strict=True):
+            renamed = F.col("category").alias(name), F.col("weight").alias(column)
+            own = self.levels.where(F.col("feature") == name).select("model_id", *renamed)
+            joined = own.attach(joined, ["model_id", name], "left", keys_from=rows)
+        return joined.select(*rows.columns, *EFFECT_COLUMNS).fillna(0.0, list(EFFECT_COLUMNS))
+
+    def complete(self, scored: DataFrame) -> DataFrame:
+        """Add what the ``levels`` contribute to the ``prediction`` of rows with a ``model_id``."""
+        if self.levels is None:
+            return scored
+        total = F.expr(" + ".join(["prediction", *EFFECT_COLUMNS]))
+        return self.add_effects(scored).withColumn("prediction", total).drop(*EFFECT_COLUMNS)
+
+
 def score_rows(
     rows: DataFrame,
-    models: Lookup,
+    models: Models,
     on: Sequence[str] = ("cluster_id",),
     inputs: Sequence[str] = NUMERIC_INPUTS,
 ) -> DataFrame:
@@ -38,12 +70,13 @@ def score_rows(
     if not (models.is_small and models.size <= INLINE_MODEL_BYTES):
         labels = [column for column in models.table.columns if column not in (*on, "model")]
         scored = score_blocks(pack_blocks(rows, on), models, on, rows.drop(*on).schema, inputs)
-        return scored.select(*rows.columns, *labels, "prediction")
+        return models.complete(scored.select(*rows.columns, *labels, "prediction"))
 
     encoded = as_json(models).transform(lambda table: table.withColumn("_key", F.xxhash64("model")))
     by_key = dict(sorted(encoded.table.select("_key", "model").collect()))
     routed = encoded.transform(lambda table: table.drop("model")).attach(rows, on)
-    return routed.withColumn("prediction", prediction("_key", by_key, inputs)).drop("_key")
+    scored = routed.withColumn("prediction", prediction("_key", by_key, inputs))
+    return models.complete(scored.drop("_key"))
 
 
 def score_blocks(
@@ -60,7 +93,7 @@ def score_blocks(
         predictions = Model(context["model"], inputs).predict(number_matrix(rows, inputs), rows)
         return [*rows.select(names).columns, predictions]
 
-    routed = as_json(models).attach(blocks, on)
+    routed = attach_to_blocks(as_json(models), blocks, on)
     labels = [column for column in routed.columns if column not in ("block", "model")]
     return map_blocks(routed, labels, score, _with_double(keep, "prediction"))
 

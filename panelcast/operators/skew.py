@@ -1,32 +1,69 @@
 """Keeping tasks even when keys are not."""
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.ordering import join_with_nulls
 from panelcast.session import checkpoint, max_broadcast_bytes, max_group_rows, shuffle_partitions
 
 # A key at the size limit shows up this often in the probe, so one twice as large is never missed.
 _PROBE_HITS = 200
 # With this many crowded keys, it is simpler to treat every key as crowded.
 LISTED_KEYS = 1000
+# What one 64-bit word of a bitmap takes in a broadcast table.
+_BYTES_PER_WORD = 32
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def is_crowded(rows: DataFrame, column: str) -> bool:
-    """Whether some value of ``column`` has more rows than one task should receive."""
-    return bool(_crowded_values(rows, column, most=1))
+def is_one_split(scan: DataFrame) -> bool:
+    """Such a scan needs no probe, since no key can outweigh the task that reads it."""
+    return scan.rdd.getNumPartitions() <= 1
 
 
-def by_crowding(rows: DataFrame, column: str, ordinary: Step, crowded: Step) -> DataFrame:
+def crowded_values(scan: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """For columns of a plain scan, the values (as text) that have too many rows for one task.
+
+    One narrow pass serves all columns. It only ever chooses between plans with equal results.
+    """
+    if is_one_split(scan):
+        return {column: [] for column in columns}
+    share = min(1.0, _PROBE_HITS / max_group_rows(scan.sparkSession))
+    return heavy_values(scan.select(*columns).sample(share, seed=0), columns, F.lit(1 / share))
+
+
+def heavy_values(tallies: DataFrame, columns: Sequence[str], size: Column) -> dict[str, list]:
+    """Like ``crowded_values``, for a table in which each row stands for ``size`` rows."""
+    pairs = [F.expr(f"struct('{name}' AS name, string({name}) AS value)") for name in columns]
+    place = F.row_number().over(Window.partitionBy("name").orderBy("value"))
+    heavy = (
+        tallies.select(F.inline(F.array(*pairs)), size.alias("size"))
+        .groupBy("name", "value")
+        .agg(F.sum("size").alias("size"))
+        .where(F.col("size") > max_group_rows(tallies.sparkSession))
+    )
+    listed = heavy.take(LISTED_KEYS)
+    if len(listed) == LISTED_KEYS and len(columns) > 1:
+        listed = heavy.withColumn("place", place).where(F.col("place") <= LISTED_KEYS).collect()
+    return {column: [row.value for row in listed if row.name == column] for column in columns}
+
+
+def by_crowding(
+    rows: DataFrame, column: str, ordinary: Step, crowded: Step, values: list | None = None
+) -> DataFrame:
     """Apply a cheap step to the keys that fit one task, and a skew-proof one to the others.
 
     Both must give the same result for any key. ``rows`` is read twice if there are both kinds.
+    ``values`` are the crowded ones, if an earlier probe has found them.
     """
-    values = _crowded_values(rows, column, most=LISTED_KEYS)
+    if values is None:
+        values = crowded_values(rows, [column])[column]
     if not values:
         return ordinary(rows)
     if len(values) == LISTED_KEYS:
@@ -36,67 +73,67 @@ def by_crowding(rows: DataFrame, column: str, ordinary: Step, crowded: Step) ->
     return ordinary(rows.where(~is_listed)).unionByName(crowded(rows.where(is_listed)))
 
 
-def _crowded_values(rows: DataFrame, column: str, most: int) -> list:
-    """Probe one column of a plain scan. This only ever chooses between plans with equal results.
-
-    A scan of one split needs no probe, since no key can outweigh the task that reads it.
-    """
-    if rows.rdd.getNumPartitions() <= 1:
-        return []
-    limit = max_group_rows(rows.sparkSession)
-    share = min(1.0, _PROBE_HITS / limit)
-    hits = rows.select(column).sample(share, seed=0).groupBy(column).count()
-    return [row[column] for row in hits.where(F.col("count") > limit * share).take(most)]
-
-
 def join_evenly(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    keys_from: DataFrame | None = None,
+    rows_per_share: int | None = None,
 ) -> DataFrame:
     """Shuffle-join a table with a few rows per key onto ``rows``, whose keys may have any size.
 
-    ``how`` is an inner join or one of the left ones. The key columns of ``rows`` are read twice.
+    A crowded key is cut into shares of about ``rows_per_share``, by default the session's limit,
+    and only its rows of ``table`` are copied. ``how`` is an inner join or one of the left ones. The
+    keys are probed in a pass over ``rows``, or over ``keys_from`` if that holds the same keys and
+    is cheaper to read. A stream cannot be probed, and is joined plainly.
     """
-    rows, table, keys = salt_crowded_keys(rows, table, on)
-    return rows.join(table, keys, how).drop("_salt")
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        if nulls_match:
+            return join_with_nulls(left, right, keys, how)
+        return left.join(right, keys, how)
+
+    key = F.xxhash64(*[F.col(column).try_cast(rows.schema[column].dataType) for column in on])
+    limit = rows_per_share or max_group_rows(rows.sparkSession)
+    crowded = {} if rows.isStreaming else _crowded_keys(keys_from or rows, key, limit)
+    if not crowded:
+        return join(rows, table, list(on))
+    shares = F.coalesce(*(F.when(key.isin(own), count) for count, own in crowded.items()), F.lit(1))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % shares)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return join(salted, copies, [*on, "_salt"]).drop("_salt")
 
 
-def salt_crowded_keys(
-    rows: DataFrame, table: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides of a join and its keys, with each crowded key of ``rows`` cut into even shares.
+def _crowded_keys(rows: DataFrame, key: Column, limit: int) -> dict[int, list[int]]:
+    """The crowded values of ``key``, by the number of shares that they need.
 
-    A key gets as many shares as its own size calls for, and only its rows of ``table`` are copied.
-    The list of such keys is no longer than the number of partitions: a key that misses it holds
-    less than an average partition.
+    They are no more than there are partitions: a key that is left out holds less than an average
+    partition.
     """
-    spark = rows.sparkSession
-    limit, partitions = max_group_rows(spark), shuffle_partitions(spark)
-    share = min(1.0, _PROBE_HITS / limit)
-    key = F.xxhash64(*[F.col(column).try_cast(rows.schema[column].dataType) for column in on])
-    shares = F.least(F.ceil(F.col("count") / (limit * share)), F.lit(partitions))
-    crowded = (
-        rows.select(key.alias("_key"))
-        .sample(share, seed=0)
-        .groupBy("_key")
-        .count()
-        .where(shares > 1)
-        .orderBy(F.desc("count"), "_key")
-        .limit(partitions)
-        .select("_key", shares.cast("int").alias("_shares"))
-        .toArrow()
-    )
-    if not crowded.num_rows:
-        return rows, table, list(on)
+    share, partitions = min(1.0, _PROBE_HITS / limit), shuffle_partitions(rows.sparkSession)
+    hits = rows.select(key.alias("key")).sample(share, seed=0).groupBy("key").count()
+    largest = hits.where(F.col("count") > limit * share).orderBy(F.desc("count"), "key")
+    by_shares = defaultdict(list)
+    for value, count in largest.take(partitions):
+        by_shares[min(math.ceil(count / (limit * share)), partitions)].append(value)
+    return by_shares
 
-    listed = F.broadcast(spark.createDataFrame(crowded))
-    count = F.coalesce("_shares", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        keyed = side.withColumn("_key", key).join(listed, "_key", "left")
-        return keyed.withColumn("_salt", salt).drop("_key", "_shares")
+def perhaps_among(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` occurs in ``members``, and a few others, without a shuffle.
 
-    every_share = F.explode(F.sequence(F.lit(0), count - 1))
-    return salted(rows, F.spark_partition_id() % count), salted(table, every_share), [*on, "_salt"]
+    The members are hashed into a bitmap that is never too large to broadcast. The more members
+    there are, the more other rows get through.
+    """
+    words = max(1, max_broadcast_bytes(rows.sparkSession) // _BYTES_PER_WORD)
+    word = F.pmod(F.shiftright(F.xxhash64(column), 6), F.lit(words)).alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({column}) & 63))")
+    bitmap = members.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -127,7 +164,7 @@ class Lookup:
     size: int
 
     @classmethod
-    def of(cls, table: DataFrame) -> "Lookup":
+    def of(cls, table: DataFrame) -> Self:
         """Compute ``table`` once, durably, and measure it."""
         table = checkpoint(table)
         size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
@@ -137,20 +174,24 @@ class Lookup:
     def is_small(self) -> bool:
         return self.size < max_broadcast_bytes(self.table.sparkSession)
 
-    def transform(self, reshape: Step) -> "Lookup":
+    def transform(self, reshape: Step) -> Self:
         """Filter or re-encode the table in a way that does not make it much larger."""
-        return Lookup(reshape(self.table), self.size)
+        return replace(self, table=reshape(self.table))
 
-    def select(self, *columns: str | Column) -> "Lookup":
-        return Lookup(self.table.select(*columns), self.size)
+    def select(self, *columns: str | Column) -> Self:
+        return replace(self, table=self.table.select(*columns))
 
-    def where(self, condition: str | Column) -> "Lookup":
-        return Lookup(self.table.where(condition), self.size)
+    def where(self, condition: str | Column) -> Self:
+        return replace(self, table=self.table.where(condition))
 
     def attach(
-        self, rows: DataFrame, on: Sequence[str] = ("cluster_id",), how: str = "inner"
+        self,
+        rows: DataFrame,
+        on: Sequence[str] = ("cluster_id",),
+        how: str = "inner",
+        **salting: Any,
     ) -> DataFrame:
-        """Join the table onto ``rows``. ``how`` is an inner join or one of the left ones."""
+        """Join the table onto ``rows``. ``salting`` has options for ``join_evenly``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        return join_evenly(rows, self.table, on, how)
+        return join_evenly(rows, self.table, on, how, **salting)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from panelcast.model import Model
+from panelcast.model import EFFECT_COLUMNS, ModelShelf
 from panelcast.operators.scoring import BatchModel, as_pandas, call_model
 from panelcast.spec import COVARIATES, TEXT_INPUTS, FeatureGrid
 
@@ -87,16 +87,15 @@ class SeriesModels:
         series: pa.RecordBatch,
         timeline: Timeline,
         grid: FeatureGrid,
+        shelf: ModelShelf,
         fallback: BatchModel | None = None,
     ) -> None:
-        self._choices = series["model"].indices.to_numpy()[timeline.owners]
-        self._models = {
-            choice: Model(encoded, grid.numeric_inputs)
-            for choice in np.unique(self._choices)
-            if (encoded := series["model"].dictionary[choice].as_py())
-        }
-        self._texts = timeline.rows.select(TEXT_INPUTS)
-        self._known_ahead = timeline.rows.drop_columns(["qty", "actuals"])
+        ids = series["model_id"].dictionary_encode(null_encoding="encode")
+        self._choices = ids.indices.to_numpy()[timeline.owners]
+        self._models = [None if key is None else shelf[key] for key in ids.dictionary.to_pylist()]
+        self._effects = [name for name in EFFECT_COLUMNS if name in timeline.rows.schema.names]
+        self._texts = timeline.rows.select([*TEXT_INPUTS, *self._effects])
+        self._known_ahead = timeline.rows.drop_columns(["qty", "actuals", *self._effects])
         self._feature_names = grid.names
         self._fallback = fallback
 
@@ -105,14 +104,18 @@ class SeriesModels:
     ) -> np.ndarray:
         """Predict the ``due`` rows from their numeric inputs, and their own or the given text.
 
-        Rows without any model get NaN.
+        Rows without any model get NaN. Effects from a table are those of the rows' own text.
         """
         predictions = np.full(len(due), np.nan)
         choices = self._choices[due]
-        texts = self._texts.take(due) if texts is None else texts
+        if texts is None:
+            texts = self._texts.take(due)
+        else:
+            for name in self._effects:
+                texts = texts.append_column(name, self._texts[name].take(due))
         for choice in np.unique(choices):
             own = np.flatnonzero(choices == choice)
-            if model := self._models.get(choice):
+            if model := self._models[choice]:
                 predictions[own] = model.predict(numbers[own], texts.take(own))
             elif self._fallback is not None:
                 features = pd.DataFrame(

@@ -14,11 +14,10 @@ from panelcast.functions.numbers import with_finite_numbers
 from panelcast.learning.levels import daily_level_sales, encode_by_past_sales, level_means
 from panelcast.operators.features import add_features
 from panelcast.operators.panel import extend_to_horizon, fill_gaps, lag_by_arrival, transform_series
-from panelcast.operators.skew import is_crowded
 from panelcast.session import stage
 from panelcast.sources.outputs import Outputs
-from panelcast.sources.sales import current_panel, read_panel, read_training_rows
-from panelcast.sources.tables import PANEL, TRAINING_COLUMNS
+from panelcast.sources.sales import current_items, read_loaded, read_panel, read_training_rows
+from panelcast.sources.tables import PANEL, TRAINING, TRAINING_COLUMNS
 from panelcast.spec import (
     CUTOFF,
     FOUR_WEEKS,
@@ -44,11 +43,11 @@ def feature_grid(
 
     A series is the rows that share the ``series`` column, in order of date and then of sku.
     """
-    loaded = PANEL.read(spark, data_dir)
-    rows = current_panel(loaded).select(*dict.fromkeys([*PANEL_KEY, series, target]))
+    columns = list(dict.fromkeys([*PANEL_KEY, series, target]))
     if series == "sku":
-        return add_features(rows, grid, target=target)
-    split = is_crowded(loaded, series)
+        return add_features(read_panel(spark, data_dir).select(columns), grid, target=target)
+    panel, split = current_items(read_loaded(spark, data_dir), series)
+    rows = panel.select(columns)
     return add_features(
         rows, grid, series=[series], order=["sale_date", "sku"], target=target, split=split
     )
@@ -84,12 +83,13 @@ def build_modelling_table(
 ) -> DataFrame:
     """Turn the panel's history into training rows with the very features that forecasts derive.
 
-    Writes the training columns as ``training_table`` and returns them with each row's sku.
+    Writes the training columns as ``modelling_data``, so that ``output_dir`` can be given to any
+    training job, and returns them with each row's sku.
     """
     history = read_panel(spark, data_dir, last_day=cutoff - timedelta(days=1))
     featured = add_features(history.where("cluster_id IS NOT NULL"), series=["sku", "cluster_id"])
-    labelled = featured.where("qty IS NOT NULL").select("sku", *TRAINING_COLUMNS)
-    Outputs(spark, output_dir).write_all(training_table=labelled.drop("sku"))
+    labelled = stage(featured.where("qty IS NOT NULL").select("sku", *TRAINING_COLUMNS))
+    Outputs(spark, output_dir).write(TRAINING.name, labelled.drop("sku"))
     return labelled
 
 

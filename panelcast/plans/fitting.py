@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.learning.forest import Forest
-from panelcast.learning.levels import add_level_effects
+from panelcast.learning.levels import fit_level_effects
 from panelcast.learning.linear import RIDGE_PENALTY, fit_elastic_net, fit_ridge
 from panelcast.learning.per_series import fit_ridge_per_group
 from panelcast.learning.poisson import POISSON_INPUTS, expected_sales, fit_poisson
 from panelcast.learning.search import training_blocks
-from panelcast.learning.segments import cluster_profiles, nearest_segments, weekday_profiles
+from panelcast.learning.segments import (
+    K_MEANS_STEPS,
+    cluster_profiles,
+    nearest_segments,
+    weekday_profiles,
+)
 from panelcast.operators.features import add_features
 from panelcast.operators.scoring import score_rows
 from panelcast.operators.skew import Lookup, spread
 from panelcast.session import checkpoint, stage
-from panelcast.sources.outputs import Outputs
+from panelcast.sources.outputs import Outputs, single_row
 from panelcast.sources.registry import ModelStore, Registry, TrainingRun
 from panelcast.sources.sales import read_panel, read_training_rows
 from panelcast.spec import CUTOFF, VALIDATION_START, FeatureGrid
@@ -91,16 +96,16 @@ def fit_segment_trees(
 ) -> DataFrame:
     """Fit and register a forest per segment, and predict the rows from ``validation_start`` on.
 
-    The trees split on numbers; frequent items, stores and categories get effects on top. The
+    The trees split on numbers; every item, store and category gets an effect on top. The
     predictions come from the models as loaded again from the registry.
     """
     folder = Outputs(spark, output_dir).folder
     rows = spread(read_training_rows(spark, data_dir, cutoff))
     is_earlier, keys = F.col("sale_date") < validation_start, ["cluster_id"]
     with training_blocks(rows.where(is_earlier), keys) as blocks:
-        forests = Lookup.of(forest.fit(blocks, keys).withColumn("candidate", F.lit("forest")))
-        fits = add_level_effects(blocks, forests, keys).withColumnRenamed("candidate", "model_type")
-        ModelStore(spark, folder).publish(checkpoint(TrainingRun.start().identify(fits)))
+        identified = TrainingRun.start().identify(forest.fit(blocks, keys))
+        forests = Lookup.of(identified.selectExpr("*", "'forest' AS model_type", "id AS model_id"))
+        ModelStore(spark, folder).publish(forests.table, fit_level_effects(blocks, forests, keys))
     scored = score_rows(rows.where(~is_earlier), Registry.read(spark, folder).usable())
     return scored.select("row_id", "cluster_id", "qty", "prediction")
 
@@ -128,9 +133,13 @@ def cluster_series(
     segments: int = 12,
     seed: int = 0,
 ) -> DataFrame:
-    """Learn segments from the skus' sales volume and weekday pattern; writes ``sku_segments``."""
-    assigned = cluster_profiles(_stored_profiles(spark, data_dir, cutoff), segments, seed)
-    return Outputs(spark, output_dir).write("sku_segments", assigned)
+    """Learn segments from the skus' sales volume and weekday pattern.
+
+    Writes ``sku_segments``, and a ``clustering_report`` that says whether k-means converged.
+    """
+    assigned, steps = cluster_profiles(_stored_profiles(spark, data_dir, cutoff), segments, seed)
+    report = single_row(spark, steps=steps, converged=steps < K_MEANS_STEPS)
+    return Outputs(spark, output_dir).write("sku_segments", assigned, clustering_report=report)
 
 
 def assign_series_to_segments(

@@ -13,24 +13,32 @@ from pyspark.sql import functions as F
 from panelcast.examples import (
     CATEGORY_SMOOTHING,
     LATEST_AND_LIFETIME,
+    YESTERDAYS_ITEM_SALES,
     last_weeks_sales,
+    load_peer_blend,
     promotion_model,
 )
+from panelcast.operators.day_by_day import TableHook, forecast_day_by_day
 from panelcast.operators.hooks import Hook, forecast_with_hook
+from panelcast.operators.opaque import ModelLoader, load_models, score_by_deployment
 from panelcast.operators.peers import forecast_with_peers
 from panelcast.operators.recursion import (
     as_forecast_table,
     forecast_items,
     forecast_skus,
     pack_series,
+    pack_skus,
     roll_forward,
+    route,
 )
 from panelcast.operators.scoring import BatchModel
-from panelcast.plans.inputs import forecast_inputs, has_crowded_item, panel_and_registry
+from panelcast.operators.skew import Step
+from panelcast.plans.inputs import forecast_inputs, panel_and_registry
 from panelcast.session import cached, concurrently
 from panelcast.sources.outputs import Outputs, single_row
-from panelcast.sources.registry import first_per_segment
-from panelcast.sources.sales import read_panel
+from panelcast.sources.publishing import publish
+from panelcast.sources.registry import Registry, first_per_segment
+from panelcast.sources.sales import current_items, read_loaded, read_panel
 from panelcast.sources.settings import horizon_settings, resolve_horizon
 from panelcast.sources.tables import SETTINGS
 from panelcast.spec import (
@@ -56,13 +64,16 @@ def segmented_forecast(
     horizon: Horizon = FOUR_WEEKS,
     grid: FeatureGrid = PARTIAL_GRID,
     column_names: Mapping[str, str] | None = None,
+    published: bool = False,
 ) -> DataFrame:
     """Forecast what every sku sells on each day of the horizon, with its segment's models.
 
     Writes ``forecast``, sorted by sku and day, and ``unrouted_segments``, which lists the segments
     whose rows got no forecast for lack of a usable deployment. ``column_names`` gives the stored
-    name of each panel column that is stored under another one.
+    name of each panel column that is stored under another one. If the forecast is ``published``, it
+    is also added to ``forecast_series``, which the monitoring jobs read.
     """
+    out = Outputs(spark, output_dir)
     panel, registry = forecast_inputs(
         spark, data_dir, registry_dir, horizon, column_names=column_names
     )
@@ -70,11 +81,14 @@ def segmented_forecast(
     # Sorting reads its input twice, first to sample the ranges.
     with cached(as_forecast_table(rolled)) as rows:
         unrouted = rows.where("deployment_id IS NULL").groupBy("cluster_id")
-        return Outputs(spark, output_dir).write(
+        forecast = out.write(
             "forecast",
             rows.where("deployment_id IS NOT NULL").orderBy(PANEL_KEY),
             unrouted_segments=unrouted.agg(F.count("*").alias("horizon_rows")),
         )
+    if published:
+        publish(out.apart_from(data_dir), forecast, horizon.cutoff)
+    return forecast
 
 
 def forecast_28_days_strict(
@@ -109,10 +123,11 @@ def forecast_7_days_by_item(
 
     Writes ``forecast``, sorted by sku and day, and ``unusable_deployments``.
     """
-    (panel, registry), split = concurrently(
+    is_relevant = F.col("sale_date") <= horizon.last_day
+    (panel, split), registry = concurrently(
         spark,
-        lambda: panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day),
-        lambda: has_crowded_item(spark, data_dir),
+        lambda: current_items(read_loaded(spark, data_dir).where(is_relevant)),
+        lambda: Registry.read(spark, registry_dir or data_dir),
     )
     rolled = forecast_items(panel, registry.usable(), horizon, split=split)
     with cached(as_forecast_table(rolled)) as forecast:
@@ -245,5 +260,68 @@ def forecast_with_callable(
     The model is called on the executors, on batches of rows with all covariates and features.
     """
     panel = read_panel(spark, data_dir, last_day=horizon.last_day)
-    forecast = roll_forward(pack_series(panel, ["sku"], horizon.covers(), grid), grid, model)
+    forecast = roll_forward(pack_series(panel, ["sku"], horizon.covers(), grid), None, grid, model)
     return forecast.selectExpr(*PANEL_KEY, "qty_predicted", "actuals AS qty_actuals")
+
+
+def forecast_with_opaque_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    horizon: Horizon = FOUR_WEEKS,
+    grid: FeatureGrid = STRICT_GRID,
+    loader: ModelLoader = load_peer_blend,
+    hook: TableHook | Step | None = YESTERDAYS_ITEM_SALES,
+) -> DataFrame:
+    """Forecast with a black-box model per deployment, and a user's function that adds features.
+
+    ``loader`` turns each usable row of the registry into a model of pandas batches or of Spark
+    tables; see ``operators.opaque``. Before each day the models receive the covariates, the
+    features and the columns that ``hook`` adds. Writes ``forecast``, which keeps those columns too.
+    """
+    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
+    models = load_models(registry.resolved.where("usable"), loader)
+    routed = registry.usable().select("cluster_id", "deployment_id").attach(panel)
+    forecast = forecast_day_by_day(
+        routed, lambda due: score_by_deployment(due, models), horizon, hook, grid
+    )
+    added = forecast.drop(*routed.columns, "qty_predicted").columns
+    return Outputs(spark, output_dir).write("forecast", as_forecast_table(forecast, *added))
+
+
+def forecast_with_global_model(
+    spark: SparkSession,
+    data_dir: str,
+    registry_dir: str,
+    output_dir: str | None = None,
+    *,
+    horizon: Horizon = FOUR_WEEKS,
+) -> DataFrame:
+    """Forecast every sku with the registry's global model, beside its segment's first deployment.
+
+    Each model feeds on its own predictions. ``qty_predicted`` is the segment's forecast where there
+    is one, and else the global one. Writes ``forecast`` and ``globally_served_segments``.
+    """
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
+    for_all = registry.for_all_segments().table.withColumn("audience", F.lit("all"))
+    own_segment = F.col("cluster_id").cast("string")
+    models = registry.usable().transform(
+        lambda usable: first_per_segment(usable).withColumn("audience", own_segment).union(for_all)
+    )
+    audiences = F.explode(F.array(F.lit("all"), own_segment))
+    series = pack_skus(panel, horizon, PARTIAL_GRID).withColumn("audience", audiences)
+    rolled = roll_forward(route(series, models, ["audience"], "left"), models, PARTIAL_GRID)
+    paired = rolled.groupBy(*PANEL_KEY, "cluster_id", F.col("actuals").alias("qty_actuals")).agg(
+        F.expr("max(qty_predicted) FILTER (WHERE audience = 'all') AS qty_global"),
+        F.expr("max(deployment_id) FILTER (WHERE audience != 'all') AS deployment_id"),
+        F.expr("max(qty_predicted) FILTER (WHERE audience != 'all') AS qty_segment"),
+    )
+    out = Outputs(spark, output_dir)
+    chosen = paired.withColumn("qty_predicted", F.coalesce("qty_segment", "qty_global"))
+    forecast = out.write("forecast", chosen)
+    served = forecast.where("deployment_id IS NULL AND qty_global IS NOT NULL")
+    counts = served.groupBy("cluster_id").agg(F.count("*").alias("horizon_rows"))
+    out.write_all(globally_served_segments=counts)
+    return forecast

@@ -115,3 +115,16 @@ FORECAST_WITH_CALLABLE = query(
     ),
     "SELECT sku, sale_date, qty AS qty_predicted, actuals AS qty_actuals FROM forecast",
 )
+
+_PEER_QTY = """*, avg(qty) OVER (PARTITION BY deployment_id, item ORDER BY sale_date
+    RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS peer_qty"""
+_PEER_BLEND = f"""list_transform([{PREDICTION}], lambda own: if(cluster_id % 2 = 0,
+    0.8 * own + 0.2 * coalesce(peer_qty, own),
+    greatest(0, 0.6 * own + 0.4 * least(coalesce(peer_qty, own), 2 * own))))[1]"""
+FORECAST_WITH_OPAQUE_MODELS = query(
+    PANEL,
+    REGISTRY,
+    recursion(strict=True, revised=_PEER_QTY, model=_PEER_BLEND),
+    f"""SELECT {FORECAST_COLUMNS}, peer_qty
+    FROM (SELECT {_PEER_QTY} FROM forecast_table) WHERE {IN_HORIZON}""",
+)

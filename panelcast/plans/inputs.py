@@ -4,11 +4,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators.skew import is_crowded
 from panelcast.session import concurrently
 from panelcast.sources.registry import Registry
 from panelcast.sources.sales import read_panel
-from panelcast.sources.tables import PANEL
 from panelcast.spec import Horizon
 
 
@@ -30,8 +28,3 @@ def forecast_inputs(
     """Open the registry and as much of the panel as it takes to forecast ``horizon`` by sku."""
     bounds = {"last_day": horizon.last_day, "details_from": horizon.cutoff}
     return panel_and_registry(spark, data_dir, registry_dir, **bounds, **options)
-
-
-def has_crowded_item(spark: SparkSession, data_dir: str) -> bool:
-    """Whether series by item have to be split over several tasks."""
-    return is_crowded(PANEL.read(spark, data_dir), "item")

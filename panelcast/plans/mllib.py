@@ -3,30 +3,37 @@
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.hooks import forecast_day_by_day
+from panelcast.learning.levels import (
+    MEAN_COLUMNS,
+    LevelEncoder,
+    daily_level_sales,
+    encode_by_past_sales,
+    level_means,
+)
+from panelcast.operators.day_by_day import forecast_day_by_day
 from panelcast.operators.skew import Step, spread
+from panelcast.session import stage
+from panelcast.sources import folders
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.sales import read_panel, read_training_rows
 from panelcast.spec import (
     COVARIATES,
     CUTOFF,
     FEATURES,
-    NUMERIC_INPUTS,
     ONE_WEEK,
     PANEL_KEY,
-    TEXT_INPUTS,
     VALIDATION_START,
     Horizon,
 )
 
 MODEL_FOLDER = "mllib_model"
-# Text is hashed into this many columns, so that no list of its levels has to be gathered.
-HASHED_LEVELS = 64
+# Inside a model's folder: the mean sales by which it knows items, stores and categories.
+_LEVEL_MEANS = "level_means"
 
 
 def train_mllib_model(
@@ -41,8 +48,8 @@ def train_mllib_model(
     """Fit one MLlib model to all segments, save it, and predict the rows from ``validation_start``.
 
     ``regressor`` is any estimator of ``qty`` from the vector ``features``, or a tuner around one;
-    the default is a ridge regression. The predictions come from the model as loaded again from
-    ``mllib_model``.
+    the default is a ridge regression. Each item, store and category enters as its mean sales on
+    earlier days. The predictions come from the model as loaded again from ``mllib_model``.
     """
     rows = read_training_rows(spark, data_dir, cutoff)
     is_earlier = F.col("sale_date") < validation_start
@@ -69,7 +76,7 @@ def forecast_with_mllib_model(
         rows = read_training_rows(spark, data_dir, horizon.cutoff)
         score = _fit_save_and_load(rows, None, out.path(MODEL_FOLDER))
     else:
-        score = PipelineModel.load(model_path).transform
+        score = _load(spark, model_path)
     panel = read_panel(spark, data_dir, last_day=horizon.last_day, details_from=horizon.cutoff)
     routed = panel.withColumn("deployment_id", F.lit(MODEL_FOLDER))
     forecast = forecast_day_by_day(routed, score, horizon)
@@ -83,18 +90,26 @@ def _fit_save_and_load(rows: DataFrame, regressor: Estimator | None, path: str)
         failure = F.raise_error("there were no rows to train a model on").cast("double")
         return lambda table: table.withColumn("prediction", failure)
     # A missing feature falls back on the mean of the last four weeks, and anything else on 0.
-    filled = [
-        *(f"coalesce({name}, 0) AS filled_{name}" for name in COVARIATES),
-        *(f"coalesce({name}, rmean_3_28, 0) AS filled_{name}" for name in FEATURES),
-    ]
-    numbers = [f"filled_{name}" for name in NUMERIC_INPUTS]
+    fills = dict.fromkeys(COVARIATES, "0") | dict.fromkeys(FEATURES + MEAN_COLUMNS, "rmean_3_28, 0")
+    filled = ", ".join(f"coalesce({name}, {fill}) AS filled_{name}" for name, fill in fills.items())
     stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
-        FeatureHasher(inputCols=list(TEXT_INPUTS), outputCol="levels", numFeatures=HASHED_LEVELS),
-        VectorAssembler(inputCols=[*numbers, "levels"], outputCol="features"),
+        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"filled_{name}" for name in fills], outputCol="features"),
         regressor or LinearRegression(labelCol="qty", regParam=0.1, solver="normal"),
     ]
-    *preparation, fitted = Pipeline(stages=stages).fit(spread(rows)).stages
-    best = getattr(fitted, "bestModel", fitted)
-    PipelineModel([*preparation, best]).write().overwrite().save(path)
-    return PipelineModel.load(path).transform
+    daily = stage(daily_level_sales(rows))
+    encoded = spread(stage(encode_by_past_sales(rows, daily)))
+    *preparation, fitted = Pipeline(stages=stages).fit(encoded).stages
+    with folders.replacing(rows.sparkSession, path) as draft:
+        PipelineModel([*preparation, getattr(fitted, "bestModel", fitted)]).save(draft)
+        level_means(daily).write.parquet(f"{draft}/{_LEVEL_MEANS}")
+    return _load(rows.sparkSession, path)
+
+
+def _load(spark: SparkSession, path: str) -> Step:
+    """The scoring function of a saved pipeline, after its level encoding if it has one."""
+    pipeline, means_path = PipelineModel.load(path), f"{path}/{_LEVEL_MEANS}"
+    if not folders.exists(spark, means_path):
+        return pipeline.transform
+    encode = LevelEncoder(spark.read.parquet(means_path))
+    return lambda rows: pipeline.transform(encode(rows))

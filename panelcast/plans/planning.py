@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import week_start
 from panelcast.functions.numbers import mae, rmse
 from panelcast.operators.accuracy import error_ranges
+from panelcast.operators.reconciling import GROUPINGS, group_totals, reconcile, with_weekday_targets
 from panelcast.operators.recursion import forecast_scenarios, forecast_skus, replay_from_cutoffs
 from panelcast.operators.skew import Lookup
 from panelcast.plans.inputs import forecast_inputs
-from panelcast.session import concurrently
+from panelcast.session import cached, concurrently
+from panelcast.sources.outputs import Outputs
 from panelcast.sources.registry import first_per_segment
 from panelcast.sources.sales import read_published
-from panelcast.spec import FLAGS, FORECAST_KEY, FOUR_WEEKS, TEXT_INPUTS, Horizon
+from panelcast.spec import FLAGS, FORECAST_KEY, FOUR_WEEKS, PANEL_KEY, TEXT_INPUTS, Horizon
 
 PAST_CUTOFFS = (FOUR_WEEKS.day(-56), FOUR_WEEKS.day(-28))
 
@@ -133,3 +135,32 @@ def recursive_backtest(
             rmse(F.col("qty_one_pass") - F.col("actuals")).alias("one_pass_rmse"),
         )
     )
+
+
+def reconcile_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    horizon: Horizon = FOUR_WEEKS,
+    history_days: int = 28,
+) -> DataFrame:
+    """Pull sku forecasts toward what their items and stores expect, so that all plan on one set.
+
+    An item or store expects what its skus sold on the same weekday in the last ``history_days``
+    days. Writes ``reconciled_forecast``, and ``group_totals`` before and after reconciling.
+    """
+    panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
+    models = registry.usable().transform(first_per_segment)
+    with cached(panel):
+        rolled = forecast_skus(panel, models, horizon, keep_inputs=GROUPINGS)
+        base = rolled.selectExpr(*PANEL_KEY, *GROUPINGS, "qty_predicted AS qty_base")
+        recent = panel.where(Horizon(horizon.day(-history_days), history_days).covers())
+        targeted = with_weekday_targets(base, recent)
+    reconciled = reconcile(targeted)
+    return Outputs(spark, output_dir).write(
+        "reconciled_forecast",
+        reconciled.select(*base.columns, "qty_reconciled"),
+        group_totals=group_totals(reconciled),
+    )

@@ -13,10 +13,10 @@ from panelcast.operators.features import add_features
 from panelcast.operators.panel import audit_history, with_verdicts
 from panelcast.operators.profiling import definition_skew, population_stability, profile_numbers
 from panelcast.operators.skew import spread
-from panelcast.plans.inputs import has_crowded_item, panel_and_registry
+from panelcast.plans.inputs import panel_and_registry
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.registry import Registry
-from panelcast.sources.sales import read_panel, read_training_rows
+from panelcast.sources.sales import current_items, read_loaded, read_panel, read_training_rows
 from panelcast.sources.tables import PANEL, TRAINING
 from panelcast.spec import (
     CUTOFF,
@@ -117,9 +117,8 @@ def feature_definition_skew(
 
     A model trained on one definition may be scored with another; this shows how much that matters.
     """
-    history = read_panel(spark, data_dir, last_day=cutoff - timedelta(days=1))
-    in_segments = history.where("cluster_id IS NOT NULL")
-    return definition_skew(in_segments, grid, split_items=has_crowded_item(spark, data_dir))
+    history, split = current_items(read_loaded(spark, data_dir).where(F.col("sale_date") < cutoff))
+    return definition_skew(history.where("cluster_id IS NOT NULL"), grid, split_items=split)
 
 
 def registry_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

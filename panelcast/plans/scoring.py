@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.examples import promotion_model
 from panelcast.functions.numbers import with_finite_numbers
-from panelcast.operators.explain import error_without_each_input, strongest_inputs
+from panelcast.operators.explain import error_without_each_input, response_curves, strongest_inputs
 from panelcast.operators.features import add_features, features_on_day
-from panelcast.operators.scoring import BatchModel, score_batches, score_rows
-from panelcast.operators.skew import Lookup, spread
-from panelcast.plans.inputs import forecast_inputs, has_crowded_item, panel_and_registry
+from panelcast.operators.scoring import BatchModel, Models, score_batches, score_rows
+from panelcast.operators.skew import spread
+from panelcast.plans.inputs import forecast_inputs, panel_and_registry
 from panelcast.session import concurrently
 from panelcast.sources.formats import read_files, write_files
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.registry import Registry, first_deployment
-from panelcast.sources.sales import current_segment, read_training_rows
+from panelcast.sources.sales import ItemPanel, current_segment, read_loaded, read_training_rows
 from panelcast.sources.tables import PANEL, TRAINING
 from panelcast.spec import CUTOFF, FEATURES, FORECAST_KEY, STRICT_GRID, Horizon
 
@@ -47,9 +47,8 @@ def score_first_deployment(
     Writes the result as ``scored_rows``.
     """
     segment, model = _first_segment(spark, data_dir, registry_dir)
-    scored = score_rows(add_features(segment), model).select(
-        *PANEL.columns, *FEATURES, "prediction"
-    )
+    scored = score_rows(add_features(segment.rows), model)
+    scored = scored.select(*PANEL.columns, *FEATURES, "prediction")
     return Outputs(spark, output_dir).write("scored_rows", scored)
 
 
@@ -66,11 +65,7 @@ def batch_score_passthrough(
     The files in ``scores.csv`` hold the ``passthrough`` columns and ``qty_prediction``. They are
     read back into the table ``batch_scores``, which so shows exactly what was delivered.
     """
-    (segment, model), split = concurrently(
-        spark,
-        lambda: _first_segment(spark, data_dir, registry_dir),
-        lambda: has_crowded_item(spark, data_dir),
-    )
+    (segment, split), model = _first_segment(spark, data_dir, registry_dir)
     featured = add_features(
         segment, STRICT_GRID, series=["item"], order=["sale_date", "sku"], split=split
     )
@@ -85,11 +80,11 @@ def batch_score_passthrough(
 
 def _first_segment(
     spark: SparkSession, data_dir: str, registry_dir: str | None
-) -> tuple[DataFrame, Lookup]:
+) -> tuple[ItemPanel, Models]:
     """The first usable deployment's rows and model; both are empty if there is none."""
     loaded, registry = concurrently(
         spark,
-        lambda: PANEL.read(spark, data_dir),
+        lambda: read_loaded(spark, data_dir),
         lambda: Registry.read(spark, registry_dir or data_dir),
     )
     model = registry.usable().transform(first_deployment)
@@ -128,3 +123,14 @@ def feature_impact(
     """Measure how much each deployment's error on the training rows grows if an input is lost."""
     models = Registry.read(spark, registry_dir or data_dir).usable()
     return error_without_each_input(spread(read_training_rows(spark, data_dir, cutoff)), models)
+
+
+def feature_effects(
+    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Show how each deployment's mean prediction follows each numeric input through its deciles.
+
+    Beside each point stand the training rows that really lie there, with their sales.
+    """
+    models = Registry.read(spark, registry_dir or data_dir).usable()
+    return response_curves(spread(read_training_rows(spark, data_dir, cutoff)), models)

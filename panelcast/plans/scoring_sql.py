@@ -73,3 +73,33 @@ FEATURE_IMPACT = query(
         FROM (SELECT *, {PREDICTION} AS base FROM training {_WITH_MODELS}))
     GROUP BY deployment_id, lost""",
 )
+
+_OWN_VALUE = f"CASE feature {' '.join(f'WHEN {name!r} THEN {name}' for name in NUMERIC_INPUTS)} END"
+_AT_GRID_VALUE = ", ".join(
+    f"if(feature = {name!r}, grid_value, {name}) AS {name}" for name in NUMERIC_INPUTS
+)
+FEATURE_EFFECTS = query(
+    EXTRACT,
+    REGISTRY,
+    f"""melted AS MATERIALIZED (
+        SELECT *, ({_OWN_VALUE})::DOUBLE AS own_value
+        FROM (SELECT *, unnest({list(NUMERIC_INPUTS)}) AS feature FROM training))""",
+    """ranked AS (
+        SELECT cluster_id, feature, own_value AS grid_value,
+            row_number() OVER (PARTITION BY cluster_id, feature ORDER BY own_value) AS place,
+            count(*) OVER (PARTITION BY cluster_id, feature) AS n
+        FROM melted WHERE own_value IS NOT NULL),
+    grid AS (
+        SELECT *, row_number() OVER rising::INT AS grid_point, lag(grid_value) OVER rising AS below
+        FROM (SELECT DISTINCT cluster_id, feature, grid_value FROM ranked, range(11) AS tenths(j)
+            WHERE place = greatest(1, (j * n + 9) // 10))
+        WINDOW rising AS (PARTITION BY cluster_id, feature ORDER BY grid_value))""",
+    f"""SELECT deployment_id, feature, grid_point, grid_value, avg({PREDICTION}) AS mean_prediction,
+        count(*) FILTER (in_bin) AS bin_rows, avg(qty) FILTER (in_bin) AS bin_qty,
+        avg(base) FILTER (in_bin) AS bin_prediction
+    FROM (SELECT * REPLACE ({_AT_GRID_VALUE}),
+            own_value <= grid_value AND coalesce(own_value > below, true) AS in_bin
+        FROM (SELECT *, {PREDICTION} AS base FROM melted {_WITH_MODELS})
+        JOIN grid USING (cluster_id, feature))
+    GROUP BY deployment_id, feature, grid_point, grid_value""",
+)

@@ -4,6 +4,8 @@ Each one seeds its table from the data folder if ``output_dir`` does not hold it
 stopped at any point and run again without losing or doubling a row.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +25,9 @@ from panelcast.operators.revisions import (
 from panelcast.plans.inputs import forecast_inputs
 from panelcast.session import cached, concurrently, scratch_folder, stage
 from panelcast.sources.feed import invalid_messages, latest_reports, read_messages
+from panelcast.sources.formats import write_files
 from panelcast.sources.outputs import Outputs, single_row
-from panelcast.sources.sales import read_panel
+from panelcast.sources.sales import merged_panel, read_panel
 from panelcast.sources.tables import PUBLISHED
 from panelcast.sources.versioned import VersionedTable
 from panelcast.spec import (
@@ -90,7 +93,7 @@ def continue_forecast(
         else:
             rolled = forecast_skus(panel, registry.usable(), part)
         rows = as_forecast_table(rolled, F.lit(run_number).alias("run_number"))
-        rows.write.mode("overwrite").parquet(folder_of(part))
+        write_files(rows, folder_of(part), "parquet")
         progress.upsert(
             single_row(spark, run_number=run_number, first_day=part.cutoff, last_day=part.last_day)
         )
@@ -156,10 +159,10 @@ def merge_late_actuals(
 
     From the cutoff on a report sets only ``actuals``, so it cannot leak into a forecast. Returns
     the panel with the ``outcome`` for each row. Writes ``invalid_messages`` and ``unknown_skus``
-    too.
+    too. Forecast and feature jobs read the merged panel if they are given ``output_dir`` as data.
     """
     out = Outputs(spark, output_dir)
-    panel = out.versioned("panel", PANEL_KEY)
+    panel = merged_panel(spark, out.folder)
 
     def loaded_panel() -> DataFrame:
         current = read_panel(spark, data_dir).drop("row_id", "loaded_at")
@@ -199,9 +202,11 @@ def refresh_changed_features(
 ) -> DataFrame:
     """After recounts of past sales, upsert just the rows they reach into the stored ``features``.
 
-    Returns those rows. The table then equals one built from the corrected panel in full.
+    Returns those rows, among them the ones that a withdrawn recount had changed. The table then
+    equals one built from the corrected panel in full.
     """
-    features = Outputs(spark, output_dir).versioned("features", PANEL_KEY)
+    out = Outputs(spark, output_dir)
+    features = out.versioned("features", PANEL_KEY)
     reports = latest_reports(read_messages(spark, data_dir))
     with cached(read_panel(spark, data_dir).select(*PANEL_KEY, "qty")) as panel:
         recounts, _ = concurrently(
@@ -209,9 +214,10 @@ def refresh_changed_features(
             lambda: stage(find_recounts(panel, reports, cutoff)),
             lambda: features.seed(lambda: add_features(panel, grid).drop("qty")),
         )
-        recounted = recounted_series(panel, recounts)
-        reached = features_after_changes(recounted, "is_recounted", grid, nearest=min(grid.lags))
-        version = features.upsert(reached.select(*PANEL_KEY, *grid.names))
+        with _applying(recounts, out.versioned("recounts_in_features", PANEL_KEY)) as changes:
+            recounted = recounted_series(panel, changes)
+            reached = features_after_changes(recounted, "is_recounted", grid, min(grid.lags))
+            version = features.upsert(reached.select(*PANEL_KEY, *grid.names))
     return features.written_by(version)
 
 
@@ -225,9 +231,11 @@ def reforecast_changed_series(
 ) -> DataFrame:
     """Forecast again only the skus whose history was recounted, and replace them in ``forecast``.
 
-    Returns the replaced rows, with the prediction that was stored before as ``qty_before``.
+    A sku whose recounts were withdrawn since the last run is forecast again too. Returns the
+    replaced rows, with the forecast from the uncorrected panel as ``qty_before``.
     """
-    stored = Outputs(spark, output_dir).versioned("forecast", ["sku"])
+    out = Outputs(spark, output_dir)
+    stored = out.versioned("forecast", ["sku"])
     panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
     reports = latest_reports(read_messages(spark, data_dir))
 
@@ -239,29 +247,49 @@ def reforecast_changed_series(
         lambda: stage(find_recounts(panel, reports, horizon.cutoff)),
         lambda: stored.seed(lambda: forecast_of(panel)),
     )
-    before = stored.read().selectExpr(*FORECAST_KEY, "qty_predicted AS qty_before")
-    version = stored.upsert(forecast_of(recounted_series(panel, recounts)))
+    with _applying(recounts, out.versioned("recounts_in_forecast", PANEL_KEY)) as changes:
+        uncorrected = stage(panel.join(changes.select("sku"), "sku", "left_semi"))
+        version = stored.upsert(forecast_of(recounted_series(uncorrected, changes)))
+    before = forecast_of(uncorrected).selectExpr(*FORECAST_KEY, "qty_predicted AS qty_before")
     compared = stored.written_by(version).join(before, FORECAST_KEY, "left")
     return compared.select(*FORECAST_KEY, "qty_before", "qty_predicted")
 
 
+@contextmanager
+def _applying(recounts: DataFrame, applied: VersionedTable) -> Iterator[DataFrame]:
+    """The ``recounts``, and with a null qty the earlier ones that a stored table must be rid of.
+
+    ``applied`` lists the days whose recounts may be in that table. It grows before the block writes
+    to the table and shrinks only afterwards, so a stop in between loses no withdrawal.
+    """
+    days, is_first_run = recounts.select(*PANEL_KEY), not applied.exists()
+    applied.upsert(days)
+    if is_first_run:
+        yield recounts
+        return
+    yield applied.read().join(recounts, PANEL_KEY, "left")
+    applied.replace(days)
+
+
 def advance_forecast_origin(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     registry_dir: str | None = None,
+    panel_cutoff: date = CUTOFF,
     previous_cutoff: date = CUTOFF,
     elapsed_days: int = ONE_WEEK.days,
     days: int = FOUR_WEEKS.days,
 ) -> DataFrame:
-    """The weekly rerun: take in the sales reported since the previous cutoff, and forecast anew.
+    """The weekly rerun: take in the reported sales, move the cutoff on, and forecast anew.
 
-    An elapsed day without a report has no qty, whatever was stored for it. The run becomes one
-    partition of ``forecasts_by_cutoff``; running it again replaces that partition alone.
+    The panel's own sales end before ``panel_cutoff``. Every day from then to the new cutoff takes
+    its qty from its report, and has none without one. The run becomes one partition of
+    ``forecasts_by_cutoff``; running it again replaces that partition alone.
     """
-    elapsed = Horizon(previous_cutoff, elapsed_days)
-    horizon = Horizon(elapsed.day(elapsed_days), days)
+    horizon = Horizon(previous_cutoff + timedelta(elapsed_days), days)
+    elapsed = Horizon.spanning(min(panel_cutoff, previous_cutoff), horizon.day(-1))
     panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
     reports = latest_reports(read_messages(spark, data_dir)).where(elapsed.covers())
     known = write_back(panel, reports, PANEL_KEY, elapsed.covers(), source="reported_qty")

@@ -56,11 +56,11 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def stage(table: DataFrame) -> DataFrame:
+def stage(table: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a large table now and cut its lineage. Readers can still prune and push down."""
     spark = table.sparkSession
     path = scratch_folder(spark)
-    table.write.parquet(path)
+    table.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -2,58 +2,86 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.labels import run_label, segment_number, short_id
 from panelcast.model import MODEL_COLUMNS
+from panelcast.operators.scoring import Models
 from panelcast.operators.skew import Lookup
 from panelcast.session import concurrently
 from panelcast.sources import folders
-from panelcast.sources.tables import ARTIFACTS, DEPLOYMENTS, table_path
+from panelcast.sources.tables import ARTIFACTS, DEPLOYMENTS, LEVEL_EFFECTS, table_path
 from panelcast.sources.versioned import VersionedTable
 from panelcast.spec import PROJECT_NAME
 
+# The entry of ``model_fields`` that tells a model for all segments from one that lost its segment.
+GLOBAL_FIELD = "named_struct('field_name', 'serves', 'field_text', 'all_segments')"
+
 
 class Registry:
-    """A ``deployments`` table matched to its ``artifacts``.
+    """A ``deployments`` table matched to its ``artifacts``, and to their level ``effects`` if any.
 
     ``resolved`` has every deployment with its ``segment`` as a number and its ``model``. A
-    deployment is ``usable`` if it has both.
+    deployment is ``usable`` if it has both, and ``is_global`` if its model serves all segments.
     """
 
-    def __init__(self, deployments: DataFrame, artifacts: DataFrame) -> None:
+    def __init__(
+        self, deployments: DataFrame, artifacts: DataFrame, effects: DataFrame | None = None
+    ) -> None:
         self.deployments = deployments
         self.artifacts = artifacts
+        self.effects = effects
         models = artifacts.select("id", F.struct(*MODEL_COLUMNS).alias("model"))
         segment = segment_number(F.coalesce("cluster_id", "segmentation_value"))
-        self.resolved = Lookup.of(
+        resolved = (
             deployments.withColumn("segment", segment)
             .join(models, "id", "left")
-            .withColumn("usable", F.col("segment").isNotNull() & F.col("model").isNotNull())
+            .selectExpr(
+                "*",
+                "model IS NOT NULL AND segment IS NOT NULL AS usable",
+                f"model IS NOT NULL AND array_contains(model_fields, {GLOBAL_FIELD}) <=> true"
+                " AS is_global",
+            )
+        )
+        if effects is None:
+            self.resolved = Models.of(resolved)
+            return
+        deployed = effects.join(deployments.selectExpr("id AS model_id"), "model_id", "left_semi")
+        measured, levels = concurrently(
+            deployments.sparkSession, lambda: Models.of(resolved), lambda: Lookup.of(deployed)
         )
+        self.resolved = measured.with_levels(levels if levels.size else None)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Registry":
         """Read a data folder's registry, or the one that a training job published in its output."""
         store = ModelStore(spark, folder)
         if store.deployments.exists():
-            return cls(store.deployments.read(), store.artifacts())
+            return cls(store.deployments.read(), store.artifacts(), store.effects())
         reads = (lambda: DEPLOYMENTS.read(spark, folder), lambda: ARTIFACTS.read(spark, folder))
         return cls(*concurrently(spark, *reads))
 
-    def usable(self) -> Lookup:
+    def usable(self) -> Models:
         """The usable deployments: ``cluster_id``, ``deployment_id``, ``model_id`` and ``model``."""
-        columns = ("segment AS cluster_id", "deployment_id", "id AS model_id", "model")
-        return self.resolved.transform(lambda table: table.where("usable").selectExpr(*columns))
+        return self._deployed("usable")
+
+    def for_all_segments(self) -> Models:
+        """The global deployment with the lowest id, if there is any, in the same columns."""
+        return self._deployed("is_global").transform(first_deployment)
 
     def unusable(self) -> DataFrame:
-        """The other deployments, with ``no_segment`` or ``no_model`` as the ``reason``."""
+        """The deployments that serve nothing, with ``no_segment`` or ``no_model`` as ``reason``."""
         reason = F.when(F.col("segment").isNull(), "no_segment").otherwise("no_model")
-        unusable = self.resolved.table.where("NOT usable")
+        unusable = self.resolved.table.where("NOT (usable OR is_global)")
         return unusable.select(*DEPLOYMENTS.columns, reason.alias("reason"))
 
+    def _deployed(self, condition: str) -> Models:
+        columns = ("segment AS cluster_id", "deployment_id", "id AS model_id", "model")
+        return self.resolved.transform(lambda table: table.where(condition).selectExpr(*columns))
+
 
 def first_deployment(usable: DataFrame) -> DataFrame:
     """The one deployment with the lowest segment, then the lowest id."""
@@ -108,6 +136,7 @@ class ModelStore:
         self.spark = spark
         self.folder = folder
         self.path = table_path(folder, ARTIFACTS.name)
+        self.effects_path = table_path(folder, LEVEL_EFFECTS.name)
         registry_path = f"{folder.rstrip('/')}/{DEPLOYMENTS.name}"
         self.deployments = VersionedTable(spark, registry_path, ["deployment_id"])
 
@@ -119,7 +148,7 @@ class ModelStore:
         """Like ``registry_or``, but a registry taken from ``source_dir`` is also published here."""
         registry = self.registry_or(source_dir)
         if not self.deployments.exists():
-            self.add_artifacts(registry.artifacts)
+            self.add_artifacts(registry.artifacts, registry.effects)
             self.deployments.replace(registry.deployments)
         return registry
 
@@ -131,37 +160,57 @@ class ModelStore:
         """All saved models."""
         return load_model(self.spark, self.path)
 
-    def add_artifacts(self, artifacts: DataFrame) -> None:
-        """Save those rows of a ``model_artifacts`` table that are not saved yet."""
+    def effects(self) -> DataFrame | None:
+        """The level effects of all saved models, or None if no model ever had any."""
+        if not folders.exists(self.spark, self.effects_path):
+            return None
+        stored = self.spark.read.schema(LEVEL_EFFECTS.schema).parquet(self.effects_path)
+        return stored.select(*LEVEL_EFFECTS.columns)
+
+    def add_artifacts(self, artifacts: DataFrame, effects: DataFrame | None = None) -> None:
+        """Save those rows of a ``model_artifacts`` table, and their effects, that are not saved."""
         artifacts = artifacts.select(*ARTIFACTS.columns)
         if folders.exists(self.spark, self.path):
             artifacts = artifacts.join(self.artifacts(), "id", "left_anti")
-        writer = artifacts.withColumn("model", F.col("id")).write.partitionBy("model")
-        writer.mode("append").parquet(self.path)
-
-    def save(self, models: DataFrame) -> None:
-        """Save fitted models: rows with ``id``, ``project_id``, ``model_type`` and ``model``."""
-        self.add_artifacts(models.select("id", "project_id", "model_type", "model.*"))
+        by_model = artifacts.withColumn("model", F.col("id"))
+        writes = [partial(by_model.write.parquet, self.path, "append", "model")]
+        if effects is not None:
+            if (saved := self.effects()) is not None:
+                effects = effects.join(saved.select("model_id").distinct(), "model_id", "left_anti")
+            writes.append(partial(effects.write.parquet, self.effects_path, "append", "model_id"))
+        concurrently(self.spark, *writes)
+
+    def save(self, models: DataFrame, levels: Lookup | None = None) -> None:
+        """Save fitted models: rows with ``id``, ``project_id``, ``model_type`` and ``model``.
+
+        ``levels`` has their effects under the ``model_id`` that each had while it was fitted.
+        """
+        effects = None
+        if levels is not None:
+            own = levels.table.join(models.select("model_id", "id"), "model_id")
+            effects = own.withColumn("model_id", F.col("id")).select(*LEVEL_EFFECTS.columns)
+        self.add_artifacts(models.select("id", "project_id", "model_type", "model.*"), effects)
 
     def registry_rows(self, models: DataFrame, target: str = "qty") -> DataFrame:
-        """The ``deployments`` rows for models that a training run has identified."""
+        """The ``deployments`` rows for identified models. One without a segment serves them all."""
         attributes = {"model_type": F.col("model_type"), "target_name": F.lit(target)}
         fields = [
             F.struct(F.lit(name).alias("field_name"), text.alias("field_text"))
             for name, text in attributes.items()
         ]
         segment = F.col("cluster_id").cast("string")
+        for_all_segments = F.when(segment.isNull(), F.expr(GLOBAL_FIELD))
         derived = {
             "url": self.url(F.col("id")),
             "cluster_id": segment,
             "segmentation_value": segment,
-            "model_fields": F.array(*fields),
+            "model_fields": F.array_compact(F.array(*fields, for_all_segments)),
         }
         return models.withColumns(derived).select(*DEPLOYMENTS.columns)
 
-    def publish(self, models: DataFrame, target: str = "qty") -> None:
+    def publish(self, models: DataFrame, levels: Lookup | None = None, target: str = "qty") -> None:
         """Save identified models, then replace the registry by one that deploys exactly these."""
-        self.save(models)
+        self.save(models, levels)
         self.deployments.replace(self.registry_rows(models, target))
 
 

@@ -2,32 +2,61 @@
 
 from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import with_finite_numbers
 from panelcast.operators.latest import latest_by_series, latest_values
-from panelcast.operators.skew import Lookup
-from panelcast.sources.tables import PANEL, PUBLISHED, TRAINING
-from panelcast.spec import COVARIATES, CUTOFF, FORECAST_KEY, TEXT_INPUTS
+from panelcast.operators.skew import crowded_values, heavy_values, is_one_split, perhaps_among
+from panelcast.session import stage
+from panelcast.sources import folders
+from panelcast.sources.tables import PANEL, PUBLISHED, TRAINING, table_path
+from panelcast.sources.versioned import VersionedTable
+from panelcast.spec import COVARIATES, CUTOFF, FORECAST_KEY, PANEL_KEY, TEXT_INPUTS
 
 HAS_PANEL_KEY = "sku IS NOT NULL AND sale_date IS NOT NULL"
 _DETAILS = (*TEXT_INPUTS, *COVARIATES, "actuals")
 
 
-def current_panel(loaded: DataFrame, detailed: Column | None = None) -> DataFrame:
+class ItemPanel(NamedTuple):
+    """Current ``rows``, and whether their series by item have to be split over several tasks."""
+
+    rows: DataFrame
+    has_crowded_item: bool
+
+
+def merged_panel(spark: SparkSession, folder: str) -> VersionedTable:
+    """The panel that jobs keep in their output folder and merge sales reports into."""
+    return VersionedTable(spark, f"{folder.rstrip('/')}/panel", PANEL_KEY)
+
+
+def read_loaded(
+    spark: SparkSession, data_dir: str, column_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The folder's panel as it was loaded or, if it has none, its ``merged_panel``."""
+    merged = merged_panel(spark, data_dir)
+    if folders.exists(spark, table_path(data_dir, PANEL.name)) or not merged.exists():
+        return PANEL.read(spark, data_dir, column_names)
+    unknown_time = F.lit(None).cast(PANEL.columns["loaded_at"])
+    return merged.read("row_id").withColumn("loaded_at", unknown_time).select(*PANEL.columns)
+
+
+def current_panel(
+    loaded: DataFrame, detailed: Column | None = None, crowded_skus: list | None = None
+) -> DataFrame:
     """The latest row of each sku and day, partitioned by sku, with null for missing numbers.
 
     Most rows only serve as history, for which segment and qty are enough. If just the ``detailed``
     rows need their model inputs and actuals, the others leave theirs behind before the shuffle,
-    which makes them less than half as large.
+    which makes them less than half as large. ``crowded_skus`` spares the probe for them.
     """
     keyed = with_finite_numbers(loaded.where(HAS_PANEL_KEY))
     if detailed is None:
-        return latest_by_series(keyed, "sku", "sale_date", "row_id")
+        return latest_by_series(keyed, *PANEL_KEY, "row_id", crowded_skus)
     slim = keyed.withColumn("details", F.when(detailed, F.struct(*_DETAILS))).drop(*_DETAILS)
-    latest = latest_by_series(slim, "sku", "sale_date", "row_id")
+    latest = latest_by_series(slim, *PANEL_KEY, "row_id", crowded_skus)
     return latest.selectExpr(
         *(f"details.{name}" if name in _DETAILS else name for name in keyed.columns)
     )
@@ -47,7 +76,7 @@ def read_panel(
     Rows before ``details_from`` have null model inputs and actuals.
     """
     day = F.col("sale_date")
-    loaded = PANEL.read(spark, data_dir, column_names)
+    loaded = read_loaded(spark, data_dir, column_names)
     if first_day is not None:
         loaded = loaded.where(day >= first_day)
     if last_day is not None:
@@ -55,17 +84,27 @@ def read_panel(
     return current_panel(loaded, None if details_from is None else day >= details_from)
 
 
-def current_segment(loaded: DataFrame, segment: int | None) -> DataFrame:
-    """The current panel's rows in one segment.
+def current_items(loaded: DataFrame, column: str = "item") -> ItemPanel:
+    """The current panel for work by item, or by another ``column``, after a single probe."""
+    crowded = crowded_values(loaded, ["sku", column])
+    return ItemPanel(current_panel(loaded, None, crowded["sku"]), bool(crowded[column]))
+
+
+def current_segment(loaded: DataFrame, segment: int | None) -> ItemPanel:
+    """The current panel's rows in one segment, after a single narrow pass.
 
     A row in another segment may supersede one of them, so the filter cannot simply go first. But
-    skus that were never in the segment can, as long as the list of those that were is small.
+    skus that were never in the segment can be dropped where they are read.
     """
     in_segment = F.col("cluster_id") == segment
-    members = Lookup.of(loaded.where(in_segment).select("sku").distinct())
-    if members.is_small:
-        loaded = members.attach(loaded, ["sku"], "left_semi")
-    return current_panel(loaded, detailed=in_segment).where(in_segment)
+    members, crowded = loaded.where(in_segment), {"sku": [], "item": []}
+    if not is_one_split(loaded):
+        census = stage(loaded.groupBy("sku", "item", in_segment.alias("is_member")).count())
+        members = census.where("is_member")
+        crowded = heavy_values(census, ["sku", "item"], F.col("count"))
+    candidates = perhaps_among(loaded, members, "sku")
+    rows = current_panel(candidates, in_segment, crowded["sku"]).where(in_segment)
+    return ItemPanel(rows, bool(crowded["item"]))
 
 
 def training_rows(extract: DataFrame, cutoff: date = CUTOFF) -> DataFrame:

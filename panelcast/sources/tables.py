@@ -128,6 +128,7 @@ TRAINING = Table(
         **dict.fromkeys(FLAGS, "int"),
         **dict.fromkeys(FEATURES, "double"),
     },
+    optional=("row_id",),
 )
 TRAINING_COLUMNS = tuple(column for column in TRAINING.columns if column != "row_id")
 
@@ -152,6 +153,13 @@ ARTIFACTS = Table(
     {"id": "string", "project_id": "string", "model_type": "string", **MODEL_COLUMNS},
 )
 
+# What each item, store or category adds to a trained model's prediction. There are too many of them
+# to be kept in the model's own row.
+LEVEL_EFFECTS = Table(
+    "level_effects",
+    {"model_id": "string", "feature": "string", "category": "string", "weight": "double"},
+)
+
 SETTINGS = Table(
     "project_params", {"row_id": "bigint", "param_key": "string", "param_value": "string"}
 )

@@ -4,6 +4,6 @@ A job takes in whatever is new in the data folder, commits, and returns the tabl
 the same ``output_dir``, on a schedule or after a failure, and it goes on where it stopped.
 
 No row may be dropped for being late, so no watermark could ever bound a state store. What a job
-must remember is therefore kept in versioned tables, of which a micro-batch rewrites only the keys
-that it touches. The batch's id is the version it writes, which makes a replay harmless.
+must remember is therefore kept in tables cut into parts. A micro-batch reads only the parts
+and writes only the keys that it touches, and commits under its id, which makes a replay harmless.
 """

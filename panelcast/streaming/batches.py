@@ -1,13 +1,12 @@
-"""Running a stream up to its present end, and the table operations that micro-batches share."""
+"""Running a stream up to its present end, into the tables of an output folder."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.tables import table_path
-from panelcast.sources.versioned import VersionedTable
+from panelcast.streaming.tables import LiveTable
 
 
 def process_available(
@@ -26,13 +25,6 @@ def append_available(stream: DataFrame, out: Outputs, name: str) -> DataFrame:
     return out.spark.read.schema(stream.schema).parquet(path)
 
 
-def with_stored(
-    arrivals: DataFrame, table: VersionedTable, batch_id: int, sharing: Sequence[str]
-) -> DataFrame:
-    """The ``arrivals``, marked ``is_new``, and the earlier rows that share a key with them."""
-    rows = arrivals.withColumn("is_new", F.lit(True))
-    stored = table.read_before(batch_id)
-    if stored is None:
-        return rows
-    touched = stored.join(arrivals.select(*sharing).distinct(), list(sharing), "left_semi")
-    return rows.union(touched.select(*arrivals.columns, F.lit(False)))
+def live_table(out: Outputs, name: str, key: Sequence[str] = ()) -> LiveTable:
+    """The table ``name`` that a stream keeps in its output folder."""
+    return LiveTable(out.spark, out.path(name), key)

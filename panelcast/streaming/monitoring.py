@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import mae, rmse
 from panelcast.operators.latest import latest_values
-from panelcast.operators.skew import Lookup, spread
+from panelcast.operators.skew import spread
 from panelcast.session import cached, concurrently
 from panelcast.sources.feed import invalid_messages, latest_reports, parse_messages
 from panelcast.sources.outputs import Outputs
@@ -13,7 +13,8 @@ from panelcast.sources.replies import is_valid_line, parse_replies
 from panelcast.sources.sales import read_published
 from panelcast.sources.tables import FEED, REPLIES
 from panelcast.spec import PANEL_KEY
-from panelcast.streaming.batches import process_available, with_stored
+from panelcast.streaming.batches import live_table, process_available
+from panelcast.streaming.tables import Batch, by_day, by_hour, by_week
 
 
 def stream_forecast_accuracy(
@@ -25,30 +26,33 @@ def stream_forecast_accuracy(
 ) -> DataFrame:
     """Keep each published run's error per day in ``daily_accuracy`` as sales are reported.
 
-    A correction replaces the earlier report in ``latest_reports``, and a batch measures anew just
-    the days that it reports on. Messages that hold no report go to ``invalid_messages``.
+    A correction replaces the earlier report in ``latest_reports``, and a batch reads and measures
+    just the days that it reports on. Messages that hold no report go to ``invalid_messages``.
     """
     out = Outputs(spark, output_dir)
     run_and_day = ["deployment_id", "cutoff_date", "sale_date"]
-    accuracy = out.versioned("daily_accuracy", run_and_day)
-    reports = out.versioned("latest_reports", PANEL_KEY)
-    quarantine = out.versioned("invalid_messages", ["message_id"])
+    accuracy = live_table(out, "daily_accuracy", run_and_day)
+    reports = live_table(out, "latest_reports", PANEL_KEY)
+    quarantine = live_table(out, "invalid_messages", ["message_id"])
     forecasts = read_published(spark, data_dir).where("qty_predicted IS NOT NULL")
     error = F.col("qty_predicted") - F.col("reported_qty")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_messages(spread(batch))) as messages:
-            rivals = with_stored(latest_reports(messages), reports, batch_id, PANEL_KEY)
+    def process(rows: DataFrame, number: int) -> None:
+        with cached(parse_messages(spread(rows))) as messages:
+            dated = messages.where("is_valid").select("sale_date", F.expr(f"string({by_day()})"))
+            # At most one row per calendar day.
+            days = dict(dated.distinct().collect())
+            batch = Batch(number, by_day(), frozenset(days.values()))
+            rivals = reports.with_stored(latest_reports(messages), batch, PANEL_KEY)
             latest = latest_values(rivals.drop("is_new"), PANEL_KEY, ["message_id"])
-            days, *_ = concurrently(
+            bad = invalid_messages(messages)
+            concurrently(
                 spark,
-                lambda: Lookup.of(messages.select("sale_date").distinct()),
-                lambda: reports.upsert(latest, batch_id),
-                lambda: quarantine.upsert(invalid_messages(messages), batch_id),
+                lambda: reports.upsert(latest, batch),
+                lambda: quarantine.upsert(bad, Batch.of(bad, number, by_week("received_at"))),
             )
-        predicted, reported = (
-            days.attach(table, ["sale_date"], "left_semi") for table in (forecasts, reports.read())
-        )
+        is_reported = F.col("sale_date").isin(list(days))
+        predicted, reported = forecasts.where(is_reported), reports.after(batch).where(is_reported)
         measured = (
             predicted.join(reported, PANEL_KEY)
             .groupBy(*run_and_day)
@@ -58,7 +62,7 @@ def stream_forecast_accuracy(
                 rmse(error).alias("rmse"),
             )
         )
-        accuracy.upsert(measured, batch_id)
+        accuracy.upsert(measured, batch)
 
     process_available(FEED.read_stream(spark, data_dir, files_per_batch), out, "accuracy", process)
     return accuracy.read()
@@ -75,11 +79,12 @@ def stream_scoring_health(
     """Count the scorer's replies, failures and missing scores by window in ``scoring_health``.
 
     The log ``seen_replies`` makes each reply count once, and a late one still reaches its window.
+    A repeated reply keeps its time, so a batch reads only the hours of its own replies.
     """
     out = Outputs(spark, output_dir)
     window_key = ["deployment_id", "window_start"]
-    health = out.versioned("scoring_health", window_key)
-    seen = out.versioned("seen_replies")
+    health = live_table(out, "scoring_health", window_key)
+    seen = live_table(out, "seen_replies")
     is_reply = F.col("line_number") == 0
     conditions = {
         "replies": is_reply,
@@ -87,28 +92,26 @@ def stream_scoring_health(
         "valid_lines": is_valid_line(),
         "null_scores": is_valid_line() & F.col("qty").isNull(),
     }
+    window_start = F.window("received_at", f"{window_minutes} minutes").start
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
-        if (earlier := seen.read_before(batch_id)) is not None:
+    def process(rows: DataFrame, number: int) -> None:
+        ids = rows.select("response_id", window_start.alias("window_start")).distinct()
+        batch, fresh = Batch.of(ids, number, by_hour("window_start")), rows.distinct()
+        if (earlier := seen.before(batch)) is not None:
             repeats = earlier.join(fresh.select("response_id"), "response_id", "left_semi")
             fresh = fresh.join(repeats, "response_id", "left_anti")
         counts = (
             parse_replies(fresh)
-            .withColumn("window_start", F.window("received_at", f"{window_minutes} minutes").start)
+            .withColumn("window_start", window_start)
             .groupBy(*window_key)
             .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
         )
         totals = (
-            with_stored(counts, health, batch_id, window_key)
+            health.with_stored(counts, batch, window_key)
             .groupBy(*window_key)
             .agg(*(F.sum(name).alias(name) for name in conditions))
         )
-        concurrently(
-            spark,
-            lambda: health.upsert(totals, batch_id),
-            lambda: seen.upsert(batch.select("response_id").distinct(), batch_id),
-        )
+        concurrently(spark, lambda: health.upsert(totals, batch), lambda: seen.upsert(ids, batch))
 
     process_available(REPLIES.read_stream(spark, data_dir, files_per_batch), out, "health", process)
     return health.read()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.features import features_after_changes
+from panelcast.operators.latest import thin_out_crowded
 from panelcast.operators.recursion import forecast_next_rows
 from panelcast.session import concurrently
 from panelcast.sources.outputs import Outputs
@@ -11,7 +12,8 @@ from panelcast.sources.registry import Registry
 from panelcast.sources.sales import HAS_PANEL_KEY, current_panel
 from panelcast.sources.tables import PANEL
 from panelcast.spec import FORECAST_KEY, PANEL_KEY, PARTIAL_GRID, FeatureGrid
-from panelcast.streaming.batches import process_available, with_stored
+from panelcast.streaming.batches import live_table, process_available
+from panelcast.streaming.tables import SKU_BUCKETS, Batch, LiveTable, by_sku, by_week
 
 
 def stream_panel_upsert(
@@ -25,29 +27,32 @@ def stream_panel_upsert(
 
     ``version_count`` says how many distinct rows a sku and day has had. It is kept in the narrow
     table ``restated_days``, counted from the log ``seen_rows``. Rows without a sku or date go to
-    ``keyless_rows``.
+    ``keyless_rows``. The tables are cut by week, and a batch reads only the weeks of its rows.
     """
     out = Outputs(spark, output_dir)
-    panel = out.versioned("current_panel", PANEL_KEY)
-    restated = out.versioned("restated_days", PANEL_KEY)
-    seen = out.versioned("seen_rows")
-    keyless = out.versioned("keyless_rows", ["row_id"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.where(HAS_PANEL_KEY)
-        latest = current_panel(with_stored(arrivals, panel, batch_id, PANEL_KEY))
+    panel = live_table(out, "current_panel", PANEL_KEY)
+    restated = live_table(out, "restated_days", PANEL_KEY)
+    seen = live_table(out, "seen_rows")
+    keyless = live_table(out, "keyless_rows", ["row_id"])
+
+    def process(rows: DataFrame, number: int) -> None:
+        arrivals, rejects = rows.where(HAS_PANEL_KEY), rows.where(f"NOT ({HAS_PANEL_KEY})")
+        batch = Batch.of(arrivals, number, by_week())
+        latest = _merged(arrivals, panel, batch, PANEL_KEY)
         ids = arrivals.select(*PANEL_KEY, "row_id")
         counts = (
-            with_stored(ids, seen, batch_id, PANEL_KEY)
+            seen.with_stored(ids, batch, PANEL_KEY)
             .groupBy(*PANEL_KEY)
             .agg(F.count_distinct("row_id").alias("version_count"))
         )
         concurrently(
             spark,
-            lambda: panel.upsert(latest.where("is_new").drop("is_new"), batch_id),
-            lambda: restated.upsert(counts.where("version_count > 1"), batch_id),
-            lambda: seen.upsert(ids, batch_id),
-            lambda: keyless.upsert(batch.where(f"NOT ({HAS_PANEL_KEY})").distinct(), batch_id),
+            lambda: panel.upsert(latest.where("is_new").drop("is_new"), batch),
+            lambda: restated.upsert(counts.where("version_count > 1"), batch),
+            lambda: seen.upsert(ids, batch),
+            lambda: keyless.upsert(
+                rejects.distinct(), Batch.of(rejects, number, by_week("loaded_at"))
+            ),
         )
 
     process_available(PANEL.read_stream(spark, data_dir, files_per_batch), out, "panel", process)
@@ -62,19 +67,22 @@ def stream_feature_grid(
     *,
     files_per_batch: int | None = None,
     grid: FeatureGrid = PARTIAL_GRID,
+    buckets: int = SKU_BUCKETS,
 ) -> DataFrame:
     """Keep every row's features current in ``live_features``.
 
     A batch rewrites the rows that it brings, and those after them that are near enough to read one.
+    Of the table's ``buckets`` of skus, it reads only those that its own skus fall in.
     """
     out = Outputs(spark, output_dir)
-    features = out.versioned("live_features", PANEL_KEY)
+    features = live_table(out, "live_features", PANEL_KEY)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.select("row_id", *PANEL_KEY, "qty")
-        series = current_panel(with_stored(arrivals, features, batch_id, ["sku"]))
+    def process(rows: DataFrame, number: int) -> None:
+        arrivals = rows.where(HAS_PANEL_KEY).select("row_id", *PANEL_KEY, "qty")
+        batch = Batch.of(arrivals, number, by_sku(buckets))
+        series = _merged(arrivals, features, batch, ["sku"])
         revised = features_after_changes(series, "is_new", grid, nearest=0)
-        features.upsert(revised.select(*arrivals.columns, *grid.names), batch_id)
+        features.upsert(revised.select(*arrivals.columns, *grid.names), batch)
 
     process_available(PANEL.read_stream(spark, data_dir, files_per_batch), out, "features", process)
     return features.read().drop("row_id")
@@ -88,30 +96,41 @@ def stream_forecast_refresh(
     registry_dir: str | None = None,
     files_per_batch: int | None = None,
     steps: int = 7,
+    buckets: int = SKU_BUCKETS,
 ) -> DataFrame:
     """Keep ``live_forecast`` current: up to ``steps`` rows after each series' last known sales.
 
     A batch replaces the whole forecast of each sku it touches, from the rows in
-    ``forecast_inputs``.
+    ``forecast_inputs``. Of the tables' ``buckets`` of skus, it reads only those of its own skus.
     """
     out = Outputs(spark, output_dir)
-    panel = out.versioned("forecast_inputs", PANEL_KEY)
-    forecasts = out.versioned("live_forecast", ["sku"])
+    panel = live_table(out, "forecast_inputs", PANEL_KEY)
+    forecasts = live_table(out, "live_forecast", ["sku"])
     models = Registry.read(spark, registry_dir or data_dir).usable()
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.where(HAS_PANEL_KEY).drop("loaded_at")
-        series = current_panel(with_stored(arrivals, panel, batch_id, ["sku"]))
+    def process(rows: DataFrame, number: int) -> None:
+        arrivals = rows.where(HAS_PANEL_KEY).drop("loaded_at")
+        batch = Batch.of(arrivals, number, by_sku(buckets))
+        series = _merged(arrivals, panel, batch, ["sku"])
         forecast = forecast_next_rows(series, models, steps)
         concurrently(
             spark,
-            lambda: panel.upsert(series.where("is_new").drop("is_new"), batch_id),
+            lambda: panel.upsert(series.where("is_new").drop("is_new"), batch),
             lambda: forecasts.upsert(
                 forecast.select(*FORECAST_KEY, "origin_date", "qty_predicted"),
-                batch_id,
+                batch,
                 retract=arrivals.select("sku").distinct(),
             ),
         )
 
     process_available(PANEL.read_stream(spark, data_dir, files_per_batch), out, "forecast", process)
     return forecasts.read()
+
+
+def _merged(arrivals: DataFrame, table: LiveTable, batch: Batch, sharing: list[str]) -> DataFrame:
+    """The current rows among the arrivals and the stored rows that share a key with them.
+
+    A stored sku has one row per day, so only the arrivals need a probe for crowded ones.
+    """
+    bounded = thin_out_crowded(arrivals, *PANEL_KEY, "row_id")
+    return current_panel(table.with_stored(bounded, batch, sharing), crowded_skus=[])

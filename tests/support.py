@@ -1,8 +1,11 @@
 """Helpers for writing test tables and comparing results."""
 
+import json
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime, time
 from functools import cache
 from pathlib import Path
 
@@ -14,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources import tables
+from panelcast.spec import FOUR_WEEKS
 
 TABLES = (
     tables.PANEL,
@@ -124,6 +128,41 @@ def rmse(predicted, actual) -> float:
     return float(np.sqrt(np.mean(np.square(predicted - actual))))
 
 
+def registry_of(**models: dict) -> dict[str, list[dict]]:
+    """Registry tables with a deployment per keyword.
+
+    A model has a ``segment`` (0 by default), an ``intercept``, and a weight for each input that it
+    reads. A missing input counts as 0.
+    """
+    deployments, artifacts = [], []
+    for name, model in models.items():
+        weights = dict(model)
+        segment, intercept = weights.pop("segment", 0), weights.pop("intercept", 0.0)
+        terms = [{"feature": each, "weight": weights[each], "fill": 0.0} for each in weights]
+        deployments.append({"deployment_id": name, "id": name, "cluster_id": str(segment)})
+        artifacts.append(dict(id=name, intercept=intercept, terms=terms, effects=[], trees=[]))
+    return {tables.DEPLOYMENTS.name: deployments, tables.ARTIFACTS.name: artifacts}
+
+
+def series(sku: str, first_step: int, sales: list, **constants: object) -> list[dict]:
+    """Panel rows of consecutive days, from ``first_step`` days after the cutoff, in segment 0."""
+    return [
+        {"sku": sku, "cluster_id": 0, "sale_date": FOUR_WEEKS.day(step), "qty": qty} | constants
+        for step, qty in enumerate(sales, first_step)
+    ]
+
+
+def numbered(*rows: dict) -> list[dict]:
+    return [row | {"row_id": number} for number, row in enumerate(rows)]
+
+
+def report(message_id: int, sku: str, step: int, qty: float, received_step: int = 0) -> dict:
+    """A message of the sales feed about the day ``step`` days after the cutoff."""
+    payload = json.dumps({"SKU": sku, "Date": str(FOUR_WEEKS.day(step)), "Qty": qty})
+    received_at = datetime.combine(FOUR_WEEKS.day(received_step), time())
+    return {"message_id": message_id, "received_at": received_at, "payload": payload}
+
+
 def job_name(value: object) -> str:
     """Names a parametrized test after its job."""
     return getattr(value, "__name__", "")
@@ -145,6 +184,31 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files, by an event log kept in ``folder``."""
+    jvm, context, name = spark._jvm, spark._jsc.sc(), uuid.uuid4().hex
+    options = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name,
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        options.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / name).read_text().splitlines())
+    metrics = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(each["Input Metrics"]["Records Read"] for each in metrics)
+
+
 @contextmanager
 def started_together(request, run: Callable) -> Iterator[dict[str, Future]]:
     """For a module's fixture: start ``run(**parameters)`` for each selected test that uses it.

@@ -2,17 +2,21 @@
 
 import pytest
 
-from panelcast.cli import JOBS
+from panelcast.cli import STANDALONE_JOBS
 from tests.support import started_together, write_tables
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
-    with started_together(request, lambda name: JOBS[name](spark, empty_dir).collect()) as running:
+
+    def run(name):
+        return STANDALONE_JOBS[name](spark, empty_dir).collect()
+
+    with started_together(request, run) as running:
         yield running
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - {"continue_forecast"}))
+@pytest.mark.parametrize("name", sorted(STANDALONE_JOBS))
 def test_empty_tables_give_an_empty_result(request, results, name):
     assert results[request.node.nodeid].result() == [], name

@@ -98,7 +98,7 @@ def test_series_function_must_keep_the_length(spark, small_dir):
 
 def test_modelling_table_is_stored_with_the_training_columns(spark, small_dir, out_dir):
     result = features.build_modelling_table(spark, small_dir, out_dir)
-    table = stored(out_dir, "training_table")
+    table = stored(out_dir, "modelling_data")
     assert tuple(table.columns) == TRAINING_COLUMNS
     assert len(table) == result.count()
 

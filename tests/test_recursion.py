@@ -12,14 +12,24 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelcast.examples import LATEST_AND_LIFETIME
-from panelcast.operators.hooks import SeriesHook, TableHook
+from panelcast.operators.day_by_day import TableHook
+from panelcast.operators.hooks import SeriesHook
+from panelcast.operators.opaque import TableModel
 from panelcast.operators.recursion import as_forecast_table, forecast_skus
 from panelcast.plans import forecasting, planning
 from panelcast.sources.registry import Registry
 from panelcast.sources.sales import read_panel
 from panelcast.sources.tables import PANEL, table_path
 from panelcast.spec import FOUR_WEEKS, NUMERIC_INPUTS, ONE_WEEK, TEXT_INPUTS, FeatureGrid, Horizon
-from tests.support import assert_same_rows, frame, stored, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    numbered,
+    registry_of,
+    series,
+    stored,
+    write_tables,
+)
 
 WORKED_FORECAST = [3.5, 4.5, 5.5, 25 / 6, 55 / 12, 5, 40 / 9]
 
@@ -209,3 +219,71 @@ def test_task_that_fails_halfway_is_simply_run_again(spark, tmp_path):
     )
     predictions = frame(forecast).sort_values("sale_date")["qty_predicted"]
     assert list(predictions) == pytest.approx(WORKED_FORECAST)
+
+
+def test_failed_rerun_leaves_the_earlier_forecast(spark, tmp_path, out_dir):
+    data_dir = worked_example(tmp_path / "data")
+    earlier = frame(forecasting.forecast_28_days_strict(spark, data_dir, out_dir))
+    # A model that is damaged on purpose: it has no intercept.
+    damaged = write_tables(tmp_path / "damaged", registry_of(d={"intercept": None}))
+    with pytest.raises(Exception, match="KeyError: 'intercept'"):
+        forecasting.forecast_28_days_strict(spark, data_dir, out_dir, registry_dir=damaged)
+    assert stored(out_dir, "forecast").equals(earlier)
+
+
+def two_segments(folder: Path) -> str:
+    """Skus a and b share an item in segment 0, whose model says 10; segment 1's model says 2."""
+    panel = numbered(
+        *series("a", -1, [2.0, 99.0, None], item="x"),
+        *series("b", -1, [8.0, None, None], item="x"),
+        *series("c", -1, [9.0, None, None], item="x", cluster_id=1),
+    )
+    registry = registry_of(even={"intercept": 10.0}, odd={"segment": 1, "intercept": 2.0})
+    return write_tables(folder, {PANEL.name: panel} | registry)
+
+
+def test_each_segment_has_its_own_black_box_which_reads_the_added_column(spark, tmp_path):
+    forecast = frame(forecasting.forecast_with_opaque_models(spark, two_segments(tmp_path)))
+    forecast = forecast.sort_values(["sku", "sale_date"])
+    assert list(forecast["peer_qty"]) == pytest.approx([5, 9, 5, 9, 9, 2.8])
+    assert list(forecast["qty_predicted"]) == pytest.approx([9, 9.8, 9, 9.8, 2.8, 2.32])
+
+
+def test_black_boxes_see_all_inputs_and_no_answers(spark, tmp_path):
+    def check(columns):
+        assert {*NUMERIC_INPUTS, *TEXT_INPUTS, "days_left"} <= set(columns)
+        assert not {"qty", "actuals"} & set(columns)
+
+    def batch_model(rows):
+        check(rows.columns)
+        return rows["days_left"]
+
+    def table_model(rows):
+        check(rows.columns)
+        return rows.withColumn("prediction", -F.col("days_left"))
+
+    def count_days_left(table):
+        newest_first = Window.partitionBy("sku").orderBy(F.desc("sale_date"))
+        return table.withColumn("days_left", F.row_number().over(newest_first))
+
+    forecast = forecasting.forecast_with_opaque_models(
+        spark,
+        two_segments(tmp_path),
+        loader=lambda row: TableModel(table_model) if row.segment else batch_model,
+        hook=count_days_left,
+    )
+    predictions = frame(forecast.orderBy("sku", "sale_date"))["qty_predicted"]
+    assert list(predictions) == [2, 1, 2, 1, -2, -1]
+
+
+@pytest.mark.parametrize(
+    ("model", "message"),
+    [
+        (lambda rows: [0.0] * 9, "predictions of shape"),
+        (TableModel(lambda rows: rows.limit(1).withColumn("prediction", F.lit(0))), "exactly one"),
+    ],
+)
+def test_black_box_with_the_wrong_number_of_predictions_fails(spark, tmp_path, model, message):
+    data_dir = two_segments(tmp_path)
+    with pytest.raises(Exception, match=message):
+        forecasting.forecast_with_opaque_models(spark, data_dir, loader=lambda _row: model)

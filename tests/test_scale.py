@@ -1,6 +1,7 @@
 """What makes the jobs scale: the shape of their plans, and the paths that only huge keys take."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -8,12 +9,18 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import skew
 from panelcast.operators.ordering import split_into_chunks, with_total_before
-from panelcast.operators.skew import Lookup, is_crowded
+from panelcast.operators.recursion import pack_skus, route
+from panelcast.operators.skew import Lookup, crowded_values, join_evenly, perhaps_among
 from panelcast.plans import exchange, features, forecasting, planning, quality, scoring, updates
 from panelcast.plans.features_sql import FEATURE_GRID
 from panelcast.plans.forecasting_sql import FORECAST_HISTORY_WINDOW
+from panelcast.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
+from panelcast.sources.outputs import Outputs
+from panelcast.sources.registry import Registry
+from panelcast.sources.sales import read_panel
 from panelcast.sources.tables import PANEL
-from tests.support import assert_matches_sql, assert_same_rows, frame, job_name
+from panelcast.spec import FOUR_WEEKS, PARTIAL_GRID, Horizon
+from tests.support import assert_matches_sql, assert_same_rows, frame, job_name, rows_read, settings
 from tests.test_specifications import SPECIFIED_JOBS
 
 
@@ -42,6 +49,7 @@ def plan_of(capsys):
         quality.feature_drift,
         quality.load_panel,
         scoring.batch_score_passthrough,
+        scoring.feature_effects,
         scoring.feature_impact,
         scoring.score_all_segments,
         updates.merge_late_actuals,
@@ -64,7 +72,7 @@ def test_crowded_sku_is_thinned_out_before_the_shuffle(
 
 
 def test_ordinary_keys_are_not_crowded(spark, awkward_dir):
-    assert not is_crowded(PANEL.read(spark, awkward_dir), "item")
+    assert crowded_values(PANEL.read(spark, awkward_dir), ["item"]) == {"item": []}
 
 
 @pytest.mark.parametrize(
@@ -134,3 +142,69 @@ def test_running_totals_match_a_plain_window_on_a_dominant_group(spark):
         F.sum("size").over(team).alias("group_total"),
     )
     assert_same_rows(with_total_before(rows, ["team"], ["id"], "size"), expected)
+
+
+@pytest.mark.parametrize("dominant", ["0", "NULL"])
+def test_only_the_dominant_key_is_salted(spark, dominant):
+    rows = spark.range(0, 60_000, 1, 40).selectExpr(f"IF(id % 3 = 0, {dominant}, id) AS key")
+    table = spark.range(60_000).selectExpr(f"IF(id = 0, {dominant}, id) AS key", "id AS value")
+    limits = {
+        GROUP_ROWS_SETTING: "1000",
+        "spark.sql.shuffle.partitions": "400",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, limits):
+        joined = join_evenly(rows, table, ["key"], nulls_match=True)
+        placed = joined.select("value", F.spark_partition_id().alias("task"))
+        tasks = frame(placed)["task"].value_counts()
+
+    def shuffled_rows(node) -> int:
+        is_shuffle = node.nodeName() == "Exchange"
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        children = node.children()
+        return own + sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+
+    assert tasks.sum() == 60_000 and tasks.max() <= 2500
+    copies = shuffled_rows(placed._jdf.queryExecution().executedPlan()) - 120_000
+    assert 10 <= copies <= 30
+
+
+@pytest.mark.parametrize("bitmap_bytes", ["0", "100000"])
+def test_bitmap_of_any_size_lets_every_member_through(spark, bitmap_bytes):
+    with settings(spark, {BROADCAST_BYTES_SETTING: bitmap_bytes}):
+        passed = set(frame(perhaps_among(spark.range(10_000), spark.range(500), "id"))["id"])
+    assert passed >= set(range(500))
+    assert bitmap_bytes == "0" or len(passed) < 600
+
+
+def test_series_carry_the_id_of_their_model_but_not_the_model(spark, small_dir):
+    series = pack_skus(read_panel(spark, small_dir), FOUR_WEEKS, PARTIAL_GRID)
+    routed = route(series, Registry.read(spark, small_dir).usable())
+    assert set(routed.columns) - set(series.columns) == {"deployment_id", "model_id"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        forecasting.forecast_7_days_by_item,
+        forecasting.segmented_forecast,
+        scoring.batch_score_passthrough,
+        scoring.score_first_deployment,
+    ],
+    ids=job_name,
+)
+def test_panel_of_several_files_takes_one_pass_besides_the_scan(spark, medium_dir, tmp_path, job):
+    panel = PANEL.read(spark, medium_dir).repartition(4)
+    size = Outputs(spark, str(tmp_path)).write(PANEL.name, panel).count()
+    read = rows_read(spark, tmp_path, lambda: job(spark, str(tmp_path), registry_dir=medium_dir))
+    assert size <= read < 2.5 * size
+
+
+def test_day_loop_reads_in_proportion_to_the_horizon(spark, small_dir, tmp_path):
+    def cost(days: int) -> int:
+        job = partial(forecasting.forecast_with_table_hook, horizon=Horizon(days=days))
+        return rows_read(spark, tmp_path, lambda: job(spark, small_dir))
+
+    short, medium, long = cost(3), cost(9), cost(15)
+    assert long - medium <= 1.1 * (medium - short)

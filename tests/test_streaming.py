@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,15 +10,18 @@ from panelcast.plans.features_sql import FEATURE_GRID
 from panelcast.plans.fitting import fit_segment_ridge
 from panelcast.sources import folders
 from panelcast.sources.outputs import Outputs
-from panelcast.sources.tables import FEED, PANEL, REPLIES, TRAINING
+from panelcast.sources.tables import FEED, PANEL, PUBLISHED, REPLIES, TRAINING, table_path
 from panelcast.spec import FOUR_WEEKS, PANEL_KEY
-from panelcast.streaming import models, monitoring, panel, results_sql
+from panelcast.streaming import models, monitoring, panel, results_sql, tables
+from panelcast.streaming.batches import live_table
+from panelcast.streaming.tables import Batch
 from tests import awkward_tables
 from tests.support import (
     add_file,
     assert_matches_sql,
     assert_same_rows,
     job_name,
+    rows_read,
     stored,
     write_tables,
 )
@@ -34,9 +38,9 @@ STREAMS = [
 
 def run_with_a_replay(spark, job, table, folder: Path):
     """Stream a table as three files. The second batch is processed twice, as after a crash."""
-    tables = awkward_tables.build()
-    rows = tables[table.name]
-    data_dir = write_tables(folder / "data", tables | {table.name: rows[0::3]})
+    inputs = awkward_tables.build()
+    rows = inputs[table.name]
+    data_dir = write_tables(folder / "data", inputs | {table.name: rows[0::3]})
     out_dir = folder / "out"
     add_file(data_dir, table, rows[1::3])
     job(spark, data_dir, str(out_dir), files_per_batch=1)
@@ -69,15 +73,15 @@ def test_streamed_models_equal_the_batch_fit(spark, awkward_dir, tmp_path):
 def test_batch_that_committed_only_some_tables_is_completed(
     spark, awkward_dir, out_dir, monkeypatch
 ):
-    touch = folders.touch
+    commit = folders.write_text
 
-    def touch_or_stop(session, path):
-        if "scoring_health/v0000000001" in path:
+    def commit_or_stop(session, path, text):
+        if "scoring_health/commits/0000000001" in path:
             raise InterruptedError
-        touch(session, path)
+        commit(session, path, text)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(folders, "touch", touch_or_stop)
+        patch.setattr(folders, "write_text", commit_or_stop)
         monitoring.stream_scoring_health(spark, awkward_dir, out_dir, files_per_batch=1)
     result = monitoring.stream_scoring_health(spark, awkward_dir, out_dir, files_per_batch=1)
     assert_matches_sql(result, results_sql.SCORING_HEALTH, awkward_dir)
@@ -93,7 +97,8 @@ def test_late_row_rewrites_only_the_rows_that_read_it(spark, tmp_path, out_dir):
     panel.stream_feature_grid(spark, data_dir, out_dir)
     add_file(data_dir, PANEL, rows[10:11])
     panel.stream_feature_grid(spark, data_dir, out_dir)
-    rewritten = Outputs(spark, out_dir).versioned("live_features", PANEL_KEY).written_by(1)
+    features = live_table(Outputs(spark, out_dir), "live_features", PANEL_KEY)
+    rewritten = features.read("batch").where("batch = 1")
     assert sorted(row.row_id for row in rewritten.collect()) == list(range(10, 66))
 
 
@@ -102,8 +107,8 @@ def test_forecast_disappears_once_all_sales_are_known(spark, tmp_path, out_dir):
         day = FOUR_WEEKS.day(step)
         return {"row_id": row_id, "sku": "a", "cluster_id": 1, "sale_date": day, "qty": qty}
 
-    tables = awkward_tables.build() | {PANEL.name: [row(1, 0, 5.0), row(2, 1, None)]}
-    data_dir = write_tables(tmp_path / "data", tables)
+    inputs = awkward_tables.build() | {PANEL.name: [row(1, 0, 5.0), row(2, 1, None)]}
+    data_dir = write_tables(tmp_path / "data", inputs)
     assert panel.stream_forecast_refresh(spark, data_dir, out_dir).count() == 1
     add_file(data_dir, PANEL, [row(3, 1, 6.0)])
     assert panel.stream_forecast_refresh(spark, data_dir, out_dir).count() == 0
@@ -113,9 +118,45 @@ def test_rows_that_a_stream_cannot_use_are_set_aside(spark, awkward_dir, out_dir
     out = Outputs(spark, out_dir)
     panel.stream_panel_upsert(spark, awkward_dir, out_dir)
     keyless = "SELECT DISTINCT * FROM predict_data WHERE sku IS NULL OR sale_date IS NULL"
-    assert_matches_sql(out.versioned("keyless_rows", ["row_id"]).read(), keyless, awkward_dir)
+    assert_matches_sql(live_table(out, "keyless_rows", ["row_id"]).read(), keyless, awkward_dir)
     monitoring.stream_forecast_accuracy(spark, awkward_dir, out_dir)
-    invalid = out.versioned("invalid_messages", ["message_id"]).read()
+    invalid = live_table(out, "invalid_messages", ["message_id"]).read()
     assert invalid.where("payload = 'ping'").count() == 1
     models.stream_score_rows(spark, awkward_dir, out_dir)
     assert set(stored(out_dir, "rows_without_model")["cluster_id"].fillna(-1)) == {-1, 3, 4, 5}
+
+
+@pytest.mark.parametrize(("job", "table"), [stream[:2] for stream in STREAMS], ids=job_name)
+def test_batch_of_one_row_reads_a_small_part_of_what_is_stored(
+    spark, medium_dir, tmp_path, out_dir, job, table
+):
+    rows = pq.read_table(table_path(medium_dir, table.name)).to_pylist()
+    inputs = awkward_tables.build() | {table.name: rows, PUBLISHED.name: []}
+    data_dir = write_tables(tmp_path / "data", inputs)
+    job(spark, data_dir, out_dir)
+    files = Path(out_dir).rglob("part-*.parquet")
+    stored_rows = sum(pq.read_metadata(file).num_rows for file in files)
+    add_file(data_dir, table, [rows[len(rows) // 2] | {next(iter(table.columns)): 10**12}])
+    read = rows_read(spark, tmp_path, lambda: job(spark, data_dir, out_dir))
+    assert read <= stored_rows / 5
+
+
+def test_live_table_follows_a_dictionary_and_folds_only_the_parts_it_touches(
+    spark, out_dir, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+    table, expected = live_table(Outputs(spark, out_dir), "table", ["key"]), {}
+    for number in range(5):
+        keys = range(number, number + 3) if number else range(20)
+        rows = spark.range(keys.start, keys.stop).selectExpr("id AS key", f"{number} AS value")
+        batch, dropped = Batch.of(rows, number, "key div 10"), (3 * number) % 5
+        table.upsert(rows, batch, retract=spark.range(dropped, dropped + 1).toDF("key"))
+        table.upsert(rows.selectExpr("key", "-1 AS value"), batch)
+        if number:
+            touched = [entry for entry in sorted(expected.items()) if entry[0] < 10]
+            assert sorted(table.before(batch).collect()) == touched
+        expected.pop(dropped, None)
+        expected |= dict.fromkeys(keys, number)
+        assert sorted(table.read().collect()) == sorted(expected.items())
+    assert len(list(Path(table.path).glob("*/part=1"))) == 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3

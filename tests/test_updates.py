@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.plans import updates
+from panelcast.plans import forecasting, updates
 from panelcast.plans.common_sql import (
     FORECAST_COLUMNS,
     MESSAGES,
@@ -20,9 +20,20 @@ from panelcast.plans.forecasting_sql import SEGMENTED_FORECAST
 from panelcast.plans.updates_sql import CORRECTED_PANEL, PUBLISH_FORECAST_UPSERT
 from panelcast.sources import folders
 from panelcast.sources.outputs import Outputs
-from panelcast.sources.tables import read_named
+from panelcast.sources.tables import FEED, read_named
 from panelcast.spec import FORECAST_KEY, PANEL_KEY, Horizon
-from tests.support import assert_matches_sql, assert_same_rows, frame, stored
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    numbered,
+    registry_of,
+    report,
+    series,
+    stored,
+    write_tables,
+)
 
 
 def files_in(folder: str) -> dict[Path, int]:
@@ -119,3 +130,59 @@ def test_rerunning_a_cutoff_replaces_only_its_rows(spark, small_dir, out_dir):
     rerun = updates.advance_forecast_origin(spark, small_dir, out_dir, days=2)
     assert rerun.agg(F.max("sale_date")).first()[0] == date(2018, 10, 9)
     assert_same_rows(read_named(spark, out_dir, "forecasts_by_cutoff"), later.union(rerun))
+
+
+def steady_sales(folder: Path, *messages: dict, **model: float) -> str:
+    """One sku that sold 1 on each of 60 days, with a month ahead."""
+    panel = numbered(*series("a", -60, [1.0] * 60 + [None] * 31))
+    tables = {"predict_data": panel, FEED.name: [*messages]}
+    return write_tables(folder, tables | registry_of(d=model))
+
+
+def test_withdrawn_recount_leaves_the_features_even_after_a_stop(spark, tmp_path, monkeypatch):
+    data_dir = steady_sales(tmp_path / "data", report(1, "a", -3, 50))
+
+    def refreshed(name: str):
+        updates.refresh_changed_features(spark, data_dir, str(tmp_path / name))
+        return Outputs(spark, str(tmp_path / name)).versioned("features", PANEL_KEY).read()
+
+    recounted = refreshed("kept")
+    assert recounted.agg(F.max("lag_3")).first()[0] == 50
+    assert_same_rows(refreshed("kept"), recounted)
+    add_file(data_dir, FEED, [report(2, "a", -3, 1)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at_commit(patch, "/features/")
+        refreshed("kept")
+    assert_same_rows(refreshed("kept"), refreshed("rebuilt"))
+
+
+def test_reforecast_is_right_on_a_rerun_and_after_a_withdrawal(spark, tmp_path, out_dir):
+    data_dir = steady_sales(tmp_path / "data", report(1, "a", -3, 50), lag_3=1.0)
+
+    def first_day() -> tuple:
+        result = updates.reforecast_changed_series(spark, data_dir, out_dir)
+        return result.orderBy("sale_date").select("qty_before", "qty_predicted").first()
+
+    assert first_day() == first_day() == (1, 50)
+    add_file(data_dir, FEED, [report(2, "a", -3, 1)])
+    assert first_day() == (1, 1)
+    assert first_day() is None
+    table = Outputs(spark, out_dir).versioned("forecast", ["sku"])
+    assert_same_rows(table.read(), forecasting.segmented_forecast(spark, data_dir))
+
+
+def test_second_weekly_run_still_knows_the_first_week(spark, tmp_path, out_dir):
+    data_dir = steady_sales(tmp_path / "data", report(1, "a", 0, 9), lag_14=1.0)
+    updates.advance_forecast_origin(spark, data_dir, out_dir)
+    second = updates.advance_forecast_origin(
+        spark, data_dir, out_dir, previous_cutoff=date(2018, 10, 8)
+    )
+    assert second.orderBy("sale_date").first().qty_predicted == 9
+    assert_same_rows(second, updates.advance_forecast_origin(spark, data_dir, elapsed_days=14))
+
+
+def test_merged_panel_can_be_forecast(spark, tmp_path, out_dir):
+    data_dir = steady_sales(tmp_path / "data", report(1, "a", -3, 50), lag_3=1.0)
+    updates.merge_late_actuals(spark, data_dir, out_dir)
+    forecast = forecasting.segmented_forecast(spark, out_dir, registry_dir=data_dir)
+    assert list(frame(forecast.orderBy("sale_date"))["qty_predicted"][:4]) == [50, 1, 1, 50]
