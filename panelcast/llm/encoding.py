@@ -1,62 +1,84 @@
-"""Token ids of many texts, with each distinct word tokenized once per task."""
+"""Token ids of many texts, with each distinct word tokenized about once per worker process."""
 
-from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from panelcast.llm.arrays import list_array
 from panelcast.llm.texts import Words
 
 _REMEMBERED_BYTES = 48 * 2**20
+# Words are tokenized this many at a time, each followed by a mark that shows where its ids end.
+_WORDS_PER_CALL = 64
+_MARK = " \x01 "
 
 
 class TextEncoder:
-    """Wraps a file of the tokenizers library, which is read here and travels with the job.
+    """Wraps a file of the tokenizers library, which is read here and broadcast.
 
     With ``by_word`` the caller promises that the tokenizer drops white space and never looks across
     it. A text's ids are then those of its words, which is several times faster.
     """
 
-    def __init__(self, path: str, by_word: bool = False):
-        self.definition = Path(path).read_text("utf-8")
+    def __init__(self, spark: SparkSession, path: str, by_word: bool = False):
         self.by_word = by_word
-        self.known_words = pa.array([], pa.string())
-        self.known_ids = pa.array([], pa.list_(pa.uint32()))
+        # A worker keeps its copy of a broadcast between tasks, and with it the words it has met.
+        self._state = spark.sparkContext.broadcast(
+            {
+                "definition": Path(path).read_text("utf-8"),
+                "known": (pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))),
+            }
+        )
 
-    @cached_property
+    @property
     def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        state = self._state.value
+        if "tokenizer" not in state:
+            state["tokenizer"] = Tokenizer.from_str(state["definition"])
+            state["tokenizer"].no_truncation()
+            state["tokenizer"].no_padding()
+        return state["tokenizer"]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens."""
         if not self.by_word:
-            return self._tokenize(texts)
+            return self._tokenize(texts.to_pylist())
         words = Words.of(texts)
-        ids = self._word_ids(words.distinct)
+        ids = self._word_ids(words.distinct.cast(pa.string()))
         sizes = words.totals(ids.value_lengths().to_numpy())
         return list_array(sizes, ids.take(words.codes).flatten())
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
+        known_words, known_ids = self._state.value["known"]
+        # Looking the many known words up among the few asked for keeps the hash table small.
+        asked_as = pc.index_in(known_words, words)
+        places = np.full(len(words), -1)
+        places[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid())
         is_new = places < 0
         new_words = words.filter(is_new)
-        places[is_new] = len(self.known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self.known_ids, self._tokenize(new_words)])
-        if self.known_words.nbytes + self.known_ids.nbytes < _REMEMBERED_BYTES:
-            self.known_words = pa.concat_arrays([self.known_words, new_words.cast(pa.string())])
-            self.known_ids = ids
+        places[is_new] = len(known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([known_ids, self._tokenize_words(new_words.to_pylist())])
+        if known_words.nbytes + known_ids.nbytes < _REMEMBERED_BYTES:
+            self._state.value["known"] = pa.concat_arrays([known_words, new_words]), ids
         return ids.take(places)
 
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        encode = self.tokenizer.encode
-        ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+    def _tokenize_words(self, words: list[str]) -> pa.ListArray:
+        lines = [_MARK.join([*group, ""]) for group in batched(words, _WORDS_PER_CALL)]
+        ids, mark = (self._tokenize(texts).flatten().to_numpy() for texts in (lines, [_MARK]))
+        ends = np.flatnonzero(np.isin(ids, mark))
+        # The marks tell nothing if one is not a single token, or if the words hold marks too.
+        if len(mark) != 1 or len(ends) != len(words):
+            return self._tokenize(words)
+        return list_array(np.diff(ends, prepend=-1) - 1, np.delete(ids, ends))
+
+    def _tokenize(self, texts: list[str]) -> pa.ListArray:
+        # One text per call keeps the library on the task's own core.
+        encode = self.tokenizer.encode_batch_fast
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         sizes = np.fromiter(map(len, ids), np.int64)
         return list_array(sizes, np.fromiter(chain.from_iterable(ids), np.uint32))

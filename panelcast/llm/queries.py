@@ -101,7 +101,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequences_of(docs: DataFrame) -> DataFrame:
-    encoder = TextEncoder(vocabulary_file(PACKING_TOKENIZER), by_word=True)
+    encoder = TextEncoder(docs.sparkSession, vocabulary_file(PACKING_TOKENIZER), by_word=True)
     pieces = cut_into_pieces(docs, encoder, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 

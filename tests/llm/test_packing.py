@@ -5,7 +5,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-from hypothesis import given
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -49,6 +51,18 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert len(PackingPlan.of(counts, 4096).lengths) < 10 * 4096
 
 
+@pytest.fixture(scope="module")
+def word_encoder(spark) -> TextEncoder:
+    return TextEncoder(spark, vocabulary_file(queries.PACKING_TOKENIZER), by_word=True)
+
+
+@settings(deadline=None)
+@given(texts=st.lists(st.text() | st.text("aB 's\n\x01\x1c\x85.Σé\u0301"), min_size=1))
+def test_remembered_words_give_the_ids_of_whole_texts(word_encoder, texts):
+    expected = [word_encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert word_encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_pieces_are_those_of_the_tokenizer(spark, corpus_dir):
     tokenizer = Tokenizer.from_file(vocabulary_file(queries.PACKING_TOKENIZER))
     expected = Counter()
@@ -67,7 +81,7 @@ def test_pieces_are_those_of_the_tokenizer(spark, corpus_dir):
 
 def test_texts_can_be_read_back_from_the_sequences(spark):
     texts = [prose(seed, seed * 3) for seed in range(20)] + ["a" + " a" * 30, "a" + " a" * 31]
-    encoder = TextEncoder(vocabulary_file("byte_bpe_50k.json"))
+    encoder = TextEncoder(spark, vocabulary_file("byte_bpe_50k.json"))
     pieces = cut_into_pieces(documents(spark, texts), encoder, 32, end_id=50256, with_ids=True)
     packed = pack_pieces(pieces, 32)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
