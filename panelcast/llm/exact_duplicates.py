@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.cuckoo import CuckooFilter
-from panelcast.llm.texts import WHITE_SPACE, map_texts, text_hash, text_or_empty, text_slices, utf8
+from panelcast.llm.texts import WHITE_SPACE, map_texts, text_hash, text_rows, text_slices, utf8
 from panelcast.operators.skew import join_evenly
 from panelcast.session import local_table, shuffle_partitions, stage
 
 BUCKET_BYTES = 8 * 2**20
-# What a task merges before it shuffles, and about what an entry costs besides its content.
-_MERGED_BYTES = 32 * 2**20
+# About what an entry costs besides its content.
 _ENTRY_BYTES = 300
 
 # The roles of the rows that meet in a bucket, in the order in which they are applied.
@@ -152,10 +151,10 @@ class TextIndex:
         buckets, schema = self.buckets, from_arrow_schema(_ROWS)
 
         def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for merged in _merged_locally(batches):
+            for merged in filter(None, _merged_locally(batches)):
                 yield _batch([(role, _bucket_of(each.digest, buckets), *each) for each in merged])
 
-        changes = docs.select("doc_id", text_or_empty()).mapInArrow(merge_copies, schema)
+        changes = text_rows(docs, "doc_id").mapInArrow(merge_copies, schema)
         together = changes.unionByName(self.rows).repartition("bucket")
         applied = together.sortWithinPartitions("bucket", "role").mapInArrow(_apply, schema)
         return TextIndex(applied, buckets)
@@ -172,11 +171,11 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
 
-    def describe(texts: pa.Array) -> list[list[bytes]]:
-        return [_contents(texts)[1]]
+    def describe(texts: pa.Array) -> list:
+        return [_contents(texts)[1], pc.utf8_length(texts), pc.binary_length(texts)]
 
-    sizes = F.length(text_or_empty()).alias("length"), F.octet_length("text").alias("bytes")
-    rows = map_texts(docs, describe, "digest binary", carry=["doc_id", text_hash(), *sizes])
+    adds = "digest binary, length long, bytes long"
+    rows = map_texts(docs, describe, adds, carry=["doc_id", text_hash()])
     rows = stage(rows.withColumn("row", F.monotonically_increasing_id()))
     count, size = rows.select(F.count("*"), F.sum("bytes")).first()
     needed = ceil(((size or 0) + count * _ENTRY_BYTES) / BUCKET_BYTES)
@@ -212,17 +211,19 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _merged_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Entry]]:
+    """Merge copies within bounded memory. Contents that have repeated are passed on last."""
     held = Bucket()
     for batch in text_slices(batches):
         contents, digests = _contents(batch["text"])
         lengths = pc.utf8_length(batch["text"]).to_pylist()
         for described in zip(digests, contents, batch["doc_id"].to_pylist(), lengths):
             held.insert(Entry(*described, group_size=1))
-        if held.inserted_bytes > _MERGED_BYTES:
-            yield list(held.entries.values())
-            held = Bucket()
-    if held.entries:
-        yield list(held.entries.values())
+        if held.inserted_bytes > BUCKET_BYTES:
+            leaving, held = sorted(held.entries.values(), key=lambda e: e.group_size), Bucket()
+            while leaving and leaving[-1].group_size > 1 and held.inserted_bytes < BUCKET_BYTES / 4:
+                held.insert(leaving.pop())
+            yield leaving
+    yield list(held.entries.values())
 
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

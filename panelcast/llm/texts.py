@@ -21,6 +21,7 @@ _GAPS = bytes(byte in WHITE_SPACE for byte in range(256))
 HASH_SEED = 42
 # A task works on this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty() -> Column:
@@ -40,6 +41,18 @@ def vocabulary_file(name: str) -> str:
     return os.path.join(folder, name)
 
 
+def text_rows(docs: DataFrame, *carry: str | Column) -> DataFrame:
+    """The ``carry`` columns and the ``text``, to be handed to a Python function.
+
+    Spark's default batches suit numbers; of texts they hold tens of megabytes, in several copies
+    outside the heap. So the session gets a smaller limit, unless it has chosen one.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+    return docs.select(*carry, text_or_empty())
+
+
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
@@ -58,7 +71,7 @@ def map_texts(
     ``adds`` declares those columns. Every task has its own copy of ``measure``, which may therefore
     remember earlier slices.
     """
-    rows = docs.select(*carry, text_or_empty())
+    rows = text_rows(docs, *carry)
     schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(adds).fields])
     arrow_schema = to_arrow_schema(schema)
 
