@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
 from datetime import date
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,16 +38,21 @@ _JOB_MODULES = (
     *(exchange, quality, monitoring, chain, live_panel, live_models, live_monitoring),
 )
 
-# Every public function of those modules that starts with these two parameters is a job.
-JOBS: dict[str, Job] = {
-    name: function
-    for module in _JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of ``modules`` that start with the parameters of a job."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)
 # The jobs that need no argument besides those two.
 STANDALONE_JOBS: dict[str, Job] = {
     name: job
@@ -72,10 +78,10 @@ _OPTION_TYPES = {
 _OPTION_GROUPS = (Horizon, FeatureGrid, Backtests, Forest)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job. Spark is configured as usual, by ``spark-submit`` or ``spark-defaults.conf``."""
-    options = vars(_parser().parse_args(argv))
-    job = JOBS[options["job"]]
+    options = vars(_parser(jobs).parse_args(argv))
+    job = jobs[options["job"]]
     arguments = _arguments(job, options)
     result = job(SparkSession.builder.getOrCreate(), **arguments)
     if options["save_result"]:
@@ -84,10 +90,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="panelcast", description="Demand forecasting on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="panelcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in _parameters(job):
