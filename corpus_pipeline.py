@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm import stages
-from panelcast.llm.queries import read_table
 from panelcast.session import stage
+from panelcast.sources.tables import read_named
 
 STAGES = [
     ("quality_classifier", stages.drop_low_quality),
@@ -17,7 +17,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads what the one before it stored."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_named(spark, sf_dir, "documents")
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs

@@ -1,7 +1,7 @@
 """Connected components of a graph of any size."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.skew import join_evenly
@@ -55,10 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
     """The distinct edges, each from its larger to its smaller node, and their number."""
     ends = F.greatest("left", "right").alias("left"), F.least("left", "right").alias("right")
-    counter = Observation()
-    distinct = edges.where(F.col("left") != F.col("right")).select(*ends).distinct()
-    stored = stage(distinct.observe(counter, F.count("*").alias("edges")))
-    return stored, counter.get["edges"]
+    stored = stage(edges.where(F.col("left") != F.col("right")).select(*ends).distinct())
+    return stored, stored.count()
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame, edge_count: int) -> DataFrame:

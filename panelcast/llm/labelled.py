@@ -1,24 +1,31 @@
-"""The bounded samples of labelled rows that the classifiers are fitted on."""
+"""The bounded samples that models are fitted on. They are drawn by a hash, so reruns agree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.texts import text_or_empty
 
 
+def lowest_draws(rows: DataFrame, draw: Column, at_least: int) -> DataFrame:
+    """The rows with the lowest values of the 64-bit hash ``draw``: safely more than ``at_least``.
+
+    A plain top-k would have every task send k rows to one place. This is a filter instead, whose
+    threshold comes from one pass over the draws.
+    """
+    wanted = 3 * at_least // 2 + 100
+    distinct = rows.select(F.approx_count_distinct(draw)).first()[0]
+    return rows if distinct <= wanted else rows.where(draw < 2**64 * wanted // distinct - 2**63)
+
+
 def sample_labels(labels: DataFrame, key: str, most: int) -> DataFrame:
-    """``key`` and ``label`` of at most ``most`` keys, drawn by a hash so that reruns agree.
+    """``key`` and ``label`` of at most ``most`` keys.
 
     Null keys and labels other than 0 and 1 are ignored. A key that has both labels gets 1.
     """
-    label = F.col("label").try_cast("int")
-    return (
-        labels.where(F.col(key).isNotNull() & label.isin(0, 1))
-        .groupBy(key)
-        .agg(F.max(label).alias("label"))
-        .orderBy(F.xxhash64(key), key)
-        .limit(most)
-    )
+    label, draw = F.col("label").try_cast("int"), F.xxhash64(key)
+    usable = labels.where(F.col(key).isNotNull() & label.isin(0, 1))
+    by_key = lowest_draws(usable, draw, most).groupBy(key).agg(F.max(label).alias("label"))
+    return by_key.orderBy(draw, key).limit(most)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:

@@ -13,7 +13,6 @@ from fractions import Fraction
 from itertools import accumulate
 from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

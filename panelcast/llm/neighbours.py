@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import lists_of, matrix_of
 from panelcast.llm.binary_codes import Coder, SubstringTables
-from panelcast.session import stage
+from panelcast.llm.labelled import lowest_draws
+from panelcast.session import shuffle_partitions, stage
 
 # Doubles span about 2,100 powers of two, which bounds the number of length bands.
 _BANDS_PER_DOUBLING = 4
+_SMALLEST_BLOCK = 256
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -51,7 +53,8 @@ class VectorIndex:
         dimensions = usable.select(F.mode(F.size("embedding"), True)).first()[0] or 1
         usable = usable.where(F.size("embedding") == dimensions)
         draw = F.xxhash64(F.lit(seed), "vec_id", "embedding")
-        sample = usable.orderBy(draw).limit(max_training_rows).toArrow()["embedding"]
+        drawn = lowest_draws(usable, draw, max_training_rows).orderBy(draw)
+        sample = drawn.limit(max_training_rows).toArrow()["embedding"]
         coder = Coder.fit(matrix_of(sample, dimensions), substrings, substring_bits, seed)
 
         coded = stage(_encode(usable, coder))
@@ -63,7 +66,7 @@ class VectorIndex:
         return cls(coded.select(shard.alias("shard"), "vec_id", "embedding", "code"), coder, shards)
 
     def search(
-        self, queries: DataFrame, k: int = 20, margin_bits: int = 14, block_rows: int = 1024
+        self, queries: DataFrame, k: int = 20, margin_bits: int = 14, block_rows: int = 16_384
     ) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
 
@@ -80,7 +83,9 @@ class VectorIndex:
             .agg(F.min("embedding").alias("embedding"))
         )
         coded = stage(_encode(distinct, coder).select("vec_id", "embedding", "code"))
-        blocks = max(1, ceil(coded.count() / block_rows))
+        # Every block costs a copy of the index, so blocks are small only to keep all tasks busy.
+        count, busy = coded.count(), shuffle_partitions(coded.sparkSession) // max(self.shards, 1)
+        blocks = max(1, ceil(count / block_rows), min(busy, count // _SMALLEST_BLOCK))
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
             if not len(block) or not len(shard):

@@ -8,13 +8,17 @@ from panelcast.llm.personal_patterns import is_card_number, is_octet
 from panelcast.llm.semi_markov import Candidate
 
 MAX_ENTITY_TOKENS = 20
-MIN_DIGITS, MAX_DIGITS = 4, 19
+# Only an IP address, with its four groups, has fewer digits.
+MIN_DIGITS, MAX_DIGITS = 7, 19
+MAX_DIGIT_GROUPS = 7
 
 # Every entity holds one of these: a digit, or an "@" or "." that may be written as a word.
 ANCHOR = r"[0-9@]|[\[({](?:at|AT)[\])}]| (?:dot|DOT) |[\[({](?:dot|DOT)[\])}]"
 _ANCHOR = re.compile(ANCHOR)
 # Characters around an anchor that are read with it; a mailbox name has at most 64.
 _MARGIN = 72
+# Longer surroundings, as in a table of numbers, are labelled in sections that overlap.
+_SECTION, _OVERLAP = 4000, 400
 _TOKEN = re.compile(
     r"(?P<AT>[\[({](?:at|AT)[\])}])|(?P<DOT>[\[({](?:dot|DOT|\.)[\])}]|\b(?:dot|DOT)\b)"
     r"|(?P<at>\b(?:at|AT)\b)|(?P<number>[0-9]++(?!\w))|(?P<word>\w+)|\S"
@@ -39,6 +43,8 @@ class Token(NamedTuple):
 class Stretch(NamedTuple):
     tokens: list[Token]
     candidates: list[Candidate]
+    # Entities that start elsewhere are better seen from the section before or after.
+    own_starts: range
 
     def bounds(self, candidate: Candidate) -> tuple[int, int]:
         return self.tokens[candidate.first].start, self.tokens[candidate.stop - 1].end
@@ -62,7 +68,7 @@ def stretches(text: str) -> Iterator[Stretch]:
 
     The tokens between such runs can only be outside, so each run is labelled on its own.
     """
-    for start, end in anchored_windows(text):
+    for start, end, own_starts in _sections(text):
         tokens = [
             Token(found.lastgroup or found[0], found[0], *found.span(), _gap(text, found.start()))
             for found in _TOKEN.finditer(text, start, end)
@@ -72,13 +78,20 @@ def stretches(text: str) -> Iterator[Stretch]:
             if group and first > reach:
                 origin = group[0].first
                 moved = [Candidate(a - origin, b - origin, features) for a, b, features in group]
-                yield Stretch(tokens[origin:reach], moved)
+                yield Stretch(tokens[origin:reach], moved, own_starts)
                 group = []
             for candidate in (*_numbers(tokens, first), *_addresses(tokens, first)):
                 group.append(candidate)
                 reach = max(reach, candidate.stop)
 
 
+def _sections(text: str) -> Iterator[tuple[int, int, range]]:
+    for start, end in anchored_windows(text):
+        for first in range(start, end, _SECTION):
+            own = range(first, first + _SECTION)
+            yield max(start, own.start - _OVERLAP), min(end, own.stop + _OVERLAP), own
+
+
 def _gap(text: str, start: int) -> bool:
     return start == 0 or text[start - 1].isspace()
 
@@ -93,25 +106,29 @@ def _numbers(tokens: list[Token], first: int) -> Iterator[Candidate]:
             continue
         groups.append(token.text)
         digits = "".join(groups)
-        if len(digits) > MAX_DIGITS:
+        if len(digits) > MAX_DIGITS or len(groups) > MAX_DIGIT_GROUPS:
             return
-        if len(digits) >= MIN_DIGITS:
-            span = tokens[first:stop]
-            layout = _layout(span)
-            checks = f"{is_card_number(digits)},{len(groups) == 4 and all(map(is_octet, groups))}"
-            grouping = ",".join(str(len(group)) for group in groups)
-            features = [
-                f"digits={len(digits)}",
-                f"checks={checks}",
-                f"layout={layout}|{checks}",
-                f"grouping={grouping}|{checks}",
-                f"form={layout}|{grouping}|{checks}",
-                f"opening={span[0].shape}|{digits.startswith('00')}",
-            ]
-            # A number next door carries on a span of spaced groups, but hardly any other.
-            family = "groups" if 1 < len(groups) == len(span) else "number"
-            context = _context(tokens, first, stop, f"{family}|{checks}")
-            yield Candidate(first, stop, [*features, *context])
+        if len(digits) >= MIN_DIGITS or len(groups) == 4:
+            family, features = _number_features(tokens[first:stop], groups)
+            yield Candidate(first, stop, [*features, *_context(tokens, first, stop, family)])
+
+
+def _number_features(span: list[Token], groups: list[str]) -> tuple[str, list[str]]:
+    """The family of numbers that the span belongs to, and what else describes it as a whole."""
+    digits, sizes, layout = "".join(groups), list(map(len, groups)), _layout(span)
+    is_in_fours = set(sizes[:-1]) <= {4} and (len(sizes) == 1 or sizes[-1] <= 4)
+    if is_in_fours and span[0].shape == "number" and is_card_number(digits):
+        family = "checksummed"
+    elif [each.shape in _DOTS for each in span[1::2]] == [True] * 3 and all(map(is_octet, groups)):
+        family = "octets"
+    else:
+        prefix = "00" if digits.startswith("00") else span[0].shape
+        is_dialable = 9 <= len(digits) <= 15 and layout.count("(") == layout.count(")")
+        family = f"dialable {prefix}" if is_dialable else "other number"
+    # A number next door carries on a span of spaced groups, but hardly any other.
+    family += " spaced" * (1 < len(groups) == len(span))
+    details = (len(digits), layout, sizes, (layout, sizes))
+    return family, [f"{family}: {detail}" for detail in details]
 
 
 def _addresses(tokens: list[Token], first: int) -> Iterator[Candidate]:
@@ -146,7 +163,8 @@ def _context(tokens: list[Token], first: int, stop: int, family: str) -> list[st
     gaps_before = [token.after_gap for token in (tokens[first], *before)]
     left = _continuation(before, gaps_before)
     right = _continuation(after, [token.after_gap for token in after])
-    return [family, f"{family} left={left}", f"{family} right={right}"]
+    sides = (f"left={left}", f"right={right}", f"between={left},{right}")
+    return [family, *(f"{family} {side}" for side in sides)]
 
 
 def _continuation(neighbours: list[Token], gaps: list[bool]) -> str:

@@ -13,12 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.labelled import lowest_draws
 from panelcast.llm.personal_candidates import ANCHOR, anchored_windows, stretches
 from panelcast.llm.personal_patterns import KINDS, Span, digits_of, pattern_spans
 from panelcast.llm.semi_markov import OUTSIDE, Example, SemiMarkovModel
 from panelcast.llm.texts import map_texts
 
 SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
+MIN_PROBABILITY = 0.75
 _SNIPPET_LENGTH = 400
 # Values reserved for documentation, so that the tagger learns a kind that the sample lacks.
 _SPECIMENS = {
@@ -32,7 +34,7 @@ _HARMLESS_NUMBERS = (
     "20##-0#-1#", "1#.0#.20##", "0#/2#/19##", "19##-20##", "(19##)", "####.##", "# ### ###",
     "#.##.####", "#.#.###", "3##.9##.#.##", "#.#.##.7##", "#####", "#####-####", "######",
     "##########", "############", "################", "#### #### #### ####", "978-#-###-#####-#",
-    "## ## ## ##", "+##.##", "+# ### ##",
+    "## ## ## ##", "+##.##", "+# ### ##", "#.##.#.###.#.##", "#### " * 12 + "####",
 )
 _HARMLESS_PHRASES = ("# found at example.org", "arrives at 1#.##", "## live at www.example.com")
 
@@ -50,25 +52,29 @@ def fit_tagger(annotated: Sequence[Annotated]) -> SemiMarkovModel:
     return SemiMarkovModel.fit(examples, labels=len(KINDS) + 1)
 
 
-def annotate_by_patterns(docs: DataFrame, max_snippets: int = 400) -> list[Annotated]:
+def annotate_by_patterns(
+    docs: DataFrame, max_snippets: int = 400, documents: int = 10_000
+) -> list[Annotated]:
     """Training texts for a corpus that nobody has annotated.
 
     The patterns mark at most ``max_snippets`` short snippets around digits and "@" signs, drawn by
-    a hash. They are repeated with the matches respelled, so that the tagger learns more than the
-    patterns, and with harmless numbers in their place, so that it learns what to leave alone.
+    a hash from about ``documents`` documents. They are repeated with the matches respelled, so that
+    the tagger learns more than the patterns, and with harmless numbers in their place, so that it
+    learns what to leave alone.
     """
 
     def cut(texts: pa.Array) -> list[list[list[str]]]:
         return [[_snippets(text) if text else [] for text in _with_anchors(texts)]]
 
+    drawn = lowest_draws(docs, F.xxhash64("doc_id"), documents)
     sample = (
-        map_texts(docs, cut, "snippets array<string>", carry=())
+        map_texts(drawn, cut, "snippets array<string>", carry=())
         .select(F.explode("snippets").alias("snippet"))
         .distinct()
         .orderBy(F.xxhash64("snippet"), "snippet")
         .take(max_snippets)
     )
-    annotated = [(row.snippet, pattern_spans(row.snippet)) for row in sample]
+    annotated = [(row.snippet, _marks(row.snippet)) for row in sample]
     return [*annotated, *_variants(annotated, max_snippets // len(KINDS))]
 
 
@@ -77,8 +83,10 @@ def find_personal_data(docs: DataFrame, tagger: SemiMarkovModel, mask: bool = Fa
 
     A span has a kind, a start and an end in code points, and says whether a pattern found it. Spans
     are ordered by kind as in ``KINDS``, then by start. Pattern matches always stay, and the tagger
-    adds only spans that overlap none of them. Texts of any length are read whole. Null and empty
-    ones have no spans, repeated rows repeat, and other columns are ignored. Nothing is shuffled.
+    adds those of its entities that overlap none of them and have at least ``MIN_PROBABILITY``.
+
+    Texts of any length are read whole. Null and empty ones have no spans, repeated rows repeat, and
+    other columns are ignored. Nothing is shuffled.
     """
 
     def measure(texts: pa.Array) -> list[list]:
@@ -98,16 +106,29 @@ def _snippets(text: str) -> list[str]:
     return [text[start:end] for start, end in windows if end - start <= _SNIPPET_LENGTH]
 
 
+def _marks(text: str) -> list[Span]:
+    """The pattern matches, with those of single words that a neighbouring number would spoil."""
+    found = pattern_spans(text)
+    for word in re.finditer(r"\S*[0-9]\S*", text):
+        at = word.start()
+        if all(span.end <= at or span.start >= word.end() for span in found):
+            found += [Span(s.kind, at + s.start, at + s.end) for s in pattern_spans(word[0])]
+    return found
+
+
 def _spans(text: str, tagger: SemiMarkovModel) -> list[tuple[str, int, int, bool]]:
     found = [(*span, True) for span in pattern_spans(text)]
     taken = bytearray(len(text))
     for _, start, end, _ in found:
         taken[start:end] = b"\1" * (end - start)
     for stretch in stretches(text):
-        for candidate, label in tagger.decode(len(stretch.tokens), stretch.candidates):
+        row, chances = (len(stretch.tokens), stretch.candidates), None
+        for candidate, label in tagger.decode(*row):
             start, end = stretch.bounds(candidate)
-            if not any(taken[start:end]):
-                found.append((KINDS[label - 1], start, end, False))
+            if start in stretch.own_starts and not any(taken[start:end]):
+                chances = tagger.marginals(*row) if chances is None else chances
+                if chances[stretch.candidates.index(candidate), label] >= MIN_PROBABILITY:
+                    found.append((KINDS[label - 1], start, end, False))
     return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
@@ -136,8 +157,10 @@ def _variants(annotated: Sequence[Annotated], per_kind: int) -> Iterator[Annotat
 
     for kind in KINDS * per_kind:
         before, after = chance.choice(places)
-        decoy = filled(chance.choice(_HARMLESS_PHRASES if kind == "email" else _HARMLESS_NUMBERS))
-        yield before + decoy + after, pattern_spans(before + decoy + after)
+        common = chance.choice(_HARMLESS_PHRASES if kind == "email" else _HARMLESS_NUMBERS)
+        for layout in (common, _random_layout(chance), _random_layout(chance)):
+            decoy = before + filled(layout) + after
+            yield decoy, _marks(decoy)
 
         row = [kind, *chance.choice([[], [], [], [None], [kind], [chance.choice(KINDS)]])]
         text, spans = before, []
@@ -152,6 +175,12 @@ def _variants(annotated: Sequence[Annotated], per_kind: int) -> Iterator[Annotat
         yield text[:-1] + after, spans
 
 
+def _random_layout(chance: random.Random) -> str:
+    sizes = chance.choices(range(1, chance.choice([5, 9, 20])), k=chance.randint(1, 6))
+    groups = (chance.choice(" -./") + "#" * size for size in sizes)
+    return chance.choice(["", "", "(", "+"]) + "".join(groups)[1:]
+
+
 def _spellings(kind: str, value: str) -> list[str]:
     """Ways in which people write the same personal data."""
     if kind == "email":

@@ -18,6 +18,7 @@ from panelcast.llm.texts import vocabulary_file
 from panelcast.llm.token_counts import count_tokens, read_pieces
 from panelcast.llm.toxicity import score_toxicity
 from panelcast.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls, label_by_host_words
+from panelcast.sources.tables import read_named
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -32,19 +33,15 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """The words, word pieces and unknown words of every document."""
     pieces = read_pieces(vocabulary or vocabulary_file(COUNTING_VOCABULARY))
-    return count_tokens(read_table(spark, data_dir, "documents"), pieces)
+    return count_tokens(read_named(spark, data_dir, "documents"), pieces)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pattern matches, as counts and a digest, and the list of all its spans."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_named(spark, data_dir, "documents")
     found = find_personal_data(docs, fit_tagger(annotate_by_patterns(docs)))
     matches = F.filter("spans", lambda span: span.by_pattern)
 
@@ -65,14 +62,14 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest doc_id among its near copies."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_named(spark, data_dir, "documents"))
     fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings, for each one whose vec_id is divisible by 20."""
-    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = read_named(spark, data_dir, "embeddings")
     return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
@@ -87,7 +84,7 @@ def mixture_of(docs: DataFrame) -> Mixture:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of every document, beside its source's target."""
-    mixture = mixture_of(read_table(spark, data_dir, "documents"))
+    mixture = mixture_of(read_named(spark, data_dir, "documents"))
     quotas = mixture.quotas.withColumn("sources", F.array("source"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     joined = mixture.documents.join(F.broadcast(quotas), "sources")
@@ -96,7 +93,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page. The model learns from the hosts that name an unwanted trade."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = read_named(spark, data_dir, "pages")
     return judge_urls(pages, UrlModel.fit(label_by_host_words(pages)), URL_RULES)
 
 
@@ -108,12 +105,12 @@ def sequences_of(docs: DataFrame) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document, or of each piece of a long one, in the training sequences."""
-    return sequences_of(read_table(spark, data_dir, "documents"))
+    return sequences_of(read_named(spark, data_dir, "documents"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of the documents with the same text but for white space stays."""
-    groups = exact_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = exact_duplicate_groups(read_named(spark, data_dir, "documents"))
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return groups.select("doc_id", "keep_id", "group_size", "kept", digest)
 
@@ -121,9 +118,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity. The labels of a fifth of the ids are held out, to judge it by."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    labels = read_named(spark, data_dir, "labels").where(~held_out)
     labels = labels.select("doc_id", F.col("toxic").alias("label"))
-    scores = score_toxicity(read_table(spark, data_dir, "documents"), labels)
+    scores = score_toxicity(read_named(spark, data_dir, "documents"), labels)
     return scores.select(
         "doc_id",
         held_out.alias("held_out"),
@@ -138,11 +135,11 @@ def quality_of(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
     Documents carry no URL, so their source stands for the host and their language for the path.
     """
-    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    classifier = fit_quality_classifier(read_table(spark, data_dir, "documents"), labels)
+    labels = read_named(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    classifier = fit_quality_classifier(read_named(spark, data_dir, "documents"), labels)
     return score_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, and whether it is good enough to keep."""
-    return quality_of(spark, read_table(spark, data_dir, "documents"), data_dir).drop("text_hash")
+    return quality_of(spark, read_named(spark, data_dir, "documents"), data_dir).drop("text_hash")

@@ -20,7 +20,8 @@ ALLOW, BLOCK = "allow", "block"
 # Words in a host name that mark gambling, adult, pharmacy, advertising and spam sites.
 UNWANTED_HOST_WORDS = (
     "bet", "bets", "betting", "casino", "poker", "slots", "adult", "escort", "porn", "xxx",
-    "pharma", "pills", "viagra", "ads", "adserver", "tracker", "malware", "phishing", "spam", "warez",
+    "pharma", "pills", "viagra", "ads", "adserver", "tracker", "malware", "phishing", "spam",
+    "warez",
 )
 _SUFFIXES = ("top_domain", "domain", "extension")
 _FOLDS = 5

@@ -13,6 +13,7 @@ from panelcast.llm import queries
 from panelcast.llm.personal_data import annotate_by_patterns, find_personal_data, fit_tagger
 from panelcast.llm.personal_patterns import KINDS, pattern_spans
 from panelcast.llm.semi_markov import Candidate, SemiMarkovModel
+from panelcast.sources.tables import read_named
 from tests.llm.corpora import documents, row_counts, stored_rows
 
 
@@ -88,8 +89,18 @@ def test_dynamic_programs_agree_with_trying_every_labelling(seed):
     assert model.marginals(tokens, candidates) == pytest.approx(expected)
 
 
-def test_tagger_adds_what_patterns_miss_and_leaves_clean_text_alone(spark, medium_dir):
-    tagger = fit_tagger(annotate_by_patterns(queries.read_table(spark, medium_dir, "documents")))
+@pytest.fixture(scope="module")
+def tagger(spark, medium_dir) -> SemiMarkovModel:
+    return fit_tagger(annotate_by_patterns(read_named(spark, medium_dir, "documents")))
+
+
+def test_a_long_table_of_numbers_is_read_whole(spark, tagger):
+    rows = [f"{row} {row * 7 % 100}.{row % 10} 2021-03-04; (202) 555-0142;" for row in range(1000)]
+    found = find_personal_data(documents(spark, ["\n".join(rows)]), tagger, mask=True).first()
+    assert found.masked_text == "\n".join(rows).replace("(202) 555-0142", "<PHONE>")
+
+
+def test_tagger_adds_what_patterns_miss_and_leaves_clean_text_alone(spark, tagger):
     masked = {
         "mail jo [at] post [dot] example [dot] org today": "mail <EMAIL> today",
         "or jo at example dot com, please": "or <EMAIL>, please",

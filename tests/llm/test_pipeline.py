@@ -3,8 +3,8 @@
 from collections import Counter
 
 import corpus_pipeline
-from panelcast.llm.queries import read_table
 from panelcast.session import stage
+from panelcast.sources.tables import read_named
 from tests.llm.corpora import row_counts
 from tests.llm.test_near_duplicates import close_groups, plain_simhash
 
@@ -18,7 +18,7 @@ def words(rows) -> int:
 
 
 def test_every_stage_takes_effect(spark, corpus_dir):
-    tables = [read_table(spark, corpus_dir, "documents")]
+    tables = [read_named(spark, corpus_dir, "documents")]
     for _, apply in corpus_pipeline.STAGES:
         tables.append(stage(apply(spark, tables[-1], corpus_dir)))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])

@@ -11,6 +11,7 @@ from panelcast.llm.boosting import BoostedTrees, Tree
 from panelcast.llm.quality import fit_quality_classifier, score_quality
 from panelcast.llm.urls import host_of, section_of
 from panelcast.session import local_table
+from panelcast.sources.tables import read_named
 from tests.llm.corpora import stored_rows
 
 BAD, UNCLEAR, GOOD = "a", "a b", "a b c"
@@ -29,8 +30,8 @@ def scores_of_unclear_pages(spark, sites: dict[str, list[str]]) -> dict:
 
 
 def test_held_out_labels_are_predicted(spark, medium_dir):
-    docs = queries.read_table(spark, medium_dir, "documents")
-    labels = queries.read_table(spark, medium_dir, "labels").withColumn("label", F.col("quality"))
+    docs = read_named(spark, medium_dir, "documents")
+    labels = read_named(spark, medium_dir, "labels").withColumn("label", F.col("quality"))
     classifier = fit_quality_classifier(docs, labels.where("doc_id % 3 > 0"))
     scored = score_quality(docs, classifier, F.col("source"), F.col("lang"))
     held_out = scored.join(labels.where("doc_id % 3 = 0"), "doc_id")
