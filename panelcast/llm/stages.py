@@ -43,8 +43,13 @@ def take_copies(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFr
 
     The texts are shuffled once, after each task has dropped its own repeats.
     """
-    wanted = decisions.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(copies.alias("n"))
-    rows = docs.select(F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("row"))
+
+    def key(hashed_text: Column) -> Column:
+        # Both sides need the very same type, or the join would cast it and shuffle the texts again.
+        return F.struct("doc_id", hashed_text).cast("struct<id: long, text: long>").alias("key")
+
+    wanted = decisions.groupBy(key(F.col("text_hash"))).agg(copies.alias("n"))
+    rows = docs.select(key(text_hash()), F.struct("*").alias("row"))
     others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     order = F.to_json(F.struct(*[f"row.{name}" for name in others]))
     repeat = F.row_number().over(Window.partitionBy("key").orderBy(order))
