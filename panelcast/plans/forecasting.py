@@ -79,7 +79,7 @@ def segmented_forecast(
     )
     rolled = forecast_skus(panel, registry.usable(), horizon, grid, keep_unrouted=True)
     # Sorting reads its input twice, first to sample the ranges.
-    with cached(as_forecast_table(rolled)) as rows:
+    with cached(as_forecast_table(rolled), fill_first=True) as rows:
         unrouted = rows.where("deployment_id IS NULL").groupBy("cluster_id")
         forecast = out.write(
             "forecast",

@@ -172,7 +172,7 @@ def merge_late_actuals(
         spark, lambda: stage(read_messages(spark, data_dir)), lambda: panel.seed(loaded_panel)
     )
     changes = rows_for_reports(panel.read().drop("outcome"), latest_reports(messages), cutoff)
-    with cached(changes):
+    with cached(changes, fill_first=True):
         is_unknown = F.col("outcome") == "unknown_sku"
         version, _ = concurrently(
             spark,

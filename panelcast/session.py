@@ -72,10 +72,16 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 @contextmanager
-def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table in the executors' cache while several actions read it."""
+def cached(table: DataFrame, fill_first: bool = False) -> Iterator[DataFrame]:
+    """Keep a table in the executors' cache while several actions read it.
+
+    Actions that start together would each try to fill it and wait for one another, so for those it
+    is better to ``fill_first``.
+    """
     table.persist()
     try:
+        if fill_first:
+            table.select().write.format("noop").mode("append").save()
         yield table
     finally:
         table.unpersist()
