@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.cuckoo import CuckooFilter
-from panelcast.llm.texts import WHITE_SPACE, map_texts, text_hash, text_rows, text_slices, utf8
+from panelcast.llm.texts import (
+    WHITE_SPACE,
+    compacted,
+    map_texts,
+    text_hash,
+    text_rows,
+    text_slices,
+    utf8,
+)
 from panelcast.operators.skew import join_evenly
 from panelcast.session import local_table, shuffle_partitions, stage
 
@@ -175,7 +183,7 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
         return [_contents(texts)[1], pc.utf8_length(texts), pc.binary_length(texts)]
 
     adds = "digest binary, length long, bytes long"
-    rows = map_texts(docs, describe, adds, carry=["doc_id", text_hash()])
+    rows = compacted(map_texts(docs, describe, adds, carry=["doc_id", text_hash()]))
     rows = stage(rows.withColumn("row", F.monotonically_increasing_id()))
     count, size = rows.select(F.count("*"), F.sum("bytes")).first()
     needed = ceil(((size or 0) + count * _ENTRY_BYTES) / BUCKET_BYTES)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.flow import route, share_out
-from panelcast.llm.texts import map_texts, text_hash, word_counts
+from panelcast.llm.texts import compacted, map_texts, text_hash, word_counts
 from panelcast.operators.ordering import with_total_before
 from panelcast.session import local_table, stage
 
@@ -64,7 +64,7 @@ def mix_sources(
     names = F.array_sort(F.array_distinct(sources.cast("array<string>")))
     pattern = F.when(F.size(names) > 0, F.to_json(names)).otherwise("[null]").alias("pattern")
     carry = ["doc_id", text_hash(), pattern]
-    rows = stage(map_texts(docs, lambda texts: [word_counts(texts)], "size long", carry))
+    rows = stage(compacted(map_texts(docs, lambda texts: [word_counts(texts)], "size long", carry)))
 
     totals = sorted(rows.groupBy("pattern").sum("size").limit(max_patterns + 1).collect())
     if len(totals) > max_patterns:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import ranges, slabs
 from panelcast.llm.components import connected_components, spanning_stars
-from panelcast.llm.texts import map_texts, shingle_hashes, text_hash, utf8
+from panelcast.llm.texts import compacted, map_texts, shingle_hashes, text_hash, utf8
 from panelcast.operators.skew import Lookup, join_evenly
 from panelcast.session import stage
 
@@ -53,7 +53,7 @@ def near_duplicate_groups(
     def measure(texts: pa.Array) -> list[list[int]]:
         return [[simhash(text, shingle_words) for text in utf8(texts)]]
 
-    rows = stage(map_texts(docs, measure, "fingerprint long", carry=["doc_id", text_hash()]))
+    rows = stage(compacted(map_texts(docs, measure, "fingerprint long", ["doc_id", text_hash()])))
     precedence = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
     distinct = stage(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 

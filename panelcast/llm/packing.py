@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import list_array, offsets_of, ranges
 from panelcast.llm.best_fit import PackingPlan
 from panelcast.llm.encoding import TextEncoder
-from panelcast.llm.texts import map_texts
+from panelcast.llm.texts import compacted, map_texts
 from panelcast.operators.ordering import with_position
 from panelcast.session import stage
 
@@ -62,7 +62,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     order of their doc_id, so the result does not depend on how the input is partitioned. Repeated
     pieces each get a place, and no pieces give no sequences.
     """
-    pieces = stage(pieces)
+    pieces = stage(pieces if "ids" in pieces.columns else compacted(pieces))
     counts = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
     if not counts.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"every piece must have 1 to {capacity} tokens")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import lists_of, matrix_of
 from panelcast.llm.boosting import BoostedTrees
 from panelcast.llm.labelled import labelled_texts
-from panelcast.llm.texts import byte_counts, map_texts, text_hash, utf8
+from panelcast.llm.texts import byte_counts, compacted, map_texts, text_hash, utf8
 from panelcast.operators.skew import Lookup
 from panelcast.session import stage
 
@@ -102,7 +102,7 @@ def score_quality(
 
     site = F.struct(host.cast("string").alias("host"), path.cast("string").alias("path"))
     carry = ["doc_id", text_hash(), site.alias("site")]
-    rows = stage(map_texts(docs, measure, "text_score double", carry))
+    rows = stage(compacted(map_texts(docs, measure, "text_score double", carry)))
 
     own, counts = F.col("text_score"), (F.col("text_score") > 0).cast("long")
     sums = F.sum(counts).alias("path_n"), F.sum(own).alias("path_sum")

@@ -83,6 +83,11 @@ def map_texts(
     return rows.mapInArrow(measure_slices, schema)
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Gather what little is left of each split of a corpus, to store it in few files."""
+    return rows.hint("rebalance")
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.binary()).to_pylist()
 

@@ -17,11 +17,12 @@ from panelcast.llm.arrays import list_array, sigmoid
 from panelcast.llm.block_max import BlockMaxIndex
 from panelcast.llm.labelled import labelled_texts
 from panelcast.llm.terms import count_terms
-from panelcast.llm.texts import map_texts, shingle_hashes, text_hash, text_slices, utf8
+from panelcast.llm.texts import compacted, map_texts, shingle_hashes, text_hash, text_slices, utf8
 from panelcast.session import checkpoint, stage
 
 EVIDENCE = "array<struct<doc_id: long, label: int, similarity: double>>"
 _BLOCK_ROWS = 256
+_SEARCHES_PER_TASK = 200_000
 _SHINGLE_WORDS = 5
 # A term is used if it is this many times as common in toxic examples as in harmless ones, with a
 # G statistic that chance reaches once in 10,000 terms.
@@ -102,12 +103,16 @@ def score_toxicity(
     """
     examples = _distinct_examples(labelled_texts(docs, labels, max_examples), max_examples)
     vocabulary = _telling_terms(examples, max_terms)
-    vectors = stage(term_vectors(docs, vocabulary))
+    vectors = stage(compacted(term_vectors(docs, vocabulary)))
     frequencies = np.zeros(len(vocabulary))
     for term, count in vectors.select(F.explode("terms")).groupBy("col").count().collect():
         frequencies[term] = count
-    idf = np.log((1 + vectors.count()) / (1 + frequencies)) + 1
-    return _fit(examples, vocabulary, idf, neighbours, max_postings).score(vectors)
+    total = vectors.count()
+    idf = np.log((1 + total) / (1 + frequencies)) + 1
+    model = _fit(examples, vocabulary, idf, neighbours, max_postings)
+    # The stored vectors are tiny for the work they cause, so their splits would make few tasks.
+    tasks = max(2 * docs.sparkSession.sparkContext.defaultParallelism, total // _SEARCHES_PER_TASK)
+    return model.score(vectors.repartition(tasks))
 
 
 def term_vectors(docs: DataFrame, vocabulary: pa.Array, carry=("doc_id",)) -> DataFrame:
@@ -149,7 +154,7 @@ def _distinct_examples(examples: DataFrame, most: int) -> DataFrame:
         ends = [(each.min(), each.max()) if len(each) else (0, 0) for each in hashes]
         return list(np.array(ends, np.int64).T)
 
-    examples = stage(examples.withColumn("row", F.monotonically_increasing_id()))
+    examples = stage(compacted(examples).withColumn("row", F.monotonically_increasing_id()))
     draw = F.xxhash64("doc_id", text_hash()).alias("draw")
     chosen = map_texts(examples, extremes, "smallest long, largest long", ["row", "label", draw])
     for key in ("smallest", "largest"):
@@ -198,7 +203,7 @@ def _fit(
     examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray, neighbours: int, max_postings: int
 ) -> ToxicityModel:
     """Index the examples, and calibrate on the vote that each gets from the others."""
-    vectors = stage(term_vectors(examples, vocabulary, ["doc_id", "label", "draw"]))
+    vectors = stage(compacted(term_vectors(examples, vocabulary, ["doc_id", "label", "draw"])))
     sizes = vectors.select("draw", F.size("terms").alias("size")).toArrow().sort_by("draw")
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_postings]
     table = vectors.where(F.col("draw") <= (int(fitting[-1]) if len(fitting) else None)).toArrow()
