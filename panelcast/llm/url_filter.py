@@ -1,7 +1,6 @@
 """Allowing or blocking pages by their URL: rules first, and boosted trees where no rule fits."""
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ from panelcast.llm.boosting import BoostedTrees
 from panelcast.llm.labelled import sample_labels
 from panelcast.llm.texts import byte_counts
 from panelcast.llm.urls import host_of, parameters_of, path_of
+from panelcast.operators.skew import Lookup
 
 ALLOW, BLOCK = "allow", "block"
 # Words in a host name that mark gambling, adult, pharmacy, advertising and spam sites.
@@ -61,84 +61,108 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_W
 
 @dataclass(frozen=True)
 class SuffixStatistics:
-    """How many labelled URLs end in each domain or file extension, and how many are blocked."""
+    """How many of all labelled URLs end in each domain or file extension, and are blocked.
 
-    seen: Counter
-    blocked: Counter
+    URLs fall into folds by a hash, and a URL is described by the other folds only. So no URL ever
+    sees its own label, whether it is trained on or judged.
+    """
 
-    @classmethod
-    def of(cls, suffixes: np.ndarray, labels: np.ndarray) -> "SuffixStatistics":
-        return cls(Counter(suffixes), Counter(suffixes[labels == 1]))
+    counts: Lookup
+    total: int
+    block_rate: float
 
-    def features(self, suffixes: np.ndarray) -> np.ndarray:
-        total = max(self.seen.total(), 1)
-        seen = np.array([self.seen[suffix] for suffix in suffixes])
-        blocked = np.array([self.blocked[suffix] for suffix in suffixes])
-        rate = (blocked + _PRIOR_URLS * self.blocked.total() / total) / (seen + _PRIOR_URLS)
-        return np.column_stack([seen / total, rate])
+    @classmethod
+    def of(cls, labelled: DataFrame) -> "SuffixStatistics":
+        label, suffixes = F.col("label").try_cast("int"), F.array(*_suffixes(F.col("url")))
+        rows = labelled.where(label.isin(0, 1)).select(
+            F.explode(suffixes).alias("suffix"), _fold().alias("fold"), label.alias("label")
+        )
+
+        def outside_each_fold(amount: Column) -> Column:
+            others = (F.when(F.col("fold") != fold, amount).otherwise(0) for fold in range(_FOLDS))
+            return F.array(*map(F.sum, others))
+
+        counts = rows.groupBy("suffix").agg(
+            F.count("*").alias("urls"),
+            F.sum("label").alias("blocked_urls"),
+            outside_each_fold(F.lit(1)).alias("seen"),
+            outside_each_fold(F.col("label")).alias("blocked"),
+        )
+        counts = Lookup.of(counts)
+        urls, blocked = counts.table.select(F.sum("urls"), F.sum("blocked_urls")).first()
+        total, rate = (urls // len(_SUFFIXES), blocked / urls) if urls else (1, 0.0)
+        return cls(counts.select("suffix", "seen", "blocked"), total, rate)
+
+    def describe(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` to rows with a ``url``: all of them but the entropies."""
+        seen, blocked = (F.coalesce(F.get(name, _fold()), F.lit(0)) for name in ("seen", "blocked"))
+        rate = (blocked + _PRIOR_URLS * self.block_rate) / (seen + _PRIOR_URLS)
+        extended = F.concat("features", F.array(seen / self.total, rate))
+        described = rows.withColumn("features", _lexical_counts(F.col("url")))
+        for suffix in _suffixes(F.col("url")):
+            keyed, keys = (table.withColumn("suffix", suffix) for table in (described, rows))
+            joined = self.counts.attach(keyed, ["suffix"], "left", keys_from=keys)
+            described = joined.select(*rows.columns, extended.alias("features"))
+        return described
 
 
 @dataclass(frozen=True)
 class UrlModel:
     trees: BoostedTrees
-    suffixes: dict[str, SuffixStatistics]
+    suffixes: SuffixStatistics
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_examples: int = 20_000) -> "UrlModel":
-        """Fit on at most ``max_examples`` distinct ``url``s, whose ``label`` is 1 for "block".
+        """Learn from ``url``s whose ``label`` is 1 for "block" and 0 for "allow".
 
-        A training URL sees the suffix statistics of the other folds only, as a new URL would.
+        The suffix statistics cover them all, and the trees see at most ``max_examples`` of them.
         """
-        sample = sample_labels(labelled, "url", max_examples)
-        table = sample.select("label", *_described(F.col("url"))).toArrow()
-        labels = table["label"].to_numpy()
-        folds = np.arange(len(labels)) % _FOLDS
-        features, statistics = [_lexical_features(table)], {}
-        for name in _SUFFIXES:
-            suffixes = table[name].to_numpy()
-            statistics[name] = SuffixStatistics.of(suffixes, labels)
-            features.append(np.zeros((len(labels), 2)))
-            for own in (folds == fold for fold in range(_FOLDS)):
-                others = SuffixStatistics.of(suffixes[~own], labels[~own])
-                features[-1][own] = others.features(suffixes[own])
-        return cls(BoostedTrees.fit(np.hstack(features), labels), statistics)
-
-    def block_scores(self, described: pa.RecordBatch) -> np.ndarray:
-        by_suffix = [
-            statistics.features(described[name].to_numpy(zero_copy_only=False))
-            for name, statistics in self.suffixes.items()
-        ]
-        return self.trees.probabilities(np.hstack([_lexical_features(described), *by_suffix]))
+        suffixes = SuffixStatistics.of(labelled)
+        sample = suffixes.describe(sample_labels(labelled, "url", max_examples))
+        table = sample.withColumn("host", host_of(F.col("url"))).toArrow().sort_by("url")
+        return cls(BoostedTrees.fit(_feature_matrix(table), table["label"].to_numpy()), suffixes)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` of every row.
 
     The longest rule that fits the ``url`` decides. Without one, a page is blocked if the model's
-    score is above one half. A null, empty or malformed URL has an empty host and path and is left
-    to the model. URLs are read whole, repeated rows repeat, and other columns are ignored. Nothing
-    is shuffled.
+    score is above one half, which it never is if the model saw no labels. A null, empty or
+    malformed URL has an empty host and path and is left to the model. URLs are read whole, repeated
+    rows repeat, and other columns are ignored.
     """
-    url = F.col("url")
-    fit = longest_rule(url, rules).alias("fit")
-    described = pages.select("page_id", path_of(url).alias("path"), fit, *_described(url))
-    kept = ["page_id", "host", "path", "fit"]
+    url, trees = F.col("url"), model.trees
+    parts = {"host": host_of(url), "path": path_of(url), "fit": longest_rule(url, rules)}
+    rows = pages.select("page_id", F.coalesce(url, F.lit("")).alias("url")).withColumns(parts)
+    kept = ["page_id", *parts]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array(model.block_scores(batch))
+            scores = pa.array(trees.probabilities(_feature_matrix(batch)))
             yield batch.select(kept).append_column("block_score", scores)
 
-    scored = described.mapInArrow(score, described.select(kept).schema.add("block_score", "double"))
+    schema = rows.select(kept).schema.add("block_score", "double")
+    scored = model.suffixes.describe(rows).mapInArrow(score, schema)
     by_model = F.when(F.col("block_score") > 0.5, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("fit.verdict", by_model).alias("verdict")
     return scored.select("page_id", "host", "path", "fit.rule", verdict, "block_score")
 
 
-def _described(url: Column) -> list[Column]:
-    """The URL's text, host, suffixes, and the ``counts`` that make most of its features."""
-    whole, host, path = F.coalesce(url, F.lit("")), host_of(url), path_of(url)
-    parameters = parameters_of(url)
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(_FOLDS)).cast("int")
+
+
+def _suffixes(url: Column) -> list[Column]:
+    """The top-level domain, the domain below it and the file extension, each behind its kind."""
+    host, path = host_of(url), path_of(url)
+    extension = F.lower(F.regexp_extract(path, r"\.([A-Za-z0-9]{1,8})\z", 1))
+    values = (F.substring_index(host, ".", -1), F.substring_index(host, ".", -2), extension)
+    return [F.concat(F.lit(f"{kind}:"), value) for kind, value in zip(_SUFFIXES, values)]
+
+
+def _lexical_counts(url: Column) -> Column:
+    """Lengths, digit ratios, depth, and the numbers of parameters, labels and odd characters."""
+    host, path, parameters = host_of(url), path_of(url), parameters_of(url)
 
     def count(part: Column, pattern: str) -> Column:
         return F.regexp_count(part, F.lit(pattern))
@@ -147,30 +171,23 @@ def _described(url: Column) -> list[Column]:
         return count(part, "[0-9]") / F.greatest(F.length(part), F.lit(1))
 
     counts = [
-        *map(F.length, (whole, host, path, parameters)),
-        *map(digit_share, (whole, host, path)),
+        *map(F.length, (url, host, path, parameters)),
+        *map(digit_share, (url, host, path)),
         count(path, "[^/]+"),
         count(parameters, "[^&]+"),
         count(host, "[^.]+"),
         count(host, "-"),
-        count(whole, "[^A-Za-z0-9/.:]"),
+        count(url, "[^A-Za-z0-9/.:]"),
         F.array_max(F.transform(F.split(host, r"\."), F.length)),
     ]
-    return [
-        whole.alias("url"),
-        host.alias("host"),
-        F.array(*[each.cast("double") for each in counts]).alias("counts"),
-        F.substring_index(host, ".", -1).alias("top_domain"),
-        F.substring_index(host, ".", -2).alias("domain"),
-        F.lower(F.regexp_extract(path, r"\.([A-Za-z0-9]{1,8})\z", 1)).alias("extension"),
-    ]
+    return F.array(*[each.cast("double") for each in counts])
 
 
-def _lexical_features(described: pa.Table | pa.RecordBatch) -> np.ndarray:
-    counts = described["counts"]
-    width = len(counts[0]) if len(counts) else 1
+def _feature_matrix(described: pa.Table | pa.RecordBatch) -> np.ndarray:
+    features = described["features"]
+    width = len(features[0]) if len(features) else 1
     entropies = [_entropy(byte_counts(described[name])) for name in ("url", "host")]
-    return np.column_stack([matrix_of(counts, width), *entropies])
+    return np.column_stack([matrix_of(features, width), *entropies])
 
 
 def _entropy(counts: np.ndarray) -> np.ndarray:
