@@ -28,7 +28,7 @@ from panelcast.llm.texts import (
     text_slices,
     utf8,
 )
-from panelcast.operators.skew import join_evenly
+from panelcast.operators.skew import Lookup, join_evenly
 from panelcast.session import local_table, shuffle_partitions, stage
 
 BUCKET_BYTES = 8 * 2**20
@@ -149,11 +149,14 @@ class TextIndex:
         asked = stage(map_texts(docs, describe, "bucket long, digest binary, asked binary"))
         filters = self.rows.where(F.col("role") == _FILTER).select("bucket", "content")
         digests = asked.select("bucket", "digest").distinct().groupBy("bucket")
-        hits = digests.cogroup(filters.groupBy("bucket")).applyInArrow(probe, "digest binary")
-        is_known = F.col("asked").eqNullSafe(F.col("content"))
-        keep_id = F.when(is_known, F.col("keep_id"))
-        joined = join_evenly(asked, self.entries.join(hits, "digest"), ["digest"], "left")
-        return joined.select("doc_id", is_known.alias("is_known"), keep_id.alias("keep_id"))
+        probed = digests.cogroup(filters.groupBy("bucket")).applyInArrow(probe, "digest binary")
+        hits = Lookup.of(probed)
+        suspects, stored = (hits.attach(t, ["digest"], "left_semi") for t in (asked, self.entries))
+        compared = join_evenly(suspects, stored, ["digest"], "left").selectExpr(
+            "doc_id", "asked <=> content AS is_known", "IF(asked = content, keep_id, NULL) keep_id"
+        )
+        misses = hits.attach(asked.select("doc_id", "digest"), ["digest"], "left_anti")
+        return compared.union(misses.selectExpr("doc_id", "false", "NULL"))
 
     def _changed(self, docs: DataFrame, role: int) -> "TextIndex":
         buckets, schema = self.buckets, from_arrow_schema(_ROWS)
