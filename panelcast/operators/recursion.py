@@ -200,17 +200,12 @@ def route(
     routed = ids.attach(series, on, how)
     if models.levels is None:
         return routed
-    shared = F.struct(*routed.drop("rows").columns).alias("series")
-    rows = routed.select(shared, F.posexplode("rows").alias("place", "row"))
-    texts = [f"row.{name}" for name in TEXT_INPUTS]
-    rows = models.add_effects(rows.select("*", "series.model_id", *texts))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "row")))["row"]
-    return (
-        rows.withColumn("row", F.struct("row.*", *EFFECT_COLUMNS))
-        .groupBy("series")
-        .agg(in_order.alias("rows"))
-        .select("series.*", "rows")
-    )
+    shared = routed.drop("rows").columns
+    rows = routed.select(*shared, F.posexplode("rows").alias("place", "row"))
+    rows = models.add_effects(rows.withColumns({name: rows.row[name] for name in TEXT_INPUTS}))
+    placed = F.struct("place", F.struct("row.*", *EFFECT_COLUMNS).alias("row"))
+    in_order = F.sort_array(F.collect_list("placed"))["row"].alias("rows")
+    return rows.withColumn("placed", placed).groupBy(*shared).agg(in_order)
 
 
 def roll_forward(
