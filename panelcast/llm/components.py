@@ -1,6 +1,9 @@
 """Connected components of a graph of any size."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +11,8 @@ from panelcast.operators.skew import join_evenly
 from panelcast.session import max_group_rows, stage
 
 
-def spanning_stars(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-    """Replace edges by one from each node to the smallest node that it is connected with."""
+def smallest_connected(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+    """Every node of some edges, beside the smallest node that it is connected with."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))
@@ -19,51 +22,57 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
             root = jumped
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    is_leaf = root != np.arange(len(nodes))
-    return [nodes[is_leaf], nodes[root[is_leaf]]]
+    return [nodes, nodes[root]]
+
+
+def spanning_stars(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+    """The fewest edges that connect the same nodes."""
+    nodes, centers = smallest_connected(left, right)
+    return [nodes[nodes != centers], centers[nodes != centers]]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for edges between ``left`` and ``right``.
+    """The ``component`` of every ``node`` that ``left`` and ``right`` join to another one.
 
-    A component is named after one of its nodes, and a node that is not listed names its own. Each
-    step renames every node to the smallest of itself and its neighbours, which contracts the graph
-    until no edge is left. The names are then composed backwards, over ever larger tables. Nodes
-    should be hashes: in a random order the number of steps is about logarithmic.
+    A component is named after one of its nodes. Each step renames every node to the smallest of
+    itself and its neighbours, which contracts the graph, until the counted edges are few enough for
+    one task to finish. The names are then composed backwards, over ever larger tables. Nodes should
+    be hashes: in a random order the number of steps is about logarithmic.
     """
     renamings = []
-    edges, count = _stored(edges)
-    while count:
+    edges = _stored(edges)
+    while edges.count() > max_group_rows(edges.sparkSession):
         arcs = F.array(
             F.struct(F.col("left").alias("node"), F.col("right").alias("component")),
             F.struct(F.col("right").alias("node"), F.col("right").alias("component")),
         )
         smallest = F.min("component").alias("component")
         names = stage(edges.select(F.inline(arcs)).groupBy("node").agg(smallest))
-        renamings.append((names, count))
-        renamed = _renamed(edges, "left", names, count)
-        edges, count = _stored(_renamed(renamed, "right", names, count))
+        renamings.append(names)
+        edges = _stored(_renamed(edges, ["left", "right"], names))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rest := list(batches):
+            ends = (column.to_numpy() for column in pa.concat_batches(rest).columns)
+            yield pa.record_batch(smallest_connected(*ends), ["node", "component"])
 
-    if not renamings:
-        return edges.select(F.col("left").alias("node"), F.col("right").alias("component"))
-    components, _ = renamings.pop()
-    for names, count in reversed(renamings):
-        components = _renamed(names, "component", components, count)
-    return stage(components.select("node", "component"))
+    components = edges.coalesce(1).mapInArrow(finish, "node long, component long")
+    for names in reversed(renamings):
+        components = _renamed(names, ["component"], components)
+    return stage(components)
 
 
-def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct edges, each from its larger to its smaller node, and their number."""
+def _stored(edges: DataFrame) -> DataFrame:
+    """The distinct edges, each from its larger to its smaller node."""
     ends = F.greatest("left", "right").alias("left"), F.least("left", "right").alias("right")
-    stored = stage(edges.where(F.col("left") != F.col("right")).select(*ends).distinct())
-    return stored, stored.count()
-
-
-def _renamed(rows: DataFrame, column: str, names: DataFrame, edge_count: int) -> DataFrame:
-    """Replace the nodes in ``column`` by their new names. Only many edges can crowd a node."""
-    names = names.select(F.col("node").alias(column), F.col("component").alias("name"))
-    if edge_count > max_group_rows(rows.sparkSession):
-        joined = join_evenly(rows, names, [column], "left")
-    else:
-        joined = rows.join(names, column, "left")
-    return joined.withColumn(column, F.coalesce("name", column)).drop("name")
+    return stage(edges.where(F.col("left") != F.col("right")).select(*ends).distinct())
+
+
+def _renamed(rows: DataFrame, columns: list[str], names: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by their new names."""
+    renamed = rows
+    for column in columns:
+        own = names.select(F.col("node").alias(column), F.col("component").alias("name"))
+        joined = join_evenly(renamed, own, [column], "left", keys_from=rows)
+        renamed = joined.withColumn(column, F.coalesce("name", column)).select(rows.columns)
+    return renamed

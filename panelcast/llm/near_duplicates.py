@@ -58,13 +58,12 @@ def near_duplicate_groups(
     distinct = stage(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 
     links = link_fingerprints(distinct.select("fingerprint"), max_distance, max_cell_entries)
-    members = stage(
-        distinct.withColumn("node", F.xxhash64("fingerprint"))
-        .join(connected_components(links), "node", "left")
-        .select("fingerprint", "first", F.coalesce("component", "node").alias("component"))
-    )
-    firsts = stage(members.groupBy("component").agg(F.min("first").alias("first")))
-    named = join_evenly(members.drop("first"), firsts, ["component"])
+    nodes = distinct.withColumn("node", F.xxhash64("fingerprint"))
+    linked = stage(nodes.join(connected_components(links), "node").drop("node"))
+    leaders = stage(linked.groupBy("component").agg(F.min("first").alias("leader")))
+    led = join_evenly(linked.drop("first"), leaders, ["component"])
+    first = F.coalesce("leader", "first").alias("first")
+    named = stage(distinct.join(led, "fingerprint", "left").select("fingerprint", first))
     return join_evenly(rows, named, ["fingerprint"]).select(
         "doc_id",
         "text_hash",

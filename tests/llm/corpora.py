@@ -46,6 +46,7 @@ def odd_documents() -> list[tuple]:
         "😀 write to ann.lee@mail.example.org or call +1 (202) 555-0142 from 10.0.0.255",
         "card 4111 1111 1111 1111, not 4111 1111 1111 1112; host 999.1.1.1",
         *(prose(seed) for seed in range(30)),
+        *(edited(prose(97, 600), seed, changes=3) for seed in range(12)),
         *("spam " * (40 + seed) for seed in range(8)),
     ]
     sources = ["hot", "hot", "Zed", None, "é", ""]

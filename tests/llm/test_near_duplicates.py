@@ -68,10 +68,11 @@ def test_splitting_crowded_cells_loses_no_link(spark, distance, cell_entries):
     assert found == close_groups(fingerprints, distance)
 
 
-def test_components_follow_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("edges_per_task", ["2", "100"])
+def test_components_follow_long_chains_and_large_stars(spark, edges_per_task):
     nodes = random.Random(0).sample(range(-(10**9), 10**9), 400)
     edges = [*zip(nodes[:40], nodes[1:41]), *((nodes[50], leaf) for leaf in nodes[51:390])]
-    with settings(spark, {GROUP_ROWS_SETTING: "100"}):
+    with settings(spark, {GROUP_ROWS_SETTING: edges_per_task}):
         table = local_table(spark, [*edges, edges[0], (7, 7)], "left long, right long")
         names = dict(connected_components(table).collect())
     assert len(set(names.values())) == 2
