@@ -4,6 +4,9 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from panelcast.llm.personal_patterns import is_card_number, is_octet
 from panelcast.llm.semi_markov import Candidate
 
@@ -50,6 +53,11 @@ class Stretch(NamedTuple):
         return self.tokens[candidate.first].start, self.tokens[candidate.stop - 1].end
 
 
+def with_anchors(texts: pa.Array) -> list[str | None]:
+    """The texts, with None for those that cannot hold any personal data."""
+    return pc.if_else(pc.match_substring_regex(texts, ANCHOR), texts, None).to_pylist()
+
+
 def anchored_windows(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of the surroundings of every anchor, merged where they meet."""
     start = end = None

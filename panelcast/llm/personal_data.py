@@ -4,41 +4,19 @@ Patterns find the standard spellings. A semi-Markov tagger adds what they miss:
 "@" written out, phone numbers without a plus, and numbers that run into their neighbours.
 """
 
-import random
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from panelcast.llm.labelled import lowest_draws
-from panelcast.llm.personal_candidates import ANCHOR, anchored_windows, stretches
-from panelcast.llm.personal_patterns import KINDS, Span, digits_of, pattern_spans
+from panelcast.llm.personal_candidates import stretches, with_anchors
+from panelcast.llm.personal_examples import Annotated
+from panelcast.llm.personal_patterns import KINDS, pattern_spans
 from panelcast.llm.semi_markov import OUTSIDE, Example, SemiMarkovModel
 from panelcast.llm.texts import map_texts
 
 SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 MIN_PROBABILITY = 0.75
-_SNIPPET_LENGTH = 400
-# Values reserved for documentation, so that the tagger learns a kind that the sample lacks.
-_SPECIMENS = {
-    "email": "first.last@mail.example.org",
-    "ip": "192.0.2.17",
-    "card": "4242424242424242",
-    "phone": "+1 (212) 555-0175",
-}
-# Lookalikes of personal data: dates, amounts, versions and codes, with "#" for any digit.
-_HARMLESS_NUMBERS = (
-    "20##-0#-1#", "1#.0#.20##", "0#/2#/19##", "19##-20##", "(19##)", "####.##", "# ### ###",
-    "#.##.####", "#.#.###", "3##.9##.#.##", "#.#.##.7##", "#####", "#####-####", "######",
-    "##########", "############", "################", "#### #### #### ####", "978-#-###-#####-#",
-    "## ## ## ##", "+##.##", "+# ### ##", "#.##.#.###.#.##", "#### " * 12 + "####",
-)
-_HARMLESS_PHRASES = ("# found at example.org", "arrives at 1#.##", "## live at www.example.com")
-
-Annotated = tuple[str, Sequence[Span]]
 
 
 def fit_tagger(annotated: Sequence[Annotated]) -> SemiMarkovModel:
@@ -52,32 +30,6 @@ def fit_tagger(annotated: Sequence[Annotated]) -> SemiMarkovModel:
     return SemiMarkovModel.fit(examples, labels=len(KINDS) + 1)
 
 
-def annotate_by_patterns(
-    docs: DataFrame, max_snippets: int = 400, documents: int = 10_000
-) -> list[Annotated]:
-    """Training texts for a corpus that nobody has annotated.
-
-    The patterns mark at most ``max_snippets`` short snippets around digits and "@" signs, drawn by
-    a hash from about ``documents`` documents. They are repeated with the matches respelled, so that
-    the tagger learns more than the patterns, and with harmless numbers in their place, so that it
-    learns what to leave alone.
-    """
-
-    def cut(texts: pa.Array) -> list[list[list[str]]]:
-        return [[_snippets(text) if text else [] for text in _with_anchors(texts)]]
-
-    drawn = lowest_draws(docs, F.xxhash64("doc_id"), documents)
-    sample = (
-        map_texts(drawn, cut, "snippets array<string>", carry=())
-        .select(F.explode("snippets").alias("snippet"))
-        .distinct()
-        .orderBy(F.xxhash64("snippet"), "snippet")
-        .take(max_snippets)
-    )
-    annotated = [(row.snippet, _marks(row.snippet)) for row in sample]
-    return [*annotated, *_variants(annotated, max_snippets // len(KINDS))]
-
-
 def find_personal_data(docs: DataFrame, tagger: SemiMarkovModel, mask: bool = False) -> DataFrame:
     """``doc_id`` and ``spans`` of every row, and with ``mask`` also its ``masked_text``.
 
@@ -90,32 +42,12 @@ def find_personal_data(docs: DataFrame, tagger: SemiMarkovModel, mask: bool = Fa
     """
 
     def measure(texts: pa.Array) -> list[list]:
-        found = [_spans(text, tagger) if text else [] for text in _with_anchors(texts)]
+        found = [_spans(text, tagger) if text else [] for text in with_anchors(texts)]
         return [found, list(map(_masked, texts.to_pylist(), found))] if mask else [found]
 
     return map_texts(docs, measure, f"spans {SPANS}" + (", masked_text string" if mask else ""))
 
 
-def _with_anchors(texts: pa.Array) -> list[str | None]:
-    """The texts, with None for those that cannot hold any personal data."""
-    return pc.if_else(pc.match_substring_regex(texts, ANCHOR), texts, None).to_pylist()
-
-
-def _snippets(text: str) -> list[str]:
-    windows = anchored_windows(text)
-    return [text[start:end] for start, end in windows if end - start <= _SNIPPET_LENGTH]
-
-
-def _marks(text: str) -> list[Span]:
-    """The pattern matches, with those of single words that a neighbouring number would spoil."""
-    found = pattern_spans(text)
-    for word in re.finditer(r"\S*[0-9]\S*", text):
-        at = word.start()
-        if all(span.end <= at or span.start >= word.end() for span in found):
-            found += [Span(s.kind, at + s.start, at + s.end) for s in pattern_spans(word[0])]
-    return found
-
-
 def _spans(text: str, tagger: SemiMarkovModel) -> list[tuple[str, int, int, bool]]:
     found = [(*span, True) for span in pattern_spans(text)]
     taken = bytearray(len(text))
@@ -140,60 +72,3 @@ def _masked(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
             parts += [text[reached:start], f"<{kind.upper()}>"]
         reached = max(reached, end)
     return "".join(parts) + text[reached:]
-
-
-def _variants(annotated: Sequence[Annotated], per_kind: int) -> Iterator[Annotated]:
-    """In the place of a match: decoys, and respelled matches alone or beside another number."""
-    places, values = [("", "")], {kind: [value] for kind, value in _SPECIMENS.items()}
-    for text, spans in annotated:
-        for kind, start, end in spans:
-            values[kind].append(text[start:end])
-            if len(spans) == 1:
-                places.append((text[:start], text[end:]))
-    chance = random.Random(0)
-
-    def filled(layout: str) -> str:
-        return re.sub("#", lambda _: str(chance.randrange(10)), layout)
-
-    for kind in KINDS * per_kind:
-        before, after = chance.choice(places)
-        common = chance.choice(_HARMLESS_PHRASES if kind == "email" else _HARMLESS_NUMBERS)
-        for layout in (common, _random_layout(chance), _random_layout(chance)):
-            decoy = before + filled(layout) + after
-            yield decoy, _marks(decoy)
-
-        row = [kind, *chance.choice([[], [], [], [None], [kind], [chance.choice(KINDS)]])]
-        text, spans = before, []
-        for member in chance.sample(row, len(row)):
-            start = len(text)
-            if member is None:
-                text += filled("##")
-            else:
-                text += chance.choice(_spellings(member, chance.choice(values[member])))
-                spans.append(Span(member, start, len(text)))
-            text += " "
-        yield text[:-1] + after, spans
-
-
-def _random_layout(chance: random.Random) -> str:
-    sizes = chance.choices(range(1, chance.choice([5, 9, 20])), k=chance.randint(1, 6))
-    groups = (chance.choice(" -./") + "#" * size for size in sizes)
-    return chance.choice(["", "", "(", "+"]) + "".join(groups)[1:]
-
-
-def _spellings(kind: str, value: str) -> list[str]:
-    """Ways in which people write the same personal data."""
-    if kind == "email":
-        mailbox, domain = value.split("@")
-        joints = [(" at ", " dot "), (" [at] ", " [dot] "), ("[at]", "[dot]")]
-        joints += [(" [at] ", "."), ("(at)", "."), (" @ ", "."), ("@", "[.]")]
-        names = (mailbox, mailbox.split(".")[0] or mailbox)
-        return [(name + at + domain).replace(".", dot) for name in names for at, dot in joints]
-    if kind == "ip":
-        return [value, value.replace(".", "[.]"), value.replace(".", " dot ")]
-    digits = digits_of(value)
-    if kind == "card":
-        return [joint.join(re.findall(".{1,4}", digits)) for joint in ("", " ", "-", ".")]
-    area, exchange, line = digits[-10:-7], digits[-7:-4], digits[-4:]
-    national = [joint.join([area, exchange, line]) for joint in "-."]
-    return [value, f"00{value[1:]}", f"({area}) {exchange}-{line}", *national]

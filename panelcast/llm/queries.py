@@ -11,7 +11,8 @@ from panelcast.llm.mixing import Mixture, mix_sources
 from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.neighbours import VectorIndex
 from panelcast.llm.packing import cut_into_pieces, pack_pieces
-from panelcast.llm.personal_data import annotate_by_patterns, find_personal_data, fit_tagger
+from panelcast.llm.personal_data import find_personal_data, fit_tagger
+from panelcast.llm.personal_examples import annotate_by_patterns
 from panelcast.llm.personal_patterns import KINDS
 from panelcast.llm.quality import fit_quality_classifier, score_quality
 from panelcast.llm.texts import vocabulary_file

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelcast.llm import queries
-from panelcast.llm.personal_data import annotate_by_patterns, find_personal_data, fit_tagger
+from panelcast.llm.personal_data import find_personal_data, fit_tagger
+from panelcast.llm.personal_examples import annotate_by_patterns
 from panelcast.llm.personal_patterns import KINDS, pattern_spans
 from panelcast.llm.semi_markov import Candidate, SemiMarkovModel
 from panelcast.sources.tables import read_named
