@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from panelcast.model import EFFECT_COLUMNS, ModelShelf, number_matrix
 from panelcast.operators.blocks import attach_to_blocks, open_blocks, pack_blocks
@@ -42,6 +42,7 @@ def forecast_skus(
     keep_unrouted: bool = False,
     fallback: BatchModel | None = None,
     keep_inputs: Sequence[str] = (),
+    by_series: bool = False,
 ) -> DataFrame:
     """Forecast each sku's rows in a segment with every deployment of that segment.
 
@@ -51,7 +52,7 @@ def forecast_skus(
     """
     how = "left" if keep_unrouted or fallback else "inner"
     series = route(pack_skus(panel, horizon, grid), models, how=how)
-    return roll_forward(series, models, grid, fallback, keep_inputs)
+    return roll_forward(series, models, grid, fallback, keep_inputs, by_series)
 
 
 def forecast_after(
@@ -214,6 +215,7 @@ def roll_forward(
     grid: FeatureGrid,
     fallback: BatchModel | None = None,
     keep_inputs: Sequence[str] = (),
+    by_series: bool = False,
 ) -> DataFrame:
     """Forecast packed series: their rows with ``qty_predicted``, as ``map_timelines`` unpacks them.
 
@@ -224,7 +226,8 @@ def roll_forward(
     def roll(_batch: pa.RecordBatch, timeline: Timeline, own: SeriesModels) -> list[pa.Array]:
         return [_predict_in_turn(timeline, own)]
 
-    return map_timelines(series, models, grid, roll, "qty_predicted double", keep_inputs, fallback)
+    added = "qty_predicted double"
+    return map_timelines(series, models, grid, roll, added, keep_inputs, fallback, by_series)
 
 
 def replay_from_cutoffs(
@@ -271,11 +274,13 @@ def map_timelines(
     added: str,
     keep_inputs: Sequence[str] = (),
     fallback: BatchModel | None = None,
+    by_series: bool = False,
 ) -> DataFrame:
     """Unpack series into rows, with the columns that ``roll`` computes and ``added`` declares.
 
     Rows also get the plain columns of their series. Of the ``ROW_INPUTS`` they retain only
-    ``keep_inputs``, because Catalyst cannot prune what a Python function returns.
+    ``keep_inputs``, because Catalyst cannot prune what a Python function returns. With
+    ``by_series`` the result keeps a row per series, with its ``rows`` in an array.
 
     ``models`` of small measured size travel once, with the task's code, and a task parses those it
     needs. Larger ones are joined to blocks of series that share a model.
@@ -287,15 +292,23 @@ def map_timelines(
     spent = {*ROW_INPUTS, *EFFECT_COLUMNS} - set(keep_inputs)
     shared = [field for field in series.schema if field.name not in packed]
     own = [field for field in row_type if field.name not in spent]
-    schema = StructType([*shared, *own, *StructType.fromDDL(added)]).toNullable()
+    results = StructType([*own, *StructType.fromDDL(added)]).toNullable()
+    by_row = [StructField("rows", ArrayType(results))] if by_series else results
+    schema = StructType([*shared, *by_row]).toNullable()
 
     def unpack(whole: pa.RecordBatch, shelf: ModelShelf) -> Iterator[pa.RecordBatch]:
         for batch in _in_portions(whole):
             timeline = Timeline(batch, grid)
-            repeated = [batch[field.name].take(timeline.owners) for field in shared]
-            retained = [timeline.rows[field.name] for field in own]
-            rolled = roll(batch, timeline, SeriesModels(batch, timeline, grid, shelf, fallback))
-            yield pa.RecordBatch.from_arrays([*repeated, *retained, *rolled], names=schema.names)
+            labels = [batch[field.name] for field in shared]
+            columns = [timeline.rows[field.name] for field in own]
+            columns += roll(batch, timeline, SeriesModels(batch, timeline, grid, shelf, fallback))
+            if by_series:
+                starts = np.searchsorted(timeline.owners, np.arange(len(batch) + 1))
+                rows = pa.StructArray.from_arrays(columns, results.names)
+                columns = [pa.ListArray.from_arrays(starts, rows)]
+            else:
+                labels = [label.take(timeline.owners) for label in labels]
+            yield pa.RecordBatch.from_arrays([*labels, *columns], names=schema.names)
 
     def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, context in open_blocks(batches):

@@ -77,14 +77,18 @@ def segmented_forecast(
     panel, registry = forecast_inputs(
         spark, data_dir, registry_dir, horizon, column_names=column_names
     )
-    rolled = forecast_skus(panel, registry.usable(), horizon, grid, keep_unrouted=True)
-    # Sorting reads its input twice, first to sample the ranges.
-    with cached(as_forecast_table(rolled), fill_first=True) as rows:
-        unrouted = rows.where("deployment_id IS NULL").groupBy("cluster_id")
+    models = registry.usable()
+    rolled = forecast_skus(panel, models, horizon, grid, keep_unrouted=True, by_series=True)
+    # Sorting reads its input twice, first to sample the ranges, and is cheaper on whole series.
+    summaries = {"sku": F.col("rows")[0]["sku"], "days": F.size("rows")}
+    with cached(rolled.withColumns(summaries), fill_first=True) as series:
+        unrouted = series.where("deployment_id IS NULL").groupBy("cluster_id")
+        ranges = series.where("deployment_id IS NOT NULL").repartitionByRange("sku")
+        rows = ranges.select("cluster_id", "deployment_id", F.inline("rows"))
         forecast = out.write(
             "forecast",
-            rows.where("deployment_id IS NOT NULL").orderBy(PANEL_KEY),
-            unrouted_segments=unrouted.agg(F.count("*").alias("horizon_rows")),
+            as_forecast_table(rows).sortWithinPartitions(PANEL_KEY),
+            unrouted_segments=unrouted.agg(F.sum("days").alias("horizon_rows")),
         )
     if published:
         publish(out.apart_from(data_dir), forecast, horizon.cutoff)
