@@ -9,20 +9,6 @@ Source = Hashable
 Pattern = tuple[Source, ...]
 
 
-def share_out(
-    total: Fraction, weights: Mapping[Source, float], limits: Mapping[Source, Fraction]
-) -> dict[Source, Fraction]:
-    """Share ``total`` by weight; what a source cannot take goes to the others, by weight again."""
-    weighty = {source: Fraction(weight) for source, weight in weights.items() if weight > 0}
-    shares = dict.fromkeys(weights, Fraction(0))
-    weight_left = sum(weighty.values())
-    for source in sorted(weighty, key=lambda source: limits[source] / weighty[source]):
-        shares[source] = min(limits[source], total * weighty[source] / weight_left)
-        total -= shares[source]
-        weight_left -= weighty[source]
-    return shares
-
-
 def route(
     sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_passes: float
 ) -> dict[Pattern, dict[Source, int]]:

@@ -3,25 +3,41 @@
 Documents that belong to the same set of sources form a *pattern*. A min-cost flow over the totals
 of the patterns says how many words each gives to each source. The documents of a pattern are then
 laid out in a seeded order, pass after pass, and the sources take consecutive stretches of that.
+
+Sources compete only through the documents they share, so the network falls into *families* of
+connected sources, and the tasks solve each family's flow on its own.
 """
 
 import json
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, batched, groupby
 from math import ceil
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelcast.llm.flow import route, share_out
+from panelcast.llm.components import connected_components
+from panelcast.llm.flow import route
+from panelcast.llm.quotas import Weights, share_out, with_weights
 from panelcast.llm.texts import compacted, map_texts, text_hash, word_counts
-from panelcast.operators.ordering import with_total_before
-from panelcast.session import local_table, stage
-
-Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
+from panelcast.operators.ordering import join_with_nulls, with_total_before
+from panelcast.operators.skew import Lookup, join_evenly
+from panelcast.session import stage
+
+# What a pattern gives to each of its sources, and where each source's stretch therefore ends.
+_FLOWS = pa.schema(
+    {
+        "pattern": pa.string(),
+        "sources": pa.list_(pa.string()),
+        "amounts": pa.list_(pa.int64()),
+        "ends": pa.list_(pa.int64()),
+    }
+)
+_PATTERNS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -49,7 +65,7 @@ def mix_sources(
 
     ``sources`` is an array of the names of a row's sources. Null is a source like any other, and
     it is the source of a row that names none. ``weights`` maps names to weights, with 0 for missing
-    ones, or is a function from the names, in code point order with null last, to their weights.
+    ones, or is a sequence that repeats over the names, in code point order with null last.
 
     No document is taken more than ``max_passes`` times, rounded up. A target that would need more
     is cut, and the excess is shared by weight. Where overlapping sources still compete for the same
@@ -57,55 +73,65 @@ def mix_sources(
     document of the routed amount. Null and empty texts have size 0 and are never taken, repeated
     rows are separate documents, and other columns are ignored. The same seed gives the same mix.
 
-    The flow is solved on one machine, so the job fails if there are more than ``max_patterns``
-    patterns; sources are meant to be collections, not sites.
+    There may be any number of sources and patterns. One family's flow is solved by one task, so
+    the job fails if overlapping sources tie more than ``max_patterns`` patterns together.
     """
-    spark = docs.sparkSession
     names = F.array_sort(F.array_distinct(sources.cast("array<string>")))
     pattern = F.when(F.size(names) > 0, F.to_json(names)).otherwise("[null]").alias("pattern")
     carry = ["doc_id", text_hash(), pattern]
     rows = stage(compacted(map_texts(docs, lambda texts: [word_counts(texts)], "size long", carry)))
 
-    totals = sorted(rows.groupBy("pattern").sum("size").limit(max_patterns + 1).collect())
-    if len(totals) > max_patterns:
-        raise ValueError(f"the documents have more than {max_patterns} combinations of sources")
-    sizes = {tuple(json.loads(key)): size for key, size in totals}
-    source_sizes, targets = _targets(sizes, weights, total_share, max_passes)
-    flows = route(sizes, {source: round(target) for source, target in targets.items()}, max_passes)
-
-    routed = Counter()
-    for flow in flows.values():
-        routed.update(flow)
-    quotas = local_table(
-        spark,
-        [(name, source_sizes[name], float(targets[name]), routed[name]) for name in targets],
-        "source string, source_size long, target double, routed long",
+    patterns = stage(rows.groupBy("pattern").agg(F.sum("size").alias("size")))
+    members = F.from_json("pattern", "array<string>")
+    arcs = patterns.select("*", members[0].alias("first"), F.explode(members).alias("source"))
+    sizes = arcs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    total = total_share * (patterns.select(F.sum("size")).first()[0] or 0)
+    targets = share_out(with_weights(sizes, weights), total, max_passes * F.col("source_size"))
+
+    flows = Lookup.of(_flows(arcs, targets, max_passes, max_patterns))
+    given = flows.table.select(F.inline(F.arrays_zip("sources", "amounts"))).toDF("source", "words")
+    routed = given.groupBy("source").agg(F.sum("words").alias("routed"))
+    quotas = join_with_nulls(targets.drop("weight"), routed, ["source"])
+    return Mixture(_select(rows, flows, ceil(max_passes), seed), quotas)
+
+
+def _flows(arcs: DataFrame, targets: DataFrame, max_passes: float, max_patterns: int) -> DataFrame:
+    """Route words along ``arcs``, from patterns to their sources, one family at a time."""
+
+    def solve_family(own_arcs: Iterable[dict]) -> Iterator[tuple]:
+        sizes, quotas = {}, {}
+        for arc in own_arcs:
+            sizes[arc["pattern"]], quotas[arc["source"]] = arc["size"], round(arc["target"])
+            if len(sizes) > max_patterns:
+                raise ValueError(f"sources overlap in more than {max_patterns} combinations")
+        by_members = {tuple(json.loads(pattern)): size for pattern, size in sizes.items()}
+        for pattern, flow in zip(sizes, route(by_members, quotas, max_passes).values()):
+            yield pattern, list(flow), list(flow.values()), list(accumulate(flow.values()))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_order = (arc for batch in batches for arc in batch.to_pylist())
+        by_family = groupby(in_order, itemgetter("family"))
+        solved = (row for _, own_arcs in by_family for row in solve_family(own_arcs))
+        for some in batched(solved, _PATTERNS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=_FLOWS)
+
+    # Sources whose hashes collide merely share a task.
+    node = F.xxhash64("source")
+    links = arcs.select(F.xxhash64("first").alias("left"), node.alias("right"))
+    families = (
+        targets.withColumn("node", node)
+        .join(connected_components(links), "node", "left")
+        .select("source", "target", F.coalesce("component", "node").alias("family"))
     )
-    stretches = local_table(
-        spark,
-        [
-            (key, list(flow), list(accumulate(flow.values())))
-            for (key, _), flow in zip(totals, flows.values())
-        ],
-        "pattern string, sources array<string>, ends array<long>",
+    return (
+        join_evenly(arcs.drop("first"), families, ["source"], nulls_match=True)
+        .repartition("family")
+        .sortWithinPartitions("family", "pattern")
+        .mapInArrow(solve, from_arrow_schema(_FLOWS))
     )
-    return Mixture(_select(rows, stretches, ceil(max_passes), seed), quotas)
-
-
-def _targets(
-    sizes: Mapping[tuple, int], weights: Weights, total_share: float, max_passes: float
-) -> tuple[Counter, dict[str | None, Fraction]]:
-    source_sizes = Counter()
-    for pattern, size in sizes.items():
-        source_sizes.update(dict.fromkeys(pattern, size))
-    names = sorted(source_sizes, key=lambda name: (name is None, name))
-    values = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    limits = {name: Fraction(max_passes) * source_sizes[name] for name in names}
-    total = Fraction(total_share) * sum(sizes.values())
-    return source_sizes, share_out(total, dict(zip(names, values, strict=True)), limits)
 
 
-def _select(rows: DataFrame, stretches: DataFrame, passes: int, seed: int) -> DataFrame:
+def _select(rows: DataFrame, flows: Lookup, passes: int, seed: int) -> DataFrame:
     """Give each pass over a document to the source whose stretch holds the document's middle."""
     drawn = rows.withColumns(
         {
@@ -122,7 +148,7 @@ def _select(rows: DataFrame, stretches: DataFrame, passes: int, seed: int) -> Da
     charged_to = F.transform(
         taken, lambda middle: F.get("sources", F.size(F.filter("ends", lambda end: end <= middle)))
     )
-    return laid_out.join(F.broadcast(stretches), "pattern").select(
+    return flows.attach(laid_out, ["pattern"], keys_from=rows).select(
         "doc_id",
         "text_hash",
         "sources",

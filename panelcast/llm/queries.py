@@ -1,7 +1,5 @@
 """Each corpus operator as a job over a data folder, with the settings used in production."""
 
-from itertools import cycle, islice
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from panelcast.llm.texts import vocabulary_file
 from panelcast.llm.token_counts import count_tokens, read_pieces
 from panelcast.llm.toxicity import score_toxicity
 from panelcast.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls, label_by_host_words
+from panelcast.operators.skew import Lookup
 from panelcast.sources.tables import read_named
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -76,19 +75,15 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_of(docs: DataFrame) -> Mixture:
     """One and a half times the corpus, with no document more than twice."""
-
-    def weights(names: list) -> list[int]:
-        return list(islice(cycle(SOURCE_WEIGHTS), len(names)))
-
-    return mix_sources(docs, F.array("source"), weights, total_share=1.5, max_passes=2)
+    return mix_sources(docs, F.array("source"), SOURCE_WEIGHTS, total_share=1.5, max_passes=2)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of every document, beside its source's target."""
     mixture = mixture_of(read_named(spark, data_dir, "documents"))
-    quotas = mixture.quotas.withColumn("sources", F.array("source"))
+    quotas = Lookup.of(mixture.quotas.withColumn("sources", F.array("source")))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    joined = mixture.documents.join(F.broadcast(quotas), "sources")
+    joined = quotas.attach(mixture.documents, ["sources"])
     return joined.select("doc_id", "size", "source_size", "target", taken)
 
 

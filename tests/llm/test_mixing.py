@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import queries
-from panelcast.llm.flow import route, share_out
+from panelcast.llm.flow import route
 from panelcast.llm.mixing import mix_sources
+from panelcast.llm.quotas import share_out
 from panelcast.session import local_table
 from tests.llm.corpora import row_counts, stored_rows
 
@@ -28,9 +29,11 @@ def plain_targets(sizes: Counter) -> dict:
         capped |= over
 
 
-def test_excess_is_shared_by_weight():
-    shares = share_out(Fraction(100), dict(a=3, b=1, c=2, d=0), dict(a=10, b=99, c=99, d=99))
-    assert shares == dict(a=10, b=30, c=60, d=0)
+def test_excess_is_shared_by_weight(spark):
+    rows = [("a", 3, 10), ("b", 1, 99), ("c", 2, 99), ("d", 0, 99)]
+    sources = local_table(spark, rows, "source string, weight double, most long")
+    shares = share_out(sources, 100, F.col("most")).select("source", "target")
+    assert dict(shares.collect()) == dict(a=10, b=30, c=60, d=0)
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -83,6 +86,20 @@ def test_overlapping_sources_are_filled_without_needless_repeats(spark):
     assert mix(docs, 0) == {(0, "web"): 100, (1, "news"): 100}
 
 
+def test_many_families_are_solved_apart_without_a_broadcast(spark, tight_limits):
+    families = [[[f"a{n}", f"b{n}"], [f"a{n}"]] for n in range(400)]
+    members = [*(sources for family in families for sources in family), *[["hot"]] * 400]
+    rows = [(number, "two words", sources) for number, sources in enumerate(members)]
+    docs = local_table(spark, rows, "doc_id long, text string, tags array<string>")
+    weights = {source: 1 for sources in members for source in sources} | {"hot": 400}
+
+    mixture = mix_sources(docs, F.col("tags"), weights, max_patterns=2)
+    charged = dict(mixture.documents.select("doc_id", "charged_to").collect())
+    assert charged == {number: sources[-1:] for number, sources in enumerate(members)}
+    routed = dict(mixture.quotas.select("source", "routed").collect())
+    assert routed == {source: 2 * weight for source, weight in weights.items()}
+
+
 def test_the_seed_alone_decides_which_documents_are_taken(spark):
     docs = spark.range(200).selectExpr("id AS doc_id", "'a b' AS text")
 
