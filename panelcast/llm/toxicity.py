@@ -10,24 +10,21 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import list_array, sigmoid
 from panelcast.llm.block_max import BlockMaxIndex
 from panelcast.llm.labelled import labelled_texts
+from panelcast.llm.term_selection import telling_terms
 from panelcast.llm.terms import count_terms
-from panelcast.llm.texts import compacted, map_texts, shingle_hashes, text_hash, text_slices, utf8
+from panelcast.llm.texts import compacted, map_texts, shingle_hashes, text_hash, utf8
 from panelcast.session import checkpoint, stage
 
 EVIDENCE = "array<struct<doc_id: long, label: int, similarity: double>>"
 _BLOCK_ROWS = 256
 _SEARCHES_PER_TASK = 200_000
 _SHINGLE_WORDS = 5
-# A term is used if it is this many times as common in toxic examples as in harmless ones, with a
-# G statistic that chance reaches once in 10,000 terms.
-_MIN_LIFT = 4
-_MIN_G_STATISTIC = 15.0
 # A neighbour weighs 1 / (its cosine distance + _NEARNESS), less what an unrelated text would weigh.
 _NEARNESS = 0.25
 # The weight of an imagined harmless neighbour, which outvotes a few faint ones.
@@ -102,7 +99,7 @@ def score_toxicity(
     zero if there are no labels. Repeated rows repeat, and other columns are ignored.
     """
     examples = _distinct_examples(labelled_texts(docs, labels, max_examples), max_examples)
-    vocabulary = _telling_terms(examples, max_terms)
+    vocabulary = telling_terms(examples, max_terms)
     vectors = stage(compacted(term_vectors(docs, vocabulary)))
     frequencies = np.zeros(len(vocabulary))
     for term, count in vectors.select(F.explode("terms")).groupBy("col").count().collect():
@@ -164,41 +161,6 @@ def _distinct_examples(examples: DataFrame, most: int) -> DataFrame:
     return examples.join(F.broadcast(chosen), "row")
 
 
-def _telling_terms(examples: DataFrame, most: int) -> pa.Array:
-    """The terms that mark toxic examples most clearly, by a likelihood-ratio test."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            found = count_terms(batch["text"])
-            is_toxic = batch["label"].to_numpy()[found.texts] == 1
-            counts = [
-                np.bincount(found.terms[chosen], minlength=len(found.vocabulary))
-                for chosen in (is_toxic, ~is_toxic)
-            ]
-            yield pa.record_batch([found.vocabulary, *counts], ["term", "toxic", "harmless"])
-
-    def fit(*counts: Column) -> Column:
-        """The log-likelihood of counts under their own shares."""
-        return sum(F.when(n > 0, n * F.log(n / sum(counts))).otherwise(0) for n in counts)
-
-    totals = dict(examples.groupBy("label").count().collect())
-    all_toxic, all_harmless = F.lit(totals.get(1, 0)), F.lit(totals.get(0, 0))
-    toxic, harmless = F.col("toxic"), F.col("harmless")
-    apart = fit(toxic, harmless) + fit(all_toxic - toxic, all_harmless - harmless)
-    leans_toxic = toxic * all_harmless > _MIN_LIFT * harmless * all_toxic
-    terms = (
-        examples.select("label", "text")
-        .mapInArrow(tally, "term string, toxic long, harmless long")
-        .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(harmless).alias("harmless"))
-        .withColumn("statistic", 2 * (apart - fit(all_toxic, all_harmless)))
-        .where(leans_toxic & (F.col("statistic") >= _MIN_G_STATISTIC))
-        .orderBy(F.desc("statistic"), "term")
-        .take(most)
-    )
-    return pa.array([row.term for row in terms], pa.string())
-
-
 def _fit(
     examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray, neighbours: int, max_postings: int
 ) -> ToxicityModel:

@@ -9,6 +9,7 @@ import pytest
 
 from panelcast.llm import queries
 from panelcast.llm.block_max import BlockMaxIndex
+from panelcast.llm.term_selection import telling_terms
 from panelcast.llm.terms import count_terms
 from panelcast.llm.toxicity import score_toxicity
 from panelcast.session import local_table
@@ -35,6 +36,15 @@ def test_terms_ignore_case_and_punctuation():
     assert not len(count_terms(pa.array([""])).terms)
 
 
+def test_a_rare_insult_is_found_once_the_common_one_is_accounted_for(spark):
+    # "Grobnik" and "zwalp" are made-up insults.
+    insults = ["grobnik"] * 60 + ["zwalp"] * 2 + [""] * 120
+    rows = [(int(bool(word)), f"{prose(seed)} {word}") for seed, word in enumerate(insults)]
+    examples = local_table(spark, rows, "label int, text string")
+    first, both = (set(telling_terms(examples, 100, passes).to_pylist()) for passes in (1, 3))
+    assert "grobnik" in first and "zwalp" in both - first
+
+
 def test_held_out_labels_are_predicted(spark, large_dir):
     labels = dict(stored_rows(large_dir, "labels", "doc_id", "toxic"))
     scored = queries.toxicity_scores(spark, large_dir).where("held_out").collect()
