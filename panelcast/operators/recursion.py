@@ -20,7 +20,8 @@ from panelcast.operators.blocks import attach_to_blocks, open_blocks, pack_block
 from panelcast.operators.ordering import split_into_chunks
 from panelcast.operators.scoring import BatchModel, Models, as_json
 from panelcast.operators.timeline import SeriesModels, Timeline
-from panelcast.spec import COVARIATES, PARTIAL_GRID, TEXT_INPUTS, FeatureGrid, Horizon
+from panelcast.session import shuffle_partitions, stage
+from panelcast.spec import COVARIATES, PANEL_KEY, PARTIAL_GRID, TEXT_INPUTS, FeatureGrid, Horizon
 
 ROW_INPUTS = (*TEXT_INPUTS, *COVARIATES, "qty")
 ROW_COLUMNS = ("sale_date", "sku", *ROW_INPUTS, "actuals")
@@ -39,20 +40,16 @@ def forecast_skus(
     horizon: Horizon,
     grid: FeatureGrid = PARTIAL_GRID,
     *,
-    keep_unrouted: bool = False,
     fallback: BatchModel | None = None,
     keep_inputs: Sequence[str] = (),
-    by_series: bool = False,
 ) -> DataFrame:
     """Forecast each sku's rows in a segment with every deployment of that segment.
 
     Returns the horizon's rows of the current ``panel`` as ``roll_forward`` does. Segments without a
-    deployment are left out, unless there is a ``fallback`` model for them or ``keep_unrouted`` asks
-    for their rows with null predictions.
+    deployment are left out, unless there is a ``fallback`` model for them.
     """
-    how = "left" if keep_unrouted or fallback else "inner"
-    series = route(pack_skus(panel, horizon, grid), models, how=how)
-    return roll_forward(series, models, grid, fallback, keep_inputs, by_series)
+    series = route(pack_skus(panel, horizon, grid), models, how="left" if fallback else "inner")
+    return roll_forward(series, models, grid, fallback, keep_inputs)
 
 
 def forecast_after(
@@ -215,7 +212,6 @@ def roll_forward(
     grid: FeatureGrid,
     fallback: BatchModel | None = None,
     keep_inputs: Sequence[str] = (),
-    by_series: bool = False,
 ) -> DataFrame:
     """Forecast packed series: their rows with ``qty_predicted``, as ``map_timelines`` unpacks them.
 
@@ -226,8 +222,20 @@ def roll_forward(
     def roll(_batch: pa.RecordBatch, timeline: Timeline, own: SeriesModels) -> list[pa.Array]:
         return [_predict_in_turn(timeline, own)]
 
-    added = "qty_predicted double"
-    return map_timelines(series, models, grid, roll, added, keep_inputs, fallback, by_series)
+    return map_timelines(series, models, grid, roll, "qty_predicted double", keep_inputs, fallback)
+
+
+def roll_in_order(series: DataFrame, models: Models, grid: FeatureGrid) -> DataFrame:
+    """Like ``roll_forward`` for skus, with the result sorted by sku and day across partitions.
+
+    ``series`` is read twice, first to sample the ranges. Whole series move to their ranges and are
+    forecast there, unless the models are so large that the series have to go to them first.
+    """
+    if not models.is_small:
+        return stage(roll_forward(series, models, grid)).orderBy(*PANEL_KEY)
+    # Packed series are small for the work they cause, so their ranges must not be merged by size.
+    ranges = series.repartitionByRange(shuffle_partitions(series.sparkSession), "sku")
+    return roll_forward(ranges, models, grid).sortWithinPartitions(*PANEL_KEY)
 
 
 def replay_from_cutoffs(
@@ -274,13 +282,11 @@ def map_timelines(
     added: str,
     keep_inputs: Sequence[str] = (),
     fallback: BatchModel | None = None,
-    by_series: bool = False,
 ) -> DataFrame:
     """Unpack series into rows, with the columns that ``roll`` computes and ``added`` declares.
 
     Rows also get the plain columns of their series. Of the ``ROW_INPUTS`` they retain only
-    ``keep_inputs``, because Catalyst cannot prune what a Python function returns. With
-    ``by_series`` the result keeps a row per series, with its ``rows`` in an array.
+    ``keep_inputs``, because Catalyst cannot prune what a Python function returns.
 
     ``models`` of small measured size travel once, with the task's code, and a task parses those it
     needs. Larger ones are joined to blocks of series that share a model.
@@ -292,22 +298,14 @@ def map_timelines(
     spent = {*ROW_INPUTS, *EFFECT_COLUMNS} - set(keep_inputs)
     shared = [field for field in series.schema if field.name not in packed]
     own = [field for field in row_type if field.name not in spent]
-    results = StructType([*own, *StructType.fromDDL(added)]).toNullable()
-    by_row = [StructField("rows", ArrayType(results))] if by_series else results
-    schema = StructType([*shared, *by_row]).toNullable()
+    schema = StructType([*shared, *own, *StructType.fromDDL(added)]).toNullable()
 
     def unpack(whole: pa.RecordBatch, shelf: ModelShelf) -> Iterator[pa.RecordBatch]:
         for batch in _in_portions(whole):
             timeline = Timeline(batch, grid)
-            labels = [batch[field.name] for field in shared]
+            labels = [batch[field.name].take(timeline.owners) for field in shared]
             columns = [timeline.rows[field.name] for field in own]
             columns += roll(batch, timeline, SeriesModels(batch, timeline, grid, shelf, fallback))
-            if by_series:
-                starts = np.searchsorted(timeline.owners, np.arange(len(batch) + 1))
-                rows = pa.StructArray.from_arrays(columns, results.names)
-                columns = [pa.ListArray.from_arrays(starts, rows)]
-            else:
-                labels = [label.take(timeline.owners) for label in labels]
             yield pa.RecordBatch.from_arrays([*labels, *columns], names=schema.names)
 
     def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,12 +29,13 @@ from panelcast.operators.recursion import (
     pack_series,
     pack_skus,
     roll_forward,
+    roll_in_order,
     route,
 )
 from panelcast.operators.scoring import BatchModel
 from panelcast.operators.skew import Step
 from panelcast.plans.inputs import forecast_inputs, panel_and_registry
-from panelcast.session import cached, concurrently
+from panelcast.session import cached, concurrently, fill
 from panelcast.sources.outputs import Outputs, single_row
 from panelcast.sources.publishing import publish
 from panelcast.sources.registry import Registry, first_per_segment
@@ -74,22 +75,21 @@ def segmented_forecast(
     is also added to ``forecast_series``, which the monitoring jobs read.
     """
     out = Outputs(spark, output_dir)
-    panel, registry = forecast_inputs(
-        spark, data_dir, registry_dir, horizon, column_names=column_names
-    )
-    models = registry.usable()
-    rolled = forecast_skus(panel, models, horizon, grid, keep_unrouted=True, by_series=True)
-    # Sorting reads its input twice, first to sample the ranges, and is cheaper on whole series.
-    summaries = {"sku": F.col("rows")[0]["sku"], "days": F.size("rows")}
-    with cached(rolled.withColumns(summaries), fill_first=True) as series:
-        unrouted = series.where("deployment_id IS NULL").groupBy("cluster_id")
-        ranges = series.where("deployment_id IS NOT NULL").repartitionByRange("sku")
-        rows = ranges.select("cluster_id", "deployment_id", F.inline("rows"))
-        forecast = out.write(
-            "forecast",
-            as_forecast_table(rows).sortWithinPartitions(PANEL_KEY),
-            unrouted_segments=unrouted.agg(F.sum("days").alias("horizon_rows")),
-        )
+    bounds = {"last_day": horizon.last_day, "details_from": horizon.cutoff}
+    panel = read_panel(spark, data_dir, column_names=column_names, **bounds)
+    series = pack_skus(panel, horizon, grid).withColumn("days", F.size("rows"))
+
+    def plan_outputs() -> tuple[DataFrame, DataFrame]:
+        models = Registry.read(spark, registry_dir or data_dir).usable()
+        segments = series.groupBy("cluster_id").agg(F.sum("days").alias("horizon_rows"))
+        rolled = roll_in_order(route(series.drop("days"), models), models, grid)
+        unrouted = models.select("cluster_id").attach(segments, how="left_anti")
+        return as_forecast_table(rolled), unrouted
+
+    # Packing needs no model, so it runs while the registry is read and measured.
+    with cached(series):
+        _, (forecast, unrouted) = concurrently(spark, lambda: fill(series), plan_outputs)
+        forecast = out.write("forecast", forecast, unrouted_segments=unrouted)
     if published:
         publish(out.apart_from(data_dir), forecast, horizon.cutoff)
     return forecast

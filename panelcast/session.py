@@ -81,12 +81,17 @@ def cached(table: DataFrame, fill_first: bool = False) -> Iterator[DataFrame]:
     table.persist()
     try:
         if fill_first:
-            table.select().write.format("noop").mode("append").save()
+            fill(table)
         yield table
     finally:
         table.unpersist()
 
 
+def fill(table: DataFrame) -> None:
+    """Compute a cached table now."""
+    table.select().write.format("noop").mode("append").save()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones run beside large ones."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -96,8 +96,12 @@ def test_columns_may_be_stored_under_other_names(spark, small_dir, tmp_path):
     assert_same_rows(forecast, forecasting.segmented_forecast(spark, small_dir))
 
 
-@pytest.mark.usefixtures("tight_limits")
-def test_stored_forecast_is_sorted_and_replaces_the_earlier_one(spark, awkward_dir, out_dir):
+@pytest.mark.parametrize("large_registry", [False, True])
+def test_stored_forecast_is_sorted_and_replaces_the_earlier_one(
+    spark, awkward_dir, out_dir, large_registry, request
+):
+    if large_registry:
+        request.getfixturevalue("tight_limits")
     forecasting.segmented_forecast(spark, awkward_dir, out_dir, horizon=Horizon(days=30))
     forecasting.segmented_forecast(spark, awkward_dir, out_dir)
     files = sorted(Path(table_path(out_dir, "forecast")).glob("part-*"))
