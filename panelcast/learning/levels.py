@@ -63,7 +63,7 @@ def fit_level_effects(blocks: DataFrame, models: Lookup, keys: Sequence[str]) ->
     weight = (F.sum("residual") / (F.sum("size") + _PRIOR_ROWS)).alias("weight")
     left_over = F.col("residual") - F.col("size") * F.coalesce("weight", F.lit(0.0))
     fitted: dict[str, Lookup] = {}
-    with cached(map_blocks(routed, ["model_id"], residual_sums, added)) as sums:
+    with cached(map_blocks(routed, ["model_id"], residual_sums, added), on_disk=True) as sums:
         for name in _FITTING_ORDER:
             cells = sums.where(F.col(name).isNotNull())
             for earlier, effects in fitted.items():

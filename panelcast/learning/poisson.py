@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from panelcast.functions.numbers import log1p_positive
 from panelcast.learning.iteration import refine
 from panelcast.model import number_matrix
-from panelcast.operators.blocks import pack_blocks
+from panelcast.operators.blocks import cached_blocks
 from panelcast.operators.skew import Lookup
-from panelcast.session import cached
 from panelcast.spec import FEATURES, FLAGS
 
 POISSON_INPUTS = ("intercept", *FEATURES, *FLAGS)
@@ -37,7 +36,7 @@ def fit_poisson(rows: DataFrame, penalty: float, max_passes: int = 100) -> Looku
     design = _with_inputs(rows).select(
         "cluster_id", F.greatest("qty", F.lit(0.0)).alias("qty"), *POISSON_INPUTS
     )
-    with cached(pack_blocks(design, ["cluster_id"])) as blocks:
+    with cached_blocks(design, ["cluster_id"]) as blocks:
         states = blocks.select("cluster_id", F.lit(json.dumps(_START)).alias("state")).distinct()
         step = partial(_newton_step, penalty=penalty)
         fitted = refine(blocks, states, ["cluster_id"], _weighted_products, step, max_passes)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.skew import by_crowding
+from panelcast.operators.skew import by_crowding, partition_by_key, probe
 
 
 def latest_values(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -32,16 +32,26 @@ def thin_out_crowded(
 
 
 def latest_by_series(
-    rows: DataFrame, series: str, day: str, version: str, crowded: list | None = None
+    rows: DataFrame,
+    series: str,
+    day: str,
+    version: str,
+    crowded: list | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """One row per non-null series and day, taken whole from its highest version.
 
     The result is partitioned by series and sorted by day, so windows and aggregations per series
     follow without another shuffle. It holds at most one row per calendar day of a series, which is
     what bounds those groups. Before that, a series may have any number of restatements and copies,
-    so the ``crowded`` series, which are probed for unless given, are thinned out first.
+    so the ``crowded`` series are thinned out first. Unless they are given, they are probed for
+    together with the ``row_count``, which decides the number of tasks.
     """
-    bounded = thin_out_crowded(rows, series, day, version, crowded)
+    if crowded is None:
+        found = probe(rows, [series])
+        crowded, row_count = found.crowded[series], found.row_count
+    thinned = thin_out_crowded(rows, series, day, version, crowded)
+    bounded = partition_by_key(thinned, series, row_count)
     next_day = F.lead(day).over(Window.partitionBy(series).orderBy(day, version))
     is_latest = ~next_day.eqNullSafe(F.col(day))
     return bounded.withColumn("_latest", is_latest).where("_latest").drop("_latest")

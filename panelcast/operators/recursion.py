@@ -196,14 +196,31 @@ def route(
     """
     ids = models.select(*dict.fromkeys([*on, "deployment_id", "model_id"]))
     routed = ids.attach(series, on, how)
-    if models.levels is None:
-        return routed
+    return routed if models.levels is None else _with_level_effects(routed, models)
+
+
+def _with_level_effects(routed: DataFrame, models: Models) -> DataFrame:
+    """The rows of a series that share their text inputs, mostly all of them, are joined as one."""
+
+    def texts(row: Column) -> Column:
+        return F.struct(*(row[name].alias(name) for name in TEXT_INPUTS))
+
+    def with_effects(placed: Column) -> Column:
+        for name in EFFECT_COLUMNS:
+            placed = placed.withField(f"row.{name}", F.col(name))
+        return placed
+
     shared = routed.drop("rows").columns
-    rows = routed.select(*shared, F.posexplode("rows").alias("place", "row"))
-    rows = models.add_effects(rows.withColumns({name: rows.row[name] for name in TEXT_INPUTS}))
-    placed = F.struct("place", F.struct("row.*", *EFFECT_COLUMNS).alias("row"))
-    in_order = F.sort_array(F.collect_list("placed"))["row"].alias("rows")
-    return rows.withColumn("placed", placed).groupBy(*shared).agg(in_order)
+    numbered = F.transform("rows", lambda row, at: F.struct(at.alias("place"), row.alias("row")))
+    own_rows = F.filter(numbered, lambda placed: texts(placed["row"]) == F.col("texts"))
+    variants = routed.withColumn("texts", F.explode(F.array_distinct(F.transform("rows", texts))))
+    parts = variants.select(*shared, "texts.*", own_rows.alias("placed"))
+    if not (models.levels.is_small or parts.isStreaming):
+        # Each join probes its keys first, and would pack the series anew for that.
+        parts = stage(parts)
+    joined = models.add_effects(parts).withColumn("placed", F.transform("placed", with_effects))
+    in_order = F.sort_array(F.flatten(F.collect_list("placed")))["row"].alias("rows")
+    return joined.groupBy(*shared).agg(in_order)
 
 
 def roll_forward(

@@ -186,6 +186,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
     """How many rows the tasks of ``action`` read from files, by an event log kept in ``folder``."""
+    metrics = _task_metrics(spark, folder, action)
+    return sum(each["Input Metrics"]["Records Read"] for each in metrics)
+
+
+def rows_shuffled(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` write to shuffles; see ``rows_read``."""
+    metrics = _task_metrics(spark, folder, action)
+    return sum(each["Shuffle Write Metrics"]["Shuffle Records Written"] for each in metrics)
+
+
+def largest_task(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The most rows that one task of ``action`` receives from shuffles; see ``rows_read``."""
+    metrics = _task_metrics(spark, folder, action)
+    return max(each["Shuffle Read Metrics"]["Total Records Read"] for each in metrics)
+
+
+def _task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
     jvm, context, name = spark._jvm, spark._jsc.sc(), uuid.uuid4().hex
     options = context.getConf().set("spark.eventLog.compress", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -205,8 +222,7 @@ def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / name).read_text().splitlines())
-    metrics = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(each["Input Metrics"]["Records Read"] for each in metrics)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 @contextmanager
