@@ -8,21 +8,26 @@ mean lies above its own forecast per row.
 Items and stores cross, so all skus of a day are tied together. The shifts of either kind follow
 from those of the other by one aggregation, and alternating between the two shrinks the error at
 least fourfold. Over-relaxing each step (Young, 1954) makes that fourteenfold, whatever the data.
+
+A step needs to know only how many rows each item and store share on each day. So the steps run on
+those links, with the days of a four-week period side by side in arrays, and not on the rows.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.skew import Lookup
-from panelcast.session import checkpoint, stage
+from panelcast.session import stage
 
 GROUPINGS = ("item", "store")
 _RELAXATION = 2 / (1 + math.sqrt(3 / 4))
 # Enough to leave a millionth of a millionth of the error.
 _SWEEPS = 12
+_PERIOD_DAYS = 28
 
 
 def with_weekday_targets(forecast: DataFrame, history: DataFrame) -> DataFrame:
@@ -35,37 +40,55 @@ def with_weekday_targets(forecast: DataFrame, history: DataFrame) -> DataFrame:
     sums = F.sum("qty").alias("sold"), F.count("qty").alias("days")
     sales = history.groupBy("sku", weekday).agg(*sums)
     rows = stage(forecast.select("*", weekday).join(sales, ["sku", "weekday"], "left"))
-    targeted = rows
+    targeted = rows = _with_periods(rows)
+    pooled_mean = "try_divide(sum(sold) {day}, sum(days) {day})"
     for name in GROUPINGS:
-        groups = rows.where(F.col(name).isNotNull()).groupBy(name, "sale_date")
-        target = F.try_divide(F.sum("sold"), F.sum("days")).alias(f"{name}_target")
-        targeted = _attach(Lookup.of(groups.agg(target)), name, targeted, rows)
-    return targeted.drop("weekday", "sold", "days")
+        members = rows.where(F.col(name).isNotNull())
+        targets = Lookup.of(_by_period(members, [name], targets=pooled_mean))
+        attached = _attach(targets, name, targeted, rows)
+        targeted = attached.withColumn(f"{name}_target", F.expr("targets[slot]")).drop("targets")
+    return targeted.drop("weekday", "sold", "days", "period", "slot")
 
 
 def reconcile(targeted: DataFrame) -> DataFrame:
     """Add ``qty_reconciled`` to rows that have ``qty_base`` and their groups' targets."""
-    rows = stage(targeted)
-    shifts: dict[str, Lookup] = {}
-
-    def shift(name: str) -> Column:
-        return F.coalesce(f"{name}_shift", F.lit(0.0)) if name in shifts else F.lit(0.0)
-
-    def shifted_rows() -> DataFrame:
-        joined = rows
-        for name, own in shifts.items():
-            joined = _attach(own, name, joined, rows)
-        return joined.withColumn("qty_reconciled", F.col("qty_base") - sum(map(shift, GROUPINGS)))
-
-    for name in GROUPINGS * _SWEEPS:
-        target = F.col(f"{name}_target")
-        step = _RELAXATION / 2 * (F.col("qty_reconciled") - target - shift(name))
-        groups = shifted_rows().where(target.isNotNull()).groupBy(name, "sale_date")
-        better = groups.agg(F.avg(shift(name) + step).alias(f"{name}_shift"))
+    rows = _with_periods(stage(targeted))
+    reconciled = rows.withColumn("qty_reconciled", F.col("qty_base"))
+    shifted = F.expr("qty_reconciled - coalesce(shifts[slot], 0D)")
+    for name, shifts in _solve_shifts(rows.where("qty_base IS NOT NULL")).items():
+        attached = _attach(shifts, name, reconciled, rows)
+        reconciled = attached.withColumn("qty_reconciled", shifted).drop("shifts")
+    return reconciled.select(*targeted.columns, "qty_reconciled")
+
+
+def _solve_shifts(rows: DataFrame) -> dict[str, Lookup]:
+    """The ``shifts`` of each item and of each store, by period."""
+    has_target = {name: F.col(f"{name}_target").isNotNull() for name in GROUPINGS}
+    linked = rows.where(has_target["item"] & has_target["store"])
+    links = stage(_by_period(linked, GROUPINGS, shared="sum(1) {day}"))
+    # What a group's rows have above its target, before and after the shifts of the other kind.
+    excess = "excess[{0}] - coalesce(taken[{0}], 0D)"
+    relaxed = f"{1 - _RELAXATION}D * shifts[{{0}}] + {_RELAXATION / 2}D * ({excess}) / skus[{{0}}]"
+    groups: dict[str, Lookup] = {}
+    for name in GROUPINGS:
+        totals = {"skus": "sum(1) {day}", "excess": f"sum(qty_base - {name}_target) {{day}}"}
+        own = _by_period(rows.where(has_target[name]), [name], **totals)
+        # The start is exact if all groups miss their targets by the same amount per row.
+        start = _each_day("excess[{0}] / skus[{0}] / 3")
+        groups[name] = Lookup.of(own.withColumn("shifts", start))
+
+    def shifts(name: str) -> Lookup:
+        # They are one of two like arrays of doubles in the measured table.
+        return Lookup(groups[name].table.select(name, "period", "shifts"), groups[name].size // 2)
+
+    for name, other in (GROUPINGS, GROUPINGS[::-1]) * _SWEEPS:
+        by_group = _attach(shifts(other), other, links, links).groupBy(name, "period")
+        taken = by_group.agg(_each_day("sum(shared[{0}] * shifts[{0}])").alias("taken"))
+        joined = groups[name].table.join(taken.hint("merge"), [name, "period"], "left")
+        better = joined.withColumn("shifts", _each_day(relaxed)).drop("taken")
         # The groups stay the same, so they are measured only once.
-        known = shifts.get(name)
-        shifts[name] = replace(known, table=checkpoint(better)) if known else Lookup.of(better)
-    return shifted_rows().select(*rows.columns, "qty_reconciled")
+        groups[name] = replace(groups[name], table=stage(better))
+    return {name: shifts(name) for name in GROUPINGS}
 
 
 def group_totals(reconciled: DataFrame) -> DataFrame:
@@ -86,5 +109,29 @@ def group_totals(reconciled: DataFrame) -> DataFrame:
     )
 
 
+def _with_periods(rows: DataFrame) -> DataFrame:
+    """Add each row's ``period``, counted from the first day, and its day's ``slot`` in that."""
+    first_day = rows.select(F.min("sale_date")).first()[0]
+    step = F.datediff("sale_date", F.lit(first_day).cast("date"))
+    return rows.withColumns({"period": F.floor(step / _PERIOD_DAYS), "slot": step % _PERIOD_DAYS})
+
+
+def _by_period(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Per key and period, an array of each SQL aggregate by day, with null for days without rows.
+
+    In the aggregates, ``{day}`` stands for the filter on one day's rows.
+    """
+    arrays = (
+        _each_day(aggregate.format(day="FILTER (WHERE slot = {0})")).alias(name)
+        for name, aggregate in aggregates.items()
+    )
+    return rows.groupBy(*keys, "period").agg(*arrays)
+
+
+def _each_day(template: str) -> Column:
+    """An array of an SQL expression for each slot of a period, for which ``{0}`` stands."""
+    return F.expr(f"array({', '.join(map(template.format, range(_PERIOD_DAYS)))})")
+
+
 def _attach(by_group: Lookup, name: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return by_group.attach(rows, [name, "sale_date"], "left", keys_from=stored)
+    return by_group.attach(rows, [name, "period"], "left", keys_from=stored)

@@ -153,7 +153,7 @@ def reconcile_forecasts(
     """
     panel, registry = forecast_inputs(spark, data_dir, registry_dir, horizon)
     models = registry.usable().transform(first_per_segment)
-    with cached(panel):
+    with cached(panel, on_disk=True):
         rolled = forecast_skus(panel, models, horizon, keep_inputs=GROUPINGS)
         base = rolled.selectExpr(*PANEL_KEY, *GROUPINGS, "qty_predicted AS qty_base")
         recent = panel.where(Horizon(horizon.day(-history_days), history_days).covers())

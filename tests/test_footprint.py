@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.learning.search import training_blocks
+from panelcast.operators.reconciling import reconcile
 from panelcast.operators.recursion import route
 from panelcast.operators.scoring import Models
 from panelcast.operators.skew import Lookup
@@ -12,7 +13,7 @@ from panelcast.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, local
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.sales import read_training_rows
 from panelcast.sources.tables import ARTIFACTS, DEPLOYMENTS, PANEL
-from tests.support import largest_task, rows_shuffled, settings
+from tests.support import frame, largest_task, rows_shuffled, settings
 
 NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 JOBS_BY_SKU = [
@@ -65,3 +66,26 @@ def test_level_effects_reach_each_row_without_a_shuffle_of_single_rows(spark, tm
     assert sent < 100 * 28
     expected = [(day, 0.0 if day % 2 else 2.0, 3.0, 0.0) for day in range(28)]
     assert [[(row.day, *row[-3:]) for row in each.rows] for each in routed] == [expected] * 100
+
+
+def test_reconciling_reaches_the_minimum_without_shuffling_the_rows_at_each_step(spark, tmp_path):
+    days = F.explode(F.expr("sequence(DATE '2018-10-01', DATE '2018-11-25')")).alias("sale_date")
+    rows = spark.range(200, numPartitions=2).select("id", days)
+    targeted = rows.where("hash(id, sale_date) % 9 != 0").selectExpr(
+        "sale_date",
+        "string(id % 5) AS item",
+        "string(nullif(id % 7, 0)) AS store",
+        "double(id * day(sale_date) % 11) AS qty_base",
+        "double(nullif(id % 5, weekday(sale_date))) AS item_target",
+        "double(nullif(id % 7, 0)) AS store_target",
+    )
+    results = []
+    with settings(spark, NO_BROADCASTS):
+        sent = rows_shuffled(spark, tmp_path, lambda: results.append(frame(reconcile(targeted))))
+    (result,) = results
+    assert sent < 4 * len(result)
+    slope = result["qty_reconciled"] - result["qty_base"]
+    for name in ("item", "store"):
+        means = result.groupby([name, "sale_date"])["qty_reconciled"].transform("mean")
+        slope += (means - result[f"{name}_target"]).fillna(0.0)
+    assert slope.to_numpy() == pytest.approx(0.0, abs=1e-9)
