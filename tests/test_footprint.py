@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.learning.search import training_blocks
+from panelcast.operators.blocks import map_blocks, pack_blocks
 from panelcast.operators.reconciling import reconcile
 from panelcast.operators.recursion import route
 from panelcast.operators.scoring import Models
 from panelcast.operators.skew import Lookup
-from panelcast.plans import features
+from panelcast.plans import features, scoring
 from panelcast.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, local_table
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.sales import read_training_rows
@@ -19,6 +20,9 @@ NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThres
 JOBS_BY_SKU = [
     features.build_modelling_table,
 ]
+JOBS_ON_PACKED_ROWS = [
+    scoring.feature_impact,
+]
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +93,31 @@ def test_reconciling_reaches_the_minimum_without_shuffling_the_rows_at_each_step
         means = result.groupby([name, "sale_date"])["qty_reconciled"].transform("mean")
         slope += (means - result[f"{name}_target"]).fillna(0.0)
     assert slope.to_numpy() == pytest.approx(0.0, abs=1e-9)
+
+
+def test_blocks_of_a_dominant_group_stay_small_and_hold_every_row(spark):
+    rows = spark.range(120_000, numPartitions=1).selectExpr("IF(id % 9 = 0, NULL, 1) AS team", "id")
+
+    def tally(block, _context):
+        return [[len(block)], [block["id"].to_numpy().sum()]]
+
+    blocks = map_blocks(pack_blocks(rows, ["team"]), ["team"], tally, "size bigint, id bigint")
+    assert frame(blocks)["size"].max() <= 10_000
+    packed, plain = (dict(table.groupBy("team").sum("id").collect()) for table in (blocks, rows))
+    assert packed == plain
+
+
+@pytest.mark.parametrize("job", JOBS_ON_PACKED_ROWS)
+def test_large_rows_reach_python_a_few_megabytes_at_a_time(spark, small_dir, job):
+    session = spark.newSession()
+    job(session, small_dir)
+    megabytes = session.range(40, numPartitions=1).selectExpr("rpad(id, 1048576, 'x') AS text")
+    first_rows = megabytes.mapInArrow(lambda batches: (each[:1] for each in batches), "text string")
+    assert first_rows.count() >= 8
+
+
+def test_batch_limit_of_the_session_is_respected(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with settings(spark, {setting: "32m"}):
+        pack_blocks(spark.range(1), ["id"])
+        assert spark.conf.get(setting) == "32m"
