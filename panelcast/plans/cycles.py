@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from panelcast.functions.numbers import mae, rmse
 from panelcast.learning.search import QUICK_SEARCH, SearchSpace, backtest_search
 from panelcast.operators.recursion import as_forecast_table, forecast_skus
-from panelcast.operators.skew import Lookup, spread
+from panelcast.operators.skew import Lookup, perhaps_among, spread
 from panelcast.plans.features import build_modelling_table
 from panelcast.plans.forecasting import forecast_with_global_model
 from panelcast.plans.inputs import forecast_inputs
 from panelcast.plans.training import train_segment_models
-from panelcast.session import checkpoint, concurrently, scratch_folder
+from panelcast.session import checkpoint, concurrently, scratch_folder, stage
 from panelcast.sources.feed import latest_reports, read_messages
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.publishing import publish, published_cutoffs
 from panelcast.sources.registry import ModelStore, Registry, TrainingRun
-from panelcast.sources.sales import merged_panel, read_panel, training_rows
+from panelcast.sources.sales import current_in_log, merged_panel, read_panel, training_rows
 from panelcast.sources.tables import PUBLISHED, TRAINING
 from panelcast.spec import CUTOFF, FOUR_WEEKS, PANEL_KEY, TWO_BACKTESTS, Horizon
 
@@ -112,19 +112,28 @@ def run_weekly_forecast(
         .withColumn("qty", F.when(day < panel_cutoff, F.col("qty")))
     )
     received = read_messages(spark, data_dir).where(f"received_at < TIMESTAMP_NTZ '{start}'")
-    reported = panel.read().join(latest_reports(received).where(day < run_date), PANEL_KEY)
+    reports = stage(latest_reports(received).where(day < run_date))
+    candidates = perhaps_among(panel.read_log(), reports, *PANEL_KEY)
+    reported = current_in_log(candidates, crowded_skus=[]).join(reports, PANEL_KEY)
     changed = reported.where("NOT qty <=> reported_qty").withColumn("qty", F.col("reported_qty"))
     panel.upsert(changed.drop("reported_qty"))
 
     if run_date not in published_cutoffs(out):
         models = Registry.read(spark, registry_dir or data_dir).usable()
-        rolled = forecast_skus(panel.read(), models, Horizon(run_date, days))
+        horizon = Horizon(run_date, days)
+        current = current_in_log(panel.read_log().where(day <= horizon.last_day), horizon.covers())
+        rolled = forecast_skus(current, models, horizon)
         publish(out, as_forecast_table(rolled), run_date, start)
 
     forecasts = PUBLISHED.read(spark, out.folder).where(F.col("cutoff_date") <= run_date)
     sales = panel.read().where(day >= published_cutoffs(out)[0]).select(*PANEL_KEY, "qty")
+    # Most forecasts are for days that have no sales yet, and need not go through the join.
+    last_sold = panel.read_log().where("qty IS NOT NULL").select(F.max(day)).first()[0]
+    is_past = day <= (last_sold or run_date)
     accuracy = (
-        forecasts.join(sales.where("qty IS NOT NULL"), PANEL_KEY, "left")
+        forecasts.where(is_past)
+        .join(sales.where(is_past & F.col("qty").isNotNull()), PANEL_KEY, "left")
+        .unionByName(forecasts.where(~is_past), allowMissingColumns=True)
         .groupBy("cutoff_date", "deployment_id", "sale_date")
         .agg(
             F.count("*").alias("forecast_rows"),

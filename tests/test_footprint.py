@@ -9,12 +9,13 @@ from panelcast.operators.reconciling import reconcile
 from panelcast.operators.recursion import route
 from panelcast.operators.scoring import Models
 from panelcast.operators.skew import Lookup
-from panelcast.plans import features, scoring
+from panelcast.plans import cycles, features, scoring
 from panelcast.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, local_table
 from panelcast.sources.outputs import Outputs
-from panelcast.sources.sales import read_training_rows
+from panelcast.sources.sales import current_in_log, merged_panel, read_training_rows
 from panelcast.sources.tables import ARTIFACTS, DEPLOYMENTS, PANEL
-from tests.support import frame, largest_task, rows_shuffled, settings
+from panelcast.spec import FOUR_WEEKS
+from tests.support import assert_same_rows, frame, largest_task, rows_shuffled, settings
 
 NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 JOBS_BY_SKU = [
@@ -121,3 +122,24 @@ def test_batch_limit_of_the_session_is_respected(spark):
     with settings(spark, {setting: "32m"}):
         pack_blocks(spark.range(1), ["id"])
         assert spark.conf.get(setting) == "32m"
+
+
+def test_weekly_run_shuffles_the_stored_panel_only_once(spark, small_dir, out_dir, tmp_path):
+    def run(step: int):
+        return cycles.run_weekly_forecast(spark, small_dir, out_dir, FOUR_WEEKS.day(step))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run(0)
+        sent = rows_shuffled(spark, tmp_path, lambda: run(7))
+    assert sent < 2 * PANEL.read(spark, small_dir).count()
+
+
+def test_log_of_the_merged_panel_gives_its_current_rows(spark, out_dir):
+    def rows(**sales: float):
+        records = [(sku, FOUR_WEEKS.cutoff, qty) for sku, qty in sales.items()]
+        return local_table(spark, records, "sku string, sale_date date, qty double")
+
+    panel = merged_panel(spark, out_dir)
+    panel.replace(rows(a=1.0, b=1.0, c=1.0, d=1.0))
+    panel.upsert(rows(b=2.0, c=2.0, e=2.0), retract=rows(c=0.0, d=0.0))
+    assert_same_rows(current_in_log(panel.read_log()), rows(a=1.0, b=2.0, c=2.0, e=2.0))
