@@ -9,7 +9,7 @@ from panelcast.operators.reconciling import reconcile
 from panelcast.operators.recursion import route
 from panelcast.operators.scoring import Models
 from panelcast.operators.skew import Lookup
-from panelcast.plans import cycles, features, scoring
+from panelcast.plans import cycles, features, scoring, training
 from panelcast.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, local_table
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.sales import current_in_log, merged_panel, read_training_rows
@@ -23,6 +23,7 @@ JOBS_BY_SKU = [
 ]
 JOBS_ON_PACKED_ROWS = [
     scoring.feature_impact,
+    training.promote_challenger_models,
 ]
 
 
