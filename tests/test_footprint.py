@@ -25,6 +25,7 @@ JOBS_ON_PACKED_ROWS = [
     scoring.feature_impact,
     training.promote_challenger_models,
     fitting.fit_segment_elastic_net,
+    training.train_global_model,
 ]
 
 
