@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.operators.ordering import split_into_chunks, with_carry_in
-from panelcast.operators.skew import by_crowding
+from panelcast.operators.skew import by_crowding, partition_by_key, probe
 from panelcast.spec import FLAGS, PANEL_KEY, FeatureGrid, Horizon
 
 
@@ -142,6 +142,7 @@ def lag_by_arrival(loaded: DataFrame, lags: Sequence[int]) -> DataFrame:
     ``out_of_order`` marks rows that came after one with a later date. Superseded rows count, so a
     sku can be of any length, and crowded ones are processed in chunks.
     """
+    crowded, row_count = probe(loaded, ["sku"])
 
     def derive(rows: DataFrame, group: Sequence[str], latest_before: Column) -> DataFrame:
         arrival = Window.partitionBy(*group).orderBy("row_id")
@@ -152,7 +153,7 @@ def lag_by_arrival(loaded: DataFrame, lags: Sequence[int]) -> DataFrame:
         return rows.withColumns({**lagged, "out_of_order": is_late})
 
     def whole(rows: DataFrame) -> DataFrame:
-        return derive(rows.repartition("sku").distinct(), ["sku"], F.lit(None))
+        return derive(partition_by_key(rows, "sku", row_count).distinct(), ["sku"], F.lit(None))
 
     def in_chunks(rows: DataFrame) -> DataFrame:
         chunks = split_into_chunks(rows.distinct(), ["sku", "row_id"], max(lags))
@@ -160,7 +161,7 @@ def lag_by_arrival(loaded: DataFrame, lags: Sequence[int]) -> DataFrame:
         derived = derive(carried, ["sku", "chunk"], F.col("carry_in")).where("NOT is_overlap")
         return derived.drop("chunk", "is_overlap", "carry_in", "overall")
 
-    return by_crowding(loaded, "sku", whole, in_chunks)
+    return by_crowding(loaded, "sku", whole, in_chunks, crowded["sku"])
 
 
 def transform_series(
