@@ -27,6 +27,7 @@ JOBS_ON_PACKED_ROWS = [
     training.promote_challenger_models,
     fitting.fit_segment_elastic_net,
     training.train_global_model,
+    training.model_leaderboard,
 ]
 
 
