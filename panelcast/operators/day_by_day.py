@@ -1,10 +1,12 @@
 """The general form of the recursion, for hooks and models that work on whole Spark tables.
 
 It takes one pass per day, or per few days. A pass derives and scores only the rows that are due,
-and hands on just the history that later features read, so every pass costs about the same.
+and hands on just the history that later features read, so every pass costs about the same. The
+history moves only as often as the shortest lag demands, even if a hook needs a pass for every day.
 """
 
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -54,27 +56,32 @@ def forecast_day_by_day(
     elif not isinstance(hook, TableHook):
         hook = TableHook(hook)
     days_per_pass = min(hook.min_lag, *grid.lags)
+    days_per_stretch = min(grid.lags) // days_per_pass * days_per_pass
     rows = without_future_sales(routed, horizon).select("deployment_id", *_ROW_COLUMNS)
-    packed, settled_before = concurrently(
-        rows.sparkSession,
-        lambda: stage(pack_series(rows, _SERIES, horizon.covers(), grid, carry=["cluster_id"])),
-        lambda: _past_for(hook, rows, horizon, grid),
-    )
+    packed, settled_before = _pack_with_past(rows, hook.lookback, horizon, grid)
     first_step = horizon.step() - horizon.step() % days_per_pass
     ahead = stage(_unpacked(packed, "rows").withColumn("first_step", first_step), "first_step")
     # One row per pass.
     tallies = sorted(ahead.groupBy("first_step").agg(*_tally()).collect())
 
     series, passes = packed.select(*_SERIES, "history"), []
+    # Features are derived for a stretch of passes at once, whose predictions then join the history.
+    featured_until, in_history, due_rows = 0, 0, None
     for step, *expected in tallies or [(0, 0, None)]:
         due = Horizon(horizon.day(step), days_per_pass)
-        if passes:
-            series = _settle(series, passes[-1], grid)
-        series = stage(_with_due_rows(series, ahead.where(F.col("first_step") == step), grid))
-        if passes:
-            settled_before[step] = _unpacked(series, "settled")
-
-        visible = [_unpacked(series, "rows")]
+        if passes and hook.lookback != 0:
+            settled = due_rows.drop("qty").join(_as_sales(passes[-1]), FORECAST_KEY)
+            is_reread = hook.lookback is None or hook.lookback > days_per_pass
+            settled_before[step] = stage(settled) if is_reread else settled
+        if step >= featured_until:
+            if passes:
+                series = _settle(series, _union(passes[in_history:]), grid)
+            featured_until, in_history = step + days_per_stretch, len(passes)
+            stretch = ahead.where(F.col("first_step").between(step, featured_until - 1))
+            series = stage(_with_due_rows(series, stretch, grid))
+
+        due_rows = _unpacked(series, "rows").where(due.covers())
+        visible = [due_rows]
         if hook.lookback is None:
             later = ahead.where(F.col("first_step") > step).drop("first_step")
             visible += [*settled_before.values(), later]
@@ -99,24 +106,53 @@ def without_future_sales(panel: DataFrame, horizon: Horizon) -> DataFrame:
     return panel.where(F.col("sale_date") <= horizon.last_day).withColumn("qty", known_qty)
 
 
-def _past_for(
-    hook: TableHook, rows: DataFrame, horizon: Horizon, grid: FeatureGrid
-) -> dict[int, DataFrame]:
-    """The rows that the hook wants to see from before step 0, if any, with their features."""
-    if hook.lookback == 0:
-        return {}
-    featured = add_features(rows.where(~horizon.covers()), grid, series=_SERIES)
-    if hook.lookback is not None:
-        featured = featured.where(F.col("sale_date") >= horizon.day(-hook.lookback))
-    return {0: stage(featured)}
+def first_day_seen(hook: TableHook | Step | None, horizon: Horizon) -> date | None:
+    """The first day whose rows reach the hook or a model, or None if all do.
+
+    Earlier rows serve only as the history of their series.
+    """
+    if hook is None:
+        return horizon.cutoff
+    lookback = hook.lookback if isinstance(hook, TableHook) else None
+    return None if lookback is None else horizon.day(-lookback)
+
+
+def _pack_with_past(
+    rows: DataFrame, lookback: int | None, horizon: Horizon, grid: FeatureGrid
+) -> tuple[DataFrame, dict[int, DataFrame]]:
+    """The packed series, and the featured rows that a hook wants to see from before step 0."""
+
+    def pack(due: Column) -> DataFrame:
+        return stage(pack_series(rows, _SERIES, due, grid, carry=["cluster_id"]))
+
+    if lookback == 0:
+        return pack(horizon.covers()), {}
+    if lookback is None:
+        packed, past = concurrently(
+            rows.sparkSession,
+            lambda: pack(horizon.covers()),
+            lambda: stage(add_features(rows.where(~horizon.covers()), grid, series=_SERIES)),
+        )
+        return packed, {0: past}
+
+    # A few past days are packed along with the due ones, so that the panel is shuffled only once.
+    series = (
+        pack(F.col("sale_date") >= horizon.day(-lookback))
+        .withColumn("past", F.filter("rows", lambda row: row.sale_date < horizon.cutoff))
+        .withColumn("rows", F.filter("rows", lambda row: row.sale_date >= horizon.cutoff))
+        .withColumn("history", F.concat(F.reverse("past.qty"), "history"))
+    )
+    featured = series.withColumn("past", _featured("past", grid, in_history="size(past)"))
+    packed = series.withColumn("history", F.slice("history", 1, grid.lookback))
+    return packed.where(F.size("rows") > 0), {0: stage(_unpacked(featured, "past"))}
 
 
-def _with_due_rows(series: DataFrame, due: DataFrame, grid: FeatureGrid) -> DataFrame:
-    """Give each series its due ``rows``, with features. None of them can read another of them."""
+def _featured(rows: str, grid: FeatureGrid, in_history: str = "0") -> Column:
+    """The array ``rows`` with features from ``history``, which holds ``in_history`` of them."""
 
     def feature(lag: int, width: int) -> str:
         return f"""aggregate(
-            slice(history, {lag} - place, {width}),
+            slice(history, {in_history} + {lag} - place, {width}),
             named_struct('total', 0D, 'size', 0),
             (sums, qty) -> IF(qty IS NULL, sums,
                 named_struct('total', sums.total + qty, 'size', sums.size + 1)),
@@ -124,23 +160,28 @@ def _with_due_rows(series: DataFrame, due: DataFrame, grid: FeatureGrid) -> Data
 
     fields = [f"row.{name} AS {name}" for name in _ROW_COLUMNS]
     fields += [f"{feature(lag, width)} AS {name}" for name, (lag, width) in grid.spans.items()]
+    return F.expr(f"transform({rows}, (row, place) -> struct({', '.join(fields)}))")
+
+
+def _with_due_rows(series: DataFrame, due: DataFrame, grid: FeatureGrid) -> DataFrame:
+    """Give each series its due ``rows``, with features. None of them can read another of them."""
     in_date_order = F.sort_array(F.collect_list(F.struct(*_ROW_COLUMNS))).alias("rows")
-    featured = F.expr(f"transform(rows, (row, place) -> struct({', '.join(fields)}))")
     joined = series.join(due.groupBy(*_SERIES).agg(in_date_order), _SERIES, "left")
-    return joined.withColumn("rows", featured)
+    return joined.withColumn("rows", _featured("rows", grid))
 
 
 def _settle(series: DataFrame, predictions: DataFrame, grid: FeatureGrid) -> DataFrame:
-    """Turn the due rows into ``settled`` ones, and add their predictions to the history."""
-    answer = F.struct("sale_date", finite(F.col("prediction").cast("double")).alias("qty"))
-    in_date_order = F.sort_array(F.collect_list(answer))["qty"]
-    answers = predictions.groupBy(*_SERIES).agg(in_date_order.alias("new"))
+    """Each series' history, with the predictions for its due rows added."""
+    in_date_order = F.sort_array(F.collect_list(F.struct("sale_date", "qty")))["qty"]
+    answers = _as_sales(predictions).groupBy(*_SERIES).agg(in_date_order.alias("new"))
     history = F.slice(F.concat(F.reverse("new"), "history"), 1, grid.lookback)
-    return series.join(answers, _SERIES, "left").select(
-        *_SERIES,
-        F.coalesce(history, "history").alias("history"),
-        F.zip_with("rows", "new", lambda row, qty: row.withField("qty", qty)).alias("settled"),
-    )
+    joined = series.join(answers, _SERIES, "left")
+    return joined.select(*_SERIES, F.coalesce(history, "history").alias("history"))
+
+
+def _as_sales(predictions: DataFrame) -> DataFrame:
+    qty = finite(F.col("prediction").cast("double"))
+    return predictions.select(*FORECAST_KEY, qty.alias("qty"))
 
 
 def _unpacked(series: DataFrame, column: str) -> DataFrame:

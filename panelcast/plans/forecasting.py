@@ -18,7 +18,7 @@ from panelcast.examples import (
     load_peer_blend,
     promotion_model,
 )
-from panelcast.operators.day_by_day import TableHook, forecast_day_by_day
+from panelcast.operators.day_by_day import TableHook, first_day_seen, forecast_day_by_day
 from panelcast.operators.hooks import Hook, forecast_with_hook
 from panelcast.operators.opaque import ModelLoader, load_models, score_by_deployment
 from panelcast.operators.peers import forecast_with_peers
@@ -285,7 +285,8 @@ def forecast_with_opaque_models(
     tables; see ``operators.opaque``. Before each day the models receive the covariates, the
     features and the columns that ``hook`` adds. Writes ``forecast``, which keeps those columns too.
     """
-    panel, registry = panel_and_registry(spark, data_dir, registry_dir, last_day=horizon.last_day)
+    bounds = {"last_day": horizon.last_day, "details_from": first_day_seen(hook, horizon)}
+    panel, registry = panel_and_registry(spark, data_dir, registry_dir, **bounds)
     models = load_models(registry.resolved.where("usable"), loader)
     routed = registry.usable().select("cluster_id", "deployment_id").attach(panel)
     forecast = forecast_day_by_day(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.learning.search import training_blocks
 from panelcast.operators.blocks import map_blocks, pack_blocks
+from panelcast.operators.day_by_day import TableHook, forecast_day_by_day
 from panelcast.operators.reconciling import reconcile
 from panelcast.operators.recursion import route
 from panelcast.operators.scoring import Models
@@ -12,9 +13,9 @@ from panelcast.operators.skew import Lookup
 from panelcast.plans import cycles, features, fitting, scoring, training
 from panelcast.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, local_table
 from panelcast.sources.outputs import Outputs
-from panelcast.sources.sales import current_in_log, merged_panel, read_training_rows
+from panelcast.sources.sales import current_in_log, merged_panel, read_panel, read_training_rows
 from panelcast.sources.tables import ARTIFACTS, DEPLOYMENTS, PANEL
-from panelcast.spec import FOUR_WEEKS
+from panelcast.spec import FOUR_WEEKS, Horizon
 from tests.support import assert_same_rows, frame, largest_task, rows_shuffled, settings
 
 NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -148,3 +149,24 @@ def test_log_of_the_merged_panel_gives_its_current_rows(spark, out_dir):
     panel.replace(rows(a=1.0, b=1.0, c=1.0, d=1.0))
     panel.upsert(rows(b=2.0, c=2.0, e=2.0), retract=rows(c=0.0, d=0.0))
     assert_same_rows(current_in_log(panel.read_log()), rows(a=1.0, b=2.0, c=2.0, e=2.0))
+
+
+def test_hook_with_a_short_lookback_sees_the_same_past_from_one_shuffle(spark, small_dir, tmp_path):
+    def add_earlier_level(table):
+        later = table.groupBy(F.date_add("sale_date", 2).alias("sale_date"))
+        level = F.expr("avg(qty) + avg(lag_3) + avg(rmean_28_28)").alias("level")
+        return table.join(later.agg(level), "sale_date", "left")
+
+    def score(rows):
+        return rows.withColumn("prediction", F.expr("level / 9 + coalesce(rmean_3_3, 0)"))
+
+    def run(lookback: int | None):
+        routed = read_panel(spark, small_dir).withColumn("deployment_id", F.lit("only"))
+        hook = TableHook(add_earlier_level, lookback)
+        results.append(forecast_day_by_day(routed, score, Horizon(days=4), hook).toArrow())
+
+    results = []
+    sent = rows_shuffled(spark, tmp_path, lambda: run(2))
+    assert sent < 1.3 * PANEL.read(spark, small_dir).count()
+    run(None)
+    assert_same_rows(*results)
