@@ -20,7 +20,7 @@ from panelcast.operators.blocks import attach_to_blocks, open_blocks, pack_block
 from panelcast.operators.ordering import split_into_chunks
 from panelcast.operators.scoring import BatchModel, Models, as_json
 from panelcast.operators.timeline import SeriesModels, Timeline
-from panelcast.session import shuffle_partitions, stage
+from panelcast.session import limit_python_batches, shuffle_partitions, stage
 from panelcast.spec import COVARIATES, PANEL_KEY, PARTIAL_GRID, TEXT_INPUTS, FeatureGrid, Horizon
 
 ROW_INPUTS = (*TEXT_INPUTS, *COVARIATES, "qty")
@@ -308,6 +308,7 @@ def map_timelines(
     ``models`` of small measured size travel once, with the task's code, and a task parses those it
     needs. Larger ones are joined to blocks of series that share a model.
     """
+    limit_python_batches(series.sparkSession)
     if models is None:
         series = series.withColumn("model_id", F.lit(None).cast("string"))
     row_type = series.schema["rows"].dataType.elementType

@@ -10,7 +10,7 @@ from panelcast.operators.reconciling import reconcile
 from panelcast.operators.recursion import route
 from panelcast.operators.scoring import Models
 from panelcast.operators.skew import Lookup
-from panelcast.plans import cycles, features, fitting, scoring, training
+from panelcast.plans import cycles, features, fitting, forecasting, scoring, training
 from panelcast.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, local_table
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.sales import current_in_log, merged_panel, read_panel, read_training_rows
@@ -29,6 +29,7 @@ JOBS_ON_PACKED_ROWS = [
     fitting.fit_segment_elastic_net,
     training.train_global_model,
     training.model_leaderboard,
+    forecasting.forecast_new_series_from_peers,
 ]
 
 
