@@ -30,6 +30,7 @@ JOBS_ON_PACKED_ROWS = [
     training.train_global_model,
     training.model_leaderboard,
     forecasting.forecast_new_series_from_peers,
+    fitting.fit_segment_trees,
 ]
 
 
