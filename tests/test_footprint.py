@@ -32,6 +32,7 @@ JOBS_ON_PACKED_ROWS = [
     training.model_leaderboard,
     forecasting.forecast_new_series_from_peers,
     fitting.fit_segment_trees,
+    training.train_then_forecast,
 ]
 
 
