@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.ordering import split_into_chunks, with_carry_in
 from panelcast.operators.skew import by_crowding, partition_by_key, probe
+from panelcast.session import limit_python_batches
 from panelcast.spec import FLAGS, PANEL_KEY, FeatureGrid, Horizon
 
 
@@ -191,6 +192,7 @@ def transform_series(
                 {"sku": skus, "sale_date": days, "qty": quantities, output: results}
             )
 
+    limit_python_batches(panel.sparkSession)
     rows = F.sort_array(F.collect_list(F.struct("sale_date", "qty"))).alias("rows")
     schema = f"sku string, sale_date date, qty double, {output} double"
     return panel.groupBy("sku").agg(rows).mapInArrow(apply, schema)

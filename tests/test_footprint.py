@@ -35,6 +35,7 @@ JOBS_ON_PACKED_ROWS = [
     forecasting.forecast_new_series_from_peers,
     fitting.fit_segment_trees,
     training.train_then_forecast,
+    features.grouped_series_transform,
 ]
 
 
