@@ -1,7 +1,7 @@
 """Text inputs, whose levels are too many for indicator columns."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -116,7 +116,10 @@ def encode_by_past_sales(rows: DataFrame, daily: DataFrame) -> DataFrame:
         sales = daily.where(F.col("column_name") == name).withColumnRenamed("category", name)
         means = earlier_means(sales, ["cluster_id", name], f"{name}_mean")
         keys = ["cluster_id", name, "sale_date"]
-        encoded = join_evenly(encoded, means, keys, "left", nulls_match=True, keys_from=rows)
+        # Items and stores have nearly as many means as rows. Categories mostly have few enough to
+        # broadcast, which spares the wide rows a shuffle.
+        join = Lookup.of(means).attach if name == "cat" else partial(join_evenly, table=means)
+        encoded = join(encoded, on=keys, how="left", nulls_match=True, keys_from=rows)
     segment_means = Lookup.of(earlier_means(segment_sales, ["cluster_id"], "segment_mean"))
     filled = {column: F.coalesce(column, "segment_mean") for column in MEAN_COLUMNS}
     encoded = segment_means.attach(encoded, ["cluster_id", "sale_date"], keys_from=rows)

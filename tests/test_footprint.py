@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.learning.levels import daily_level_sales, encode_by_past_sales
 from panelcast.learning.search import training_blocks
 from panelcast.operators.blocks import map_blocks, pack_blocks
 from panelcast.operators.day_by_day import TableHook, forecast_day_by_day
@@ -177,3 +178,10 @@ def test_hook_with_a_short_lookback_sees_the_same_past_from_one_shuffle(spark, s
     assert sent < 1.3 * PANEL.read(spark, small_dir).count()
     run(None)
     assert_same_rows(*results)
+
+
+def test_training_rows_are_not_shuffled_for_the_means_of_categories(spark, small_dir, capsys):
+    rows = read_training_rows(spark, small_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        encode_by_past_sales(rows, daily_level_sales(rows)).explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == 2
