@@ -11,7 +11,16 @@ from panelcast.operators.reconciling import reconcile
 from panelcast.operators.recursion import route
 from panelcast.operators.scoring import Models
 from panelcast.operators.skew import Lookup
-from panelcast.plans import cycles, exchange, features, fitting, forecasting, scoring, training
+from panelcast.plans import (
+    cycles,
+    exchange,
+    features,
+    fitting,
+    forecasting,
+    planning,
+    scoring,
+    training,
+)
 from panelcast.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, local_table
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.sales import current_in_log, merged_panel, read_panel, read_training_rows
@@ -38,6 +47,7 @@ JOBS_ON_PACKED_ROWS = [
     training.train_then_forecast,
     features.grouped_series_transform,
     forecasting.forecast_history_window,
+    planning.forecast_intervals,
 ]
 
 
