@@ -20,6 +20,7 @@ from panelcast.plans import (
     planning,
     scoring,
     training,
+    updates,
 )
 from panelcast.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, local_table
 from panelcast.sources.outputs import Outputs
@@ -48,6 +49,7 @@ JOBS_ON_PACKED_ROWS = [
     features.grouped_series_transform,
     forecasting.forecast_history_window,
     planning.forecast_intervals,
+    updates.publish_forecast_upsert,
 ]
 
 
