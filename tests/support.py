@@ -202,7 +202,17 @@ def largest_task(spark: SparkSession, folder: Path, action: Callable[[], object]
     return max(each["Shuffle Read Metrics"]["Total Records Read"] for each in metrics)
 
 
+def most_python_workers(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The most Python processes that one task of ``action`` uses; see ``rows_read``."""
+    counters = (each["Task Info"]["Accumulables"] for each in _ended_tasks(spark, folder, action))
+    return max(sum(one["Name"] == "data sent to Python workers" for one in own) for own in counters)
+
+
 def _task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    return [each["Task Metrics"] for each in _ended_tasks(spark, folder, action)]
+
+
+def _ended_tasks(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
     jvm, context, name = spark._jvm, spark._jsc.sc(), uuid.uuid4().hex
     options = context.getConf().set("spark.eventLog.compress", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -222,7 +232,7 @@ def _task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / name).read_text().splitlines())
-    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return [event for event in events if "Task Metrics" in event]
 
 
 @contextmanager

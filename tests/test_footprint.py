@@ -27,7 +27,14 @@ from panelcast.sources.outputs import Outputs
 from panelcast.sources.sales import current_in_log, merged_panel, read_panel, read_training_rows
 from panelcast.sources.tables import ARTIFACTS, DEPLOYMENTS, PANEL
 from panelcast.spec import FOUR_WEEKS, Horizon
-from tests.support import assert_same_rows, frame, largest_task, rows_shuffled, settings
+from tests.support import (
+    assert_same_rows,
+    frame,
+    largest_task,
+    most_python_workers,
+    rows_shuffled,
+    settings,
+)
 
 NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 JOBS_BY_SKU = [
@@ -144,6 +151,11 @@ def test_large_rows_reach_python_a_few_megabytes_at_a_time(spark, small_dir, job
     assert first_rows.count() >= 8
 
 
+@pytest.mark.parametrize("job", [fitting.fit_segment_elastic_net, fitting.fit_segment_ridge])
+def test_linear_fits_take_one_python_process_per_task(spark, awkward_dir, tmp_path, job):
+    assert most_python_workers(spark, tmp_path, lambda: job(spark, awkward_dir).toArrow()) == 1
+
+
 def test_batch_limit_of_the_session_is_respected(spark):
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     with settings(spark, {setting: "32m"}):
