@@ -156,6 +156,13 @@ def test_linear_fits_take_one_python_process_per_task(spark, awkward_dir, tmp_pa
     assert most_python_workers(spark, tmp_path, lambda: job(spark, awkward_dir).toArrow()) == 1
 
 
+def test_promotion_takes_one_python_process_per_task(spark, awkward_dir, tmp_path):
+    def promote():
+        assert training.promote_challenger_models(spark, awkward_dir).count() > 0
+
+    assert most_python_workers(spark, tmp_path, promote) == 1
+
+
 def test_batch_limit_of_the_session_is_respected(spark):
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     with settings(spark, {setting: "32m"}):
