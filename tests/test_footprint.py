@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from panelcast.learning.levels import daily_level_sales, encode_by_past_sales
 from panelcast.learning.search import training_blocks
+from panelcast.model import MODEL_TYPE, model_record
 from panelcast.operators.blocks import map_blocks, pack_blocks
 from panelcast.operators.day_by_day import TableHook, forecast_day_by_day
 from panelcast.operators.reconciling import reconcile
 from panelcast.operators.recursion import route
-from panelcast.operators.scoring import Models
+from panelcast.operators.scoring import INLINE_MODEL_BYTES, Models, score_rows
 from panelcast.operators.skew import Lookup
 from panelcast.plans import (
     cycles,
@@ -163,6 +164,29 @@ def test_promotion_takes_one_python_process_per_task(spark, awkward_dir, tmp_pat
     assert most_python_workers(spark, tmp_path, promote) == 1
 
 
+def test_forests_score_every_row_in_one_python_process_per_task(spark, tmp_path):
+    tree = {"splits": [{"feature": "lag_7", "threshold": 4.5}], "leaves": [0.0, 1.0]}
+    deployed = [(0, "a", 0.25), (0, "b", 0.5), (1, "c", 0.5)]
+    forests = [(*ids, model_record(base, trees=[tree] * 1000)) for *ids, base in deployed]
+    schema = f"cluster_id int, model_id string, model {MODEL_TYPE}"
+    models = Models.of(local_table(spark, forests, schema))
+    assert models.size > INLINE_MODEL_BYTES
+    records = [(lag, segment) for lag in (None, 4.0, 5.0, 5.0) for segment in (None, 0, 1, 2)]
+    rows, scored = local_table(spark, records, "lag_7 double, cluster_id int"), []
+
+    def score():
+        scored.extend(map(tuple, score_rows(rows, models, inputs=["lag_7"]).collect()))
+
+    assert most_python_workers(spark, tmp_path, score) == 1
+    expected = [
+        (lag, segment, name, base + 1000 * (lag == 5.0))
+        for lag, segment in records
+        for served, name, base in deployed
+        if served == segment
+    ]
+    assert sorted(scored, key=str) == sorted(expected, key=str)
+
+
 def test_batch_limit_of_the_session_is_respected(spark):
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     with settings(spark, {setting: "32m"}):
