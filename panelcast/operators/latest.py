@@ -18,6 +18,24 @@ def latest_values(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -
     return rows.groupBy(*key).agg(*values).select(rows.columns)
 
 
+def latest_in_scan(scan: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Like ``latest_values``, for a large scan of series, which the first ``key`` column names.
+
+    Most keys have one version, so combining them before the shuffle would hold a whole split in
+    memory. Only crowded series are combined there. The others first go to tasks of bounded size.
+    """
+    series = key[0]
+    crowded, row_count = probe(scan, [series])
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return latest_values(rows, key, version)
+
+    def shuffle_first(rows: DataFrame) -> DataFrame:
+        return combine(partition_by_key(rows, series, row_count))
+
+    return by_crowding(scan, series, shuffle_first, combine, crowded[series])
+
+
 def thin_out_crowded(
     rows: DataFrame, series: str, day: str, version: str, crowded: list | None = None
 ) -> DataFrame:

@@ -26,18 +26,26 @@ from panelcast.plans import (
 from panelcast.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, local_table
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.sales import current_in_log, merged_panel, read_panel, read_training_rows
-from panelcast.sources.tables import ARTIFACTS, DEPLOYMENTS, PANEL
+from panelcast.sources.tables import ARTIFACTS, DEPLOYMENTS, PANEL, PUBLISHED
 from panelcast.spec import FOUR_WEEKS, Horizon
 from tests.support import (
     assert_same_rows,
     frame,
     largest_task,
     most_python_workers,
+    numbered,
+    registry_of,
     rows_shuffled,
     settings,
+    write_tables,
 )
 
 NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_TASKS = {
+    GROUP_ROWS_SETTING: "500",
+    "spark.panelcast.taskRows": "500",
+    "spark.sql.shuffle.partitions": "1",
+}
 JOBS_BY_SKU = [
     features.build_modelling_table,
     features.lags_in_arrival_order,
@@ -82,6 +90,37 @@ def test_tasks_stay_small_however_few_partitions_the_session_has(spark, split_di
         assert largest_task(spark, tmp_path, lambda: job(spark, split_dir).toArrow()) < size / 4
 
 
+@pytest.fixture(scope="module")
+def published_dir(tmp_path_factory) -> str:
+    """One row to forecast, and 40 past forecasts each of 100 skus. One had 2000 reruns."""
+    day = FOUR_WEEKS.day(-7)
+    run = {"sale_date": day, "cutoff_date": day, "cluster_id": 0, "qty_predicted": 0.0}
+    stale = run | {"sku": "0", "deployment_id": "0", "qty_predicted": 99.0}
+    current = [
+        run | {"sku": str(sku), "deployment_id": str(number), "qty_actuals": number % 10.0}
+        for sku in range(100)
+        for number in range(40)
+    ]
+    rows = {
+        PANEL.name: numbered({"sku": "0", "cluster_id": 0, "sale_date": FOUR_WEEKS.cutoff}),
+        PUBLISHED.name: numbered(*[stale] * 2000, *current),
+        **registry_of(only={"intercept": 1.0}),
+    }
+    return write_tables(tmp_path_factory.mktemp("published"), rows, files=4)
+
+
+def test_past_errors_of_intervals_are_read_in_small_tasks(spark, published_dir, tmp_path):
+    ranges = []
+
+    def forecast():
+        intervals = planning.forecast_intervals(spark, published_dir)
+        ranges.extend(intervals.select("error_count", "qty_low", "qty_high").collect())
+
+    with settings(spark, SMALL_TASKS):
+        assert largest_task(spark, tmp_path, forecast) < 1000
+    assert ranges == [(4000, 1.0, 9.0)]
+
+
 def test_training_rows_are_kept_out_of_the_heap(spark, small_dir):
     with training_blocks(read_training_rows(spark, small_dir), ["cluster_id"]) as blocks:
         assert blocks.storageLevel.useDisk and not blocks.storageLevel.useMemory
