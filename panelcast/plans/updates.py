@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import with_finite_numbers
 from panelcast.operators.features import add_features, features_after_changes
-from panelcast.operators.latest import latest_values
+from panelcast.operators.latest import latest_in_scan
 from panelcast.operators.panel import write_back
 from panelcast.operators.recursion import as_forecast_table, forecast_after, forecast_skus
 from panelcast.operators.revisions import (
@@ -138,7 +138,7 @@ def publish_forecast_upsert(
 
     def earlier_forecasts() -> DataFrame:
         published = with_finite_numbers(PUBLISHED.read(spark, data_dir).where("sku IS NOT NULL"))
-        latest = latest_values(published, FORECAST_KEY, ["cutoff_date", "row_id"])
+        latest = latest_in_scan(published, FORECAST_KEY, ["cutoff_date", "row_id"])
         return latest.drop("row_id", "published_at").withColumn("outcome", F.lit("kept"))
 
     (panel, registry), _ = concurrently(

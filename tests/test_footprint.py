@@ -121,6 +121,18 @@ def test_past_errors_of_intervals_are_read_in_small_tasks(spark, published_dir,
     assert ranges == [(4000, 1.0, 9.0)]
 
 
+def test_latest_forecasts_are_seeded_in_small_tasks(spark, published_dir, tmp_path):
+    outcomes = []
+
+    def publish():
+        merged = updates.publish_forecast_upsert(spark, published_dir)
+        outcomes.extend(merged.groupBy("outcome", "qty_predicted").count().collect())
+
+    with settings(spark, SMALL_TASKS):
+        assert largest_task(spark, tmp_path, publish) < 1000
+    assert sorted(outcomes) == [("inserted", 1.0, 1), ("kept", 0.0, 4000)]
+
+
 def test_training_rows_are_kept_out_of_the_heap(spark, small_dir):
     with training_blocks(read_training_rows(spark, small_dir), ["cluster_id"]) as blocks:
         assert blocks.storageLevel.useDisk and not blocks.storageLevel.useMemory
